@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hexmill.plans import air, books, geo, graph, weblog
-from hexmill.runtime import release_scratch, start_session
+from hexmill.runtime import start_session, temporary_scratch
 from hexmill.sources.files import read_log_lines
 from hexmill.sources.store import Store
 from hexmill.streaming import air as air_streams
@@ -128,11 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hexmill").setLevel(logging.INFO)
-    spark = start_session(f"hexmill {options.job}")
-    try:
+    with start_session(f"hexmill {options.job}") as spark, temporary_scratch(spark):
         result = run_job(spark, options)
         if isinstance(result, Store):
             print(f"Tables in {result.path}: {', '.join(result.snapshot().tables)}")
-    finally:
-        release_scratch(spark)
-        spark.stop()

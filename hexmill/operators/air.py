@@ -109,17 +109,19 @@ def add_city_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def totals_below_peak(totals: DataFrame, country: str, city_text: str) -> DataFrame:
     """From :func:`city_totals`, the cities whose mean is below the peak: city, n, avg_value, peak.
 
-    The peak comes from a window over the totals, which have one row per city compared. A subquery
-    would scan the readings a second time.
+    The means and the peak are read from the same computed rows. Spark therefore reuses the shuffle
+    of the totals for the subquery, and the readings are scanned once.
     """
-    peak = F.max(F.when(F.col("city").contains(city_text), F.col("high"))).over(Window.partitionBy())
     # Rounding in the sum must not push a city whose values all equal the peak below it.
     mean = F.greatest(F.least(F.col("total") / F.col("n"), "high"), "low")
-    return (
-        totals.select("country", "city", "n", mean.alias("avg_value"), peak.alias("peak"))
-        .where((F.col("country") == country) & (F.col("avg_value") < F.col("peak")))
-        .drop("country")
+    cities = with_computed(
+        totals,
+        avg_value=F.when(F.col("country") == country, mean),
+        peak=F.when(F.col("city").contains(city_text), F.col("high")),
     )
+    compared = with_computed(cities, peak=cities.agg(F.max("peak")).scalar())
+    below = compared.where(F.col("avg_value") < F.col("peak"))
+    return below.select("city", "n", "avg_value", "peak")
 
 
 def cities_below_peak(
@@ -203,7 +205,7 @@ def city_quantiles(
     directory: DataFrame,
     parameters: Sequence[str] = ("pm25", "pm10"),
     percents: Sequence[int] = (50, 95),
-    accuracy: int = 1_000,
+    accuracy: int = 400,
 ) -> DataFrame:
     """Estimated quantiles per city and parameter: city, parameter, n and a column such as p50 each.
 

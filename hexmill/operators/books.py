@@ -16,7 +16,8 @@ from hexmill.functions.messages import (
     unquote_json,
 )
 from hexmill.functions.parsing import parse_instant
-from hexmill.operators.common import skew_join, union_all, with_computed
+from hexmill.functions.time import HOUR, MICROS_PER_SECOND, floor_time
+from hexmill.operators.common import on_all_cores, skew_join, union_all, with_computed
 from hexmill.operators.indicators import HORIZONS, window_indicators
 from hexmill.runtime import materialize_measuring
 from hexmill.sources.schemas import BOOK_SIDE
@@ -66,15 +67,16 @@ def encode(
     )
 
 
-def decode(records: DataFrame) -> DataFrame:
+def decode(records: DataFrame, *kept: str) -> DataFrame:
     """Decode topic records whose ``value`` is encoded once or twice. Bad ones never fail the job.
 
     Gives the :data:`MESSAGE_COLUMNS`, ``is_valid``, the raw ``value`` and, for an invalid record,
-    the ``problem`` with it. An invalid record has null in every decoded field.
+    the ``problem`` with it, then the input columns ``kept``. An invalid record has null in every
+    decoded field.
     """
     message = F.col("message")
     parsed = with_computed(
-        records.select("msg_offset", "value"),
+        on_all_cores(records, "msg_offset").select("msg_offset", "value", *kept),
         message=decode_json(unquote_json(F.col("value")), _WIRE_FORMAT),
     )
     headed = with_computed(
@@ -104,6 +106,7 @@ def decode(records: DataFrame) -> DataFrame:
         is_valid.alias("is_valid"),
         "value",
         "problem",
+        *kept,
     )
 
 
@@ -135,11 +138,31 @@ def prices(records: DataFrame) -> DataFrame:
     return priced_only(with_price(decode(records)))
 
 
+def audit_records(records: DataFrame, allowance_seconds: float = 30) -> DataFrame:
+    """Per hour of arrival, the records that give the indicators nothing or come late.
+
+    ``late`` counts valid messages that arrived more than ``allowance_seconds`` after their own
+    time, which is what a consumer with such a watermark stands to lose.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("timestamp")) / MICROS_PER_SECOND
+    return (
+        with_price(decode(records, "received_at"))
+        .groupBy(floor_time(F.col("received_at"), HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(~F.col("is_valid")).alias("invalid"),
+            F.count_if(F.col("is_valid") & F.col("price").isNull()).alias("unpriced"),
+            F.count_if(delay > allowance_seconds).alias("late"),
+            F.max(delay).alias("max_delay_s"),
+        )
+    )
+
+
 def stored_price_indicators(
-    stored_prices: DataFrame, horizons: Sequence[int] = HORIZONS, at_most: int | None = None
+    stored: DataFrame, horizons: Sequence[int] = HORIZONS, at_most: int | None = None
 ) -> DataFrame:
     """The indicators of prices that are cheap to read again, in order of time and offset."""
-    return window_indicators(stored_prices, "symbol", "timestamp", ["msg_offset"], horizons, at_most)
+    return window_indicators(stored, "symbol", "timestamp", ["msg_offset"], horizons, at_most)
 
 
 def indicators(records: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -148,7 +171,7 @@ def indicators(records: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     return stored_price_indicators(stored, horizons, measured["prices"])
 
 
-def approximate_medians(priced: DataFrame, seconds: int = 600, accuracy: int = 1_000) -> DataFrame:
+def approximate_medians(priced: DataFrame, seconds: int = 600, accuracy: int = 400) -> DataFrame:
     """Median prices from a sketch of bounded size per symbol and window, on a batch or a stream.
 
     The estimate is one of the prices, at most ``n / accuracy`` positions from the middle.

@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hexmill.runtime import estimated_bytes
+
+# Spark cuts no file into pieces smaller than this by default.
+_SPLIT_BYTES = 4 << 20
+_TRIVIAL_BYTES = 512 << 10
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns, evaluating each expression once per row.
@@ -21,6 +27,18 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(record))).select(*names)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread an input that is too small to be split, ahead of costly work on each row.
+
+    Larger inputs and streams are returned as they are: they need no shuffle to keep cores busy.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    return rows.repartition(cores, key) if _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES else rows
+
+
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

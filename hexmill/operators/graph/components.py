@@ -30,7 +30,7 @@ def _roots(edges: DataFrame, max_steps: int, remainder_edges: int) -> DataFrame:
     for step in range(max_steps):
         names = materialize(_new_names(edges, step))
         renamings.append(names)
-        edges, left = materialize_measuring(_contract(edges, names), edges=F.count("*"))
+        edges, left = materialize_measuring(_merge_namesakes(edges, names), edges=F.count("*"))
         if left["edges"] <= remainder_edges:
             break
     else:
@@ -60,7 +60,7 @@ def _new_names(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+def _merge_namesakes(edges: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         renamed = skew_join(edges, names.withColumnRenamed("id", end), [end])
         edges = renamed.drop(end).withColumnRenamed("root", end)
@@ -72,7 +72,7 @@ def _name_remainder(edges: DataFrame) -> DataFrame:
 
     def name_by_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
-        ids, ends = np.unique([table["src"].to_numpy(), table["dst"].to_numpy()], return_inverse=True)
+        ids, ends = np.unique([end.to_numpy() for end in table.columns], return_inverse=True)
         ends, parent = ends.reshape(2, -1), np.arange(len(ids))
         while (ends[0] != ends[1]).any():
             np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
@@ -114,6 +114,12 @@ def connectivity(graph: Graph) -> DataFrame:
     return count_components(_rooted_vertices(graph), "root")
 
 
+def component_sizes(graph: Graph) -> DataFrame:
+    """How the graph falls apart, largest pieces first: size, components."""
+    sizes = _rooted_vertices(graph).groupBy("root").agg(F.count("*").alias("size"))
+    return sizes.groupBy("size").agg(F.count("*").alias("components")).orderBy(F.desc("size"))
+
+
 def subgraph_connectivity(graph: Graph, attribute: str, values: Sequence[str]) -> DataFrame:
     """The connectivity of the vertices with each attribute value, among themselves.
 

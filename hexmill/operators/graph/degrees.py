@@ -93,7 +93,7 @@ def approximate_quantiles(
     percents: Sequence[int] = (10, 25, 50, 75, 90, 95, 99),
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Degree quantiles from a sketch, at most ``n / accuracy`` positions off: percent, n, degree."""
+    """Quantiles from a sketch, at most ``n / accuracy`` positions off: percent, n, degree."""
     estimates = F.percentile_approx(column, [percent / 100 for percent in percents], accuracy)
     return (
         degrees.agg(F.count("*").alias("n"), estimates.alias("estimates"))

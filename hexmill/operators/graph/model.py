@@ -41,17 +41,18 @@ class Graph:
 
     def size(self) -> DataFrame:
         """One row with the numbers of vertices and edges, with nothing removed."""
-        rows = union_all(
-            [self.vertices.select(F.lit(1).alias("vertex")), self.edges.select(F.lit(1).alias("edge"))]
-        )
-        return rows.agg(F.count("vertex").alias("vertices"), F.count("edge").alias("edges"))
+        edges = self.edges.agg(F.count("*")).scalar()
+        return self.vertices.agg(F.count("*").alias("vertices")).withColumn("edges", edges)
+
+    def _ids_as(self, end: str) -> DataFrame:
+        return self.vertices.select(F.col("id").alias(end))
 
     @cached_property
     def internal_edges(self) -> DataFrame:
         """The edges whose two ends are vertices."""
         edges = self.edges
         for end in ("src", "dst"):
-            edges = skew_join(edges, self.vertices.select(F.col("id").alias(end)), [end], "left_semi")
+            edges = skew_join(edges, self._ids_as(end), [end], "left_semi")
         return edges.select("src", "dst")
 
     @cached_property
@@ -59,14 +60,45 @@ class Graph:
         """One edge each way between different vertices that are linked in either direction."""
         return both_ways(unordered_pairs(self.internal_edges))
 
-    def dangling_edges(self) -> DataFrame:
-        """The edges with an end that is no vertex: src, dst, src_missing, dst_missing."""
+    def _flagged_edges(self) -> DataFrame:
         edges = self.edges
         for end in ("src", "dst"):
-            known = self.vertices.select(F.col("id").alias(end), F.lit(False).alias(f"{end}_missing"))
+            known = self._ids_as(end).withColumn(f"{end}_missing", F.lit(False))
             edges = skew_join(edges, known, [end], "left")
-        flagged = edges.select("src", "dst", "src_missing", "dst_missing").fillna(True)
-        return flagged.where(F.col("src_missing") | F.col("dst_missing"))
+        return edges.select("src", "dst", "src_missing", "dst_missing").fillna(True)
+
+    def dangling_edges(self) -> DataFrame:
+        """The edges with an end that is no vertex: src, dst, src_missing, dst_missing."""
+        return self._flagged_edges().where(F.col("src_missing") | F.col("dst_missing"))
+
+    def audit_edges(self) -> DataFrame:
+        """One row that accounts for every edge on the way from the listed links to the contacts.
+
+        ``links`` is the sum of ``dangling`` (an end is no vertex), ``loops``, ``repeats`` (listed
+        again in the same direction), ``reverses`` (also listed the other way) and ``contacts``.
+        """
+        src, dst = F.col("src"), F.col("dst")
+        dangling = F.col("src_missing") | F.col("dst_missing")
+        pairs = (
+            self._flagged_edges()
+            .groupBy(F.least(src, dst), F.greatest(src, dst), dangling.alias("dangling"))
+            .agg(
+                F.count("*").alias("links"),
+                (F.max((src < dst).cast("int")) + F.max((src > dst).cast("int"))).alias("ways"),
+            )
+        )
+        links, ways, inside = F.col("links"), F.col("ways"), ~F.col("dangling")
+        counts = {
+            "links": links,
+            "dangling": F.when(~inside, links),
+            "loops": F.when(inside & (ways == 0), links),
+            "repeats": F.when(inside & (ways > 0), links - ways),
+            "reverses": F.when(inside & (ways == 2), 1),
+            "contacts": F.when(inside & (ways > 0), 1),
+        }
+        return pairs.agg(
+            *(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items())
+        )
 
     def contact_degrees(self) -> DataFrame:
         """Every vertex with its number of contacts, 0 included: id, degree."""

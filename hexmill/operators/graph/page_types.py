@@ -16,26 +16,30 @@ from hexmill.operators.common import skew_join, union_all
 from hexmill.operators.graph.model import Graph
 from hexmill.runtime import materialize
 
-# A clue seen this many times has half the say of one seen very often.
+# Shares are taken as if each clue had been seen this many more times with no type at all.
 _DOUBT = 3
-# The odds by which a clue that always goes with one type favours it.
-_STRONGEST_ODDS = {"contact": 50, "word": 200, "any": 1}
+# A clue votes only for types with more than this share, so for fewer than ten.
+_LEAST_SHARE = 0.1
+# Contacts tend to repeat each other, so a word counts for this many of them.
+_WORD_WEIGHT = 3
 # Votes are whole numbers of this many parts, so their sum doesn't depend on the order of adding.
 _VOTE_PARTS = 1_000
 
 
 def predict_page_types(graph: Graph, folds: int = 5) -> DataFrame:
     """Every page with its type as given and as predicted: id, page_type, predicted_type."""
-    clues = materialize(_clues(graph, folds))
-    known = clues.groupBy("id", "page_type", "fold", "kind", "clue").agg(F.sum("n").alias("n"))
-    scores = (
-        skew_join(known, materialize(_votes(clues, folds)), ["fold", "kind", "clue"], "left")
-        .groupBy("id", "page_type", "candidate")
-        .agg(F.sum(F.col("n") * F.col("vote")).alias("score"))
+    pages = graph.vertices.select("id", "page_type")
+    clues = materialize(_clues(graph, folds)).withColumn("fold", _fold("id", folds))
+    votes = materialize(_votes(clues.join(pages.dropna(), "id"), folds))
+    winners = (
+        skew_join(clues, votes, ["fold", "clue"])
+        .groupBy("id", "candidate")
+        .agg(F.sum(F.col("weight") * F.col("vote")).alias("score"))
+        .groupBy("id")
+        .agg(F.min(F.struct(-F.col("score"), "candidate"))["candidate"].alias("winner"))
     )
-    ballot = F.when(F.col("candidate").isNotNull(), F.struct(-F.col("score"), "candidate"))
-    winner = F.coalesce(F.min(ballot)["candidate"], _commonest_among_others(graph.vertices))
-    return scores.groupBy("id", "page_type").agg(winner.alias("predicted_type"))
+    predicted = F.coalesce("winner", _commonest_among_others(pages)).alias("predicted_type")
+    return pages.join(winners, "id", "left").select("id", "page_type", predicted)
 
 
 def _fold(page: str, folds: int) -> Column:
@@ -43,56 +47,49 @@ def _fold(page: str, folds: int) -> Column:
 
 
 def _clues(graph: Graph, folds: int) -> DataFrame:
-    """id, page_type, fold, kind, clue, n and, for a contact's type, the contact's fold."""
-    pages = graph.vertices.select("id", "page_type", "page_name")
-    typed = pages.select(F.col("id").alias("dst"), F.col("page_type").alias("clue")).dropna()
+    """id, clue, how often it is seen, its weight and, for a contact's type, the contact's fold."""
+    typed = graph.vertices.where(F.col("page_type").isNotNull()).select(
+        F.col("id").alias("dst"), F.concat(F.lit("contact: "), "page_type").alias("clue")
+    )
     from_contacts = (
         skew_join(graph.contacts, typed, ["dst"])
         .groupBy(F.col("src").alias("id"), "clue", _fold("dst", folds).alias("contact_fold"))
-        .agg(F.count("*").alias("n"))
-        .join(pages.drop("page_name"), "id")
-        .withColumn("kind", F.lit("contact"))
+        .agg(F.count("*").alias("seen"), F.count("*").alias("weight"))
+    )
+    words = F.regexp_extract_all(F.lower("page_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    from_name = graph.vertices.select(
+        "id",
+        F.explode(F.array_distinct(words)).alias("clue"),
+        F.lit(1).alias("seen"),
+        F.lit(_WORD_WEIGHT).alias("weight"),
     )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("page_name"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    from_page = union_all(
-        pages.select("id", "page_type", F.lit(kind).alias("kind"), clue.alias("clue"))
-        for kind, clue in (("word", F.explode(words)), ("any", F.lit("")))
-    ).withColumn("n", F.lit(1))
-    return union_all([from_contacts, from_page]).withColumn("fold", _fold("id", folds))
+    return union_all([from_contacts, from_name])
 
 
-def _votes(clues: DataFrame, folds: int) -> DataFrame:
-    """The model of each fold: fold, kind, clue, candidate, vote."""
-    others = F.array_except(F.lit(list(range(folds))), F.array("fold", "contact_fold"))
+def _votes(labelled_clues: DataFrame, folds: int) -> DataFrame:
+    """The model of each fold: fold, clue, candidate, vote."""
+    other_folds = F.array_except(F.lit(list(range(folds))), F.array("fold", "contact_fold"))
     counts = (
-        clues.where(F.col("page_type").isNotNull())
-        .groupBy("kind", "clue", "page_type", "fold", "contact_fold")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("fold", F.explode(others))
-        .groupBy("fold", "kind", "clue", F.col("page_type").alias("candidate"))
-        .agg(F.sum("n").alias("n"))
+        labelled_clues.groupBy("clue", "page_type", "fold", "contact_fold")
+        .agg(F.sum("seen").alias("seen"))
+        .withColumn("fold", F.explode(other_folds))
+        .groupBy("fold", "clue", F.col("page_type").alias("candidate"))
+        .agg(F.sum("seen").alias("seen"))
     )
-    share = F.col("n") / (F.sum("n").over(Window.partitionBy("fold", "kind", "clue")) + _DOUBT)
-    odds = F.create_map(*(F.lit(each) for pair in _STRONGEST_ODDS.items() for each in pair))
-    vote = F.floor(_VOTE_PARTS * F.log1p(odds[F.col("kind")] * share))
-    return counts.select("fold", "kind", "clue", "candidate", vote.alias("vote"))
+    share = F.col("seen") / (F.sum("seen").over(Window.partitionBy("fold", "clue")) + _DOUBT)
+    vote = F.floor(_VOTE_PARTS * F.log(share / _LEAST_SHARE))
+    return counts.select("fold", "clue", "candidate", vote.alias("vote")).where(F.col("vote") > 0)
 
 
 def _commonest_among_others(pages: DataFrame) -> Column:
-    """The fallback for a page whose fold holds all the labels, as happens in tiny graphs."""
-    two_commonest = (
-        pages.where(F.col("page_type").isNotNull())
-        .groupBy(F.col("page_type").alias("name"))
-        .agg(F.count("*").alias("pages"))
-        .orderBy(F.desc("pages"), "name")
-        .limit(2)
-        .collect()
-    )
-    ballots = [F.lit(None).cast("struct<deficit: bigint, name: string>")]
-    for name, pages_with_it in two_commonest:
-        others = F.lit(pages_with_it).cast("bigint") - F.col("page_type").eqNullSafe(name).cast("int")
-        ballots.append(F.when(others > 0, F.struct((-others).alias("deficit"), F.lit(name).alias("name"))))
-    return F.array_min(F.array(*ballots))["name"]
+    """The guess for a page without a telling clue: the commonest type, not counting its own."""
+    counts = pages.dropna().groupBy("page_type").count()
+    ballots = []
+    for name, count in counts.orderBy(F.desc("count"), "page_type").take(2):
+        others = count - F.col("page_type").eqNullSafe(name).cast("bigint")
+        ballot = F.struct((-others).alias("rank"), F.lit(name).alias("name"))
+        ballots.append(F.when(others > 0, ballot))
+    return F.array_min(F.array(*ballots))["name"] if ballots else F.lit(None)
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:

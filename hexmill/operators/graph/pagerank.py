@@ -8,89 +8,122 @@ an iteration shuffles only the changes, which thin out quickly.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexmill.operators.common import both_ends, skew_join, union_all
+from hexmill.operators.common import both_ends, union_all
 from hexmill.operators.graph.model import Graph, NotConvergedError, out_degrees
 from hexmill.operators.running import group_limit
-from hexmill.runtime import cached, materialize, materialize_measuring
+from hexmill.runtime import cached, materialize, materialize_measuring, side_session
 
 _LONGEST_LIST = 100_000
-_EDGES_PER_TASK = 5_000_000
+_MOST_HUBS = 1_000_000
+_LEAST_EDGES_PER_TASK = 100_000
+_MOST_EDGES_PER_TASK = 5_000_000
+_ITERATIONS_PER_CHECKPOINT = 5
+
+# Changes are compared to 12 decimals, so the order of a distributed sum can't decide who sends.
+_SENDS = "(change > {tolerance!r}D + 5E-13D)"
 
 
+@dataclass(frozen=True)
 class _Adjacency:
     """Out-edges as lists of bounded length. A hub's lists are shards spread over many tasks."""
 
-    def __init__(self, edges: DataFrame):
-        spark = edges.sparkSession
-        longest = min(_LONGEST_LIST, group_limit(spark))
-        edges = materialize(edges.withColumn("serial", F.monotonically_increasing_id()))
-        self.degrees, sizes = materialize_measuring(
-            out_degrees(edges), edges=F.sum("out_degree"), largest=F.max("out_degree")
-        )
-        tasks = max((sizes["edges"] or 0) // _EDGES_PER_TASK, spark.sparkContext.defaultParallelism)
+    lists: DataFrame
+    hubs: DataFrame | None
+
+    @classmethod
+    def of(cls, edges: DataFrame, hubs: DataFrame | None) -> _Adjacency:
         edges = edges.withColumnRenamed("src", "id")
-        self._hubs = None
-        self._keys = ["id"]
-        degree = F.count("*")
-        if (sizes["largest"] or 0) > longest:
-            shards = F.ceil(2 * F.col("out_degree") / longest)
-            self._hubs = self.degrees.where(F.col("out_degree") > longest).withColumn("shards", shards)
-            self._hubs = materialize(self._hubs)
-            self._keys = ["id", "shard"]
+        keys, degree = ["id"], F.count("*")
+        if hubs is not None:
             shard = F.pmod(F.xxhash64("serial"), F.coalesce("shards", F.lit(1)))
-            edges = skew_join(edges, self._hubs, ["id"], "left").withColumn("shard", shard)
-            degree = F.coalesce(F.max("out_degree"), degree)
-        self.lists = (
-            edges.repartition(tasks, *self._keys)
-            .groupBy(*self._keys)
-            .agg(F.collect_list("dst").alias("targets"), degree.alias("degree"))
-        )
-
-    def spread(self, changes: DataFrame, damping: float) -> DataFrame:
-        """The changes that result from sending ``changes`` along the edges."""
-        if self._hubs is not None:
+            edges = edges.join(hubs, "id", "left").withColumn("shard", shard)
+            keys, degree = ["id", "shard"], F.coalesce(F.max("out_degree"), degree)
+        fields = F.collect_list("dst").alias("targets"), degree.alias("degree")
+        return cls(edges.repartition(*keys).groupBy(*keys).agg(*fields), hubs)
+
+    def iterate(self, state: DataFrame, sends: str, damping: float) -> DataFrame:
+        """One iteration on rows of id, change and ``settled``, the sum of the earlier changes.
+
+        A vertex passes its settled sum on as a message to itself, so an iteration reads its input
+        once and several can be chained into one plan.
+        """
+        keys, keeps_sum = ["id"], "true"
+        if self.hubs is not None:
             shards = F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)
-            changes = changes.join(self._hubs, "id", "left").withColumn("shard", F.explode(shards))
+            state = state.join(self.hubs, "id", "left").withColumn("shard", F.explode(shards))
+            keys, keeps_sum = ["id", "shard"], "shard = 0"
+        receivers = f"if(degree > 0 AND {sends}, concat(array(id), targets), array(id))"
         return (
-            self.lists.join(changes, self._keys)
-            .selectExpr("explode(targets) AS id", "change / degree AS share")
-            .groupBy("id")
-            .agg((F.sum("share") * damping).alias("change"))
+            state.hint("shuffle_hash")
+            .join(self.lists, keys, "left")
+            .selectExpr("*", f"posexplode({receivers}) AS (place, receiver)")
+            .groupBy(F.expr("receiver AS id"))
+            .agg(
+                F.expr(f"{damping!r}D * sum(if(place > 0, change / degree, 0)) AS change"),
+                F.expr(f"sum(if(place = 0 AND {keeps_sum}, settled + change, 0)) AS settled"),
+            )
         )
 
 
+def _lay_out(edges: DataFrame) -> tuple[_Adjacency, DataFrame]:
+    """The adjacency lists, in a session set up for iterating over them, and the out-degrees.
+
+    Sizes and hubs are measured here once. Adaptive execution would plan each iteration anew to
+    find the same, so it is off in that session.
+    """
+    spark = edges.sparkSession
+    loop = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    edges = materialize(edges.withColumn("serial", F.monotonically_increasing_id()), loop)
+    degrees, sizes = materialize_measuring(
+        out_degrees(edges), edges=F.sum("out_degree"), largest=F.max("out_degree")
+    )
+    total = sizes["edges"] or 0
+    busy_cores = min(total // _LEAST_EDGES_PER_TASK, spark.sparkContext.defaultParallelism - 1)
+    tasks = max(total // _MOST_EDGES_PER_TASK, busy_cores) + 1
+    loop.conf.set("spark.sql.shuffle.partitions", tasks)
+
+    # Each hub has more than a fixed share of the edges, which bounds what is broadcast.
+    longest = max(min(_LONGEST_LIST, group_limit(spark)), total // _MOST_HUBS)
+    if (sizes["largest"] or 0) <= longest:
+        return _Adjacency.of(edges, None), degrees
+    hubs = degrees.where(F.col("out_degree") > longest)
+    hubs = materialize(hubs.withColumn("shards", F.ceil(2 * F.col("out_degree") / longest)))
+    return _Adjacency.of(edges, F.broadcast(hubs)), degrees
+
+
 def _ranked(
     vertices: DataFrame, edges: DataFrame, reset: float, tolerance: float, max_iterations: int
 ) -> DataFrame:
     """``vertices`` with their pagerank and their degree in ``edges``."""
     if not (0 < reset < 1 and tolerance > 0):
         raise ValueError("Expected 0 < reset < 1 and a positive tolerance")
-    # Rounding keeps the order of a distributed sum from deciding whether a vertex sends.
-    sends = F.round("change", 12) > tolerance
-    adjacency = _Adjacency(edges)
-    history = [vertices.select("id", F.lit(reset).alias("change"))]
+    sends = _SENDS.format(tolerance=float(tolerance))
+    adjacency, degrees = _lay_out(edges)
+    senders = materialize(vertices.select("id", F.lit(reset).alias("change")), degrees.sparkSession)
+    parts = []
     with cached(adjacency.lists):
-        for _ in range(max_iterations):
-            changes, measured = materialize_measuring(
-                adjacency.spread(history[-1].where(sends), 1 - reset), senders=F.count_if(sends)
-            )
-            history.append(changes)
+        for done in range(0, max_iterations, _ITERATIONS_PER_CHECKPOINT):
+            state = senders.withColumn("settled", F.lit(0.0))
+            for _ in range(min(_ITERATIONS_PER_CHECKPOINT, max_iterations - done)):
+                state = adjacency.iterate(state, sends, 1.0 - reset)
+            state, measured = materialize_measuring(state, senders=F.count_if(F.expr(sends)))
+            parts.append(state.selectExpr("id", f"settled + if({sends}, 0, change) AS rank"))
+            senders = state.where(sends)
             if not measured["senders"]:
                 break
         else:
             raise NotConvergedError(f"PageRank is unfinished after {max_iterations} iterations")
 
-    totals = (
-        union_all([union_all(history), adjacency.degrees])
-        .groupBy("id")
-        .agg(F.sum("change").alias("rank"), F.coalesce(F.sum("out_degree"), F.lit(0)).alias("degree"))
-    )
-    ranks, measured = materialize_measuring(totals, mean=F.avg("rank"))
-    scaled = ranks.select("id", "degree", (F.col("rank") / measured["mean"]).alias("pagerank"))
-    return vertices.join(scaled, "id")
+    degree = F.coalesce(F.sum("out_degree"), F.lit(0)).alias("degree")
+    totals = union_all([*parts, degrees]).groupBy("id").agg(F.sum("rank").alias("rank"), degree)
+    ranks = materialize(totals, vertices.sparkSession)
+    scaled = F.col("rank") / ranks.agg(F.avg("rank")).scalar()
+    return vertices.join(ranks.select("id", "degree", scaled.alias("pagerank")), "id")
 
 
 def pagerank(

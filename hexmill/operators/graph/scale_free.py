@@ -33,9 +33,11 @@ def scale_free_test(
     """One row per test of the best-fitting power law, each with the fit and the overall verdict.
 
     'goodness_of_fit' gives the fit's distance and the share of networks drawn from the fit that
-    lie at least as far from theirs. Each 'versus_*' row gives the log-likelihood ratio against a
-    rival distribution, positive if it favours the power law. ``is_scale_free`` is true if the
-    power law is plausible and no rival is significantly better. Too small a graph gives no rows.
+    lie at least as far from theirs. 'tail_span' gives the orders of magnitude that the tail covers;
+    over less than one, almost any curve fits. Each 'versus_*' row gives the log-likelihood ratio
+    against a rival distribution, positive if it favours the power law. ``is_scale_free`` is true
+    if the power law is plausible over a wide tail and no rival is significantly better. Too small
+    a graph gives no rows.
     """
     spark = frequencies.sparkSession
     frequencies = materialize(frequencies.where(F.col("degree") > 0))
@@ -45,14 +47,18 @@ def scale_free_test(
     degrees, counts = np.array(sorted(frequencies.select("degree", "n").collect())).T
 
     fit_p = _bootstrap_p(spark, degrees, counts, fit, replicates, min_tail, seed)
+    span = math.log10(degrees[-1] / fit.k_min)
     plausible = fit_p >= significance
-    tests = [("goodness_of_fit", fit.distance, fit_p, "plausible" if plausible else "rejected")]
+    tests = [
+        ("goodness_of_fit", fit.distance, fit_p, "plausible" if plausible else "rejected"),
+        ("tail_span", span, None, "narrow" if span < 1 else "wide"),
+    ]
     in_tail = degrees >= fit.k_min
     for rival, ratio, p_value in _compare_rivals(degrees[in_tail], counts[in_tail], counts.sum()):
         winner = "power_law_better" if ratio > 0 else "rival_better"
         outcome = winner if p_value < significance else "undecided"
         tests.append((f"versus_{rival}", ratio, p_value, outcome))
-    verdict = plausible and all(outcome != "rival_better" for *_, outcome in tests)
+    verdict = not any(outcome in ("rejected", "narrow", "rival_better") for *_, outcome in tests)
     rows = [(*test, fit.k_min, fit.n_tail, fit.alpha, verdict) for test in tests]
     return spark.createDataFrame(rows, _REPORT)
 
@@ -104,7 +110,7 @@ def _compare_rivals(
 
     The test is Vuong's, except for the cutoff, which nests the power law and takes Wilks's.
     """
-    # All whole degrees near the start of the tail, then ever wider steps up to the largest possible.
+    # Every degree near the tail's start, then ever wider steps up to the largest possible one.
     largest = max(vertices, 2 * degrees[-1])
     steps = np.geomspace(degrees[0], largest, 20_000).round()
     support = np.union1d(steps, degrees)
@@ -118,7 +124,10 @@ def _compare_rivals(
         return raw - np.logaddexp.reduce(raw + log_width)
 
     def fitted(*term_list: np.ndarray, base: np.ndarray | float = 0.0) -> np.ndarray | None:
-        """Log chances of the degrees under the likeliest ``exp(base - rates . terms)``, if it decays."""
+        """Log chances of the degrees under the likeliest ``exp(base - rates . terms)``.
+
+        The rates come from Newton's method. None means that a second term doesn't help.
+        """
         terms = np.array(term_list)
         rates = np.eye(len(terms))[0]
         for _ in range(100):
@@ -126,7 +135,8 @@ def _compare_rivals(
             mass = np.exp(current + log_width)
             slope = terms @ mass - terms[:, observed] @ counts / counts.sum()
             curvature = np.atleast_2d(np.cov(terms, aweights=mass, ddof=0))
-            step = np.linalg.lstsq(curvature, slope)[0]
+            unit = np.sqrt(curvature.diagonal()) + 1e-12
+            step = np.linalg.lstsq(curvature / np.outer(unit, unit), slope / unit)[0] / unit
             if step @ slope < 1e-12:
                 break
             while (log_chances(terms, base, rates + step) - current)[observed] @ counts < 0:

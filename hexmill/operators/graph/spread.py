@@ -42,12 +42,13 @@ def sampled_reach(
     else:
         origin = degrees.where(F.col("src") == source)
 
-    history = [materialize(origin.select("src", F.lit(percents[0]).alias("least_share")))]
+    history = [materialize(origin.withColumn("least_share", F.lit(percents[0])))]
     for step in range(1, steps + 1):
-        offers = skew_join(contacts, history[-1].join(degrees, "src"), ["src"])
+        offers = skew_join(contacts, history[-1], ["src"])
         picked = _picks(offers, percents, f"{seed}:{step}", measured["largest"] or 0)
-        reached = history[-1].unionByName(picked).groupBy("src")
-        history.append(materialize(reached.agg(F.min("least_share").alias("least_share"))))
+        reached = union_all([history[-1], picked]).groupBy("src")
+        least = reached.agg(F.min("least_share").alias("least_share"))
+        history.append(materialize(least.join(degrees, "src")))
     return _count_reach(history, percents)
 
 

@@ -5,11 +5,12 @@ Unless a docstring says that it needs stored history, an operator takes batches
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hexmill.functions.messages import decode_json
 from hexmill.functions.parsing import parse_instant
@@ -44,27 +45,28 @@ def decode_feed(feed: DataFrame, channel_field: str = "channel") -> DataFrame:
     Gives ``channel``, the fields of both channels and ``value``. The channel is null for a message
     that is unreadable or of another channel.
     """
-    named = with_computed(
-        feed.select("value"), channel=F.get_json_object("value", f"$.{channel_field}")
-    )
-    channel = F.col("channel")
-    messages: dict[str, Column] = {}
-    sources: dict[str, list[Column]] = {}
+    value = F.col("value")
+    attempts, channels, sources = {}, [], defaultdict(list)
     for name, schema in CHANNEL_SCHEMAS.items():
-        on_the_wire = StructType.fromDDL(schema.replace(" timestamp", " string"))
-        decoded = decode_json(F.col("value"), on_the_wire.simpleString())
-        messages[name] = F.when(channel == name, decoded)
-        for field in on_the_wire.names:
-            sources.setdefault(field, []).append(F.col(name)[field])
+        declared = StructType.fromDDL(schema.replace(" timestamp", " string"))
+        on_the_wire = StructType([*declared, StructField(channel_field, StringType())])
+        # Looking for the name first spares parsing each message once more just to find its channel.
+        attempts[name] = F.when(
+            value.contains(f'"{name}"'), decode_json(value, on_the_wire.simpleString())
+        )
+        belongs = F.col(name)[channel_field] == name
+        channels.append(F.when(belongs, name))
+        for field in declared.names:
+            sources[field].append(F.when(belongs, F.col(name)[field]))
 
     fields = {field: F.coalesce(*columns) for field, columns in sources.items()}
     time_text = fields.pop("time")
-    typed = with_computed(with_computed(named, **messages), time=parse_instant(time_text))
-    any_decoded = F.greatest(*(F.col(name).isNotNull() for name in messages))
-    readable = any_decoded & (time_text.isNull() | F.col("time").isNotNull())
-    return typed.select(
-        F.when(readable, channel).alias("channel"),
-        *(value.alias(field) for field, value in fields.items()),
+    decoded = with_computed(feed.select("value"), **attempts)
+    timed = with_computed(decoded, time=parse_instant(time_text))
+    readable_time = time_text.isNull() | F.col("time").isNotNull()
+    return timed.select(
+        F.when(readable_time, F.coalesce(*channels)).alias("channel"),
+        *(column.alias(field) for field, column in fields.items()),
         "time",
         "value",
     )

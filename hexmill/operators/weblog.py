@@ -19,6 +19,9 @@ BUSY_LIMIT = 100
 
 REQUEST_COLUMNS = ("ip", "day", "hour", "ts", "method", "path", "status", "referrer", "agent")
 
+# The sketches of all input splits are merged by this many tasks first, rather than by one.
+_SKETCH_MERGERS = 512
+
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.)*+'
 _TIME = r"[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
 _UP_TO_STATUS = (
@@ -105,11 +108,11 @@ def count_mentions(lines: DataFrame, **finders: Column) -> DataFrame:
     counted, has a single item whose hits are the number of lines.
     """
     finders = {"line": F.array(F.lit("")), **finders}
-    found = F.array(
-        *(F.struct(F.lit(kind).alias("kind"), each.alias("items")) for kind, each in finders.items())
-    )
+    found = [
+        F.struct(F.lit(kind).alias("kind"), items.alias("items")) for kind, items in finders.items()
+    ]
     return (
-        lines.select(F.inline(found))
+        lines.select(F.inline(F.array(*found)))
         .select("kind", F.explode("items").alias("item"))
         .where(F.col("item").isNotNull())
         .groupBy("kind", "item")
@@ -222,8 +225,8 @@ def bot_methods_compared(
         .groupBy("by_agent", "by_volume")
         .agg(F.sum("lines").alias("requests"), F.count("*").alias("clients"))
     )
-    all_four_cells = Window.partitionBy()
-    return cells.withColumn("pct", percent(F.col("requests"), F.sum("requests").over(all_four_cells)))
+    in_all_four_cells = F.sum("requests").over(Window.partitionBy())
+    return cells.withColumn("pct", percent(F.col("requests"), in_all_four_cells))
 
 
 def client_map_grid(
@@ -289,11 +292,18 @@ def heavy_clients(lines: DataFrame, share: float = 0.005, error: float = 0.001)
     if not 0 < error < share:
         raise ValueError("Expected 0 < error < share")
     most_reported = math.ceil(1 / (share - error))
-    counters = max(math.ceil(8 / error), most_reported)
-    sketch = F.call_function("approx_top_k", F.col("ip"), F.lit(most_reported), F.lit(counters))
+    counters = F.lit(max(math.ceil(8 / error), most_reported))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most_reported))
     return (
         valid_requests(lines)
-        .agg(sketch.alias("frequent"), F.count("*").alias("total"))
+        .select("ip", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("ip"), counters).alias("sketch"),
+            F.count("*").alias("requests"),
+        )
+        .agg(frequent.alias("frequent"), F.sum("requests").alias("total"))
         .select(F.inline("frequent").alias("ip", "hits"), "total")
         .where(F.col("hits") >= (share - error / 2) * F.col("total"))
     )

@@ -24,7 +24,7 @@ def report(
     output: str,
     national_airports: str | None = None,
 ) -> Store:
-    """Report on wealth extremes, airport positions and altitudes, and airports by area and continent.
+    """Report on wealth extremes and on airports by position, altitude, area and continent.
 
     The airport files are parsed once. Positions from national airport files, if given, go to a
     table of their own.

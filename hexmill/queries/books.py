@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hexmill.functions.time import MINUTE
 from hexmill.operators import books, quotes
-from hexmill.operators.common import union_all
 from hexmill.plans import books as jobs
+from hexmill.plans.overviews import loaded_rows
 from hexmill.runtime import scratch_folder
 from hexmill.sources.tables import read_table, table_path, table_pattern
 from hexmill.streaming.books import publish
@@ -21,8 +21,8 @@ def encoded_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the publisher streams to the topic, with the symbol that each message names."""
-    topic = scratch_folder(spark, "topic")
-    publish(spark, table_pattern(data_dir, "order_books"), topic, scratch_folder(spark, "publisher"))
+    topic, state = scratch_folder(spark, "topic"), scratch_folder(spark, "publisher")
+    publish(spark, table_pattern(data_dir, "order_books"), topic, state)
     symbol = F.get_json_object(F.get_json_object("value", "$"), "$.symbol")
     return spark.read.parquet(topic).select(
         F.col("msg_offset").alias("book_seq"), symbol.alias("symbol"), "value"
@@ -33,11 +33,12 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record as the load job files it: a typed message, or a bad one."""
     records = table_path(data_dir, "book_messages")
     store = jobs.load_messages(spark, records, scratch_folder(spark, "messages"))
-    filed = union_all(
-        store.read(table).withColumn("is_valid", F.lit(table == "messages"))
-        for table in ("messages", "rejected_messages")
-    )
-    return filed.select(*books.MESSAGE_COLUMNS, "is_valid")
+    return loaded_rows(store, "messages", "rejected_messages")
+
+
+def message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival, how many topic records are invalid, lack a price or come late."""
+    return books.audit_records(read_table(spark, data_dir, "book_messages"))
 
 
 def message_prices(spark: SparkSession, data_dir: str) -> DataFrame:

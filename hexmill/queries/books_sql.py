@@ -73,6 +73,17 @@ def indicators_of(prices: str, key: str, time: str, ties: str, horizons: str) ->
 
 MESSAGE_PRICES = prices_of(DECODED_MESSAGES)
 
+MESSAGE_AUDIT = f"""
+SELECT date_trunc('hour', received_at) AS hour, count(*) AS messages,
+       count(*) FILTER (NOT is_valid) AS invalid, count(delay) - count(price) AS unpriced,
+       count(*) FILTER (delay > 30) AS late, max(delay) AS max_delay_s
+FROM (
+    SELECT *, (epoch_us(received_at) - epoch_us(timestamp)) / 1e6 AS delay
+    FROM book_messages JOIN ({DECODED_MESSAGES}) USING (msg_offset)
+) LEFT JOIN ({MESSAGE_PRICES}) USING (msg_offset)
+GROUP BY hour
+"""
+
 ALL_INDICATORS = indicators_of(
     MESSAGE_PRICES, "symbol", "timestamp", "msg_offset", "30, 60, 300, 600"
 )

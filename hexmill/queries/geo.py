@@ -53,6 +53,16 @@ def airports_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.airports_per_continent(**_both(spark, data_dir))
 
 
+def airports_vs_area_from_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports against area, with a country that has none counted as one for a logarithmic plot."""
+    return geo.airports_vs_area(**_both(spark, data_dir), if_none=1)
+
+
+def airports_per_continent_from_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals per continent that agree with that plot."""
+    return geo.airports_per_continent(**_both(spark, data_dir), if_none=1)
+
+
 def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country names that make the airport counts lose or double rows."""
     return geo.unmatched_countries(**_both(spark, data_dir))

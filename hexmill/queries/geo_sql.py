@@ -88,6 +88,10 @@ SELECT continent, count(id) AS airports FROM {_MATCHED}
 GROUP BY ALL ORDER BY continent DESC NULLS LAST
 """
 
+AIRPORTS_VS_AREA_FROM_ONE = AIRPORTS_VS_AREA.replace("count(id)", "count(*)")
+
+AIRPORTS_PER_CONTINENT_FROM_ONE = AIRPORTS_PER_CONTINENT.replace("count(id)", "count(*)")
+
 UNMATCHED_COUNTRIES = f"""
 SELECT country_key,
        CASE WHEN country_rows = 0 THEN 'no_country' WHEN country_rows > 1 THEN 'ambiguous'

@@ -37,6 +37,16 @@ def connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connectivity(_graph(spark, data_dir))
 
 
+def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many components there are of each size: one giant and some islands, or a real split."""
+    return components.component_sizes(_graph(spark, data_dir))
+
+
+def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many links dangle, loop, repeat or reverse another, and how many contacts remain."""
+    return _graph(spark, data_dir).audit_edges()
+
+
 def type_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether government pages, and television-show pages, are connected among themselves."""
     return components.subgraph_connectivity(_graph(spark, data_dir), "page_type", STUDIED_TYPES)

@@ -73,6 +73,24 @@ SELECT count(DISTINCT component) AS components, components = 1 AS is_connected
 FROM ({PAGE_COMPONENTS})
 """
 
+COMPONENT_SIZES = f"""
+SELECT size, count(*) AS components
+FROM (SELECT count(*) AS size FROM ({PAGE_COMPONENTS}) GROUP BY component)
+GROUP BY size ORDER BY size DESC
+"""
+
+LINK_AUDIT = f"""
+SELECT links, links - inside AS dangling, inside - proper AS loops, proper - directed AS repeats,
+       directed - contacts AS reverses, contacts
+FROM (
+    SELECT (SELECT count(*) FROM page_links) AS links, count(*) AS inside,
+           count(*) FILTER (src <> dst) AS proper,
+           count(DISTINCT (src, dst)) FILTER (src <> dst) AS directed,
+           (SELECT count(*) // 2 FROM ({_CONTACTS})) AS contacts
+    FROM ({_LINKS})
+)
+"""
+
 _SAME_TYPE_CONTACTS = f"""
 SELECT src, dst FROM ({_CONTACTS}) JOIN page_nodes a ON a.id = src JOIN page_nodes b ON b.id = dst
 WHERE a.page_type = b.page_type

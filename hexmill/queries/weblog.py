@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hexmill.operators import weblog
-from hexmill.operators.common import union_all
+from hexmill.operators.common import on_all_cores
 from hexmill.operators.geolocation import locate
 from hexmill.plans import weblog as jobs
+from hexmill.plans.overviews import loaded_rows
 from hexmill.runtime import scratch_folder
 from hexmill.sources.tables import read_table
 
@@ -17,16 +17,13 @@ SITE = "fernquill.example"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    return on_all_cores(read_table(spark, data_dir, "access_log"), "value")
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as the load job files it: a typed request, or an invalid line."""
     store = jobs.load_requests(_lines(spark, data_dir), scratch_folder(spark, "requests"))
-    return union_all(
-        store.read(table).withColumn("is_valid", F.lit(table == "requests")).drop("log_file")
-        for table in ("requests", "rejected_lines")
-    )
+    return loaded_rows(store, "requests", "rejected_lines").drop("log_file")
 
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +31,11 @@ def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.top_domains(_lines(spark, data_dir), SITE)
 
 
+def top_domains_of_all_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from every URL in a line, as the first can hide later ones."""
+    return weblog.top_domains(_lines(spark, data_dir), SITE, all_urls=True)
+
+
 def top_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graphic file types by how often the log mentions them."""
     return weblog.top_extensions(_lines(spark, data_dir))

@@ -43,6 +43,15 @@ FROM (
 WHERE len(labels) >= 2 GROUP BY ALL ORDER BY hits DESC, domain LIMIT 10
 """
 
+TOP_DOMAINS_OF_ALL_URLS = """
+SELECT array_to_string(regexp_extract_all(host, '[^.]+')[-2:], '.') AS domain, count(*) AS hits
+FROM (
+    SELECT unnest(regexp_extract_all(value, 'https?://([A-Za-z0-9.-]*)', 1)) AS host
+    FROM access_log WHERE NOT contains(value, 'fernquill.example')
+)
+WHERE contains(domain, '.') GROUP BY ALL ORDER BY hits DESC, domain LIMIT 10
+"""
+
 TOP_EXTENSIONS = r"""
 SELECT regexp_extract(word, '(gif|jpeg|jpg|pdf|png|tiff|tif|psd|eps|bmp)$') AS extension,
        count(*) AS hits

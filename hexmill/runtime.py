@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,18 +29,36 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_RUN_FOLDER = f"hexmill-{uuid.uuid4().hex}"
+
+def _new_folder_name() -> str:
+    return f"hexmill-{uuid.uuid4().hex}"
+
+
+_own_folder: ContextVar[str] = ContextVar("scratch folder", default=_new_folder_name())
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def start_session(app_name: str = "hexmill") -> SparkSession:
     """Get or start a session with the settings that suit these jobs."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for setting, value in SESSION_DEFAULTS.items():
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    defaults = dict(SESSION_DEFAULTS)
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which thus don't affect other queries."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def _configured_root(spark: SparkSession) -> str | None:
     return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
@@ -51,8 +70,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     see a different one and its content would vanish with the machine.
     """
     if not _configured_root(spark):
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not _is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hexmill-"))
     return _configured_root(spark).rstrip("/")
@@ -60,29 +78,42 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in this run's own part of the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/{_own_folder.get()}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this run made. DataFrames that read them stop working."""
-    if _configured_root(spark):
-        own_folder = f"{checkpoint_root(spark)}/{_RUN_FOLDER}"
-        FileSystem(spark, own_folder).delete(own_folder)
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, remove the scratch data that was made inside it.
 
+    DataFrames that read such data, like the results of the graph algorithms, then stop working.
+    """
+    name = _new_folder_name()
+    token = _own_folder.set(name)
+    try:
+        yield
+    finally:
+        _own_folder.reset(token)
+        if _configured_root(spark):
+            made_here = f"{checkpoint_root(spark)}/{name}"
+            FileSystem(spark, made_here).delete(made_here)
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` into a table in shared scratch space and read it back.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
     true size of the result, which is what it checks before broadcasting one side of a join.
+    The result belongs to the session ``reader``, by default that of ``rows``.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregates over the rows during the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
@@ -90,6 +121,11 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``; for a plain scan, that of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""
@@ -103,5 +139,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small stages don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

@@ -1,4 +1,8 @@
-"""Readers for the raw text, CSV and JSON files. Every path may be a file, a folder or a pattern."""
+"""Readers for the raw text, CSV and JSON files.
+
+Every path may be a file, a folder or a pattern. CSV files that are read together must share one
+header; the read fails if they don't, rather than mix up columns.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +22,8 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 # With a null marker that no field holds, a missing field is null and a quoted empty one is ''.
 _KEEP_EMPTY_TEXT = {"nullValue": "\u0000"}
 
+_READING_FIELDS = ("location_id", "sensors_id", "datetime", "parameter", "value")
+
 ARCHIVE_LAYOUT = "locationid=*/year={year}/month={month}"
 WHOLE_ARCHIVE = "*=*"
 
@@ -82,7 +88,7 @@ def read_air_archive(spark: SparkSession, root: str, pattern: str = WHOLE_ARCHIV
     text. The station comes from a ``locationid=`` folder, or else from a ``location_id`` column.
     """
     root = root.rstrip("/")
-    headers = {name: name for name in ("location_id", "sensors_id", "datetime", "parameter", "value")}
+    headers = {name: name for name in _READING_FIELDS}
     files = FileSystem(spark, root)
     if files.exists(root) and not files.matches(f"{root}/{pattern}"):
         return spark.createDataFrame([], schemas.AIR_READINGS).select(*headers)

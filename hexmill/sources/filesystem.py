@@ -14,6 +14,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 

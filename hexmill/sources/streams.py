@@ -27,9 +27,9 @@ def kafka_address(topic: str) -> tuple[str, str] | None:
 
 
 def _arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    if files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark silently skips a file that is dated a week before the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def record_stream(

@@ -36,8 +36,9 @@ def publish(
     ``state`` records how far the job has come.
     """
     stream = record_stream(spark, updates, schemas.ORDER_BOOKS, file_format, pace.files_per_batch)
-    messages = books.encode(stream, symbols, encode_twice).withColumnRenamed("book_seq", "msg_offset")
-    return run(topic_writer(messages, topic, keyed), state, pace)
+    messages = books.encode(stream, symbols, encode_twice)
+    writer = topic_writer(messages.withColumnRenamed("book_seq", "msg_offset"), topic, keyed)
+    return run(spark, writer, state, pace)
 
 
 def indicators(
@@ -94,7 +95,8 @@ def approximate_medians(
     """
 
     def apply(changed: DataFrame, commit: Commit) -> None:
-        commit.upsert("medians", changed, ["symbol", "window_start"], utc_date(F.col("window_start")))
+        day = utc_date(F.col("window_start"))
+        commit.upsert("medians", changed, ["symbol", "window_start"], day)
 
     prices = books.prices(topic_stream(spark, topic, pace.files_per_batch))
     if allowance is not None:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hexmill.runtime import temporary_scratch
+from hexmill.sources.filesystem import FileSystem
 from hexmill.sources.store import Commit, Store
 
 log = logging.getLogger(__name__)
@@ -18,6 +21,11 @@ log = logging.getLogger(__name__)
 _POLL_SECONDS = 2.0
 _STOP_GRACE_SECONDS = 60.0
 
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_RENAMING_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -57,14 +65,33 @@ class RunReport:
                 self.state_rows = sum(state.numRowsTotal for state in states)
 
 
-def run(writer: DataStreamWriter, home: str, pace: Pace) -> RunReport:
+def _checkpoint(home: str) -> str:
+    return f"{home.rstrip('/')}/_checkpoint"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, home: str) -> StreamingQuery:
+    """Start a stream with its checkpoint under ``home``.
+
+    On a local disk, Spark's default way to write checkpoints starts several processes per file. A
+    plain rename is just as atomic there, so that is used. The stream keeps a copy of the setting.
+    """
+    writer = writer.option("checkpointLocation", _checkpoint(home))
+    if spark.conf.get(_FILE_MANAGER_SETTING, None) or not FileSystem(spark, home).is_local:
+        return writer.start()
+    spark.conf.set(_FILE_MANAGER_SETTING, _RENAMING_FILE_MANAGER)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_FILE_MANAGER_SETTING)
+
+
+def run(spark: SparkSession, writer: DataStreamWriter, home: str, pace: Pace) -> RunReport:
     """Run a stream and stop it. A later run with the same ``home`` folder resumes from there."""
-    writer = writer.option("checkpointLocation", f"{home.rstrip('/')}/_checkpoint")
     if pace.run_seconds is None:
-        query, deadline = writer.trigger(availableNow=True).start(), math.inf
+        query, deadline = _start(spark, writer.trigger(availableNow=True), home), math.inf
     else:
         interval = f"{round(pace.interval_seconds * 1000)} milliseconds"
-        query = writer.trigger(processingTime=interval).start()
+        query = _start(spark, writer.trigger(processingTime=interval), home)
         deadline = time.monotonic() + pace.run_seconds
 
     report = RunReport()
@@ -97,8 +124,10 @@ def _let_batch_finish(query: StreamingQuery, report: RunReport) -> None:
 def append_to(rows: DataFrame, output: str, pace: Pace, console: bool = False) -> RunReport:
     """Append a stream's rows to the Parquet folder ``output``, or print them."""
     if console:
-        return run(rows.writeStream.format("console").option("truncate", False), output, pace)
-    return run(rows.writeStream.format("parquet").option("path", output), output, pace)
+        writer = rows.writeStream.format("console").option("truncate", False)
+    else:
+        writer = rows.writeStream.format("parquet").option("path", output)
+    return run(rows.sparkSession, writer, output, pace)
 
 
 def commit_batches(
@@ -111,20 +140,23 @@ def commit_batches(
     """Let ``apply`` change the tables in ``output`` once for each batch of a stream.
 
     The batch number is committed with the tables. Spark replays a batch if the job stopped just
-    after that commit, and the number then keeps it from being applied twice.
+    after that commit, and the number then keeps it from being applied twice. A stream that has
+    lost its checkpoint would start over and count everything again, so it is refused.
     """
-    store = Store(rows.sparkSession, output)
+    store, files = Store(rows.sparkSession, output), FileSystem(rows.sparkSession, output)
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        applied = store.snapshot().progress
-        if number == applied:
+        stream = json.loads(files.read_text(f"{_checkpoint(output)}/metadata"))["id"]
+        progress, applied = {"stream": stream, "batch": number}, store.snapshot().progress
+        if applied == progress:
             # The batch must still be computed, for Spark to save its own state.
             batch.write.format("noop").mode("append").save()
-        elif applied is not None and number < applied:
-            raise RuntimeError(f"The tables in {output} are ahead of the stream's checkpoint")
+        elif applied is not None and (applied["stream"] != stream or applied["batch"] > number):
+            raise RuntimeError(f"The tables in {output} were written with another checkpoint")
         else:
-            with store.commit() as commit:
+            with temporary_scratch(store.spark), store.commit() as commit:
                 apply(batch, commit)
-                commit.progress = number
+                commit.progress = progress
 
-    return run(rows.writeStream.outputMode(mode).foreachBatch(commit_once), output, pace)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(commit_once)
+    return run(rows.sparkSession, writer, output, pace)

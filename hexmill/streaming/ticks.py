@@ -30,7 +30,7 @@ def copy_ticker(
     file_format: str = "parquet",
     pace: Pace = Pace(),
 ) -> RunReport:
-    """Append every message of the ticker channel, typed and unchanged, to a folder or the console."""
+    """Append every ticker message, typed and unchanged, to a folder or the console."""
     rows = _ticks(spark, ticks, file_format, pace).select(*TICKER_COLUMNS)
     return append_to(rows, output, pace, console)
 

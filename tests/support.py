@@ -28,10 +28,22 @@ def at(seconds: float | None) -> datetime | None:
 
 
 def data_folder(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("The optional copy of the tables with odd rows is not there")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+def local_session(checkpoints: Path) -> SparkSession:
+    """A small session. Its time zone is an awkward one, as no result may depend on it."""
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(checkpoints),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    spark = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
@@ -159,3 +171,28 @@ def book_message(symbol: str, seconds: float, bids=(), asks=(), reset: bool = Fa
         "reset": reset,
     }
     return json.dumps(json.dumps(book))
+
+
+def priced_records(prices: dict[int, float]) -> list[tuple]:
+    """Topic records of one symbol that offer the given price at each given second."""
+    return [(s, book_message("A", s, [(price, 1)]), at(s)) for s, price in prices.items()]
+
+
+def reading(sensor, value, seconds=0, parameter: str = "pm25", delivered: float = 0) -> tuple:
+    """A raw row of air readings."""
+    time = None if seconds is None else at(seconds).isoformat()
+    return (sensor and str(sensor), 0, time, parameter, "µg/m³", str(value), at(delivered))
+
+
+def station(city: str | None, country: str | None, *sensors: int | None) -> tuple:
+    listed = [{"id": sensor, "name": None} for sensor in sensors]
+    return (0, None, city, None if country is None else {"code": None, "name": country}, listed)
+
+
+def tick(trade_id, price, seconds, received=None, product: str = "A", side: str = "buy") -> tuple:
+    arrival = at(seconds if received is None else received)
+    return (trade_id, product, side, price, 1.0, None, None, at(seconds), arrival)
+
+
+def heartbeat(trade_id, received, product: str = "A", time: datetime | None = None) -> tuple:
+    return (trade_id, product, time, at(received))
