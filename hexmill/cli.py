@@ -1,6 +1,7 @@
 """The command line: ``python -m hexmill <job> --option value ...``.
 
-Each job is a library function, and its options are that function's parameters.
+Each job is a library function, and its options are that function's parameters. A job that takes
+the lines of a log as a DataFrame gets them from the files named by ``--logs``.
 """
 
 from __future__ import annotations
@@ -9,16 +10,18 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import sys
 import typing
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hexmill.plans import air, books, geo, graph, weblog
 from hexmill.runtime import start_session, temporary_scratch
 from hexmill.sources.files import read_log_lines
-from hexmill.sources.store import Store
+from hexmill.sources.store import MissingTableError, Store
 from hexmill.streaming import air as air_streams
 from hexmill.streaming import books as book_streams
 from hexmill.streaming import ticks as tick_streams
@@ -129,6 +132,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hexmill").setLevel(logging.INFO)
     with start_session(f"hexmill {options.job}") as spark, temporary_scratch(spark):
-        result = run_job(spark, options)
+        try:
+            result = run_job(spark, options)
+        except (ValueError, MissingTableError, AnalysisException) as mistake:
+            sys.exit(f"hexmill {options.job}: {mistake}")
         if isinstance(result, Store):
             print(f"Tables in {result.path}: {', '.join(result.snapshot().tables)}")

@@ -58,4 +58,5 @@ def json_string(value: Column) -> Column:
 
 def json_true(value: Column) -> Column:
     """Whether a variant holds JSON ``true`` itself, rather than 1 or "true"."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast("boolean")).otherwise(False)
+    truthy = F.coalesce(value.try_cast("boolean"), F.lit(False))
+    return truthy & (F.schema_of_variant(value) == "BOOLEAN")

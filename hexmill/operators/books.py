@@ -76,7 +76,7 @@ def decode(records: DataFrame, *kept: str) -> DataFrame:
     """
     message = F.col("message")
     parsed = with_computed(
-        on_all_cores(records, "msg_offset").select("msg_offset", "value", *kept),
+        on_all_cores(records).select("msg_offset", "value", *kept),
         message=decode_json(unquote_json(F.col("value")), _WIRE_FORMAT),
     )
     headed = with_computed(

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from hexmill.runtime import estimated_bytes
 
@@ -27,7 +28,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(record))).select(*names)
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small to be split, ahead of costly work on each row.
 
     Larger inputs and streams are returned as they are: they need no shuffle to keep cores busy.
@@ -36,7 +37,7 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    return rows.repartition(cores, key) if _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES else rows
+    return rows.repartition(cores) if _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES else rows
 
 
 def skew_join(
@@ -46,13 +47,17 @@ def skew_join(
 
     Spark broadcasts ``other`` if it measures small enough. Otherwise adaptive execution splits the
     oversized partitions, but only for a join whose shuffles are its own and not shared with an
-    aggregate before or after it. Matching on a hash of the keys as well makes sure of that.
+    aggregate before or after it. To make sure of that, the join goes by an equivalent key: a number
+    with its bits flipped, or else the keys together with their hash.
     """
-    digest = F.hash(*keys)
-    joined = rows.withColumn("key_digest", digest).join(
-        other.withColumn("key_digest", digest), [*keys, "key_digest"], how
-    )
-    return joined.drop("key_digest")
+    first = keys[0]
+    if rows.schema[first].dataType == other.schema[first].dataType == LongType():
+        flipped = {first: F.bitwise_not(first)}
+        joined = rows.withColumns(flipped).join(other.withColumns(flipped), list(keys), how)
+        return joined.withColumns(flipped)
+    digest = {"key_digest": F.hash(*keys)}
+    joined = rows.withColumns(digest).join(other.withColumns(digest), [*keys, *digest], how)
+    return joined.drop(*digest)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -21,7 +21,7 @@ from hexmill.runtime import cached, materialize, materialize_measuring, side_ses
 _LONGEST_LIST = 100_000
 _MOST_HUBS = 1_000_000
 _LEAST_EDGES_PER_TASK = 100_000
-_MOST_EDGES_PER_TASK = 5_000_000
+_MOST_EDGES_PER_TASK = 10_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 # Changes are compared to 12 decimals, so the order of a distributed sum can't decide who sends.
@@ -104,25 +104,25 @@ def _ranked(
         raise ValueError("Expected 0 < reset < 1 and a positive tolerance")
     sends = _SENDS.format(tolerance=float(tolerance))
     adjacency, degrees = _lay_out(edges)
-    senders = materialize(vertices.select("id", F.lit(reset).alias("change")), degrees.sparkSession)
-    parts = []
+    # Every vertex is credited with its first change here, so the first senders must not add it.
+    parts = [vertices.select("id", F.lit(reset).alias("rank"))]
+    state = degrees.select("id", F.lit(reset).alias("change"), F.lit(-reset).alias("settled"))
     with cached(adjacency.lists):
         for done in range(0, max_iterations, _ITERATIONS_PER_CHECKPOINT):
-            state = senders.withColumn("settled", F.lit(0.0))
             for _ in range(min(_ITERATIONS_PER_CHECKPOINT, max_iterations - done)):
                 state = adjacency.iterate(state, sends, 1.0 - reset)
             state, measured = materialize_measuring(state, senders=F.count_if(F.expr(sends)))
             parts.append(state.selectExpr("id", f"settled + if({sends}, 0, change) AS rank"))
-            senders = state.where(sends)
             if not measured["senders"]:
                 break
+            state = state.where(sends).withColumn("settled", F.lit(0.0))
         else:
             raise NotConvergedError(f"PageRank is unfinished after {max_iterations} iterations")
 
     degree = F.coalesce(F.sum("out_degree"), F.lit(0)).alias("degree")
     totals = union_all([*parts, degrees]).groupBy("id").agg(F.sum("rank").alias("rank"), degree)
-    ranks = materialize(totals, vertices.sparkSession)
-    scaled = F.col("rank") / ranks.agg(F.avg("rank")).scalar()
+    ranks, measured = materialize_measuring(totals, mean=F.avg("rank"))
+    scaled = F.col("rank") / (measured["mean"] or 1.0)
     return vertices.join(ranks.select("id", "degree", scaled.alias("pagerank")), "id")
 
 

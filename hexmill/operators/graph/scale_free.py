@@ -25,7 +25,7 @@ _REPORT = (
 
 def scale_free_test(
     frequencies: DataFrame,
-    replicates: int = 1_000,
+    replicates: int = 500,
     significance: float = 0.1,
     min_tail: int = 50,
     seed: int = 42,

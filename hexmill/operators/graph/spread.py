@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hexmill.operators.common import skew_join, union_all
 from hexmill.operators.graph.model import Graph, both_ways, unordered_pairs
-from hexmill.operators.running import rows_before, with_running
+from hexmill.operators.running import group_limit, rows_before, with_running
 from hexmill.runtime import materialize, materialize_measuring
 
 
@@ -37,6 +37,7 @@ def sampled_reach(
     degrees, measured = materialize_measuring(
         everyone.groupBy("src").agg(F.count("dst").alias("degree")), largest=F.max("degree")
     )
+    largest = measured["largest"] or 0
     if source is None:
         origin = degrees.orderBy(F.desc("degree"), "src").limit(1)
     else:
@@ -44,8 +45,12 @@ def sampled_reach(
 
     history = [materialize(origin.withColumn("least_share", F.lit(percents[0])))]
     for step in range(1, steps + 1):
-        offers = skew_join(contacts, history[-1], ["src"])
-        picked = _picks(offers, percents, f"{seed}:{step}", measured["largest"] or 0)
+        if largest > group_limit(degrees.sparkSession):
+            offers = skew_join(contacts, history[-1], ["src"])
+        else:
+            # Without a hub to split, the join and the draw can share one shuffle.
+            offers = contacts.join(history[-1], "src")
+        picked = _picks(offers, percents, f"{seed}:{step}", largest)
         reached = union_all([history[-1], picked]).groupBy("src")
         least = reached.agg(F.min("least_share").alias("least_share"))
         history.append(materialize(least.join(degrees, "src")))

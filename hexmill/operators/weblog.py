@@ -48,8 +48,10 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     timed = with_computed(matched, ts=F.when(F.col("status").isNotNull(), instant))
 
     last_fields = rf'{_UP_TO_STATUS} [^ ]++ ("{_QUOTED_TEXT}" "{_QUOTED_TEXT})"'
-    ending = F.col("ending")
-    referrer = F.regexp_extract(ending, f'(?s)^"({_QUOTED_TEXT})', 1)
+    ending, referrer = F.col("ending"), F.col("referrer")
+    ended = timed.withColumn("ending", F.regexp_extract(line, last_fields, 2)).withColumn(
+        "referrer", F.regexp_extract(ending, f'(?s)^"({_QUOTED_TEXT})', 1)
+    )
     fields = {
         "ip": F.substring_index(line, " ", 1),
         "day": F.substring(time, 1, 2).try_cast("int"),
@@ -62,7 +64,7 @@ def parse_requests(lines: DataFrame) -> DataFrame:
         "agent": F.when(ending != "", F.substr(ending, F.length(referrer) + len('"" "') + 1)),
     }
     is_valid = F.col("ts").isNotNull()
-    return timed.withColumn("ending", F.regexp_extract(line, last_fields, 2)).select(
+    return ended.select(
         "line",
         *(F.when(is_valid, fields[name]).alias(name) for name in REQUEST_COLUMNS),
         is_valid.alias("is_valid"),
@@ -303,6 +305,8 @@ def heavy_clients(lines: DataFrame, share: float = 0.005, error: float = 0.001)
             F.call_function("approx_top_k_accumulate", F.col("ip"), counters).alias("sketch"),
             F.count("*").alias("requests"),
         )
+        # Without a key, a task with no rows would still emit a sketch, which Spark cannot merge.
+        .groupBy(F.lit("all"))
         .agg(frequent.alias("frequent"), F.sum("requests").alias("total"))
         .select(F.inline("frequent").alias("ip", "hits"), "total")
         .where(F.col("hits") >= (share - error / 2) * F.col("total"))

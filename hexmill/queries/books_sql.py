@@ -57,7 +57,7 @@ def indicators_of(prices: str, key: str, time: str, ties: str, horizons: str) ->
     """The indicators of ``prices`` per horizon, key and window."""
     return f"""
     WITH windowed AS (
-        SELECT *, to_timestamp(floor(epoch_us({time}) // 1000000 / horizon_s) * horizon_s) AS start
+        SELECT *, to_timestamp(floor(epoch({time}) / horizon_s) * horizon_s) AS start
         FROM (SELECT *, unnest([{horizons}]) AS horizon_s FROM ({prices}))
     ), moves AS (
         SELECT *, price - lag(price) OVER (

@@ -17,7 +17,7 @@ SITE = "fernquill.example"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "access_log"), "value")
+    return on_all_cores(read_table(spark, data_dir, "access_log"))
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

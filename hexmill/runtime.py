@@ -19,10 +19,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Applied only where the cluster or the caller has not chosen a value.
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# Stream state on local disk instead of the heap, so that its size is not bounded by memory.
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,7 +35,7 @@ def _new_folder_name() -> str:
 _own_folder: ContextVar[str] = ContextVar("scratch folder", default=_new_folder_name())
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -45,15 +43,29 @@ def start_session(app_name: str = "hexmill") -> SparkSession:
     """Get or start a session with the settings that suit these jobs."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
-    defaults = dict(SESSION_DEFAULTS)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for setting, value in defaults.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.shuffle.partitions": str(default_partitions(spark)),
+        **ROCKSDB_STATE,
+    }
+    apply_defaults(spark, defaults)
     return spark
 
 
+def default_partitions(spark: SparkSession) -> int:
+    """One shuffle partition per core; on a cluster, which may yet grow, at least 200."""
+    return max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else 200)
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which neither cluster nor caller chose a value, and name them."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
+    return unset
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which thus don't affect other queries."""
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
@@ -70,7 +82,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     see a different one and its content would vanish with the machine.
     """
     if not _configured_root(spark):
-        if not _is_local(spark):
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hexmill-"))
     return _configured_root(spark).rstrip("/")

@@ -6,6 +6,7 @@ header; the read fails if they don't, rather than mix up columns.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from hexmill.functions.parsing import parse_double, parse_long
 from hexmill.sources import schemas
 from hexmill.sources.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: a quote inside a field is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
@@ -77,6 +80,8 @@ def read_national_airports(
 
 def month_pattern(year: int, month: int, layout: str = ARCHIVE_LAYOUT) -> str:
     """The archive folders of one month, whether or not the month is padded with a zero."""
+    if not 1 <= month <= 12:
+        raise ValueError(f"There is no month {month}")
     spellings = ",".join(sorted({f"{month:02d}", str(month)}))
     return layout.format(year=year, month=f"{{{spellings}}}")
 
@@ -90,7 +95,8 @@ def read_air_archive(spark: SparkSession, root: str, pattern: str = WHOLE_ARCHIV
     root = root.rstrip("/")
     headers = {name: name for name in _READING_FIELDS}
     files = FileSystem(spark, root)
-    if files.exists(root) and not files.matches(f"{root}/{pattern}"):
+    if files.exists(root) and not files.last_match(root, pattern):
+        log.warning("No folder under %s matches %s", root, pattern)
         return spark.createDataFrame([], schemas.AIR_READINGS).select(*headers)
     rows = spark.read.options(**CSV_DIALECT, **_KEEP_EMPTY_TEXT, basePath=root).csv(
         f"{root}/{pattern}", header=True, multiLine=True, enforceSchema=False

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether anything matches a path pattern."""
-        return len(self._files.globStatus(self._path(pattern)) or ()) > 0
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The name of the last path under ``folder``, in sorted order, that matches a pattern."""
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+        found = self._files.globStatus(self._path(f"{literal}/{pattern}"))
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without markers and hidden files; none if it is missing."""

@@ -32,6 +32,10 @@ from hexmill.sources.filesystem import FileSystem
 _WHOLE_TABLE = "all"
 
 
+class MissingTableError(LookupError):
+    """No commit has published a table of that name."""
+
+
 def partition_name(partition: Column) -> Column:
     """The name under which rows with this partition value are filed."""
     return F.coalesce(F.nullif(partition.cast("string"), F.lit("")), F.lit("none"))
@@ -72,7 +76,7 @@ class Snapshot:
 
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         if table not in self._tables:
-            raise LookupError(f"{self.path} has no table {table!r}; it has {self.tables}")
+            raise MissingTableError(f"{self.path} has no table {table!r}; it has {self.tables}")
         schema = StructType.fromJson(self._tables[table]["schema"])
         return self.spark.read.schema(schema).parquet(*self.folders(table, partitions))
 
@@ -154,6 +158,8 @@ class Commit(Snapshot):
         Other partitions are neither read nor written. Where nothing is stored yet, ``changes``
         is stored as it is. Pass ``touched`` if the partitions are already known.
         """
+        if touched is not None and not touched and table in self._tables:
+            return
         if not self.folders(table, touched):
             self.append(table, changes, partition)
         elif partition is not None and touched is None:
@@ -164,6 +170,20 @@ class Commit(Snapshot):
             self.clear(table, touched)
             self.append(table, merged, partition)
 
+    def fold(
+        self,
+        table: str,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame],
+        partition: Column,
+        touched: Sequence[str],
+    ) -> None:
+        """Rewrite the ``touched`` partitions as ``condense`` of ``rows`` and the stored rows."""
+        if self.folders(table, touched):
+            rows = self.read(table, touched).unionByName(rows)
+        self.clear(table, touched)
+        self.append(table, condense(rows), partition)
+
     def upsert(
         self,
         table: str,
@@ -255,8 +275,8 @@ class Store:
         return f"{self.path}/_commits/{version:010d}.json"
 
     def _version(self) -> int:
-        names = self._files.names(f"{self.path}/_commits")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        latest = self._files.last_match(self.path, "_commits/[0-9]*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
     def _load(self, version: int) -> dict[str, Any]:
         if version == 0:

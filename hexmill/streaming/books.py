@@ -14,9 +14,9 @@ from hexmill.operators.indicators import HORIZONS, frame_seconds
 from hexmill.plans.books import upsert_indicators
 from hexmill.runtime import cached
 from hexmill.sources import schemas
-from hexmill.sources.store import Commit
+from hexmill.sources.store import Commit, partitions_of
 from hexmill.sources.streams import record_stream, topic_stream, topic_writer
-from hexmill.streaming.runner import Pace, RunReport, commit_batches, run
+from hexmill.streaming.runner import Pace, RunReport, commit_batches, pinned, run
 
 
 def publish(
@@ -105,23 +105,28 @@ def approximate_medians(
     return commit_batches(medians, apply, output, pace, mode="update")
 
 
-def current_levels(spark: SparkSession, topic: str, output: str, pace: Pace = Pace()) -> RunReport:
+def current_levels(
+    spark: SparkSession, topic: str, output: str, buckets: int = 8, pace: Pace = Pace()
+) -> RunReport:
     """Keep ``levels``, each symbol's current order book, up to date from a topic.
 
     ``ledger`` also remembers removals and resets, so that a late message changes nothing newer.
-    Bad messages go to ``rejected_messages``.
+    Symbols are filed in the ``buckets`` chosen at the first run, and a batch sets and removes
+    levels only in the buckets of its symbols. Bad messages go to ``rejected_messages``.
     """
+    bucket = F.pmod(F.hash("symbol"), F.lit(pinned(spark, output, "buckets", buckets)))
+    is_valid = F.col("is_valid")
 
     def apply(decoded: DataFrame, commit: Commit) -> None:
         with cached(decoded):
-            rejected = decoded.where(~F.col("is_valid")).select(*books.REJECT_COLUMNS)
+            rejected = decoded.where(~is_valid).select(*books.REJECT_COLUMNS)
             commit.append("rejected_messages", rejected)
-            entries = books.ledger_entries(decoded.where("is_valid"))
-            if "ledger" in commit.tables:
-                entries = commit.read("ledger").unionByName(entries)
-            commit.replace(ledger=books.fold_ledger(entries))
-        commit.replace(levels=books.current_levels(commit.read("ledger")))
+            touched = partitions_of(decoded.where(is_valid), bucket)
+            entries = books.ledger_entries(decoded.where(is_valid))
+            commit.fold("ledger", entries, books.fold_ledger, bucket, touched)
+        commit.clear("levels", touched)
+        commit.append("levels", books.current_levels(commit.read("ledger", touched)), bucket)
 
     decoded = books.decode(topic_stream(spark, topic, pace.files_per_batch))
-    text_of_bad_only = F.when(~F.col("is_valid"), F.col("value"))
+    text_of_bad_only = F.when(~is_valid, F.col("value"))
     return commit_batches(decoded.withColumn("value", text_of_bad_only), apply, output, pace)

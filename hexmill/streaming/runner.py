@@ -8,23 +8,29 @@ import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hexmill.runtime import temporary_scratch
+from hexmill import runtime
 from hexmill.sources.filesystem import FileSystem
 from hexmill.sources.store import Commit, Store
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 2.0
+# Spark remembers the last hundred batches, so looking this often misses none.
+_POLL_SECONDS = 10.0
 _STOP_GRACE_SECONDS = 60.0
 
-_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
-_RENAMING_FILE_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+# On a local disk, Spark's default way to write a checkpoint starts several processes per file. A
+# plain rename is just as atomic there.
+_CHECKPOINT_BY_RENAME = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,7 @@ class Pace:
     """
 
     run_seconds: float | None = None
-    interval_seconds: float = 1.0
+    interval_seconds: float = 30.0
     files_per_batch: int | None = None
 
 
@@ -58,10 +64,13 @@ class RunReport:
         for progress in query.recentProgress:
             if progress.batchId > self.last_batch and "addBatch" in progress.durationMs:
                 states = progress.stateOperators
+                dropped = sum(state.numRowsDroppedByWatermark for state in states)
+                if dropped:
+                    log.warning("Batch %d dropped %d late rows", progress.batchId, dropped)
                 self.last_batch = progress.batchId
                 self.batches += 1
                 self.input_rows += progress.numInputRows
-                self.dropped_late += sum(state.numRowsDroppedByWatermark for state in states)
+                self.dropped_late += dropped
                 self.state_rows = sum(state.numRowsTotal for state in states)
 
 
@@ -72,17 +81,19 @@ def _checkpoint(home: str) -> str:
 def _start(spark: SparkSession, writer: DataStreamWriter, home: str) -> StreamingQuery:
     """Start a stream with its checkpoint under ``home``.
 
-    On a local disk, Spark's default way to write checkpoints starts several processes per file. A
-    plain rename is just as atomic there, so that is used. The stream keeps a copy of the setting.
+    The stream keeps its own copy of the settings, so the session is left as it was.
     """
-    writer = writer.option("checkpointLocation", _checkpoint(home))
-    if spark.conf.get(_FILE_MANAGER_SETTING, None) or not FileSystem(spark, home).is_local:
-        return writer.start()
-    spark.conf.set(_FILE_MANAGER_SETTING, _RENAMING_FILE_MANAGER)
+    defaults = {"spark.sql.shuffle.partitions": str(runtime.default_partitions(spark))}
+    if not runtime.is_local(spark):
+        defaults |= runtime.ROCKSDB_STATE
+    if FileSystem(spark, home).is_local:
+        defaults |= _CHECKPOINT_BY_RENAME
+    applied = runtime.apply_defaults(spark, defaults)
     try:
-        return writer.start()
+        return writer.option("checkpointLocation", _checkpoint(home)).start()
     finally:
-        spark.conf.unset(_FILE_MANAGER_SETTING)
+        for setting in applied:
+            spark.conf.unset(setting)
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, home: str, pace: Pace) -> RunReport:
@@ -100,7 +111,7 @@ def run(spark: SparkSession, writer: DataStreamWriter, home: str, pace: Pace) ->
             if query.awaitTermination(max(min(left, _POLL_SECONDS), 0.01)):
                 break
             report.catch_up(query)
-        _let_batch_finish(query, report)
+        _let_batch_finish(query)
     finally:
         query.stop()
     if (failure := query.exception()) is not None:
@@ -110,15 +121,26 @@ def run(spark: SparkSession, writer: DataStreamWriter, home: str, pace: Pace) ->
     return report
 
 
-def _let_batch_finish(query: StreamingQuery, report: RunReport) -> None:
+def _let_batch_finish(query: StreamingQuery) -> None:
     """Wait for the batch in progress, so that its work need not be done again after a restart."""
-    report.catch_up(query)
-    finished, deadline = report.batches, time.monotonic() + _STOP_GRACE_SECONDS
-    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
-        time.sleep(0.1)
-        report.catch_up(query)
-        if report.batches > finished:
-            return
+
+    def last_report() -> str | None:
+        return progress.timestamp if (progress := query.lastProgress) else None
+
+    if query.isActive:
+        before, deadline = last_report(), time.monotonic() + _STOP_GRACE_SECONDS
+        while query.status["isTriggerActive"] and time.monotonic() < deadline:
+            if last_report() != before:
+                return
+            time.sleep(0.1)
+
+
+def pinned(spark: SparkSession, home: str, name: str, first_value: Any) -> Any:
+    """A setting that gives a stream's state its shape, as the first run in ``home`` chose it."""
+    files, path = FileSystem(spark, home), f"{_checkpoint(home)}/{name}.json"
+    if not files.exists(path):
+        files.publish_text(path, json.dumps(first_value))
+    return json.loads(files.read_text(path))
 
 
 def append_to(rows: DataFrame, output: str, pace: Pace, console: bool = False) -> RunReport:
@@ -154,7 +176,7 @@ def commit_batches(
         elif applied is not None and (applied["stream"] != stream or applied["batch"] > number):
             raise RuntimeError(f"The tables in {output} were written with another checkpoint")
         else:
-            with temporary_scratch(store.spark), store.commit() as commit:
+            with runtime.temporary_scratch(store.spark), store.commit() as commit:
                 apply(batch, commit)
                 commit.progress = progress
 

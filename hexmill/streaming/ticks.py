@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from hexmill.operators.ticks import HEARTBEAT_COLUMNS, TICKER_COLUMNS
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit
 from hexmill.sources.streams import record_stream, text_stream
-from hexmill.streaming.runner import Pace, RunReport, append_to, commit_batches
+from hexmill.streaming.runner import Pace, RunReport, append_to, commit_batches, pinned
 
 
 def _ticks(spark: SparkSession, path: str, file_format: str, pace: Pace) -> DataFrame:
@@ -118,16 +120,22 @@ def pair_buys(
     heartbeats: str,
     output: str,
     within_seconds: int | None = None,
-    lanes: int = 4,
+    lanes: int | None = None,
     console: bool = False,
     file_format: str = "parquet",
     pace: Pace = Pace(),
 ) -> RunReport:
     """Append each pair of a buy and a heartbeat that names its trade id, as it is found.
 
-    Without ``within_seconds``, either side may come any time later and state only grows; one id's
-    heartbeats are then spread over ``lanes`` tasks. Neither option may change between restarts.
+    Without ``within_seconds``, either side may come any time later and state only grows. One id's
+    heartbeats are then spread over ``lanes`` tasks, at the price of as many copies of each buy;
+    the default balances the two. A restart keeps the lanes and needs the same ``within_seconds``.
     """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = [lanes or max(math.isqrt(tasks // 2), 2), within_seconds]
+    lanes, first_bound = pinned(spark, output, "pairing", chosen)
+    if within_seconds != first_bound:
+        raise ValueError(f"The stream in {output} was started with within_seconds={first_bound}")
     pairs = operators.pair_with_heartbeats(
         _ticks(spark, ticks, file_format, pace),
         _heartbeats(spark, heartbeats, file_format, pace),

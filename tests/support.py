@@ -93,7 +93,9 @@ def sql_table(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            table = Path(data_dir, f"{name}.parquet")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -1,4 +1,4 @@
-"""The standard queries on the sample tables, against SQL or against their stated guarantees."""
+"""The standard queries against SQL or against their stated guarantees."""
 
 import json
 from collections import Counter, defaultdict
@@ -20,6 +20,7 @@ from hexmill.queries import (
     weblog,
     weblog_sql,
 )
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, assert_near_rank, rows_of, sql_rows, stated_queries
 
 STATED = [
@@ -32,10 +33,17 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    if request.param == "sample":
+        return data_dir
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql_with_a_scalable_plan(spark, data_dir, query, sql, capsys):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
+def test_query_matches_its_sql_with_a_scalable_plan(spark, tables, query, sql, capsys):
+    result = query(spark, tables)
+    assert_matches_sql(result, sql, tables)
     result.explain()
     plan = capsys.readouterr().out
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):

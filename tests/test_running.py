@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from hexmill.operators import running
@@ -49,12 +50,13 @@ def test_only_crowded_groups_are_cut_into_ranges(spark, configure):
     assert (crowded.ranges, crowded.rows.count()) == (10, 95)
 
 
-def test_a_hot_key_is_split_even_between_aggregates(spark, configure, capsys):
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_hot_key_is_split_even_between_aggregates(spark, configure, capsys, key_type):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "32")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).cast(key_type).alias("key")
     facts = spark.range(0, 40_000, numPartitions=8).select(key, F.xxhash64("id").alias("noise"))
     sizes = facts.groupBy("key").count()
     result = skew_join(facts, sizes, ["key"]).groupBy("key").agg(F.max("noise"), F.max("count"))

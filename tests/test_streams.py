@@ -202,8 +202,10 @@ def test_either_side_of_a_pair_may_wait_through_a_restart(spark, inbox, output):
     ticks.pair_buys(spark, trades.path, beats.path, output)
     trades.deliver([tick(2, 2.0, 86400)])
     beats.deliver([heartbeat(1, 86400 + n) for n in range(9)])
-    ticks.pair_buys(spark, trades.path, beats.path, output)
+    ticks.pair_buys(spark, trades.path, beats.path, output, lanes=7)
     assert_rows(spark.read.parquet(output).select("trade_id"), [(1,)] * 10 + [(2,)])
+    with pytest.raises(ValueError, match="started with within_seconds=None"):
+        ticks.pair_buys(spark, trades.path, beats.path, output, within_seconds=30)
 
 
 def test_close_pairs_release_rows_that_can_no_longer_match(spark, inbox, output):
