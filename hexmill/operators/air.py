@@ -92,17 +92,13 @@ def city_totals(
     )
 
 
-def add_city_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The :func:`city_totals` of two sets of readings together."""
-    return (
-        earlier.unionByName(later)
-        .groupBy("country", "city")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("total").alias("total"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
+def add_city_totals(totals: DataFrame) -> DataFrame:
+    """Combine the :func:`city_totals` of several sets of readings."""
+    return totals.groupBy("country", "city").agg(
+        F.sum("n").alias("n"),
+        F.sum("total").alias("total"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
     )
 
 
@@ -155,9 +151,9 @@ def hourly_peak(
     )
 
 
-def higher_peaks(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The :func:`hourly_peak` per city of two sets of readings together."""
-    return earlier.unionByName(later).groupBy("city", "hour").agg(F.max("peak").alias("peak"))
+def highest_peaks(peaks: DataFrame) -> DataFrame:
+    """Combine the :func:`hourly_peak` per city of several sets of readings."""
+    return peaks.groupBy("city", "hour").agg(F.max("peak").alias("peak"))
 
 
 def city_ranking(

@@ -24,6 +24,13 @@ _LEAST_EDGES_PER_TASK = 100_000
 _MOST_EDGES_PER_TASK = 10_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
+# Sizes and hubs are measured once, so adaptive execution would replan every iteration for nothing.
+# Without stage numbers in its name, all iterations share one generated and compiled class.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 # Changes are compared to 12 decimals, so the order of a distributed sum can't decide who sends.
 _SENDS = "(change > {tolerance!r}D + 5E-13D)"
 
@@ -71,13 +78,9 @@ class _Adjacency:
 
 
 def _lay_out(edges: DataFrame) -> tuple[_Adjacency, DataFrame]:
-    """The adjacency lists, in a session set up for iterating over them, and the out-degrees.
-
-    Sizes and hubs are measured here once. Adaptive execution would plan each iteration anew to
-    find the same, so it is off in that session.
-    """
+    """The adjacency lists, in a session set up for iterating over them, and the out-degrees."""
     spark = edges.sparkSession
-    loop = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    loop = side_session(spark, _LOOP_SETTINGS)
     edges = materialize(edges.withColumn("serial", F.monotonically_increasing_id()), loop)
     degrees, sizes = materialize_measuring(
         out_degrees(edges), edges=F.sum("out_degree"), largest=F.max("out_degree")

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexmill.operators.common import skew_join, union_all
 from hexmill.operators.graph.model import Graph, both_ways, unordered_pairs
-from hexmill.operators.running import group_limit, rows_before, with_running
-from hexmill.runtime import materialize, materialize_measuring
+from hexmill.operators.running import Groups, group_limit, rows_before, with_running
+from hexmill.runtime import cached, materialize, materialize_measuring
 
 
 def sampled_reach(
@@ -34,33 +35,39 @@ def sampled_reach(
         raise ValueError("Expected at least one share, each from 1 to 100 percent")
     contacts = both_ways(materialize(unordered_pairs(graph.internal_edges)))
     everyone = union_all([contacts, graph.vertices.select(F.col("id").alias("src"))])
-    degrees, measured = materialize_measuring(
-        everyone.groupBy("src").agg(F.count("dst").alias("degree")), largest=F.max("degree")
+    degrees, sizes = materialize_measuring(
+        everyone.groupBy("src").agg(F.count("dst").alias("degree")),
+        largest=F.max("degree"),
+        total=F.sum("degree"),
     )
-    largest = measured["largest"] or 0
+    has_hub = (sizes["largest"] or 0) > group_limit(degrees.sparkSession, sizes["total"] or 0)
     if source is None:
         origin = degrees.orderBy(F.desc("degree"), "src").limit(1)
     else:
         origin = degrees.where(F.col("src") == source)
 
     history = [materialize(origin.withColumn("least_share", F.lit(percents[0])))]
-    for step in range(1, steps + 1):
-        if largest > group_limit(degrees.sparkSession):
-            offers = skew_join(contacts, history[-1], ["src"])
-        else:
-            # Without a hub to split, the join and the draw can share one shuffle.
-            offers = contacts.join(history[-1], "src")
-        picked = _picks(offers, percents, f"{seed}:{step}", largest)
-        reached = union_all([history[-1], picked]).groupBy("src")
-        least = reached.agg(F.min("least_share").alias("least_share"))
-        history.append(materialize(least.join(degrees, "src")))
+    # Without a hub, contacts are partitioned by page once, and no step shuffles them again.
+    with nullcontext(contacts) if has_hub else cached(contacts.repartition("src")) as laid_out:
+        for step in range(1, steps + 1):
+            picked = _picks(history[-1], laid_out, percents, f"{seed}:{step}", has_hub)
+            reached = union_all([history[-1], picked]).groupBy("src")
+            least = reached.agg(F.min("least_share").alias("least_share"))
+            history.append(materialize(least.join(degrees, "src")))
     return _count_reach(history, percents)
 
 
-def _picks(offers: DataFrame, percents: list[int], draw: str, largest_degree: int) -> DataFrame:
-    """The contacts that their pages pick, with the least share at which that happens."""
-    drawn = offers.withColumn("digest", F.md5(F.concat_ws(":", F.lit(draw), "src", "dst")))
-    ordered = with_running(drawn, ["src"], ["digest"], largest_degree, ahead=rows_before())
+def _picks(
+    reached: DataFrame, contacts: DataFrame, percents: list[int], draw: str, has_hub: bool
+) -> DataFrame:
+    """The contacts that the reached pages pick, with the least share at which that happens."""
+    digest = {"digest": F.md5(F.concat_ws(":", F.lit(draw), "src", "dst"))}
+    if has_hub:
+        drawn = skew_join(contacts, reached, ["src"]).withColumns(digest)
+        ordered = with_running(drawn, ["src"], ["digest"], ahead=rows_before())
+    else:
+        drawn = contacts.join(reached, "src").withColumns(digest)
+        ordered = Groups(drawn, ["src"]).running(["digest"], ahead=rows_before())
     ahead, degree = F.col("ahead"), F.col("degree")
     needed = F.coalesce(*(F.when(ahead * 100 < degree * share, share) for share in percents))
     return ordered.where(needed.isNotNull()).select(

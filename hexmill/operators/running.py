@@ -15,16 +15,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hexmill.operators.common import skew_join
-from hexmill.runtime import materialize
+from hexmill.operators.common import skew_join, union_all
+from hexmill.runtime import materialize, materialize_measuring
 
 GROUP_LIMIT_SETTING = "spark.hexmill.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 1_000_000
+DEFAULT_GROUP_LIMIT = 4_000_000
 
+# One task sorts this many rows in less time than it takes to cut them into ranges.
+_NOT_WORTH_CUTTING = 300_000
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+def group_limit(spark: SparkSession, total_rows: int = 0) -> int:
+    """The most rows of one group that a single task is given: a core's share, within bounds."""
+    fair_share = max(total_rows // spark.sparkContext.defaultParallelism, _NOT_WORTH_CUTTING)
+    return min(fair_share, int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT))))
 
 
 @dataclass(frozen=True)
@@ -135,19 +139,25 @@ def groups_by_size(
     This counts the rows per group, unless ``at_most`` already bounds them well enough. ``rows`` is
     thus read more than once, so materialize it first if it is costly to compute.
     """
-    limit = group_limit(rows.sparkSession)
-    if at_most is not None and at_most <= limit:
+    spark = rows.sparkSession
+    if at_most is not None and at_most <= group_limit(spark):
         return [Groups(rows, keys)]
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    (crowded_rows,) = crowded.agg(F.sum("count")).first()
-    if not crowded_rows:
+    sizes = rows.groupBy(*keys).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = group_limit(spark, total)
+    if largest <= limit:
         return [Groups(rows, keys)]
 
-    ranges = max(crowded_rows // limit + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    def ranges_for(row_count: int) -> int:
+        return max(row_count // limit + 1, spark.sparkContext.defaultParallelism)
+
     if not keys:
-        return [Groups(rows, keys, ranges)]
+        return [Groups(rows, keys, ranges_for(total))]
     group = F.struct(*keys).alias("group")
-    grouped, crowded = rows.select("*", group), materialize(crowded.select(group))
+    crowded, measured = materialize_measuring(
+        sizes.where(F.col("count") > limit).select(group, "count"), rows=F.sum("count")
+    )
+    grouped, ranges = rows.select("*", group), ranges_for(measured["rows"])
     return [
         Groups(skew_join(grouped, crowded, ["group"], "left_anti").drop("group"), keys),
         Groups(skew_join(grouped, crowded, ["group"], "left_semi").drop("group"), keys, ranges),
@@ -162,5 +172,4 @@ def with_running(
     **columns: Running,
 ) -> DataFrame:
     """Add running values to ``rows``, grouped by ``keys`` and in ascending ``order``."""
-    first, *rest = (each.running(order, **columns) for each in groups_by_size(rows, keys, at_most))
-    return first.unionByName(*rest) if rest else first
+    return union_all(each.running(order, **columns) for each in groups_by_size(rows, keys, at_most))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_EVENT_WAIT_SECONDS = 2.0
+
 # Stream state on local disk instead of the heap, so that its size is not bounded by memory.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -130,7 +133,13 @@ def materialize_measuring(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    # The values come in an event, which a very busy application may drop. Then read the rows again.
+    deadline = time.monotonic() + _EVENT_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return stored, observation.get
+        time.sleep(0.002)
+    return stored, stored.agg(*named).first().asDict()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

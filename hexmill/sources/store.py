@@ -17,7 +17,7 @@ import operator
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial, reduce
 from typing import Any
 from urllib.parse import unquote
@@ -148,61 +148,61 @@ class Commit(Snapshot):
     def merge(
         self,
         table: str,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame],
         partition: Column | None = None,
         touched: Sequence[str] | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
+        """Rewrite the partitions that ``rows`` fall into as ``condense`` of old and new rows.
 
-        Other partitions are neither read nor written. Where nothing is stored yet, ``changes``
-        is stored as it is. Pass ``touched`` if the partitions are already known.
+        Other partitions are neither read nor written. Pass ``touched`` if they are already known.
         """
-        if touched is not None and not touched and table in self._tables:
-            return
-        if not self.folders(table, touched):
-            self.append(table, changes, partition)
-        elif partition is not None and touched is None:
-            with cached(changes):
-                self.merge(table, changes, combine, partition, partitions_of(changes, partition))
-        else:
-            merged = combine(self.read(table, touched), changes)
-            self.clear(table, touched)
-            self.append(table, merged, partition)
 
-    def fold(
-        self,
-        table: str,
-        rows: DataFrame,
-        condense: Callable[[DataFrame], DataFrame],
-        partition: Column,
-        touched: Sequence[str],
-    ) -> None:
-        """Rewrite the ``touched`` partitions as ``condense`` of ``rows`` and the stored rows."""
-        if self.folders(table, touched):
-            rows = self.read(table, touched).unionByName(rows)
-        self.clear(table, touched)
-        self.append(table, condense(rows), partition)
+        def condensed(stored: DataFrame | None) -> DataFrame:
+            return condense(rows if stored is None else stored.unionByName(rows))
+
+        self._rewrite(table, rows, condensed, partition, touched)
 
     def upsert(
         self,
         table: str,
-        changes: DataFrame,
+        rows: DataFrame,
         keys: Sequence[str],
         partition: Column | None = None,
         touched: Sequence[str] | None = None,
     ) -> None:
         """Insert rows, replacing stored rows with equal keys. The keys must fix the partition."""
 
-        def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
-            same = reduce(operator.and_, (stored[key].eqNullSafe(newer[key]) for key in keys))
-            return stored.join(newer, same, "left_anti").unionByName(newer)
+        def newer_wins(stored: DataFrame | None) -> DataFrame:
+            if stored is None:
+                return rows
+            same = reduce(operator.and_, (stored[key].eqNullSafe(rows[key]) for key in keys))
+            return stored.join(rows, same, "left_anti").unionByName(rows)
 
-        self.merge(table, changes, newer_wins, partition, touched)
+        self._rewrite(table, rows, newer_wins, partition, touched)
 
     def to_json(self) -> str:
         return json.dumps({"tables": self._tables, "progress": self.progress})
 
+    def _rewrite(
+        self,
+        table: str,
+        rows: DataFrame,
+        combined: Callable[[DataFrame | None], DataFrame],
+        partition: Column | None,
+        touched: Sequence[str] | None,
+    ) -> None:
+        if not self.folders(table, touched):
+            self.append(table, combined(None), partition)
+            return
+        with cached(rows) if touched is None else nullcontext():
+            if touched is None and partition is not None:
+                touched = partitions_of(rows, partition)
+            if touched != []:
+                stored = self.read(table, touched) if self.folders(table, touched) else None
+                self.clear(table, touched)
+                self.append(table, combined(stored), partition)
+
     def _write(self, rows: DataFrame, folder: str, partition: Column | None, *levels: str) -> None:
         if partition is not None:
             rows = rows.withColumn("part", partition_name(partition))

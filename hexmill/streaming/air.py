@@ -35,7 +35,7 @@ def hourly_peaks(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         peaks = air.hourly_peak(batch, directory, parameter)
-        commit.merge("hourly_peak", peaks, air.higher_peaks, utc_date(F.col("hour")))
+        commit.merge("hourly_peak", peaks, air.highest_peaks, utc_date(F.col("hour")))
 
     stream = record_stream(spark, readings, schemas.AIR_READINGS, file_format, pace.files_per_batch)
     wanted = stream.where(F.col("parameter") == parameter)

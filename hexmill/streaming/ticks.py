@@ -114,6 +114,11 @@ def watermarked_averages(
     return commit_batches(means, apply, output, pace, mode="update")
 
 
+def _default_lanes(spark: SparkSession) -> int:
+    """More lanes pay off with the root of the cores, up to a bearable number of copies."""
+    return min(max(math.isqrt(spark.sparkContext.defaultParallelism // 2), 2), 8)
+
+
 def pair_buys(
     spark: SparkSession,
     ticks: str,
@@ -131,8 +136,7 @@ def pair_buys(
     heartbeats are then spread over ``lanes`` tasks, at the price of as many copies of each buy;
     the default balances the two. A restart keeps the lanes and needs the same ``within_seconds``.
     """
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chosen = [lanes or max(math.isqrt(tasks // 2), 2), within_seconds]
+    chosen = [lanes or _default_lanes(spark), within_seconds]
     lanes, first_bound = pinned(spark, output, "pairing", chosen)
     if within_seconds != first_bound:
         raise ValueError(f"The stream in {output} was started with within_seconds={first_bound}")

@@ -21,8 +21,8 @@ def status_counts(spark: SparkSession, logs: str, output: str, pace: Pace = Pace
     """
     month = F.trunc(utc_date(F.col("hour")), "month")
 
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy("hour", "status").agg(F.sum("hits").alias("hits"))
+    def add(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("hour", "status").agg(F.sum("hits").alias("hits"))
 
     def apply(lines: DataFrame, commit: Commit) -> None:
         keys = {"hour": floor_time(F.col("ts"), HOUR), "status": F.col("status")}

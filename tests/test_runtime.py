@@ -17,6 +17,11 @@ def test_materialized_rows_lie_in_the_configured_folder(spark):
     assert all(urlparse(file).path.startswith(root) for file in stored.inputFiles())
 
 
+def test_measures_are_read_back_if_their_event_does_not_come(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "_EVENT_WAIT_SECONDS", 0)
+    assert runtime.materialize_measuring(spark.range(5), total=F.sum("id"))[1] == {"total": 10}
+
+
 def test_measuring_no_rows(spark):
     nothing = spark.range(5).join(spark.range(9, 12), "id")
     stored, measured = runtime.materialize_measuring(nothing, rows=F.count("*"), top=F.max("id"))
