@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hexmill.plans import air, books, geo, graph, weblog
+from hexmill.queries import catalog
 from hexmill.runtime import start_session, temporary_scratch
 from hexmill.sources.files import read_log_lines
 from hexmill.sources.store import MissingTableError, Store
@@ -69,6 +70,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "book-rebuild-indicators": books.rebuild_indicators,
     "graph-study": graph.study,
     "graph-classify": graph.classify_pages,
+    "query": catalog.run_query,
     "show": show,
 }
 
@@ -103,7 +105,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=f"queries:\n{catalog.describe()}" if job is catalog.run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for parameter in _parameters(job):
             _add_option(command, parameter)

@@ -13,6 +13,9 @@ from hexmill.operators.indicators import HORIZONS
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit, Store
 
+# Over more hours than this, windows are gathered by hour, or every task would write a file to each.
+_FEW_HOURS = 24
+
 
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TOPIC_RECORDS).parquet(path)
@@ -34,8 +37,10 @@ def upsert_indicators(
     commit: Commit, indicators: DataFrame, hours: Sequence[str] | None = None
 ) -> None:
     """Put windows into the table ``indicators``, which is filed by the hour in which they start."""
-    keys = ["horizon_s", "symbol", "window_start"]
-    commit.upsert("indicators", indicators, keys, utc_hour_label(F.col("window_start")), hours)
+    hour = utc_hour_label(F.col("window_start"))
+    if hours is None or len(hours) > _FEW_HOURS:
+        indicators = indicators.withColumn("hour", hour).hint("rebalance", "hour").drop("hour")
+    commit.upsert("indicators", indicators, ["horizon_s", "symbol", "window_start"], hour, hours)
 
 
 def rebuild_indicators(

@@ -51,18 +51,14 @@ def indicators(
     """Keep ``indicators`` (RSI, median price, largest gain and loss) up to date from a topic.
 
     Decoded messages go to ``messages`` and bad ones to ``rejected_messages``. The indicators need
-    all of a window's prices in order, so messages are filed by their longest window and a batch
-    recomputes the windows it touches from there. They are exact however late a message comes, open
-    windows are current, and no price is held in stream state. Every horizon must divide an hour.
+    all of a window's prices in order, so a batch recomputes the windows it touches from the stored
+    messages of their hours. They are exact however late a message comes, open windows are current,
+    and no price is held in stream state. Every horizon must divide an hour.
     """
     frame_length = frame_seconds(horizons)
     if HOUR % frame_length:
         raise ValueError(f"Every horizon must divide an hour, got {list(horizons)}")
-    if (first := pinned(spark, output, "horizons", sorted(horizons))) != sorted(horizons):
-        raise ValueError(f"The stream in {output} was started with the horizons {first}")
     time = F.col("timestamp")
-    frame = period_number(time, frame_length)
-    filing = F.concat_ws("+", utc_hour_label(time), F.pmod(frame * frame_length, F.lit(HOUR)))
     columns = {
         "messages": (*books.MESSAGE_COLUMNS, "price"),
         "rejected_messages": books.REJECT_COLUMNS,
@@ -70,17 +66,17 @@ def indicators(
     target = F.when(F.col("is_valid"), "messages").otherwise("rejected_messages")
 
     def framed_prices(messages: DataFrame) -> DataFrame:
-        return books.priced_only(messages).withColumn("frame", frame)
+        return books.priced_only(messages).withColumn("frame", period_number(time, frame_length))
 
     def apply(decoded: DataFrame, commit: Commit) -> None:
-        commit.split(decoded, target, columns, filing)
+        commit.split(decoded, target, columns, utc_hour_label(time))
         new = commit.additions()
-        frames = new.partitions("messages")
-        stored = commit.read("messages", frames)
+        hours = new.partitions("messages")
+        stored = commit.read("messages", hours)
         touched = framed_prices(new.read("messages")).select("frame", "symbol").distinct()
         affected = skew_join(framed_prices(stored), touched, ["frame", "symbol"], "left_semi")
         recomputed = books.stored_price_indicators(affected, horizons, at_most=stored.count())
-        upsert_indicators(commit, recomputed, hours=[name.rpartition("+")[0] for name in frames])
+        upsert_indicators(commit, recomputed, hours)
 
     decoded = books.with_price(books.decode(topic_stream(spark, topic, pace.files_per_batch)))
     return commit_batches(decoded, apply, output, pace)

@@ -37,3 +37,11 @@ def test_a_batch_job_a_stream_job_and_showing_their_tables(spark, tmp_path, caps
 
     options = ("--logs", logs.path, "--output", counted, "--files-per-batch", "1")
     assert run(spark, "log-stream-statuses", *options).batches == 2
+
+
+def test_a_standard_query_runs_by_name(spark, data_dir, output):
+    options = ("--data-dir", data_dir, "--output", output)
+    store = run(spark, "query", "--name", "air.city_peak", *options)
+    assert store.read("air.city_peak").count() == 1
+    with pytest.raises(ValueError, match="(?s)no query 'peak'.*air.city_peak: The highest"):
+        run(spark, "query", "--name", "peak", *options)
