@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from hexmill.plans import air, books, geo, graph, weblog
+from hexmill.plans import air, books, deliveries, geo, graph, weblog
 from hexmill.queries import catalog
 from hexmill.runtime import start_session, temporary_scratch
 from hexmill.sources.files import read_log_lines
@@ -52,7 +52,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "geo-load-countries": geo.load_countries,
     "air-study": air.study,
     "air-load-month": air.load_month,
-    "air-merge-deliveries": air.merge_deliveries,
+    "air-merge-deliveries": deliveries.merge_deliveries,
     "air-stream-peaks": air_streams.hourly_peaks,
     "air-stream-below-peak": air_streams.cities_below_peak,
     "tick-feed": tick_streams.copy_ticker,

@@ -18,6 +18,7 @@ from hexmill.functions.time import HOUR, floor_time
 from hexmill.operators.common import skew_join, union_all, with_computed
 
 READING_KEY = ("sensors_id", "parameter", "ts")
+RAW_COLUMNS = ("raw_sensors_id", "raw_datetime", "raw_value")
 
 
 def sensor_directory(stations: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def type_readings(
 
 def check_readings(raw_readings: DataFrame) -> DataFrame:
     """Typed readings with ``is_valid`` and, for the quarantine, their text in ``raw_*`` columns."""
-    text = {f"raw_{name}": F.col(name) for name in ("sensors_id", "datetime", "value")}
+    text = {name: F.col(name.removeprefix("raw_")) for name in RAW_COLUMNS}
     complete = F.lit(True)
     for name in (*READING_KEY, "value"):
         complete &= F.col(name).isNotNull()

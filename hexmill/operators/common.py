@@ -55,7 +55,7 @@ def skew_join(
         flipped = {first: F.bitwise_not(first)}
         joined = rows.withColumns(flipped).join(other.withColumns(flipped), list(keys), how)
         return joined.withColumns(flipped)
-    digest = {"key_digest": F.hash(*keys)}
+    digest = {"_digest": F.hash(*keys)}
     joined = rows.withColumns(digest).join(other.withColumns(digest), [*keys, *digest], how)
     return joined.drop(*digest)
 

@@ -102,32 +102,33 @@ class Groups:
     ) -> DataFrame:
         # Serial numbers let a range end between equal rows. They and the range numbers are stored
         # because a task that is run again must see the same ones.
-        numbered = materialize(self.rows.withColumn("serial", F.monotonically_increasing_id()))
-        order = [*order, "serial"]
+        numbered = materialize(self.rows.withColumn("_serial", F.monotonically_increasing_id()))
+        order = [*order, "_serial"]
         cut = materialize(
             numbered.repartitionByRange(self.ranges, *self.keys, *order).withColumn(
-                "piece", F.struct(*self.keys, F.spark_partition_id().alias("range"))
+                "_piece", F.struct(*self.keys, F.spark_partition_id().alias("_range"))
             )
         )
-        summaries = cut.groupBy("piece").agg(
+        summaries = cut.groupBy("_piece").agg(
             *(
                 each.over_range(each.value, F.struct(*order)).alias(name)
                 for name, each in columns.items()
             )
         )
-        across = Window.partitionBy(*(f"piece.{key}" for key in self.keys)).orderBy("piece.range")
+        group = [f"_piece.{key}" for key in self.keys]
+        across = Window.partitionBy(*group).orderBy("_piece._range")
         carried = F.struct(
             *(each.over_earlier(F.col(name), across).alias(name) for name, each in columns.items())
         )
-        within = Window.partitionBy("piece").orderBy(*order)
+        within = Window.partitionBy("_piece").orderBy(*order)
         values = {
-            name: each.combine(each.over_earlier(each.value, within), F.col("carried")[name])
+            name: each.combine(each.over_earlier(each.value, within), F.col("_carried")[name])
             for name, each in columns.items()
         }
         return (
-            cut.join(summaries.select("piece", carried.alias("carried")), "piece")
+            cut.join(summaries.select("_piece", carried.alias("_carried")), "_piece")
             .withColumns(values)
-            .drop("piece", "serial", "carried")
+            .drop("_piece", "_serial", "_carried")
         )
 
 
@@ -142,8 +143,8 @@ def groups_by_size(
     spark = rows.sparkSession
     if at_most is not None and at_most <= group_limit(spark):
         return [Groups(rows, keys)]
-    sizes = rows.groupBy(*keys).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    total, largest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
     limit = group_limit(spark, total)
     if largest <= limit:
         return [Groups(rows, keys)]
@@ -153,14 +154,14 @@ def groups_by_size(
 
     if not keys:
         return [Groups(rows, keys, ranges_for(total))]
-    group = F.struct(*keys).alias("group")
+    group = F.struct(*keys).alias("_group")
     crowded, measured = materialize_measuring(
-        sizes.where(F.col("count") > limit).select(group, "count"), rows=F.sum("count")
+        sizes.where(F.col("_size") > limit).select(group, "_size"), rows=F.sum("_size")
     )
     grouped, ranges = rows.select("*", group), ranges_for(measured["rows"])
     return [
-        Groups(skew_join(grouped, crowded, ["group"], "left_anti").drop("group"), keys),
-        Groups(skew_join(grouped, crowded, ["group"], "left_semi").drop("group"), keys, ranges),
+        Groups(skew_join(grouped, crowded, ["_group"], "left_anti").drop("_group"), keys),
+        Groups(skew_join(grouped, crowded, ["_group"], "left_semi").drop("_group"), keys, ranges),
     ]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from hexmill.operators import air
 from hexmill.plans import air as jobs
+from hexmill.plans.deliveries import current_readings, merge_deliveries
 from hexmill.queries.air import cities_below_peak
 from hexmill.sources import schemas
 from hexmill.sources.store import Store
@@ -147,8 +148,8 @@ def test_deliveries_merge_alike_in_any_order(spark, tmp_path, output, order):
     inbox = Inbox(tmp_path / "deliveries", schemas.AIR_READINGS)
     for number in order:
         inbox.deliver(DELIVERIES[number])
-        store = jobs.merge_deliveries(spark, inbox.path, output)
-    assert_rows(store.read("readings"), MERGED)
+        store = merge_deliveries(spark, inbox.path, output)
+    assert_rows(current_readings(store), MERGED)
     assert_rows(store.read("rejected_readings").select("raw_value"), [("n/a",)])
 
 
@@ -158,6 +159,25 @@ def test_a_stop_during_a_delivery_leaves_the_table_usable(spark, tmp_path, outpu
     merge_once = [air.latest_readings]
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(air, "latest_readings", lambda rows: merge_once.pop()(rows))
-        jobs.merge_deliveries(spark, inbox.path, output)
-    assert_rows(Store(spark, output).read("readings"), [(1, "pm25", at(0), 9.0, at(1)), MERGED[1]])
-    assert_rows(jobs.merge_deliveries(spark, inbox.path, output).read("readings"), MERGED)
+        merge_deliveries(spark, inbox.path, output)
+    assert_rows(current_readings(Store(spark, output)), [(1, "pm25", at(0), 9.0, at(1)), MERGED[1]])
+    assert_rows(current_readings(merge_deliveries(spark, inbox.path, output)), MERGED)
+
+
+def test_a_day_is_rewritten_only_once_enough_late_rows_have_gathered(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "deliveries", schemas.AIR_READINGS)
+    expected = {}
+
+    def deliver(number, sensors):
+        inbox.deliver([reading(sensor, -number, delivered=number) for sensor in sensors])
+        store = merge_deliveries(spark, inbox.path, output)
+        expected.update({sensor: max(number, expected.get(sensor, 0)) for sensor in sensors})
+        rows = [(sensor, "pm25", at(0), float(-n), at(n)) for sensor, n in expected.items()]
+        assert_rows(current_readings(store), rows)
+        return store.snapshot().folders("settled_readings")
+
+    settled = deliver(5, range(1, 41))
+    assert deliver(7, [1, 99]) == settled
+    assert deliver(2, [2, 99]) == settled
+    assert deliver(6, [1, 3]) != settled
+    assert Store(spark, output).read("late_readings").count() == 0

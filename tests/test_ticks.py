@@ -100,6 +100,11 @@ def test_lateness_looks_across_products_and_minutes_but_not_at_equal_arrivals(
     assert_rows(ticks.lateness(channels(trades)[0]), [("A", 8, 0, 0, 0.0), ("B", 3, 2, 1, 30.5)])
 
 
+def test_lateness_is_carried_over_many_minutes(channels, any_group_size):
+    trades = [tick(1, 1.0, 100 - 4 * minute, received=60 * minute) for minute in range(20)]
+    assert_rows(ticks.lateness(channels(trades)[0]), [("A", 20, 19, 12, 76.0)])
+
+
 def test_trades_at_one_time_are_ordered_by_id_with_nulls_last(channels):
     arrivals = [(None, 15.0), (None, 11.0), (8, 12.0), (7, 10.0)]
     trades, _ = channels([tick(trade_id, price, 1) for trade_id, price in arrivals])
