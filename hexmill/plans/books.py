@@ -33,14 +33,12 @@ def load_messages(spark: SparkSession, records: str, output: str) -> Store:
     return store
 
 
-def upsert_indicators(
-    commit: Commit, indicators: DataFrame, hours: Sequence[str] | None = None
-) -> None:
-    """Put windows into the table ``indicators``, which is filed by the hour in which they start."""
+def upsert_indicators(commit: Commit, indicators: DataFrame, hours: int | None = None) -> None:
+    """Put windows into ``indicators``, filed by starting hour. ``hours`` is how many they span."""
     hour = utc_hour_label(F.col("window_start"))
-    if hours is None or len(hours) > _FEW_HOURS:
+    if hours is None or hours > _FEW_HOURS:
         indicators = indicators.withColumn("hour", hour).hint("rebalance", "hour").drop("hour")
-    commit.upsert("indicators", indicators, ["horizon_s", "symbol", "window_start"], hour, hours)
+    commit.upsert("indicators", indicators, ["horizon_s", "symbol", "window_start"], hour)
 
 
 def rebuild_indicators(

@@ -17,7 +17,8 @@ import operator
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
+from copy import deepcopy
 from functools import partial, reduce
 from typing import Any
 from urllib.parse import unquote
@@ -80,6 +81,21 @@ class Snapshot:
         schema = StructType.fromJson(self._tables[table]["schema"])
         return self.spark.read.schema(schema).parquet(*self.folders(table, partitions))
 
+    def copy(self) -> Snapshot:
+        return Snapshot(self.spark, self.path, deepcopy(self._tables), self.progress)
+
+    def since(self, earlier: Snapshot) -> Snapshot:
+        """The tables with only the rows that were written after ``earlier``."""
+        known, tables = earlier.all_folders(), {}
+        for table, entry in self._tables.items():
+            partitions = {
+                name: fresh
+                for name, folders in entry["partitions"].items()
+                if (fresh := [each for each in folders if f"{self.path}/{each}" not in known])
+            }
+            tables[table] = entry | {"partitions": partitions}
+        return Snapshot(self.spark, self.path, tables, self.progress)
+
     def _folders_by_partition(self, table: str) -> dict[str, list[str]]:
         return self._tables[table]["partitions"] if table in self._tables else {}
 
@@ -92,17 +108,6 @@ class Commit(Snapshot):
         self._files = files
         self.written: set[str] = set()
 
-    def additions(self) -> Snapshot:
-        """The tables with only the rows that this commit has written."""
-        tables = {}
-        for table, entry in self._tables.items():
-            fresh = {
-                name: [folder for folder in folders if f"{self.path}/{folder}" in self.written]
-                for name, folders in entry["partitions"].items()
-            }
-            tables[table] = {**entry, "partitions": {k: v for k, v in fresh.items() if v}}
-        return Snapshot(self.spark, self.path, tables, self.progress)
-
     def clear(self, table: str, partitions: Iterable[str] | None = None) -> None:
         """Leave a table's rows, or those of some partitions, out of this and later commits."""
         filed = self._folders_by_partition(table)
@@ -157,52 +162,36 @@ class Commit(Snapshot):
 
         Other partitions are neither read nor written. Pass ``touched`` if they are already known.
         """
-
-        def condensed(stored: DataFrame | None) -> DataFrame:
-            return condense(rows if stored is None else stored.unionByName(rows))
-
-        self._rewrite(table, rows, condensed, partition, touched)
+        if partition is not None and touched is None and self.folders(table):
+            with cached(rows):
+                self.merge(table, rows, condense, partition, partitions_of(rows, partition))
+            return
+        if self.folders(table, touched):
+            rows = self.read(table, touched).unionByName(rows)
+        self.clear(table, touched)
+        self.append(table, condense(rows), partition)
 
     def upsert(
-        self,
-        table: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        partition: Column | None = None,
-        touched: Sequence[str] | None = None,
+        self, table: str, rows: DataFrame, keys: Sequence[str], partition: Column | None = None
     ) -> None:
-        """Insert rows, replacing stored rows with equal keys. The keys must fix the partition."""
-
-        def newer_wins(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return rows
-            same = reduce(operator.and_, (stored[key].eqNullSafe(rows[key]) for key in keys))
-            return stored.join(rows, same, "left_anti").unionByName(rows)
+        """Insert rows, replacing stored rows with equal keys. The keys must fix the partition.
 
-        self._rewrite(table, rows, newer_wins, partition, touched)
+        ``rows`` is computed once, which matters for the batch of a stateful stream. Its written
+        files then tell which partitions to rewrite without the rows that it replaces.
+        """
+        before = self.copy()
+        self.append(table, rows, partition)
+        added = self.since(before)
+        touched = [name for name in added.partitions(table) if before.folders(table, [name])]
+        if touched:
+            stored, new = before.read(table, touched), added.read(table, touched)
+            same = reduce(operator.and_, (stored[key].eqNullSafe(new[key]) for key in keys))
+            self._folders_by_partition(table).update(added._folders_by_partition(table))
+            self.append(table, stored.join(new, same, "left_anti"), partition)
 
     def to_json(self) -> str:
         return json.dumps({"tables": self._tables, "progress": self.progress})
 
-    def _rewrite(
-        self,
-        table: str,
-        rows: DataFrame,
-        combined: Callable[[DataFrame | None], DataFrame],
-        partition: Column | None,
-        touched: Sequence[str] | None,
-    ) -> None:
-        if not self.folders(table, touched):
-            self.append(table, combined(None), partition)
-            return
-        with cached(rows) if touched is None else nullcontext():
-            if touched is None and partition is not None:
-                touched = partitions_of(rows, partition)
-            if touched != []:
-                stored = self.read(table, touched) if self.folders(table, touched) else None
-                self.clear(table, touched)
-                self.append(table, combined(stored), partition)
-
     def _write(self, rows: DataFrame, folder: str, partition: Column | None, *levels: str) -> None:
         if partition is not None:
             rows = rows.withColumn("part", partition_name(partition))

@@ -69,14 +69,15 @@ def indicators(
         return books.priced_only(messages).withColumn("frame", period_number(time, frame_length))
 
     def apply(decoded: DataFrame, commit: Commit) -> None:
+        before = commit.copy()
         commit.split(decoded, target, columns, utc_hour_label(time))
-        new = commit.additions()
+        new = commit.since(before)
         hours = new.partitions("messages")
         stored = commit.read("messages", hours)
         touched = framed_prices(new.read("messages")).select("frame", "symbol").distinct()
         affected = skew_join(framed_prices(stored), touched, ["frame", "symbol"], "left_semi")
         recomputed = books.stored_price_indicators(affected, horizons, at_most=stored.count())
-        upsert_indicators(commit, recomputed, hours)
+        upsert_indicators(commit, recomputed, len(hours))
 
     decoded = books.with_price(books.decode(topic_stream(spark, topic, pace.files_per_batch)))
     return commit_batches(decoded, apply, output, pace)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hexmill.functions.time import utc_hour_label
 from hexmill.operators import ticks as operators
 from hexmill.operators.ticks import HEARTBEAT_COLUMNS, TICKER_COLUMNS
+from hexmill.runtime import cached
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit
 from hexmill.sources.streams import record_stream, text_stream
@@ -82,11 +83,12 @@ def sliding_averages(
     """
 
     def apply(averages: DataFrame, commit: Commit) -> None:
-        commit.replace(averages=averages)
+        # Sorting reads its input twice, which must not update the stream's state twice.
+        with cached(averages):
+            commit.replace(averages=averages.orderBy("window_start", "product_id"))
 
     means = operators.sliding_means(_ticks(spark, ticks, file_format, pace), size, slide)
-    in_order = means.orderBy("window_start", "product_id")
-    return commit_batches(in_order, apply, output, pace, mode="complete")
+    return commit_batches(means, apply, output, pace, mode="complete")
 
 
 def watermarked_averages(

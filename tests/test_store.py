@@ -56,7 +56,7 @@ def test_a_split_gives_each_table_its_rows_and_columns(spark, output, rows):
     for day in ("mon", "tue"):
         with store.commit() as commit:
             commit.split(rows((day, "a", 1), (day, "b", 2)), F.col("key"), columns, F.col("day"))
-            assert commit.additions().partitions("a") == [day]
+            assert commit.since(store.snapshot()).partitions("a") == [day]
     assert_rows(store.read("a"), [("mon", 1), ("tue", 1)])
     assert_rows(store.read("b", ["tue"]), [("tue", "b")])
     assert (store.read("unused").columns, store.read("unused").count()) == (["key"], 0)

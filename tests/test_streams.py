@@ -94,7 +94,7 @@ def test_clients_under_the_limit_survive_a_restart_and_a_replay(spark, inbox, ou
     assert_rows(store.read("busy_clients"), [])
     forget_last_batch(output)
     logs.deliver([request_at(0, "slow"), request_at(1, "rare")])
-    weblog.busy_clients(spark, logs.path, output, limit=2)
+    assert weblog.busy_clients(spark, logs.path, output, limit=2).state_rows == 2
     assert_rows(store.read("busy_clients"), [("slow", 3, at(1800), at(4.5 * 3600))])
 
 
@@ -103,7 +103,8 @@ def test_a_late_reading_raises_a_peak_but_never_lowers_it(spark, inbox, output,
     stations.deliver([station("Town", "Land", 1)])
     for values in ({0: 5, 3600: 5}, {9 * 86400: 1}, {10: 9, 3610: 2}):
         readings.deliver([reading(1, value, second, "pm10") for second, value in values.items()])
-        air.hourly_peaks(spark, readings.path, stations.path, output)
+        run = air.hourly_peaks(spark, readings.path, stations.path, output)
+        assert run.input_rows == len(values)
     expected = [("Town", at(0), 9.0), ("Town", at(3600), 5.0), ("Town", at(9 * 86400), 1.0)]
     assert_rows(store.read("hourly_peak"), expected)
 
@@ -135,6 +136,16 @@ def test_a_timed_run_stops_and_the_next_one_resumes(spark, inbox, output):
     assert_rows(spark.read.parquet(output).select("trade_id"), [(1,), (1,), (None,)])
 
 
+def test_a_timed_run_stops_cleanly_amid_a_backlog(spark, inbox, output, store):
+    logs = inbox("logs")
+    for _ in range(40):
+        logs.deliver([request_at(0)])
+    hurried = Pace(run_seconds=1, interval_seconds=0, files_per_batch=1)
+    assert weblog.status_counts(spark, logs.path, output, hurried).batches < 40
+    weblog.status_counts(spark, logs.path, output)
+    assert_rows(store.read("status_counts"), [(at(0), 200, 40)])
+
+
 def test_heartbeats_can_come_as_json_and_go_to_the_console(spark, inbox, output):
     beats = inbox("beats")
     beats.deliver(['{"last_trade_id": 4, "product_id": "A", "time": "1970-01-02T00:00:00Z"}'])
@@ -158,7 +169,7 @@ def test_complete_averages_take_ticks_however_late(spark, inbox, output, store):
     trades = inbox("ticks", schemas.TICKS)
     for batch in ([tick(1, 2.0, 0), tick(2, 9.0, 86400)], [tick(3, 4.0, 30, received=99999)]):
         trades.deliver(batch)
-        ticks.sliding_averages(spark, trades.path, output)
+        assert ticks.sliding_averages(spark, trades.path, output).state_rows == 4
     expected = [(at(-60), 3.0), (at(0), 3.0), (at(86340), 9.0), (at(86400), 9.0)]
     assert_rows(store.read("averages").select("window_start", "avg_price"), expected)
 
@@ -230,7 +241,7 @@ def test_a_confirmed_buy_stays_one_row(spark, inbox, output, store):
     ticks.confirm_buys(spark, trades.path, beats.path, output)
     trades.deliver([tick(1, 4.0, 10), tick(1, 1.0, 11), tick(3, 7.0, 86400)])
     beats.deliver([heartbeat(1, 11), heartbeat(2, 11, "B")])
-    ticks.confirm_buys(spark, trades.path, beats.path, output)
+    assert ticks.confirm_buys(spark, trades.path, beats.path, output).state_rows == 4
     expected = [("A", 1, 4.0, at(10)), ("A", 3, 7.0, at(86400))]
     assert_rows(store.read("confirmed_buys").drop("noticed_at"), expected)
 
@@ -298,7 +309,7 @@ def test_a_late_message_neither_overwrites_nor_revives_a_level(spark, inbox, out
     ]
     for number, values in enumerate(batches):
         topic.deliver([(10 * number + n, value, at(0)) for n, value in enumerate(values)])
-        books.current_levels(spark, topic.path, output)
+        assert books.current_levels(spark, topic.path, output).input_rows == len(values)
     expected = [
         ("A", "ask", 9.0, 1.0, at(10)),
         ("A", "bid", 2.0, 3.0, at(30)),
