@@ -1,17 +1,16 @@
 """Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every vertex takes the name of the vertex with the smallest hash among itself and its
-neighbours, and vertices of the same name merge. A dense core collapses at once and a chain halves,
-so the number of steps follows the logarithm of the size and not the diameter. Every step works on
-what the last one left, and a hub costs only a map-side minimum.
+In each step every vertex points to the vertex with the smallest hash among itself and its
+neighbours, takes the name that it reaches by following two such pointers, and merges with its
+namesakes. A dense core collapses at once and a chain shrinks to nearly a third, so the number of
+steps follows the logarithm of the size and not the diameter. Every step works on what the last one
+left and stores one table, and a hub costs only a map-side minimum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,47 +18,51 @@ from hexmill.operators.common import skew_join, union_all
 from hexmill.operators.graph.model import Graph, NotConvergedError, both_ways, unordered_pairs
 from hexmill.runtime import materialize, materialize_measuring
 
-# A contracted remainder of at most this many edges is not worth further distributed steps.
-REMAINDER_EDGES = 100_000
 
-
-def _roots(edges: DataFrame, max_steps: int, remainder_edges: int) -> DataFrame:
+def _roots(edges: DataFrame, max_steps: int) -> DataFrame:
     """For each vertex with an edge, a name that just the vertices of its component share."""
     edges = materialize(edges)
     renamings = []
     for step in range(max_steps):
-        names = materialize(_new_names(edges, step))
-        renamings.append(names)
-        edges, left = materialize_measuring(_merge_namesakes(edges, names), edges=F.count("*"))
-        if left["edges"] <= remainder_edges:
+        pointers = _pointers(edges, step)
+        names = _followed(pointers, pointers)
+        both = union_all([names, _merge_namesakes(edges, names)])
+        stored, left = materialize_measuring(both, edges=F.count("src"))
+        renamings.append(stored.where(F.col("id").isNotNull()).select("id", "root"))
+        edges = stored.where(F.col("src").isNotNull()).select("src", "dst")
+        if not left["edges"]:
             break
     else:
         raise NotConvergedError(f"Components are unfinished after {max_steps} steps")
-    if left["edges"]:
-        renamings.append(materialize(_name_remainder(edges)))
 
     roots = renamings.pop()
     for names in reversed(renamings):
-        later = roots.select(F.col("id").alias("root"), F.col("root").alias("later_root"))
-        roots = skew_join(names, later, ["root"], "left").select(
-            "id", F.coalesce("later_root", "root").alias("root")
-        )
+        roots = _followed(names, roots)
     return roots
 
 
-def _new_names(edges: DataFrame, step: int) -> DataFrame:
+def _pointers(edges: DataFrame, step: int) -> DataFrame:
     def priority(vertex: str) -> Column:
         return F.xxhash64(F.lit(step), vertex)
 
     best = F.when(priority("neighbour") < priority("id"), F.col("neighbour")).otherwise(F.col("id"))
     return (
         both_ways(edges)
+        .where(F.col("src").isNotNull())  # as joins infer it, so that all uses share one shuffle
         .groupBy(F.col("src").alias("id"))
         .agg(F.min_by("dst", priority("dst")).alias("neighbour"))
         .select("id", best.alias("root"))
     )
 
 
+def _followed(names: DataFrame, later_names: DataFrame) -> DataFrame:
+    """Each vertex with the later name of its name, if that has one."""
+    later = later_names.select(F.col("id").alias("root"), F.col("root").alias("later_root"))
+    return skew_join(names, later, ["root"], "left").select(
+        "id", F.coalesce("later_root", "root").alias("root")
+    )
+
+
 def _merge_namesakes(edges: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         renamed = skew_join(edges, names.withColumnRenamed("id", end), [end])
@@ -67,40 +70,28 @@ def _merge_namesakes(edges: DataFrame, names: DataFrame) -> DataFrame:
     return unordered_pairs(edges)
 
 
-def _name_remainder(edges: DataFrame) -> DataFrame:
-    """Finish a remainder of checked, small size by pointer jumping inside one task."""
-
-    def name_by_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        ids, ends = np.unique([end.to_numpy() for end in table.columns], return_inverse=True)
-        ends, parent = ends.reshape(2, -1), np.arange(len(ids))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            ends = parent[ends]
-        yield pa.record_batch({"id": ids, "root": ids[parent]})
-
-    return edges.coalesce(1).mapInArrow(name_by_smallest, "id bigint, root bigint")
+def _rooted_vertices(graph: Graph, max_steps: int = 64) -> DataFrame:
+    roots = _roots(graph.internal_edges, max_steps)
+    return graph.vertices.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def _rooted_vertices(
-    graph: Graph, max_steps: int = 64, remainder_edges: int = REMAINDER_EDGES
-) -> DataFrame:
-    roots = _roots(graph.internal_edges, max_steps, remainder_edges)
-    return graph.vertices.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+def _named_by_smallest(rooted: DataFrame) -> DataFrame:
+    rooted = materialize(rooted.select("id", "root"))
+    smallest = rooted.groupBy("root").agg(F.min("id").alias("component"))
+    return skew_join(rooted, smallest, ["root"]).select("id", "component")
 
 
-def connected_components(
-    graph: Graph, max_steps: int = 64, remainder_edges: int = REMAINDER_EDGES
-) -> DataFrame:
+def connected_components(graph: Graph, max_steps: int = 64) -> DataFrame:
     """Each vertex with the smallest id of its component, ignoring direction: id, component.
 
     Raises :class:`NotConvergedError` rather than return labels that are not final.
     """
-    rooted = materialize(_rooted_vertices(graph, max_steps, remainder_edges).select("id", "root"))
-    smallest = rooted.groupBy("root").agg(F.min("id").alias("component"))
-    return skew_join(rooted, smallest, ["root"]).select("id", "component")
+    return _named_by_smallest(_rooted_vertices(graph, max_steps))
+
+
+def linked_components(edges: DataFrame, max_steps: int = 64) -> DataFrame:
+    """Like :func:`connected_components`, for just the vertices at the ends of some edges."""
+    return _named_by_smallest(_roots(edges, max_steps))
 
 
 def count_components(labelled: DataFrame, label: str = "component", *by: str) -> DataFrame:

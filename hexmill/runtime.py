@@ -22,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _EVENT_WAIT_SECONDS = 2.0
 
+# Has Spark release a statement's shuffle files when it ends, not at some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Stream state on local disk instead of the heap, so that its size is not bounded by memory.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -118,11 +121,17 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
     true size of the result, which is what it checks before broadcasting one side of a join.
+    The shuffles that led to the table are no longer needed, and their disk space is freed at once.
     The result belongs to the session ``reader``, by default that of ``rows``.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    applied = apply_defaults(spark, _RELEASE_SHUFFLES)
+    try:
+        rows.write.parquet(path)
+    finally:
+        for setting in applied:
+            spark.conf.unset(setting)
     return (reader or spark).read.schema(rows.schema).parquet(path)
 
 
