@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexmill.llm import byte_bpe
 from hexmill.llm.corpus import read_table
+from hexmill.llm.decontamination import contamination
 from hexmill.llm.licenses import scan_licenses
+from hexmill.llm.line_dedup import dedup_lines
+from hexmill.llm.near_dedup import near_duplicates
+from hexmill.llm.neighbours import NeighbourIndex
 from hexmill.llm.suffix_dedup import remove_repeated_substrings
 from hexmill.llm.token_counts import count_tokens
 from hexmill.llm.token_store import write_tokens
+from hexmill.llm.toxicity import score_toxicity
 from hexmill.llm.vocabularies import tokenizer_file
 from hexmill.runtime import scratch_folder
 
@@ -20,6 +25,15 @@ CONTEXT_TOKENS = 2048
 END_ID = 1
 
 
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learnt from. A fifth, chosen by id, is held out for measuring."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
@@ -36,6 +50,20 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark."""
+    documents = read_table(spark, data_dir, "documents")
+    return contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from learning."""
+    documents = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = score_toxicity(documents, training_labels(spark, data_dir))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of what they decode to."""
     ranks = tokenizer_file(BYTE_BPE)
@@ -48,6 +76,23 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line."""
+    return dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = NeighbourIndex(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+    return found.orderBy("query_id", "rank")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by three-word shingles and a similarity of 0.85."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), width=3, threshold=0.85)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and whether it exceeds a context of 2048."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_BPE))
