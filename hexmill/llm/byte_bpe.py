@@ -180,7 +180,9 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unknown = len(tokens.value)
-        spellings = pa.array([*tokens.value, "\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary())
+        spellings = pa.array(
+            [*tokens.value, "\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary()
+        )
         for batch in slices(batches, "token_ids", _SLICE_TOKENS):
             lists = batch["token_ids"]
             ids = lists.flatten().fill_null(unknown).to_numpy()

@@ -31,7 +31,9 @@ def _shingle_starts(words: Column, width: int) -> Column:
 
 def _shingle_set(words: Column, width: int) -> Column:
     starts = _shingle_starts(words, width)
-    return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(words, at + 1, width), " ")))
+    return F.array_distinct(
+        F.transform(starts, lambda at: F.array_join(F.slice(words, at + 1, width), " "))
+    )
 
 
 def _weight(shingles: Column) -> Column:
@@ -74,10 +76,17 @@ def _passages(documents: DataFrame, items: DataFrame, width: int, stride: int) -
         .groupBy("key", "origin")
         .agg(F.collect_set(F.col("at") - F.col("origin")).alias("known"))
         .groupBy("key")
-        .agg(F.collect_list(F.struct("origin", "known")).alias("places"), F.sum(F.size("known")).alias("hits"))
+        .agg(
+            F.collect_list(F.struct("origin", "known")).alias("places"),
+            F.sum(F.size("known")).alias("hits"),
+        )
+    )
+    touched = skew_join(
+        keyed_texts(documents), lookup_table(places, F.size("places") + F.col("hits") / 16), ["key"]
+    )
+    passages = with_computed(touched.dropDuplicates(["key"]), words=_words()).select(
+        "key", "words", F.inline("places")
     )
-    touched = skew_join(keyed_texts(documents), lookup_table(places, F.size("places") + F.col("hits") / 16), ["key"])
-    passages = with_computed(touched.dropDuplicates(["key"]), words=_words()).select("key", "words", F.inline("places"))
     return passages.withColumn("words", F.slice("words", F.col("origin") + 1, 2 * stride))
 
 
@@ -90,7 +99,9 @@ def _windows(passages: DataFrame, least_weights: dict[int, float], width: int) -
         gain = F.when(F.array_contains("known", at), weight).otherwise(0)
         return F.array_append(sums, F.element_at(sums, -1) + gain)
 
-    known_weight = F.aggregate(_shingle_starts(words, width), F.array(F.lit(0).cast("long")), extend)
+    known_weight = F.aggregate(
+        _shingle_starts(words, width), F.array(F.lit(0).cast("long")), extend
+    )
     weighed = with_computed(passages, weights=known_weight)
     weights, votes = F.col("weights"), F.col("votes")
     promising = weighed.where(F.element_at(weights, -1) >= min(least_weights.values()))
@@ -99,11 +110,25 @@ def _windows(passages: DataFrame, least_weights: dict[int, float], width: int) -
         with_computed(promising, votes=simhash.running_votes(words))
         .select("*", F.explode(sizes).alias("size", "least_weight"))
         .where(size <= F.size(words))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.least(F.size(words) - size, F.lit(max(least_weights) - 1)))))
+        .withColumn(
+            "start",
+            F.explode(
+                F.sequence(F.lit(0), F.least(F.size(words) - size, F.lit(max(least_weights) - 1)))
+            ),
+        )
         .where(weights[start + size - width + 1] - weights[start] >= F.col("least_weight"))
-        .select("key", "origin", start, size, votes[start].alias("before"), votes[start + size].alias("through"))
+        .select(
+            "key",
+            "origin",
+            start,
+            size,
+            votes[start].alias("before"),
+            votes[start + size].alias("through"),
+        )
+    )
+    printed = with_computed(
+        windows, fingerprint=simhash.fingerprint(size, F.col("through"), F.col("before"))
     )
-    printed = with_computed(windows, fingerprint=simhash.fingerprint(size, F.col("through"), F.col("before")))
     return printed.drop("before", "through")
 
 
@@ -113,14 +138,18 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     index = (
         items.select("*", F.explode(simhash.block_keys(F.col("item_print"))).alias("block"))
         .select("*", F.explode(simhash.block_errors(radius)).alias("flips"))
-        .select("item", "item_print", (size + F.col("block").bitwiseXOR(F.col("flips"))).alias("slot"))
+        .select(
+            "item", "item_print", (size + F.col("block").bitwiseXOR(F.col("flips"))).alias("slot")
+        )
     )
     probes = windows.select("*", F.explode(simhash.block_keys(F.col("fingerprint"))).alias("block"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
     return (
         skew_join(probes.withColumn("slot", size + F.col("block")), lookup_table(index), ["slot"])
         .where(distance <= radius)
-        .select("key", "origin", "item", F.struct("start", distance.alias("distance")).alias("window"))
+        .select(
+            "key", "origin", "item", F.struct("start", distance.alias("distance")).alias("window")
+        )
     )
 
 
@@ -131,7 +160,9 @@ def _matches(
         raise ValueError("The threshold must be above 0 and at most 1")
     items = materialize(_items(benchmark, width))
     # One row per item size, and so at most MOST_WORDS. Rounding down keeps the bound safe.
-    lightest = items.groupBy("size").agg(F.floor(F.min(_weight(F.col("item_shingles"))) * threshold))
+    lightest = items.groupBy("size").agg(
+        F.floor(F.min(_weight(F.col("item_shingles"))) * threshold)
+    )
     least_weights = dict(lightest.collect()) or {width: 1}
     if max(least_weights) > simhash.MOST_WORDS:
         raise ValueError(f"A benchmark item has more than {simhash.MOST_WORDS} words")
@@ -140,17 +171,24 @@ def _matches(
     cores = documents.sparkSession.sparkContext.defaultParallelism
     windows = _windows(passages.repartition(2 * cores, "key", "origin"), least_weights, width)
     candidates = _within_radius(windows, items, radius)
-    pairs = candidates.groupBy("key", "origin", "item").agg(F.collect_set("window").alias("windows"))
+    pairs = candidates.groupBy("key", "origin", "item").agg(
+        F.collect_set("window").alias("windows")
+    )
     pairs = skew_join(pairs.join(passages, ["key", "origin"]), items.drop("words"), ["item"])
 
     own_words = F.slice("words", F.col("start") + 1, F.col("size"))
-    compared = with_computed(pairs.select("*", F.inline("windows")).drop("windows"), words=own_words)
+    compared = with_computed(
+        pairs.select("*", F.inline("windows")).drop("windows"), words=own_words
+    )
     compared = with_computed(compared, shingles=_shingle_set(F.col("words"), width))
     shared, either = (
-        _weight(combine("shingles", "item_shingles")) for combine in (F.array_intersect, F.array_union)
+        _weight(combine("shingles", "item_shingles"))
+        for combine in (F.array_intersect, F.array_union)
     )
     first_word = (F.col("origin") + F.col("start")).cast("long")
-    found = F.struct(first_word.alias("first_word"), F.col("size").alias("n_words"), "similarity", "distance")
+    found = F.struct(
+        first_word.alias("first_word"), F.col("size").alias("n_words"), "similarity", "distance"
+    )
     return (
         with_computed(compared, similarity=shared / either)
         .where(F.col("similarity") >= threshold)
@@ -161,7 +199,11 @@ def _matches(
 
 
 def benchmark_matches(
-    documents: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, radius: int = 14
+    documents: DataFrame,
+    benchmark: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    radius: int = 14,
 ) -> DataFrame:
     """The best window, of ties the first, of each document for each item (item_id, text) it holds.
 
@@ -174,17 +216,29 @@ def benchmark_matches(
 
 
 def contamination(
-    documents: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, radius: int = 14
+    documents: DataFrame,
+    benchmark: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    radius: int = 14,
 ) -> DataFrame:
     """Every row's :func:`benchmark_matches` in sum: doc_id, contaminated, n_items, similarity."""
     matches = _matches(documents, benchmark, width, threshold, radius)
-    summary = matches.groupBy("key").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
+    summary = matches.groupBy("key").agg(
+        F.count("*").alias("n_items"), F.max("similarity").alias("similarity")
+    )
     rows = annotate(documents, lookup_table(summary)).fillna(0, ["n_items", "similarity"])
-    return rows.select("key.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")
+    return rows.select(
+        "key.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity"
+    )
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, radius: int = 14
+    documents: DataFrame,
+    benchmark: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    radius: int = 14,
 ) -> DataFrame:
     """The documents, in their own columns, that have no :func:`benchmark_matches`."""
     matches = _matches(documents, benchmark, width, threshold, radius)

@@ -1,4 +1,4 @@
-"""Nearest neighbours through a kd-tree over Gaussian projections (Sun, Wang, Qin, Zhang, Lin, 2014).
+"""Nearest neighbours through a kd-tree over Gaussian projections (Sun and others, 2014).
 
 Gaussian projections are 2-stable: a projected squared distance is the true one times a chi-square
 variable with one degree of freedom per projection. Points are visited in the order of their
@@ -110,7 +110,9 @@ class CellSearch:
         ``floors`` are the k-th best cosines that the queries have already found elsewhere.
         """
         parts = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(ids), _QUERIES_AT_ONCE))
-        found, cosines = zip(*(self._search(ids[part], units[part], floors[part], k) for part in parts))
+        found, cosines = zip(
+            *(self._search(ids[part], units[part], floors[part], k) for part in parts)
+        )
         return np.concatenate(found), np.concatenate(cosines)
 
     def _search(

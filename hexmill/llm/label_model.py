@@ -19,7 +19,7 @@ _MOST_ROUNDS = 500
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[label, i, j, a, b]`` is the chance of the label with voter i voting a and j voting b."""
+    """``joint[label, i, j, a, b]`` is the chance of the label with i voting a and j voting b."""
 
     joint: np.ndarray
     parents: np.ndarray
@@ -81,7 +81,7 @@ class LabelModel:
 
 
 def _strongest_tree(joint: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the tree from voter 0 with the most mutual information given the label."""
+    """Each voter's parent in the tree, rooted at voter 0, with the most mutual information."""
     label, first, second = (joint.sum(axis=axes, keepdims=True) for axes in ((3, 4), 4, 3))
     information = (joint * np.log(joint * label / (first * second))).sum(axis=(0, 3, 4))
     parents, inside = np.zeros(len(information), int), np.arange(len(information)) == 0

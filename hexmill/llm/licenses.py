@@ -44,7 +44,9 @@ def template_words(template: Template) -> list[str]:
 def _ranks(worded: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     """The place of each template word in the order of frequency. One row per word is collected."""
     occurrences = worded.select(F.explode("words").alias("word"))
-    counts = dict(occurrences.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect())
+    counts = dict(
+        occurrences.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect()
+    )
     ordered = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
     return {word: rank for rank, word in enumerate(ordered)}
 
@@ -70,7 +72,9 @@ def _candidate_blocks(worded: DataFrame, prefix_words: list[str], stride: int) -
     size = F.size("words")
 
     def block(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice("words", start + 1, 2 * stride).alias("block"))
+        return F.struct(
+            start.alias("start"), F.slice("words", start + 1, 2 * stride).alias("block")
+        )
 
     places = F.transform("words", lambda word, place: F.when(word.isin(prefix_words), place))
     own = F.array_distinct(F.transform(F.array_compact(places), lambda at: at - at % stride))

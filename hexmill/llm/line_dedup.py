@@ -1,11 +1,11 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity self-join.
 
 A line's tokens are its distinct lower-cased words between ASCII white space. A line goes if its
-Jaccard similarity with any earlier line of the corpus reaches the threshold. Equal lines are settled
-first, by a digest. The tokens of the others are ordered by rarity, and lines meet only on the tokens
-of their prefixes. There they must pass the length and positional filters (Xiao, Wang, Lin and Yu,
-2008) and a bitmap filter (Sandes, Teodoro and Melo, 2017). None of these loses a match, and only
-the lines that pass all have their texts shuffled to be verified.
+Jaccard similarity with any earlier line of the corpus reaches the threshold. Equal lines are
+settled first, by a digest. The tokens of the others are ordered by rarity, and lines meet only on
+the tokens of their prefixes. There they must pass the length and positional filters (Xiao, Wang,
+Lin and Yu, 2008) and a bitmap filter (Sandes, Teodoro and Melo, 2017). None of these loses a match,
+and only the lines that pass all have their texts shuffled to be verified.
 
 One earlier match decides a line's fate, so every join is a semi-join that stops at the first: a
 group of near copies never yields its pairs.
@@ -65,14 +65,20 @@ def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
 
         def flip(bits: Column, token: Column) -> Column:
             chosen = F.shiftright(token, 6).bitwiseXOR(half).bitwiseAND(1)
-            return bits.bitwiseXOR(F.call_function("shiftleft", chosen, token.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(
+                F.call_function("shiftleft", chosen, token.bitwiseAND(63).cast("int"))
+            )
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip).alias(f"bits_{half}")
 
     hashes = F.array_distinct(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)))
     ordered = with_computed(lines, tokens=F.sort_array(F.transform(hashes, rarity_first)))
     size = F.size("tokens")
-    spare = F.call_function("div", size.cast("long") * (threshold.denominator - threshold.numerator), F.lit(threshold.denominator))
+    spare = F.call_function(
+        "div",
+        size.cast("long") * (threshold.denominator - threshold.numerator),
+        F.lit(threshold.denominator),
+    )
     return ordered.where(size > 0).select(
         F.monotonically_increasing_id().alias("line"),
         "place",
@@ -80,7 +86,9 @@ def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
         size.alias("size"),
         parities(0),
         parities(1),
-        F.transform(F.slice("tokens", 1, spare.cast("int") + 1), lambda token: F.hash(token)).alias("prefix"),
+        F.transform(
+            F.slice("tokens", 1, spare.cast("int") + 1), lambda token: F.hash(token)
+        ).alias("prefix"),
     )
 
 
@@ -105,7 +113,9 @@ def _having_partner(
     return entries.alias("a").join(partners.alias("b"), matching & condition, "left_semi")
 
 
-def _verified(probes: DataFrame, suspects: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(
+    probes: DataFrame, suspects: DataFrame, texts: DataFrame, threshold: Fraction
+) -> DataFrame:
     """The lines that, on one of these entries, meet an earlier line that they truly match."""
     earlier = _having_partner(suspects, probes, threshold, F.col("a.place") < F.col("b.place"))
     ours, theirs = (F.array_distinct(_words(F.col(f"{side}.text"))) for side in "ab")
@@ -132,7 +142,7 @@ def _near_repeats(lines: DataFrame, profiles: DataFrame, threshold: Fraction) ->
         _having_partner(suspects, suspects, threshold, F.col("b.place") < F.col("a.place"))
     )
 
-    # Nearly every match shows on a line's rarest shared token, so its text is sent only there first.
+    # Nearly every match shows on a line's rarest shared token, so that is tried first.
     rarest = probes.groupBy("line").agg(F.min_by(F.struct("*"), "position").alias("probe"))
     found = _verified(rarest.select("probe.*"), suspects, texts, threshold)
     remaining = _verified(probes.join(found, "line", "left_anti"), suspects, texts, threshold)
@@ -147,14 +157,18 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = _lines(documents)
     profiles = materialize(_profiles(lines, ratio))
 
-    groups = profiles.groupBy("digest").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("copies"))
+    groups = profiles.groupBy("digest").agg(
+        F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("copies")
+    )
     firsts = lookup_table(groups.where(F.col("copies") > 1).drop("copies"))
     profiles = skew_join(profiles, firsts, ["digest"], "left")
     exact = profiles.where(F.col("place") > F.col("first.place")).select("place")
     originals = profiles.where(F.col("first").isNull() | (F.col("first.line") == F.col("line")))
 
     repeats = union_all([exact, _near_repeats(lines, originals, ratio)])
-    return repeats.groupBy("place.key").agg(F.sort_array(F.collect_set("place.number")).alias("removed"))
+    return repeats.groupBy("place.key").agg(
+        F.sort_array(F.collect_set("place.number")).alias("removed")
+    )
 
 
 def _rewritten(documents: DataFrame, threshold: float) -> DataFrame:
@@ -165,7 +179,9 @@ def _rewritten(documents: DataFrame, threshold: float) -> DataFrame:
         removed=F.coalesce("removed", F.array()),
     )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    return rows.withColumn("text", F.array_join(F.transform(kept, lambda at: F.col("lines")[at]), "\n"))
+    return rows.withColumn(
+        "text", F.array_join(F.transform(kept, lambda at: F.col("lines")[at]), "\n")
+    )
 
 
 def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:

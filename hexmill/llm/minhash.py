@@ -91,9 +91,14 @@ class SignatureScheme:
         for chunk_symbols in range(8, 1, -1):
             chunks = _SYMBOLS // chunk_symbols
             n = chunks * chunk_symbols
-            chances = (math.comb(n, k) * differ**k * (1 - differ) ** (n - k) for k in range(2 * chunks, n + 1))
+            chances = (
+                math.comb(n, k) * differ**k * (1 - differ) ** (n - k)
+                for k in range(2 * chunks, n + 1)
+            )
             if threshold <= 1 and sum(chances) <= miss_chance:
-                return cls(width, Fraction(threshold).limit_denominator(1_000_000), chunks, chunk_symbols)
+                return cls(
+                    width, Fraction(threshold).limit_denominator(1_000_000), chunks, chunk_symbols
+                )
         raise ValueError(f"No signature can index a similarity threshold of {threshold}")
 
     @property
@@ -111,13 +116,17 @@ class SignatureScheme:
             texts = filled[first:last]
             block = hashes[offsets[texts[0]] : offsets[texts[-1] + 1]]
             starts = offsets[texts] - offsets[texts[0]]
-            minima[:, texts] = [np.minimum.reduceat(block * factor, starts) for factor in multipliers]
+            minima[:, texts] = [
+                np.minimum.reduceat(block * factor, starts) for factor in multipliers
+            ]
         symbols = np.zeros((len(offsets) - 1, self.chunks, 8), np.uint8)
         scrambled = minima.T * np.uint32(0x9E3779B1) >> 24
         symbols[:, :, : self.chunk_symbols] = scrambled.reshape(-1, self.chunks, self.chunk_symbols)
         return symbols.view("<i8")[:, :, 0]
 
-    def link(self, texts: pa.Array, signatures: np.ndarray, roots: np.ndarray, split: int) -> np.ndarray:
+    def link(
+        self, texts: pa.Array, signatures: np.ndarray, roots: np.ndarray, split: int
+    ) -> np.ndarray:
         """Merge the ``roots`` of texts whose signatures are within the radius and whose sets match.
 
         The texts before ``split`` are compared with those after it, or with each other if there are
@@ -139,7 +148,9 @@ class SignatureScheme:
             marked[sets[one]] = False
             overlaps = np.add.reduceat(shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
             unions = sizes[one] + sizes[others] - overlaps
-            linked = others[overlaps * self.threshold.denominator >= unions * self.threshold.numerator]
+            linked = others[
+                overlaps * self.threshold.denominator >= unions * self.threshold.numerator
+            ]
             if len(linked):
                 merged = roots[np.append(linked, one)]
                 roots[np.isin(roots, merged, kind="sort")] = merged.min()

@@ -5,10 +5,10 @@ symbol that may be wrong, with that symbol blanked, so all pairs within the sign
 bucket. Such pairs are confirmed on their full shingle sets, and the links give the components.
 
 Pairs are never rows. The buckets that have the same earliest node, their leader, are merged into a
-family, and a family is compared in tiles of bounded size, which return only each node's root. A large
-family is first cut into blocks that each meet the leader. The nodes thus linked to it need not meet
-each other, so only the remaining ones are tiled against all. A group of close copies, however
-large, takes work in proportion to its size.
+family, and a family is compared in tiles of bounded size, which return only each node's root. A
+large family is first cut into blocks that each meet the leader. The nodes thus linked to it need
+not meet each other, so only the remaining ones are tiled against all. A group of close copies,
+however large, takes work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -47,11 +47,17 @@ def _signed(documents: DataFrame, scheme: SignatureScheme) -> DataFrame:
 
 def _families(nodes: DataFrame, scheme: SignatureScheme) -> DataFrame:
     """Each node with the leaders, other than itself, of the buckets it is in: leader, node."""
-    masks = [int.from_bytes(bytes(255 * (at != wrong) for at in range(8)), "little", signed=True) for wrong in range(scheme.chunk_symbols)]
+    masks = [
+        int.from_bytes(bytes(255 * (at != wrong) for at in range(8)), "little", signed=True)
+        for wrong in range(scheme.chunk_symbols)
+    ]
     entries = (
         nodes.select("node", F.posexplode("signature").alias("number", "chunk"))
         .select("*", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
-        .select("node", F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("bucket"))
+        .select(
+            "node",
+            F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("bucket"),
+        )
     )
     ends = F.min("node").alias("leader"), F.max("node").alias("node"), F.count("*").alias("size")
     buckets = materialize(entries.groupBy("bucket").agg(*ends).where(F.col("size") > 1))
@@ -69,7 +75,9 @@ def _link_tiles(tiled: DataFrame, profiles: DataFrame, scheme: SignatureScheme)
         blocks = tile["block"].to_numpy()
         signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         split = np.count_nonzero(blocks == blocks[0])
-        roots = scheme.link(tile["text"].combine_chunks(), signatures, tile["root"].to_numpy(), split)
+        roots = scheme.link(
+            tile["text"].combine_chunks(), signatures, tile["root"].to_numpy(), split
+        )
         return pa.table({"leader": tile["leader"], "node": tile["node"], "root": roots})
 
     rows = skew_join(tiled.select("leader", "tile", "block", "node", "root"), profiles, ["node"])
@@ -86,22 +94,32 @@ def _blocks_with_leader(members: DataFrame) -> DataFrame:
 
 def _loose_against_all(members: DataFrame) -> DataFrame:
     """Tiles in which every node that is not yet linked to its leader meets all of the family."""
-    loose, loose_blocks, tied_blocks = F.col("root") != F.col("leader"), F.col("loose"), F.col("tied")
+    loose, loose_blocks, tied_blocks = (
+        F.col("root") != F.col("leader"),
+        F.col("loose"),
+        F.col("tied"),
+    )
     sizes = members.groupBy("leader").agg(
         F.ceil(F.sum(F.when(loose, F.col("weight")))).alias("loose"),
         F.ceil(F.sum(F.when(loose, 0).otherwise(F.col("weight")))).alias("tied"),
     )
     spread = F.xxhash64("node")
-    block = F.when(loose, F.pmod(spread, loose_blocks)).otherwise(loose_blocks + F.pmod(spread, tied_blocks))
+    block = F.when(loose, F.pmod(spread, loose_blocks)).otherwise(
+        loose_blocks + F.pmod(spread, tied_blocks)
+    )
     partners = F.sequence(F.lit(0), loose_blocks + F.when(loose, tied_blocks).otherwise(0) - 1)
     return (
         skew_join(members, lookup_table(sizes.where(loose_blocks > 0)), ["leader"])
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumn("tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner"))
+        .withColumn(
+            "tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
+        )
     )
 
 
-def _links(documents: DataFrame, nodes: DataFrame, scheme: SignatureScheme, block_texts: int) -> DataFrame:
+def _links(
+    documents: DataFrame, nodes: DataFrame, scheme: SignatureScheme, block_texts: int
+) -> DataFrame:
     """Edges between nodes, at most one per node and tile, that connect all matching pairs."""
     weight = F.greatest(F.col("n_shingles") / _TYPICAL_SHINGLES, F.lit(1)) / block_texts
     weights = nodes.select("node", weight.alias("weight"))
@@ -135,7 +153,9 @@ def _classified(
     components = linked_components(_links(documents, nodes, scheme, block_texts))
     names = nodes.select(F.col("node").alias("component"), F.col("key").alias("first"))
     named = skew_join(components, names, ["component"]).select(F.col("id").alias("node"), "first")
-    firsts = nodes.join(named, "node", "left").select("digest", F.coalesce("first", "key").alias("first"))
+    firsts = nodes.join(named, "node", "left").select(
+        "digest", F.coalesce("first", "key").alias("first")
+    )
     rows = skew_join(signed, firsts, ["digest"], "left")
     return rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
@@ -149,18 +169,21 @@ def near_duplicates(
 ) -> DataFrame:
     """Every row's group of near duplicates: doc_id, n_shingles, component_id, kept.
 
-    Words lie between ASCII white space, with A to Z lower-cased. Documents are linked if the Jaccard
-    similarity of their sets of ``width``-word shingles reaches the threshold. No link is false, and
-    one just at the threshold is missed with at most ``miss_chance``. component_id is the smallest
-    id that links lead to, and the rows with that id are kept.
+    Words lie between ASCII white space, with A to Z lower-cased. Documents are linked if the
+    Jaccard similarity of their sets of ``width``-word shingles reaches the threshold. No link is
+    false, and one just at the threshold is missed with at most ``miss_chance``. component_id is the
+    smallest id that links lead to, and the rows with that id are kept.
 
-    A text that is null or has no words is linked with nothing. Rows without an id take part and come
-    last; a component of only such rows has a null component_id and is kept. Rows that share an id
-    are linked only through their texts.
+    A text that is null or has no words is linked with nothing. Rows without an id take part and
+    come last; a component of only such rows has a null component_id and is kept. Rows that share an
+    id are linked only through their texts.
     """
     doc_id, component = F.col("key.doc_id"), F.col("first.doc_id")
     return _classified(documents, width, threshold, miss_chance, block_texts).select(
-        doc_id, "n_shingles", component.alias("component_id"), doc_id.eqNullSafe(component).alias("kept")
+        doc_id,
+        "n_shingles",
+        component.alias("component_id"),
+        doc_id.eqNullSafe(component).alias("kept"),
     )
 
 

@@ -71,7 +71,9 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(
+            F.array_join(F.col("token_ids").cast("array<string>"), " "), 256
+        ).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -102,6 +104,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum, as read back from a new token store."""
     documents = read_table(spark, data_dir, "documents")
-    store = write_tokens(documents, scratch_folder(spark, "tokens"), tokenizer_file(WORD_BPE), END_ID)
+    store = write_tokens(
+        documents, scratch_folder(spark, "tokens"), tokenizer_file(WORD_BPE), END_ID
+    )
     checksum = F.crc32("packed").alias("ids_crc32")
     return store.packed_documents().select("doc_id", "start", "n_tokens", checksum)

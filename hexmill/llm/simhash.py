@@ -53,7 +53,7 @@ def running_votes(words: Column) -> Column:
 
 def fingerprint(size: Column, votes: Column, votes_before: Column | None = None) -> Column:
     """The fingerprint of the ``size`` words that ``votes`` counts and ``votes_before`` does not."""
-    # With this added, a counter's highest bit is set just if more than half of the words vote for it.
+    # With this added, a counter's highest bit is set just if most of the words vote for it.
     bias = ((1 << _LANES - 1) - 1 - F.shiftright(size, 1)).cast("long") * _ONE_PER_COUNTER
 
     def majorities(lane: int) -> Column:

@@ -1,10 +1,10 @@
 """Which suffixes of a shard of text have to be sorted so that no repeated string is missed.
 
 A window is any string of the minimum length within one document. Its anchor is the start of its
-seed, the substring of about half its length with the smallest hash (a minimizer: Roberts and others,
-2004). That choice depends on the window's bytes alone, so equal windows have their anchors at the
-same offset, and neighbouring windows mostly share one. It is thus enough to sort the suffixes at
-the anchors, each with the few bytes to its left that its windows cover.
+seed, the substring of about half its length with the smallest hash (a minimizer: Roberts and
+others, 2004). That choice depends on the window's bytes alone, so equal windows have their anchors
+at the same offset, and neighbouring windows mostly share one. It is thus enough to sort the
+suffixes at the anchors, each with the few bytes to its left that its windows cover.
 """
 
 from __future__ import annotations
@@ -89,7 +89,9 @@ class TextShard:
     def contexts(self, anchors: np.ndarray) -> np.ndarray:
         """Per anchor: its suffix, then the bytes to its left, nearest first, both zero-padded."""
         reach = self.window - self.seed
-        around = sliding_window_view(self._padded, reach + self.window)[anchors["position"] + self.seed]
+        around = sliding_window_view(self._padded, reach + self.window)[
+            anchors["position"] + self.seed
+        ]
         steps = np.arange(self.window, dtype=np.uint8)
         suffixes = around[:, reach:] * (steps < anchors["right"][:, None])
         lefts = around[:, reach - 1 :: -1] * (steps[:reach] < anchors["left"][:, None])

@@ -39,7 +39,9 @@ _ADDRESSES = "sender bigint, receiver bigint"
 _SEEDS = f"{_ADDRESSES}, seeds binary, counts binary"
 _RUNS = f"{_ADDRESSES}, shared binary, tails binary, lefts binary, anchors binary, spans binary"
 _SPANS = f"{_ADDRESSES}, spans binary"
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,stop:bigint>>, kept binary"
+_RESULT = (
+    "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,stop:bigint>>, kept binary"
+)
 
 _MOST_COUNTED = np.iinfo(np.uint16).max
 _SMALLEST_SHARD_BYTES = 256 << 10
@@ -115,7 +117,9 @@ class _Steps:
         common = repeated[_unpack(reports, "counts", np.uint16)[0] >= self.common_seed]
 
         anchors = shard.anchors()
-        anchors, settled = _sort_and_settle(shard, anchors[_among(self._seeds(shard, anchors), repeated)])
+        anchors, settled = _sort_and_settle(
+            shard, anchors[_among(self._seeds(shard, anchors), repeated)]
+        )
         seeds = self._seeds(shard, anchors)
         crowded = _among(seeds, common)
         singles, settled_singles = _sort_and_settle(shard, shard.single_windows(anchors[crowded]))
@@ -129,7 +133,9 @@ class _Steps:
         ]
         return pa.concat_tables(parcels, promote_options="default")
 
-    def _runs(self, number: int, shard: TextShard, anchors: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    def _runs(
+        self, number: int, shard: TextShard, anchors: np.ndarray, buckets: np.ndarray
+    ) -> pa.Table:
         order = np.argsort(buckets, kind="stable")
         anchors, buckets = anchors[order], buckets[order]
         offsets = run_offsets(buckets)
@@ -154,7 +160,9 @@ class _Steps:
         order = np.argsort(shards)
         return _parcels(number, shards[order], spans=spans[order])
 
-    def _repeated_parts(self, anchors: np.ndarray, shared: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+    def _repeated_parts(
+        self, anchors: np.ndarray, shared: np.ndarray, lefts: np.ndarray
+    ) -> np.ndarray:
         """Sorted anchors, shrunk to their windows that an earlier document has as well.
 
         Two windows that start ``back`` bytes before their anchors are equal if the anchors agree in
@@ -194,7 +202,9 @@ class _Steps:
                 "doc_id": shard.doc_ids,
                 "n_bytes": np.diff(shard.offsets),
                 "spans": list_column(first_spans, spans),
-                "kept": binary_column(shard.offsets - offsets_of(stops - starts)[first_spans], kept),
+                "kept": binary_column(
+                    shard.offsets - offsets_of(stops - starts)[first_spans], kept
+                ),
             }
         )
 
@@ -204,13 +214,16 @@ def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_substrings(
-    documents: DataFrame, min_length: int = 50, shard_bytes: int = 4 << 20, common_seed: int = 20_000
+    documents: DataFrame,
+    min_length: int = 50,
+    shard_bytes: int = 4 << 20,
+    common_seed: int = 20_000,
 ) -> DataFrame:
     """Every row's UTF-8 text without what it repeats: doc_id, n_bytes, spans, kept.
 
     ``spans`` are the maximal removed runs, as byte offsets from start up to stop. ``kept`` is the
-    rest as bytes, since a cut may fall inside a character. Strings are judged on the input and never
-    cross documents. ``shard_bytes`` and ``common_seed`` only tune how the work is spread.
+    rest as bytes, since a cut may fall inside a character. Strings are judged on the input and
+    never cross documents. ``shard_bytes`` and ``common_seed`` only tune how the work is spread.
 
     A null text is empty. Only a smaller id makes a repeat, so a document never repeats itself or
     another row of its id, and a row without an id neither loses bytes nor makes others lose any.

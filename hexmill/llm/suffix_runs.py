@@ -34,7 +34,9 @@ def front_code(rows: np.ndarray, run_starts: np.ndarray) -> tuple[np.ndarray, np
     return shared, rows[np.arange(rows.shape[1], dtype=np.uint8) >= shared[:, None]]
 
 
-def _decode(shared: bytes, tails: bytes, width: int, first: int) -> Iterator[tuple[int, bytes, int]]:
+def _decode(
+    shared: bytes, tails: bytes, width: int, first: int
+) -> Iterator[tuple[int, bytes, int]]:
     suffix, end = b"", 0
     for number, common in enumerate(shared, first):
         start, end = end, end + width - common

@@ -28,7 +28,7 @@ _UNTRIED = -1
 
 
 def _likely_entries(transducer: CountingTransducer, chunks: np.ndarray) -> np.ndarray:
-    """The state that the bytes just before each chunk lead to; after a space, it is the true one."""
+    """The state that the bytes just before each chunk lead to; the true one after a space."""
     stream = np.pad(chunks.ravel(), (_LOOK_BACK, 0), constant_values=ord(" "))
     before = sliding_window_view(stream, _LOOK_BACK)[: -1 : chunks.shape[1]]
     up_to_last_space = np.logical_or.accumulate(before[:, ::-1] == ord(" "), axis=1)[:, ::-1]
@@ -36,7 +36,9 @@ def _likely_entries(transducer: CountingTransducer, chunks: np.ndarray) -> np.nd
     return transducer.run(np.full(len(before), START), last_words)[0]
 
 
-def _state_maps(transducer: CountingTransducer, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _state_maps(
+    transducer: CountingTransducer, chunks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Per entry state (row) and chunk (column): the row for the next chunk, and the tokens emitted.
 
     Rows are added until every state that a chunk can leave is one that the next has been read from.

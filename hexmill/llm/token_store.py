@@ -146,7 +146,9 @@ class TokenStore:
         before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
         # There is one row per writing task, and so at most _MOST_PARTS.
         parts = F.broadcast(sizes.select("part", before.alias("before")))
-        self._shards = files.join(parts, "part").withColumn("start", F.col("before") + F.col("offset"))
+        self._shards = files.join(parts, "part").withColumn(
+            "start", F.col("before") + F.col("offset")
+        )
 
     def documents(self) -> DataFrame:
         """Every document with its ids, the end id included: doc_id, start, n_tokens, token_ids."""
@@ -172,7 +174,9 @@ class TokenStore:
         """The ids from ``start`` up to ``stop``, decoding no others: position, doc_id, token_id."""
 
         def answer(shard: _Shard) -> dict:
-            places = np.arange(*np.clip([start - shard.start, stop - shard.start], 0, shard.doc_offsets[-1]))
+            places = np.arange(
+                *np.clip([start - shard.start, stop - shard.start], 0, shard.doc_offsets[-1])
+            )
             return shard.located(places) | {"token_id": shard.matrix.access(places)}
 
         touched = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)

@@ -4,7 +4,7 @@
 2. One pass counts every cue in every whole text. A cue casts two votes: one if it recurs, and one
    if it is dense, since one insult decides a short text but not a book.
 3. A label model (``label_model``) is fitted to the counts of the vote patterns of all documents.
-4. Logistic regression learns the model's posterior labels from the counts and densities of the cues.
+4. Logistic regression learns the model's posterior labels from the cues' counts and densities.
 
 Only the text is an input of a score. Python never runs on the executors.
 """
@@ -36,7 +36,9 @@ _DOUBT = 1e-3
 
 def _evidence(documents: DataFrame, cues: Sequence[Cue]) -> DataFrame:
     """Per row: key, n_words, and the ``hits`` of each cue."""
-    words, stems = (frozenset().union(*(getattr(cue, kind) for cue in cues)) for kind in ("words", "stems"))
+    words, stems = (
+        frozenset().union(*(getattr(cue, kind) for cue in cues)) for kind in ("words", "stems")
+    )
 
     def hits(cue: Cue) -> Column:
         if cue.pattern:
@@ -146,9 +148,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all documents and from ``labels`` (doc_id, toxic), which may be few or none.
 
-    Lexicons are induced from at most ``max_labels`` labelled documents, and the classifier is fitted
-    on about ``max_examples`` documents at most; both are chosen by hash. A label with a null in it
-    is ignored, and a document with labels that disagree counts as toxic.
+    Lexicons are induced from at most ``max_labels`` labelled documents, and the classifier is
+    fitted on about ``max_examples`` documents at most; both are chosen by hash. A label with a null
+    in it is ignored, and a document with labels that disagree counts as toxic.
     """
     return _fit(documents, labels, max_labels, max_examples)[0]
 

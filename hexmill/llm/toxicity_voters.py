@@ -32,7 +32,9 @@ def _lexicon(name: str, words: str = "", stems: str = "") -> Cue:
 WRITTEN_CUES = (
     _lexicon("dullness", "dumb fool fools stupid dimwit halfwit", "idiot imbecil moron cretin"),
     _lexicon("contempt", "loser losers pathetic worthless useless clown clowns jerk jerks creep"),
-    _lexicon("disgust", "disgusting vile filth filthy scum trash garbage vermin parasite parasites"),
+    _lexicon(
+        "disgust", "disgusting vile filth filthy scum trash garbage vermin parasite parasites"
+    ),
     _lexicon("profanity", "crap damn piss wanker", "fuck shit bitch asshole bastard motherfuck"),
     Cue("address", pattern=r"you(?:'re| are) (?:such an?|nothing but|a waste of|a disgrace)\b"),
     Cue("dismissal", pattern=r"shut (?:up|your mouth|your face)\b"),
@@ -71,7 +73,9 @@ def _word_evidence(labelled: DataFrame) -> DataFrame:
         worded.select("*", F.posexplode(words).alias("at", "word"))
         .where(context != F.col("word"))
         .groupBy("word", F.when(toxic, F.hash(context)).alias("context"))
-        .agg(F.count_if(~toxic).alias("clean"), F.min(F.when(toxic, F.col("doc_id"))).alias("source"))
+        .agg(
+            F.count_if(~toxic).alias("clean"), F.min(F.when(toxic, F.col("doc_id"))).alias("source")
+        )
     )
     return contexts.groupBy(F.col("word").alias("entry")).agg(
         F.count("context").alias("toxic"),
@@ -113,6 +117,8 @@ def induced_cues(labelled: DataFrame) -> list[Cue]:
     cues = []
     for kind in ("words", "stems"):
         for grade, least in _PRECISIONS.items():
-            listed = frozenset(row.entry for row in entries if row.kind == kind and row.precision >= least)
+            listed = frozenset(
+                row.entry for row in entries if row.kind == kind and row.precision >= least
+            )
             cues += [Cue(f"{grade} {kind}", **{kind: listed})] if listed else []
     return cues

@@ -66,7 +66,9 @@ class CountingTransducer:
     def input_bytes(self, text: str) -> bytes:
         """A text as the transducer reads it: composed (NFC), with a marker per special token."""
         parts = (
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
+            part
+            if unicodedata.is_normalized("NFC", part)
+            else normalizers.NFC().normalize_str(part)
             for part in self._specials.split(text)
         )
         return _SPECIAL.join(part.encode() for part in parts)

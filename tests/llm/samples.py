@@ -22,10 +22,10 @@ AWKWARD_TEXTS = [
     "It's we'RE they've I'm you'll he'd 'r 'v 'l 'rx 'lll ''s !'s 's' x'",
     "Tabs\tand  double   spaces \n line ends\r\nand trailing   ",
     "12345 3.14,15 ٣٤ ½ x2y a.b,c. ,d",
-    "İstanbul ΟΔΟΣ Straße ǅ K é́ é 각",
-    "no break  wide 　 thin  \x85 next\x1c\x1f \x00 nul",
+    "İstanbul ΟΔΟΣ Straße ǅ K é\u0301 é 각",
+    "no break  wide \u3000 thin  \x85 next\x1c\x1f \x00 nul",
     "漢字かな交じり文" * 60,
-    "👩‍👩‍👧 🙂🙂🙂 \U000e0001 \U0001e4d0 \U00011f04",
+    "👩\u200d👩\u200d👧 🙂🙂🙂 \U000e0001 \U0001e4d0 \U00011f04",
     "<|endoftext|>x<|startoftext|> <|ENDOFTEXT|> a<|endoftext|>'s <|endoftext",
     "a" * 3001,
     "ab" * 700 + "!" * 900 + " " * 300 + "=" * 257 + "haha" * 200,
@@ -37,7 +37,9 @@ def made_up_words(count: int, seed: int = 0, vocabulary: int = 5000) -> list[str
     names = random.Random(1)
     syllables = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
     known = ["".join(names.choices(syllables, k=names.randint(2, 4))) for _ in range(vocabulary)]
-    return random.Random(seed).choices(known, [1 / (rank + 20) for rank in range(vocabulary)], k=count)
+    return random.Random(seed).choices(
+        known, [1 / (rank + 20) for rank in range(vocabulary)], k=count
+    )
 
 
 def prose(count: int, seed: int) -> str:
@@ -49,7 +51,9 @@ def edited(text: str, edits: int, seed: int) -> str:
     chance, words = random.Random(seed), text.split(" ")
     for word in made_up_words(edits, seed + 10_000):
         place = chance.randrange(len(words))
-        words[place : place + 1] = chance.choice([[word], [word], [], [words[place], word]]) if len(words) > 1 else [word]
+        words[place : place + 1] = chance.choice(
+            [[word], [word], [], [words[place], word]]
+        ) if len(words) > 1 else [word]
     return " ".join(words)
 
 

@@ -63,7 +63,7 @@ def test_unknown_ids_decode_to_the_replacement_character(spark):
     ids = [64, None, -1, 60_000]
     encoded = frame(spark, "doc_id bigint, token_ids array<int>", [(1, ids), (2, None)])
     result = byte_bpe.decode(encoded, tokenizer_file(RANKS))
-    assert_rows(result, [(1, ids, "a���".encode()), (2, [], b"")])
+    assert_rows(result, [(1, ids, "a\ufffd\ufffd\ufffd".encode()), (2, [], b"")])
 
 
 def test_an_empty_table(spark):

@@ -46,9 +46,10 @@ def test_the_loser_tree_sorts_and_keeps_common_prefixes(runs):
 
 def test_the_query_equals_a_direct_search(spark):
     folder = data_folder("sf0.001")
+    rows = table_rows(folder, "documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in cut_directly(table_rows(folder, "documents", "doc_id", "text"))
+        for doc_id, size, spans, kept in cut_directly(rows)
     ]
     assert any(row[2] for row in expected)
     assert_rows(queries.repeated_substrings(spark, folder), expected)
@@ -59,7 +60,9 @@ def test_the_query_equals_a_direct_search(spark):
 )
 def test_odd_rows_near_copies_and_a_common_passage(spark, length, shard_bytes, common_seed):
     chance, passage = random.Random(0), prose(40, 7)
-    rows = odd_rows() + [(number, edited(passage, number % 6, number)) for number in range(100, 160)]
+    rows = odd_rows() + [
+        (number, edited(passage, number % 6, number)) for number in range(100, 160)
+    ]
     for number in range(200, 260):
         cut = passage[chance.randrange(30) :][: chance.randint(length - 2, length + 3)]
         rows.append((number, "".join(chance.choices("a\0", [9, 1], k=90)) + cut + prose(3, number)))

@@ -33,7 +33,7 @@ def test_the_query_equals_the_library(spark, data_dir, sample_documents):
 @pytest.mark.parametrize("chunk_bytes", [3, 37, 256])
 def test_chunks_may_end_anywhere_in_odd_rows(spark, chunk_bytes):
     chance = random.Random(0)
-    pieces = [*"''strevlmdA !.7é\n", "́", "İ", "ing", "tion", "<|endoftext|>"]
+    pieces = [*"''strevlmdA !.7é\n", "\u0301", "İ", "ing", "tion", "<|endoftext|>"]
     noise = ["".join(chance.choices(pieces, k=50)) for _ in range(500)]
     rows = odd_rows() + list(enumerate(noise, 100))
     assert_rows(counted(spark, rows, chunk_bytes=chunk_bytes), library_counts(rows))
@@ -42,7 +42,10 @@ def test_chunks_may_end_anywhere_in_odd_rows(spark, chunk_bytes):
 def test_characters_from_all_over_unicode(spark):
     characters = [chr(code) for code in range(0, 0x20000, 13) if not 0xD800 <= code < 0xE000]
     rows = [
-        (start, "".join(f"a{character}{character}!" for character in characters[start : start + 50]))
+        (
+            start,
+            "".join(f"a{character}{character}!" for character in characters[start : start + 50]),
+        )
         for start in range(0, len(characters), 50)
     ]
     assert_rows(counted(spark, rows), library_counts(rows))

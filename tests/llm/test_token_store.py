@@ -64,7 +64,9 @@ def test_lookups_across_parts_and_shards(spark, output, monkeypatch):
 
     assert_rows(store.tokens(900, 3100), placed[900:3100])
     assert_rows(store.tokens(len(flat), len(flat) + 5), [])
-    assert_rows(store.counts([1, frequent, 70_000]), [(1, 40), (frequent, counts[frequent]), (70_000, 0)])
+    assert_rows(
+        store.counts([1, frequent, 70_000]), [(1, 40), (frequent, counts[frequent]), (70_000, 0)]
+    )
     assert_rows(store.occurrences(frequent), [row[:2] for row in placed if row[2] == frequent])
 
 
