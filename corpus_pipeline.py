@@ -1,12 +1,12 @@
 """From raw documents to token ids for training, in five stages.
 
-A stage takes the session, the documents that the stage before it kept, and the folder that holds the
-tables ``labels`` and ``benchmark``. All but the last return the columns that they were given. Each
-result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next stage.
+A stage takes the session, the documents that the stage before it kept, and the folder that holds
+the tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+Each result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next stage.
 
 A document with a null or blank text passes every filter. Rows without an id are judged like others
-but count as the latest. Rows that repeat both id and text share every decision. An empty table stays
-empty.
+but count as the latest. Rows that repeat both id and text share every decision. An empty table
+stays empty.
 """
 
 from __future__ import annotations
