@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# The key that ends an envelope. No message can know it, so none can pass for a whole envelope.
+_SEAL = secrets.token_hex(8)
+
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "timeZone": "UTC",
@@ -22,18 +27,20 @@ def decode_json(text: Column, data_type: str) -> Column:
     """The one JSON value in ``text``, or null unless all of it fits ``data_type``.
 
     On its own, ``from_json`` ignores text after the value and quietly nulls fields of the wrong
-    type. Parsing the text inside an envelope brings both to light.
+    type. Parsing the text inside an envelope brings both to light. The envelope is a map, where a
+    key that the text slips in is seen, and not a struct, where it would be skipped.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, unreadable string",
+        F.concat(F.lit('{"parts":{"":['), text, F.lit(f'],"{_SEAL}":null}}}}')),
+        f"parts map<string, array<{data_type}>>, unreadable string",
         _STANDARD_JSON,
     )
 
     def intact(parsed: Column) -> Column:
-        return parsed["closed"] & parsed["unreadable"].isNull() & (F.size(parsed["values"]) == 1)
+        sealed = F.map_keys(parsed["parts"]) == F.lit(["", _SEAL])
+        return parsed["unreadable"].isNull() & sealed & (F.size(parsed["parts"][""]) == 1)
 
-    return F.get(F.filter(F.array(envelope), intact), 0)["values"][0]
+    return F.get(F.filter(F.array(envelope), intact), 0)["parts"][""][0]
 
 
 def encode_json(record: Column) -> Column:

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
-_TO_THE_MINUTE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
-_SECONDS = r":[0-9]{2}(?:\.[0-9]++)?"
-_OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_OFFSET = r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_USUAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
+# With or without separators and seconds, and with a point or a comma before the fraction.
+_ANY_TIME = (
+    r"^([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
+    r"T([0-9]{2})(:?)([0-9]{2})(?:\6([0-9]{2})(?:[.,]([0-9]++))?)?"
+)
 
 
 def parse_long(text: Column) -> Column:
@@ -24,19 +28,27 @@ def parse_long(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def is_finite(number: Column) -> Column:
+    """False for null, NaN and the infinities."""
+    return F.coalesce(F.abs(number) <= sys.float_info.max, F.lit(False))
+
+
 def parse_double(text: Column) -> Column:
     """A finite number with optional point and exponent, ignoring spaces around it."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) <= sys.float_info.max), number)
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
 
 def parse_instant(text: Column) -> Column:
     """A real ISO-8601 date and time, taken as UTC if it has no offset."""
+    # The added zeros stand in for missing parts; the one before given seconds is taken out again.
+    padded = F.regexp_replace(text, _ANY_TIME, r"$1-$3-$4T$5:$7:00$8.$9\0")
+    usual = F.regexp_replace(padded, r":00(?=[0-9]{2}\.)", ":")
     return (
-        F.when(text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_TO_THE_MINUTE}{_OFFSET}\z"), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(text.rlike(rf"^{_TO_THE_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        F.when(text.rlike(rf"{_USUAL_TIME}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_USUAL_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_ANY_TIME}{_OFFSET}\z"), usual)
+        .when(text.rlike(rf"{_ANY_TIME}\z"), F.concat(usual, F.lit("Z")))
         .try_cast("timestamp")
     )
 

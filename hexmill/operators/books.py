@@ -15,7 +15,7 @@ from hexmill.functions.messages import (
     quote_json,
     unquote_json,
 )
-from hexmill.functions.parsing import parse_instant
+from hexmill.functions.parsing import is_finite, parse_instant
 from hexmill.functions.time import HOUR, MICROS_PER_SECOND, floor_time
 from hexmill.operators.common import on_all_cores, skew_join, union_all, with_computed
 from hexmill.operators.indicators import HORIZONS, window_indicators
@@ -84,7 +84,7 @@ def decode(records: DataFrame, *kept: str) -> DataFrame:
     )
 
     def incomplete(side: str) -> Column:
-        return F.exists(message[side], lambda each: each["price"].isNull() | each["size"].isNull())
+        return ~F.forall(message[side], lambda at: is_finite(at["price"]) & is_finite(at["size"]))
 
     problem = (
         F.when(message.isNull(), "malformed")

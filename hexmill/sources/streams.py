@@ -14,6 +14,9 @@ from hexmill.sources import schemas
 from hexmill.sources.files import CSV_DIALECT, with_log_file
 
 _KAFKA_SCHEME = "kafka://"
+_MOST_PARTITIONS = 1 << 16
+# A backlog is worked off in batches of at most this many messages.
+_MESSAGES_PER_BATCH = 10_000_000
 
 
 def kafka_address(topic: str) -> tuple[str, str] | None:
@@ -53,15 +56,23 @@ def text_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return _arriving_files(spark, files_per_batch).text(path, recursiveFileLookup=True)
 
 
+def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """:func:`text_stream` with ``received_at``, the time of the topic's record or of the file."""
+    if kafka_address(path):
+        return topic_stream(spark, path).select("value", "received_at")
+    arrival = F.col("_metadata.file_modification_time").alias("received_at")
+    return text_stream(spark, path, files_per_batch).select("value", arrival)
+
+
 def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of the log files that arrive under a folder: value, log_file."""
     return with_log_file(text_stream(spark, path, files_per_batch))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as topic records. Offsets order a key's messages, which share a partition."""
+    """Kafka records as topic records, ordered by their offsets and then by their partitions."""
     return records.select(
-        F.col("offset").alias("msg_offset"),
+        (F.col("offset") * _MOST_PARTITIONS + F.col("partition")).alias("msg_offset"),
         F.col("value").cast("string"),
         F.col("timestamp").alias("received_at"),
     )
@@ -77,6 +88,7 @@ def topic_stream(spark: SparkSession, topic: str, files_per_batch: int | None =
         "kafka.bootstrap.servers": brokers,
         "subscribe": name,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": _MESSAGES_PER_BATCH,
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 

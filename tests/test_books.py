@@ -183,3 +183,25 @@ def test_best_quotes_with_levels_that_rest_over_many_blocks(spark):
     updates = random_updates(6_000, prices=3_000, reset_chance=0.0002, seed=2)
     best = quotes.best_quotes(frame(spark, schemas.ORDER_BOOKS, updates))
     assert_rows(best, list(replay(updates)))
+
+
+def test_text_after_a_message_and_infinite_levels_make_it_invalid(spark):
+    # The damaged messages are made up for this test.
+    good = '{"symbol": "A", "timestamp": "20240101T000000Z", "bids": [{"price": 1, "size": 2}]}'
+    endings = ['],"x":[1', '],"closed":true} junk', '],"x":[', '],"":[', "]}} ", ']},"x":{"y":[']
+    damaged = [good + ending for ending in endings]
+    damaged += [good.replace(": 1,", ": 1e999,"), good.replace(": 2}", ": -1e999}")]
+    records = [(offset, value, at(0)) for offset, value in enumerate([good, *damaged])]
+    decoded = books.decode(frame(spark, schemas.TOPIC_RECORDS, records))
+    assert_rows(decoded.where("is_valid").select("msg_offset"), [(0,)])
+
+
+def test_the_audit_counts_each_kind_of_useless_record(spark):
+    records = [
+        (1, book_message("A", 0, [(1, 1)]), at(30)),
+        (2, book_message("A", 0, [(1, 0)]), at(31)),
+        (3, "junk", at(40)),
+        (4, None, at(3600)),
+    ]
+    audit = books.audit_records(frame(spark, schemas.TOPIC_RECORDS, records))
+    assert_rows(audit, [(at(0), 3, 1, 1, 1, 31.0), (at(3600), 1, 1, 0, 0, None)])

@@ -45,6 +45,10 @@ def test_parse_instant(spark):
         "2022-05-29T10:15:00": "2022-05-29T10:15:00Z",
         "2022-05-29T10:15+02": "2022-05-29T08:15:00Z",
         "2024-02-29T10:15": "2024-02-29T10:15:00Z",
+        "20240101T000000Z": "2024-01-01T00:00:00Z",
+        "20240101T100007,25-0130": "2024-01-01T11:30:07.25Z",
+        "20240101T1000": "2024-01-01T10:00:00Z",
+        "2024-01-01T00:00:00,5Z": "2024-01-01T00:00:00.5Z",
     }
     unreadable = [None, "", "now", "2022", "2022-05-29", "2022-05-32T10:00:00Z"]
     unreadable += ["2023-02-29T10:00:00Z", "2022-05-29T25:00:00Z", "2022-05-29T10:00:00 CET"]
