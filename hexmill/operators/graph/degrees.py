@@ -20,9 +20,9 @@ def frequencies(degrees: DataFrame, column: str) -> DataFrame:
     return degrees.groupBy(F.col(column).alias("degree")).agg(F.count("*").alias("n"))
 
 
-def _at_least(amount: Column) -> Column:
+def _at_least(amount: Column, *by: str) -> Column:
     """The sum of ``amount`` over this degree and all greater ones."""
-    return F.sum(amount).over(Window.orderBy(F.desc("degree")))
+    return F.sum(amount).over(Window.partitionBy(*by).orderBy(F.desc("degree")))
 
 
 def distribution(frequencies: DataFrame) -> DataFrame:
@@ -102,36 +102,42 @@ def approximate_quantiles(
     )
 
 
-def power_law_fit(frequencies: DataFrame, min_tail: int = 50) -> DataFrame:
-    """The power law that fits the tail best (Clauset, Shalizi and Newman, 2009).
-
-    Each degree with at least ``min_tail`` vertices from it upwards is tried as the start of the
-    tail. The start with the least Kolmogorov-Smirnov distance wins: k_min, n_tail, alpha, distance.
-    Without a candidate there is no row.
-    """
+def power_law_fits(frequencies: DataFrame, by: str, min_tail: int = 50) -> DataFrame:
+    """:func:`power_law_fit` for each of several networks, which the column ``by`` tells apart."""
     degree, n, n_tail = F.col("degree"), F.col("n"), F.col("n_tail")
-    tails = materialize(
-        frequencies.select(
-            degree, _at_least(n).alias("n_tail"), _at_least(n * F.log(degree)).alias("log_sum")
-        )
-    )
-    curve = tails.agg(F.collect_list(F.struct("degree", "n_tail"))).scalar()
+    sums = _at_least(n, by).alias("n_tail"), _at_least(n * F.log(degree), by).alias("log_sum")
+    tails = materialize(frequencies.select(by, degree, *sums))
+    curves = tails.groupBy(by).agg(F.collect_list(F.struct("degree", "n_tail")).alias("curve"))
 
     def gap(point: Column) -> Column:
         fitted = F.pow((point["degree"] - 0.5) / (degree - 0.5), 1 - F.col("alpha"))
         return F.when(point["degree"] >= degree, F.abs(point["n_tail"] / n_tail - fitted))
 
+    # A network's candidates are dealt into lanes, each of which gets a copy of its curve.
+    lanes = frequencies.sparkSession.sparkContext.defaultParallelism
+    fit = F.struct(degree.alias("k_min"), "n_tail", "alpha", "distance")
     return (
         tails.where(n_tail >= min_tail)
-        .repartition(frequencies.sparkSession.sparkContext.defaultParallelism, "degree")
-        .withColumn("alpha", 1 + n_tail / (F.col("log_sum") - n_tail * F.log(degree - 0.5)))
-        .withColumn("curve", F.explode(F.array(curve)))
-        .select(
-            degree.alias("k_min"),
-            "n_tail",
-            "alpha",
-            F.array_max(F.transform("curve", gap)).alias("distance"),
+        .withColumn("lane", F.pmod(F.hash(degree), F.lit(lanes)))
+        .repartition(lanes, by, "lane")
+        .join(
+            curves.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))),
+            [by, "lane"],
         )
-        .orderBy(F.round("distance", 9), "k_min")
-        .limit(1)
+        .withColumn("alpha", 1 + n_tail / (F.col("log_sum") - n_tail * F.log(degree - 0.5)))
+        .withColumn("distance", F.array_max(F.transform("curve", gap)))
+        .groupBy(by)
+        .agg(F.min_by(fit, F.struct(F.round("distance", 9), degree)).alias("fit"))
+        .select(by, "fit.*")
     )
+
+
+def power_law_fit(frequencies: DataFrame, min_tail: int = 50) -> DataFrame:
+    """The power law that fits the tail best (Clauset, Shalizi and Newman, 2009).
+
+    Each degree with at least ``min_tail`` vertices from it upwards is tried as the start of the
+    tail. The start with the least Kolmogorov-Smirnov distance wins: k_min, n_tail, alpha, distance.
+    Without a candidate there is no row.
+    """
+    alone = frequencies.withColumn("network", F.lit(0))
+    return power_law_fits(alone, "network", min_tail).drop("network")

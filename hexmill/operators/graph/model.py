@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexmill.operators.common import skew_join, union_all
+from hexmill.runtime import materialize
 
 
 class NotConvergedError(RuntimeError):
@@ -122,3 +123,17 @@ class ClosedGraph(Graph):
     @property
     def internal_edges(self) -> DataFrame:
         return self.edges
+
+
+def numbered(vertices: DataFrame, edges: DataFrame) -> ClosedGraph:
+    """A graph with ids of any type as one with numbers. The old id is the attribute ``given_id``.
+
+    The numbers follow the order of the ids, so the smallest number stands for the smallest id.
+    Edges with an end that is no vertex are left out.
+    """
+    ordered = vertices.withColumnRenamed("id", "given_id").orderBy("given_id")
+    vertices = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        numbers = vertices.select(F.col("given_id").alias(end), "id")
+        edges = skew_join(edges, numbers, [end]).drop(end).withColumnRenamed("id", end)
+    return ClosedGraph(vertices, materialize(edges))

@@ -1,21 +1,24 @@
 """Whether degrees follow a power law, by the two tests of Clauset, Shalizi and Newman (2009).
 
-Spark reduces the graph to its degree frequencies, fits the power law and runs the bootstrap, one
-synthetic network per row. A synthetic network is drawn as frequencies too, so its cost follows the
-number of distinct degrees and not the number of vertices.
+Everything is computed from the degree frequencies. The synthetic networks of the bootstrap are
+drawn as frequencies too, so their cost follows the number of distinct degrees and not that of
+vertices.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hexmill.operators.graph.degrees import power_law_fit
-from hexmill.runtime import materialize
+from hexmill.operators.common import union_all
+from hexmill.operators.graph.degrees import power_law_fit, power_law_fits
+from hexmill.operators.graph.tail_models import POWER_LAW, WITH_CUTOFF, log_chances
+from hexmill.runtime import concurrently, materialize
+
+# From this mean on, a Poisson count is drawn from the normal distribution.
+_NORMAL_FROM = 30
 
 _REPORT = (
     "test string, statistic double, p_value double, outcome string, "
@@ -36,25 +39,30 @@ def scale_free_test(
     lie at least as far from theirs. 'tail_span' gives the orders of magnitude that the tail covers;
     over less than one, almost any curve fits. Each 'versus_*' row gives the log-likelihood ratio
     against a rival distribution, positive if it favours the power law. ``is_scale_free`` is true
-    if the power law is plausible over a wide tail and no rival is significantly better. Too small
-    a graph gives no rows.
+    if the power law is plausible over a wide tail and no rival is significantly better. With fewer
+    than ``min_tail`` linked vertices there is one 'undecided' row, whose verdict is null.
     """
     spark = frequencies.sparkSession
     frequencies = materialize(frequencies.where(F.col("degree") > 0))
     fit = power_law_fit(frequencies, min_tail).first()
     if fit is None:
-        return spark.createDataFrame([], _REPORT)
-    degrees, counts = np.array(sorted(frequencies.select("degree", "n").collect())).T
-
-    fit_p = _bootstrap_p(spark, degrees, counts, fit, replicates, min_tail, seed)
-    span = math.log10(degrees[-1] / fit.k_min)
+        return spark.createDataFrame(
+            [("goodness_of_fit", None, None, "undecided", *[None] * 4)], _REPORT
+        )
+    vertices, greatest = frequencies.agg(F.sum("n"), F.max("degree")).first()
+    fit_p, rivals = concurrently(
+        spark,
+        lambda: _bootstrap_p(frequencies, fit, replicates, min_tail, seed),
+        lambda: _compare_rivals(frequencies, fit, largest=max(vertices, 2 * greatest)),
+    )
+
+    span = math.log10(greatest / fit.k_min)
     plausible = fit_p >= significance
     tests = [
         ("goodness_of_fit", fit.distance, fit_p, "plausible" if plausible else "rejected"),
         ("tail_span", span, None, "narrow" if span < 1 else "wide"),
     ]
-    in_tail = degrees >= fit.k_min
-    for rival, ratio, p_value in _compare_rivals(degrees[in_tail], counts[in_tail], counts.sum()):
+    for rival, ratio, p_value in rivals:
         winner = "power_law_better" if ratio > 0 else "rival_better"
         outcome = winner if p_value < significance else "undecided"
         tests.append((f"versus_{rival}", ratio, p_value, outcome))
@@ -63,104 +71,79 @@ def scale_free_test(
     return spark.createDataFrame(rows, _REPORT)
 
 
+def _uniform(*sources: Column) -> Column:
+    """A number between 0 and 1 that looks random, yet is the same if a task is run again."""
+    return (F.shiftrightunsigned(F.xxhash64(*sources), 12) + 0.5) / 2**52
+
+
+def _poisson(mean: Column, lot: Column) -> Column:
+    def wait(state: Column, number: Column) -> Column:
+        clock = state["clock"] - F.log(_uniform(lot, number))
+        return F.struct(clock.alias("clock"), (state["n"] + (clock < mean).cast("int")).alias("n"))
+
+    start = F.struct(F.lit(0.0).alias("clock"), F.lit(0).alias("n"))
+    arrivals = F.aggregate(F.sequence(F.lit(0), F.ceil(mean + 6 * F.sqrt(mean) + 6)), start, wait)
+    radius, turn = F.sqrt(-2 * F.log(_uniform(lot))), _uniform(lot, F.lit(1))
+    normal = mean + F.sqrt(mean) * radius * F.cos(math.tau * turn)
+    return F.when(mean < _NORMAL_FROM, arrivals["n"]).otherwise(F.floor(normal + 0.5))
+
+
+def _synthetic_frequencies(
+    frequencies: DataFrame, fit: Row, replicates: int, seed: int
+) -> DataFrame:
+    """Networks with the observed degrees below the tail and the fitted ones in it."""
+    spark, degree = frequencies.sparkSession, F.col("degree")
+    # Counts are drawn for each degree below `far`; the few vertices from there on are drawn singly.
+    far = fit.k_min + math.ceil(fit.k_min * (fit.n_tail / fit.k_min) ** (1 / fit.alpha))
+
+    def at_least(bound: Column) -> Column:
+        return fit.n_tail * F.pow((bound - 0.5) / (fit.k_min - 0.5), 1 - fit.alpha)
+
+    expected = at_least(degree) - F.when(degree < far, at_least(degree + 1)).otherwise(0)
+    fitted = spark.range(fit.k_min, far + 1).toDF("degree").withColumn("n", expected)
+    lot = F.xxhash64(F.lit(seed), "replicate", degree)
+    drawn = materialize(
+        union_all([frequencies.where(degree < fit.k_min), fitted])
+        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        .withColumn("n", _poisson(F.col("n"), lot))
+    ).where(F.col("n") > 0)
+
+    outlier = F.rint((far - 0.5) * F.pow(_uniform(lot, F.col("vertex")), 1 / (1 - fit.alpha)))
+    outliers = (
+        drawn.where(degree == far)
+        .withColumn("vertex", F.explode(F.sequence(F.lit(1), "n")))
+        .groupBy("replicate", outlier.alias("degree"))
+        .agg(F.count("*").alias("n"))
+    )
+    return union_all([drawn.where(degree < far), outliers])
+
+
 def _bootstrap_p(
-    spark: SparkSession,
-    degrees: np.ndarray,
-    counts: np.ndarray,
-    fit: Row,
-    replicates: int,
-    min_tail: int,
-    seed: int,
+    frequencies: DataFrame, fit: Row, replicates: int, min_tail: int, seed: int
 ) -> float:
     """The share of synthetic networks whose own best fit is no closer than the observed one."""
-    k_min, n_tail, alpha = fit.k_min, fit.n_tail, fit.alpha
-    # Counts are drawn for each degree below `far`; the few vertices beyond it are drawn singly.
-    far = k_min + math.ceil(k_min * (n_tail / k_min) ** (1 / alpha))
-    survival = ((np.arange(k_min, far + 1) - 0.5) / (k_min - 0.5)) ** (1 - alpha)
-    support = np.r_[degrees[degrees < k_min], k_min:far]
-    expected = np.r_[counts[degrees < k_min], -np.diff(survival, append=0) * n_tail]
-
-    def best_distance(replicate: int) -> float:
-        random = np.random.default_rng([seed, replicate])
-        drawn = random.multinomial(counts.sum(), expected / expected.sum())
-        outliers = np.floor((far - 0.5) * (1 + random.pareto(alpha - 1, drawn[-1])) + 0.5)
-        far_degrees, far_counts = np.unique(outliers, return_counts=True)
-        degree, n = np.r_[support, far_degrees], np.r_[drawn[:-1], far_counts]
-        degree, n = degree[n > 0], n[n > 0]
-        tail, log_sum = (np.cumsum(each[::-1])[::-1] for each in (n, n * np.log(degree)))
-        edge = np.log(degree - 0.5)
-        slope = tail / (log_sum - tail * edge)
-        return min(
-            np.abs(tail[at:] / tail[at] - np.exp(slope[at] * (edge[at] - edge[at:]))).max()
-            for at in np.flatnonzero(tail >= min_tail)
-        )
-
-    @F.pandas_udf("double")
-    def best_distances(numbers: pd.Series) -> pd.Series:
-        return numbers.map(best_distance)
-
-    distances = spark.range(replicates).select(best_distances("id").alias("distance"))
-    return distances.agg(F.count_if(F.col("distance") >= fit.distance)).first()[0] / replicates
+    networks = _synthetic_frequencies(frequencies, fit, replicates, seed)
+    farther = (F.col("distance") >= fit.distance).cast("int")
+    return power_law_fits(networks, "replicate", min_tail).agg(F.avg(farther)).first()[0] or 0.0
 
 
-def _compare_rivals(
-    degrees: np.ndarray, counts: np.ndarray, vertices: int
-) -> list[tuple[str, float, float]]:
+def _compare_rivals(frequencies: DataFrame, fit: Row, largest: int) -> list[
+    tuple[str, float, float]
+]:
     """Per rival, the power law's log-likelihood ratio against it and the p-value of that ratio.
 
     The test is Vuong's, except for the cutoff, which nests the power law and takes Wilks's.
     """
-    # Every degree near the tail's start, then ever wider steps up to the largest possible one.
-    largest = max(vertices, 2 * degrees[-1])
-    steps = np.geomspace(degrees[0], largest, 20_000).round()
-    support = np.union1d(steps, degrees)
-    observed = np.searchsorted(support, degrees)
-    log_width = np.log(np.gradient(support))
-    x = support / degrees[0]
-    log_x = np.log(x)
-
-    def log_chances(terms: np.ndarray, base: np.ndarray | float, rates: np.ndarray) -> np.ndarray:
-        raw = base - rates @ terms
-        return raw - np.logaddexp.reduce(raw + log_width)
-
-    def fitted(*term_list: np.ndarray, base: np.ndarray | float = 0.0) -> np.ndarray | None:
-        """Log chances of the degrees under the likeliest ``exp(base - rates . terms)``.
-
-        The rates come from Newton's method. None means that a second term doesn't help.
-        """
-        terms = np.array(term_list)
-        rates = np.eye(len(terms))[0]
-        for _ in range(100):
-            current = log_chances(terms, base, rates)
-            mass = np.exp(current + log_width)
-            slope = terms @ mass - terms[:, observed] @ counts / counts.sum()
-            curvature = np.atleast_2d(np.cov(terms, aweights=mass, ddof=0))
-            unit = np.sqrt(curvature.diagonal()) + 1e-12
-            step = np.linalg.lstsq(curvature / np.outer(unit, unit), slope / unit)[0] / unit
-            if step @ slope < 1e-12:
-                break
-            while (log_chances(terms, base, rates + step) - current)[observed] @ counts < 0:
-                step /= 2
-            rates = rates + step
-        decays = len(terms) == 1 or rates[-1] > 0
-        return log_chances(terms, base, rates)[observed] if decays else None
-
-    power_law = fitted(log_x)
-    stretched = (fitted(x**beta, base=(beta - 1) * log_x) for beta in np.arange(0.05, 1, 0.05))
-    rivals = {
-        "exponential": fitted(x),
-        "stretched_exponential": max(stretched, key=lambda chances: chances @ counts),
-        "log_normal": fitted(log_x, log_x**2),
-        "power_law_with_cutoff": fitted(log_x, x),
-    }
-    results = []
-    for name, rival in rivals.items():
-        gaps = power_law - (power_law if rival is None else rival)
-        ratio = float(gaps @ counts)
-        if name == "power_law_with_cutoff":
-            score = math.sqrt(abs(ratio))
-        else:
-            variance = float((gaps - ratio / counts.sum()) ** 2 @ counts)
-            score = abs(ratio) / math.sqrt(2 * variance) if variance > 0 else 0.0
-        results.append((name, ratio, math.erfc(score)))
-    return results
+    tail, name, n = frequencies.where(F.col("degree") >= fit.k_min), F.col("name"), F.col("n")
+    chances = materialize(log_chances(tail, fit.k_min, fit.alpha, largest))
+    own = chances.where(name == POWER_LAW).select("degree", F.col("chance").alias("own_chance"))
+    gap = F.col("own_chance") - F.col("chance")
+    ratio = F.sum(n * gap)
+    variance = F.sum(n * gap * gap) - ratio * ratio / F.sum(n)
+    score = (
+        F.when(name == WITH_CUTOFF, F.sqrt(F.abs(ratio)))
+        .when(variance > 1e-6, F.abs(ratio) / F.sqrt(2 * variance))
+        .otherwise(0)
+    )
+    rivals = chances.where(name != POWER_LAW).join(own, "degree").groupBy(name).agg(ratio, score)
+    return sorted((rival, ratio, math.erfc(score)) for rival, ratio, score in rivals.collect())

@@ -6,9 +6,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from hexmill.operators.common import skew_join
 from hexmill.operators.graph import components, degrees, page_types, pagerank
-from hexmill.operators.graph.model import ClosedGraph, Graph, out_degrees
+from hexmill.operators.graph.model import ClosedGraph, Graph, numbered, out_degrees
 from hexmill.operators.graph.spread import sampled_reach
 from hexmill.runtime import concurrently, materialize
 from hexmill.sources.files import read_edges, read_vertices
@@ -71,6 +73,50 @@ def study(
     return store
 
 
+def rank_pages(
+    spark: SparkSession,
+    vertices: str,
+    edges: str,
+    output: str,
+    separator: str = ",",
+    types: Sequence[str] = STUDIED_TYPES,
+) -> Store:
+    """Find each page's component, outgoing links and PageRank, where page ids may be any text.
+
+    Ids compare exactly, and a component is named by its smallest. Writes ``pages``,
+    ``connectivity`` and ``type_connectivity``, or nothing if an algorithm fails to converge.
+    """
+    pages, links = concurrently(
+        spark,
+        lambda: materialize(read_vertices(spark, vertices, separator, text_ids=True)),
+        lambda: materialize(read_edges(spark, edges, separator, text_ids=True)),
+    )
+    graph = numbered(pages, links)
+    ranks, labels, subgraphs = concurrently(
+        spark,
+        lambda: pagerank.pagerank(graph),
+        lambda: components.connected_components(graph),
+        lambda: components.subgraph_connectivity(graph, "page_type", types),
+    )
+    names = graph.vertices.select(F.col("id").alias("component"), F.col("given_id").alias("name"))
+    described = (
+        ranks.join(skew_join(labels, names, ["component"]), "id")
+        .drop("id", "component")
+        .withColumnsRenamed({"given_id": "id", "name": "component"})
+        .join(out_degrees(links), "id", "left")
+        .fillna(0, "out_degree")
+    )
+    store = Store(spark, output)
+    store.replace(
+        pages=described.select(
+            "id", "page_name", "page_type", "component", "out_degree", "pagerank"
+        ),
+        connectivity=components.count_components(labels),
+        type_connectivity=subgraphs,
+    )
+    return store
+
+
 def publish_page_types(graph: Graph, output: str) -> Store:
     """Write every page's predicted type to ``predictions`` and held-out accuracy to ``quality``."""
     store = Store(graph.vertices.sparkSession, output)

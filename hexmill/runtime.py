@@ -72,6 +72,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """:func:`apply_defaults` for the length of a ``with`` block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for setting in applied:
+            spark.conf.unset(setting)
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which thus don't affect other queries."""
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
@@ -116,22 +127,21 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             FileSystem(spark, made_here).delete(made_here)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, folders_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` into a table in shared scratch space and read it back.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
     true size of the result, which is what it checks before broadcasting one side of a join.
     The shuffles that led to the table are no longer needed, and their disk space is freed at once.
-    The result belongs to the session ``reader``, by default that of ``rows``.
+    The result belongs to the session ``reader``, by default that of ``rows``. Filters on the
+    column ``folders_by`` read only the folders that match.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    applied = apply_defaults(spark, _RELEASE_SHUFFLES)
-    try:
-        rows.write.parquet(path)
-    finally:
-        for setting in applied:
-            spark.conf.unset(setting)
+    with defaults_applied(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=folders_by)
     return (reader or spark).read.schema(rows.schema).parquet(path)
 
 

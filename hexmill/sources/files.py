@@ -1,21 +1,25 @@
 """Readers for the raw text, CSV and JSON files.
 
-Every path may be a file, a folder or a pattern. CSV files that are read together must share one
-header; the read fails if they don't, rather than mix up columns.
+Every path may be a file, a folder or a pattern. Except in the air archive, CSV files that are read
+together must share one header; the read fails if they don't, rather than mix up columns.
 """
 
 from __future__ import annotations
 
+import csv
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from hexmill.functions.messages import decode_json
 from hexmill.functions.parsing import parse_double, parse_long
+from hexmill.operators.common import union_all, with_computed
 from hexmill.sources import schemas
-from hexmill.sources.filesystem import FileSystem
+from hexmill.sources.filesystem import FileSystem, literal_pattern
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +29,10 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 # With a null marker that no field holds, a missing field is null and a quoted empty one is ''.
 _KEEP_EMPTY_TEXT = {"nullValue": "\u0000"}
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})++(?![^\r\n])"
+_BYTE_ORDER_MARK = "\ufeff"
+
 _READING_FIELDS = ("location_id", "sensors_id", "datetime", "parameter", "value")
 
 ARCHIVE_LAYOUT = "locationid=*/year={year}/month={month}"
@@ -86,55 +94,127 @@ def month_pattern(year: int, month: int, layout: str = ARCHIVE_LAYOUT) -> str:
     return layout.format(year=year, month=f"{{{spellings}}}")
 
 
-def read_air_archive(spark: SparkSession, root: str, pattern: str = WHOLE_ARCHIVE) -> DataFrame:
+def _archive_groups(lines: DataFrame) -> list[tuple[str | None, bool, list[str]]]:
+    """The files by their header and by whether any of their lines leaves a quote open."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    traits = lines.where(line != "").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(F.lower(line).contains("sensors_id"), line).alias("header"),
+        (quotes % 2 == 1).alias("open_quotes"),
+    )
+    per_file = traits.distinct().groupBy("file")
+    described = per_file.agg(F.min("header").alias("header"), F.max("open_quotes").alias("open"))
+    return described.groupBy("header", "open").agg(F.collect_list("file")).collect()
+
+
+def _cut_into_records(contents: DataFrame, header: str) -> DataFrame:
+    """Parse whole CSV files so that a line break may be quoted, yet a stray quote spoils one line.
+
+    A record extends over several lines only if all of it is well formed. Failing that it is the one
+    line, with its quotes as ordinary characters.
+    """
+    names = next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))
+    schema = StructType([StructField(name, StringType()) for name in names]).toDDL()
+    record, folders = F.col("record"), contents.columns[1:]
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(rf"{_RECORD}|[^\r\n]++"), 0))
+    fields = F.when(
+        record.rlike(rf"^{_RECORD}"), F.from_csv(record, schema, CSV_DIALECT | _KEEP_EMPTY_TEXT)
+    ).otherwise(F.from_csv(record, schema, {"quote": ""} | _KEEP_EMPTY_TEXT))
+    below_header = contents.select(*folders, records.alias("number", "record")).where("number > 0")
+    return with_computed(below_header, fields=fields).select("fields.*", *folders)
+
+
+def read_air_archive(
+    spark: SparkSession, root: str, patterns: str | Sequence[str] = WHOLE_ARCHIVE
+) -> DataFrame:
     """Raw readings from the gzip CSV files in the ``key=value`` folders under ``root``.
 
-    Only the folders that match ``pattern`` are listed and read; there may be none. Fields stay
-    text. The station comes from a ``locationid=`` folder, or else from a ``location_id`` column.
+    Only the folders that match ``patterns`` are listed and read; there may be none. A first pass
+    sorts the files by header, so each may have its own order of columns, and finds those that can't
+    be read line by line. Fields stay text. The station comes from a ``locationid=`` folder, or else
+    from a ``location_id`` column.
     """
-    root = root.rstrip("/")
-    headers = {name: name for name in _READING_FIELDS}
-    files = FileSystem(spark, root)
-    if files.exists(root) and not files.last_match(root, pattern):
-        log.warning("No folder under %s matches %s", root, pattern)
-        return spark.createDataFrame([], schemas.AIR_READINGS).select(*headers)
-    rows = spark.read.options(**CSV_DIALECT, **_KEEP_EMPTY_TEXT, basePath=root).csv(
-        f"{root}/{pattern}", header=True, multiLine=True, enforceSchema=False
-    )
-    if "locationid" in rows.columns:
-        headers["location_id"] = "locationid"
-    named = _by_header(rows, headers, root)
-    return named.withColumn("location_id", F.col("location_id").try_cast("bigint"))
+    root, files = root.rstrip("/"), FileSystem(spark, root)
+    patterns = [patterns] if isinstance(patterns, str) else patterns
+    matching = (each for each in patterns if not files.exists(root) or files.last_match(root, each))
+    folders = [f"{root}/{pattern}" for pattern in matching]
+    groups = _archive_groups(spark.read.option("basePath", root).text(folders)) if folders else []
+    if not groups:
+        log.warning("No readings under %s match %s", root, patterns)
+        return spark.createDataFrame([], schemas.AIR_READINGS).select(*_READING_FIELDS)
+
+    def read_group(header: str | None, open_quotes: bool, listed: list[str]) -> DataFrame:
+        paths = folders if len(groups) == 1 else [literal_pattern(unquote(file)) for file in listed]
+        reader = spark.read.options(**CSV_DIALECT, **_KEEP_EMPTY_TEXT, basePath=root)
+        if open_quotes and header:
+            rows = _cut_into_records(reader.text(paths, wholetext=True), header)
+        else:
+            rows = reader.csv(paths, header=True, enforceSchema=False)
+        station = {"location_id": "locationid"} if "locationid" in rows.columns else {}
+        named = _by_header(rows, {name: name for name in _READING_FIELDS} | station, listed[0])
+        return named.withColumn("location_id", F.col("location_id").try_cast("bigint"))
+
+    return union_all(read_group(*group) for group in groups)
+
+
+def read_station_elements(spark: SparkSession, path: str) -> DataFrame:
+    """Each element of JSON array documents: file, text, and station, or null if it is not one.
+
+    A document that is cut, empty or no array fails the read, as it may have held any stations.
+    """
+    text, file = F.btrim("value", F.lit(_BYTE_ORDER_MARK)), F.col("_metadata.file_path")
+    complaint = F.concat(F.lit("The station document is not a whole JSON array: "), file)
+    elements = F.explode(F.coalesce(decode_json(text, "array<string>"), F.raise_error(complaint)))
+    documents = spark.read.text(path, wholetext=True)
+    if documents.count() < max(len(documents.inputFiles()), 1):
+        raise ValueError(f"A station document in {path} is empty or missing")
+    listed = documents.select(file.alias("file"), elements.alias("text"))
+    station = decode_json(F.col("text"), StructType.fromDDL(schemas.AIR_LOCATIONS).simpleString())
+    return with_computed(listed, station=station)
+
+
+def sound_stations(elements: DataFrame) -> DataFrame:
+    """The stations among :func:`read_station_elements`."""
+    return elements.where(F.col("station").isNotNull()).select("station.*")
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """Monitoring stations from JSON array documents, in which any field may be missing."""
-    return spark.read.json(path, schema=schemas.AIR_LOCATIONS, multiLine=True)
+    return sound_stations(read_station_elements(spark, path))
 
 
 def read_vertices(
-    spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    multi_line: bool = True,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Pages from delimited files with a header: id, page_name, page_type."""
     rows = spark.read.options(**CSV_DIALECT, **_KEEP_EMPTY_TEXT).csv(
         path, sep=separator, header=True, multiLine=multi_line, enforceSchema=False
     )
     headers = {name: name for name in ("id", "page_name", "page_type")}
-    return _by_header(rows, headers, path).withColumn("id", _page_id("id"))
+    return _by_header(rows, headers, path).withColumn("id", _page_id("id", text_ids))
 
 
-def read_edges(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def read_edges(
+    spark: SparkSession, path: str, separator: str = ",", text_ids: bool = False
+) -> DataFrame:
     """Links from delimited files with the headers id_1 and id_2: src, dst."""
     rows = spark.read.options(**CSV_DIALECT).csv(
-        path, sep=separator, header=True, enforceSchema=False
+        path, sep=separator, header=True, multiLine=text_ids, enforceSchema=False
     )
     named = _by_header(rows, {"src": "id_1", "dst": "id_2"}, path)
-    return named.select(_page_id("src").alias("src"), _page_id("dst").alias("dst"))
+    return named.select(*(_page_id(end, text_ids).alias(end) for end in ("src", "dst")))
 
 
-def _page_id(name: str) -> Column:
-    """A page id as a number. A graph with unreadable ids would be silently wrong, so they fail."""
+def _page_id(name: str, as_text: bool) -> Column:
+    """A checked page id. A graph with unreadable ids would be silently wrong, so they fail."""
     text = F.col(name)
+    if as_text:
+        return F.when(text != "", text).otherwise(F.raise_error("A page id is empty"))
     complaint = F.concat(F.lit("Page id is not a 64-bit integer: "), F.coalesce(text, F.lit("")))
     return F.coalesce(text.try_cast("bigint"), F.raise_error(complaint))
 

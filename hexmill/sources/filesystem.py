@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The path pattern that matches just ``path``."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -24,8 +29,7 @@ class FileSystem:
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The name of the last path under ``folder``, in sorted order, that matches a pattern."""
-        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-        found = self._files.globStatus(self._path(f"{literal}/{pattern}"))
+        found = self._files.globStatus(self._path(f"{literal_pattern(folder)}/{pattern}"))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def names(self, folder: str) -> list[str]:

@@ -78,6 +78,20 @@ def test_one_month_of_the_archive_leaves_the_others_unread(spark, tmp_path):
         files.read_air_archive(spark, str(tmp_path / "misspelt"))
 
 
+def test_each_archive_file_has_its_own_header(spark, tmp_path):
+    folder = tmp_path / "an archive/locationid=1/year=2022/month=05"
+    write(folder / "a.csv.gz", "sensors_id,datetime,parameter,value\n1,then,pm25,2\n")
+    write(folder / "b [1].csv.gz", "Value,parameter,x,datetime,sensors_id\r\n4,pm10,,now,3\r\n")
+    read = files.read_air_archive(spark, str(tmp_path / "an archive"))
+    assert_rows(read, [(1, "1", "then", "pm25", "2"), (1, "3", "now", "pm10", "4")])
+
+
+def test_a_damaged_station_loses_only_itself(spark, tmp_path):
+    path = write(tmp_path / "stations.json", '[{"id": 1}, null, 7, {"sensors": 3}, [], {"id": 2}]')
+    assert_rows(files.read_stations(spark, path).select("id"), [(1,), (2,)])
+    assert files.read_station_elements(spark, path).where("station IS NULL").count() == 4
+
+
 def test_stations_may_lack_any_field(spark, tmp_path):
     stations = [{"id": 1}, {"locality": "A", "country": {"name": "B"}, "sensors": [{}], "more": 1}]
     path = write(tmp_path / "stations.json", json.dumps(stations, indent=2))
@@ -104,6 +118,10 @@ def test_kafka_addresses_and_records(spark):
     assert streams.kafka_address("/a/folder") is None
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         streams.kafka_address("kafka://a.test:1")
-    schema = "offset bigint, value binary, timestamp timestamp"
-    records = frame(spark, schema, [(4, "ż".encode(), at(0))])
-    assert_rows(streams.from_kafka_records(records), [(4, "ż", at(0))])
+    schema = "partition int, offset bigint, value binary, timestamp timestamp"
+    places = [(0, 5, "c"), (1, 4, "ż"), (0, 4, "a")]
+    records = frame(spark, schema, [(*place, text.encode(), at(0)) for *place, text in places])
+    read = streams.from_kafka_records(records)
+    assert read.select("msg_offset").distinct().count() == 3
+    in_order = read.orderBy("msg_offset").drop("msg_offset")
+    assert_rows(in_order, [(text, at(0)) for text in "ażc"], ordered=True)

@@ -13,6 +13,7 @@ from hexmill.operators.graph import components, degrees, page_types, pagerank
 from hexmill.operators.graph.model import Graph, NotConvergedError
 from hexmill.operators.graph.scale_free import scale_free_test
 from hexmill.operators.graph.spread import sampled_reach
+from hexmill.operators.graph.tail_models import log_chances
 from hexmill.plans import graph as jobs
 from hexmill.sources import schemas
 from tests.support import assert_rows, frame, rows_of
@@ -56,8 +57,7 @@ def frequencies_of(spark):
     return lambda values: frame(spark, "degree bigint, n bigint", list(Counter(values).items()))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 1_000])
-def test_components_equal_a_search(graph_of, remainder_edges):
+def test_components_equal_a_search(graph_of):
     links = [*tangle(), *pairwise(range(37, 44))]
     contacts, labels = contacts_of(links), {}
     for smallest in PAGES:
@@ -66,16 +66,16 @@ def test_components_equal_a_search(graph_of, remainder_edges):
             if (page := waiting.pop()) not in labels:
                 labels[page] = smallest
                 waiting += contacts[page]
-    found = components.connected_components(graph_of(links), remainder_edges=remainder_edges)
+    found = components.connected_components(graph_of(links))
     assert_rows(found, list(labels.items()))
 
 
 def test_a_long_chain_takes_few_steps_and_too_few_fail(graph_of):
     chain = graph_of(pairwise(range(300)), range(300))
-    found = components.connected_components(chain, max_steps=12, remainder_edges=0)
+    found = components.connected_components(chain, max_steps=12)
     assert_rows(components.count_components(found), [(1, True)])
     with pytest.raises(NotConvergedError, match="after 2 steps"):
-        components.connected_components(chain, max_steps=2, remainder_edges=0)
+        components.connected_components(chain, max_steps=2)
 
 
 def test_a_bridge_of_another_type_does_not_connect(graph_of):
@@ -190,7 +190,21 @@ def test_too_few_degrees_give_no_statistics(frequencies_of):
     for statistic in (degrees.histogram, degrees.profile, degrees.distribution):
         assert_rows(statistic(frequencies_of([])), [])
     assert_rows(degrees.power_law_fit(frequencies_of(range(1, 50))), [])
-    assert_rows(scale_free_test(frequencies_of(range(50))), [])
+    report = scale_free_test(frequencies_of(range(50)))
+    assert_rows(report.select("outcome", "is_scale_free"), [("undecided", None)])
+
+
+def test_tail_models_recover_the_law_they_are_given_or_fail(spark):
+    weights = {degree: degree**-1.5 * math.exp(-degree / 40) for degree in range(3, 900)}
+    chances = {degree: weight / sum(weights.values()) for degree, weight in weights.items()}
+    tail = frame(
+        spark, "degree bigint, n bigint", [(k, round(p * 1e7)) for k, p in chances.items()]
+    )
+    fitted = log_chances(tail, k_min=3, alpha=2.0, largest=100_000)
+    for row in fitted.where("name = 'power_law_with_cutoff' AND degree < 200").collect():
+        assert row.chance == pytest.approx(math.log(chances[row.degree]), abs=0.01)
+    with pytest.raises(NotConvergedError):
+        log_chances(tail, k_min=3, alpha=2.0, largest=100_000, max_rounds=2)
 
 
 def test_a_power_law_is_recognised(frequencies_of):
@@ -257,3 +271,19 @@ def test_the_study_runs_from_delimited_files(spark, tmp_path, output):
     assert_rows(store.read("extremes").select("page_name"), [("Hall, Old",)] * 2)
     assert_rows(store.read("dominant_types").select("page_type"), [("government",)] * 2)
     assert [store.read(name).count() for name in ("ranks", "spread", "histogram")] == [3, 6, 20]
+
+
+def test_text_ids_compare_exactly(spark, tmp_path, output):
+    pages, links = tmp_path / "pages.csv", tmp_path / "links.csv"
+    pages.write_text('id,page_name,page_type\n7,,\n07,,\né,,\nÉ,,\n"a,b",,\n', encoding="utf-8")
+    links.write_text('id_1,id_2\né,É\nÉ,é\n"a,b",7\n7,"a,b"\n7,007\n', encoding="utf-8")
+    store = jobs.rank_pages(spark, str(pages), str(links), output)
+    expected = [("7", "7", 2), ("a,b", "7", 1), ("07", "07", 0), ("é", "É", 1), ("É", "É", 1)]
+    assert_rows(store.read("pages").select("id", "component", "out_degree"), expected)
+    assert_rows(store.read("connectivity"), [(3, False)])
+
+
+def test_component_sizes_and_the_account_of_every_link(graph_of):
+    graph = graph_of([(1, 2), (1, 2), (2, 1), (2, 3), (4, 5), (6, 6), (7, 99)], range(1, 8))
+    assert_rows(components.component_sizes(graph), [(3, 1), (2, 1), (1, 2)], ordered=True)
+    assert_rows(graph.audit_edges(), [(7, 1, 1, 1, 1, 3)])
