@@ -40,6 +40,11 @@ def show(spark: SparkSession, output: str, table: str | None = None, rows: int =
         snapshot.read(name).show(rows, truncate=False)
 
 
+def export(spark: SparkSession, output: str, table: str, destination: str) -> None:
+    """Write the current rows of one of a job's tables to a new folder of plain Parquet."""
+    Store(spark, output).read(table).write.parquet(destination)
+
+
 JOBS: dict[str, Callable[..., Any]] = {
     "log-report": weblog.report,
     "log-load": weblog.load_requests,
@@ -51,10 +56,12 @@ JOBS: dict[str, Callable[..., Any]] = {
     "geo-report": geo.report,
     "geo-load-countries": geo.load_countries,
     "air-study": air.study,
+    "air-study-period": air.study_period,
     "air-load-month": air.load_month,
     "air-merge-deliveries": deliveries.merge_deliveries,
     "air-stream-peaks": air_streams.hourly_peaks,
     "air-stream-below-peak": air_streams.cities_below_peak,
+    "tick-analyse-feed": tick_streams.analyse_feed,
     "tick-feed": tick_streams.copy_ticker,
     "tick-heartbeats": tick_streams.copy_heartbeats,
     "tick-split": tick_streams.split_channels,
@@ -66,12 +73,15 @@ JOBS: dict[str, Callable[..., Any]] = {
     "book-indicators": book_streams.indicators,
     "book-medians": book_streams.approximate_medians,
     "book-levels": book_streams.current_levels,
+    "book-export-levels": books.export_book,
     "book-load": books.load_messages,
     "book-rebuild-indicators": books.rebuild_indicators,
     "graph-study": graph.study,
+    "graph-rank-pages": graph.rank_pages,
     "graph-classify": graph.classify_pages,
     "query": catalog.run_query,
     "show": show,
+    "export": export,
 }
 
 

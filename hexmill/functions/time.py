@@ -29,9 +29,3 @@ def period_number(instant: Column, seconds: int) -> Column:
 
 def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
-
-
-def utc_hour_label(instant: Column) -> Column:
-    """The UTC hour as text such as ``2025-03-01T09``, fit to name a folder."""
-    hour = F.pmod(period_number(instant, HOUR), F.lit(24)).cast("string")
-    return F.concat(utc_date(instant).cast("string"), F.lit("T"), F.lpad(hour, 2, "0"))

@@ -6,9 +6,10 @@ Unless a docstring says that it needs stored history, an operator takes batches
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,7 +19,7 @@ from hexmill.functions.time import DAY, MICROS_PER_SECOND, MINUTE, period_number
 from hexmill.operators.common import skew_join, union_all, with_computed
 from hexmill.operators.indicators import window_indicators
 from hexmill.operators.running import max_before, with_running
-from hexmill.runtime import materialize_measuring
+from hexmill.runtime import default_partitions, materialize, materialize_measuring
 from hexmill.sources import schemas
 
 TICKER_COLUMNS = (
@@ -38,12 +39,15 @@ CHANNEL_SCHEMAS = {"ticker": schemas.TICKER_MESSAGE, "heartbeat": schemas.HEARTB
 # A clock that was never set reports a time in the first year of the epoch.
 _UNSET_CLOCK_SECONDS = 365 * DAY
 
+_ROWS_COUNTED_AT_ONCE = 1_000_000
+_COPIES_PER_PIECE = 10_000
+
 
 def decode_feed(feed: DataFrame, channel_field: str = "channel") -> DataFrame:
     """Decode the JSON messages in ``value``, each with the schema of the channel that it names.
 
-    Gives ``channel``, the fields of both channels and ``value``. The channel is null for a message
-    that is unreadable or of another channel.
+    Gives ``channel``, the fields of both channels and the feed's own columns. The channel is null
+    for a message that is unreadable or of another channel.
     """
     value = F.col("value")
     attempts, channels, sources = {}, [], defaultdict(list)
@@ -61,17 +65,24 @@ def decode_feed(feed: DataFrame, channel_field: str = "channel") -> DataFrame:
 
     fields = {field: F.coalesce(*columns) for field, columns in sources.items()}
     time_text = fields.pop("time")
-    decoded = with_computed(feed.select("value"), **attempts)
+    decoded = with_computed(feed, **attempts)
     timed = with_computed(decoded, time=parse_instant(time_text))
     readable_time = time_text.isNull() | F.col("time").isNotNull()
     return timed.select(
         F.when(readable_time, F.coalesce(*channels)).alias("channel"),
         *(column.alias(field) for field, column in fields.items()),
         "time",
-        "value",
+        *feed.columns,
     )
 
 
+def channel_messages(feed: DataFrame, name: str, channel_field: str = "channel") -> DataFrame:
+    """The readable messages of one channel of a feed, typed, with the feed's ``received_at``."""
+    likely = feed.where(F.col("value").contains(f'"{name}"'))
+    own = decode_feed(likely, channel_field).where(F.col("channel") == name)
+    return own.select(*StructType.fromDDL(CHANNEL_SCHEMAS[name]).names, "received_at")
+
+
 def sliding_means(
     ticks: DataFrame,
     size: str = "2 minutes",
@@ -104,20 +115,51 @@ def _trades(ticks: DataFrame, side: str) -> DataFrame:
     return ticks.where((F.col("side") == side) & F.col("trade_id").isNotNull())
 
 
+def _with_copies_counted(rows: DataFrame, count: str) -> DataFrame:
+    """Turn the equal rows of each partition into one with their number.
+
+    A stream has no aggregate that stops short of a shuffle and of state, so Arrow does the
+    counting.
+    """
+    names, most_rows = rows.columns, _ROWS_COUNTED_AT_ONCE
+
+    def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < most_rows and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            groups = pa.Table.from_batches(held).group_by(names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": count})
+            yield from counted.select([*names, count]).to_batches()
+
+    return rows.mapInArrow(count_copies, StructType([*rows.schema.toNullable()]).add(count, "long"))
+
+
+def _repeated(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row that many times. Large numbers are cut into pieces that are dealt to all tasks."""
+    starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PIECE)))
+    pieces = rows.withColumn("piece", starts).repartition(default_partitions(rows.sparkSession))
+    size = F.least(copies - F.col("piece"), F.lit(_COPIES_PER_PIECE))
+    return pieces.withColumn("copy", F.explode(F.sequence(F.lit(1), size)))
+
+
 def pair_with_heartbeats(
     ticks: DataFrame,
     heartbeats: DataFrame,
     side: str = "buy",
     within_seconds: int | None = None,
-    lanes: int = 4,
+    lanes: int = 1,
 ) -> DataFrame:
     """One row per pair of a trade of ``side`` and a heartbeat that names its id, in any product.
 
-    A quiet product repeats one id in all its heartbeats, so heartbeats are dealt into lanes and a
-    trade waits in each lane where it may find one. Without a time bound there are ``lanes`` of
-    them, and a stream keeps every row. With ``within_seconds``, only rows that arrived that close
-    together pair up: lanes are stretches of time, and a stream releases what can no longer match.
-    A row may then reach the stream at most ``within_seconds`` after rows received later.
+    A quiet product repeats one id in all its heartbeats. So equal rows are counted before the join,
+    which then meets a few rows per id, and the pairs are expanded from the counts on all cores.
+    Without a time bound a stream keeps these counts for ever.
+
+    With ``within_seconds``, only rows that arrived that close together pair up, and a stream
+    releases what can no longer match; a row may then reach it at most ``within_seconds`` after rows
+    received later. Arrival times now tell heartbeats apart, so those of one id are dealt by stretch
+    of time and over ``lanes``, and a trade waits wherever it may find one.
     """
     trades = _trades(ticks, side).select(
         "trade_id",
@@ -131,26 +173,34 @@ def pair_with_heartbeats(
         F.col("product_id").alias("heartbeat_product_id"),
         F.col("received_at").alias("beat_at"),
     )
-    trade_at, beat_at = F.col("trade_at"), F.col("beat_at")
-    paired = (F.col("trade_id") == F.col("last_trade_id")) & (F.col("lane") == F.col("beat_lane"))
     if within_seconds is None:
-        trade_lanes = F.sequence(F.lit(0), F.lit(lanes - 1))
-        beat_lane = F.pmod(F.hash(beat_at), F.lit(lanes))
-    else:
-        reach = F.expr(f"INTERVAL {within_seconds} SECONDS")
-        stretch = 10 * max(within_seconds, 1)
+        trades, beats = trades.drop("trade_at"), beats.drop("beat_at")
+    trades, beats = _with_copies_counted(trades, "trades"), _with_copies_counted(beats, "beats")
+    paired = F.col("trade_id") == F.col("last_trade_id")
+    if within_seconds is not None:
+        trade_at, beat_at = F.col("trade_at"), F.col("beat_at")
+        reach, allowance = (
+            F.expr(f"INTERVAL {within_seconds} SECONDS"),
+            f"{within_seconds + 1} seconds",
+        )
+
+        def first_lane(arrival: Column) -> Column:
+            return period_number(arrival, 10 * max(within_seconds, 1)) * lanes
+
         trade_lanes = F.sequence(
-            period_number(trade_at - reach, stretch), period_number(trade_at + reach, stretch)
+            first_lane(trade_at - reach), first_lane(trade_at + reach) + lanes - 1
+        )
+        beat_lane = first_lane(beat_at) + F.pmod(
+            F.hash(beat_at, "heartbeat_product_id"), F.lit(lanes)
         )
-        beat_lane = period_number(beat_at, stretch)
-        trades = trades.withWatermark("trade_at", f"{within_seconds + 1} seconds")
-        beats = beats.withWatermark("beat_at", f"{within_seconds + 1} seconds")
+        trades = trades.withWatermark("trade_at", allowance).withColumn(
+            "lane", F.explode(trade_lanes)
+        )
+        beats = beats.withWatermark("beat_at", allowance).withColumn("beat_lane", beat_lane)
+        paired &= F.col("lane") == F.col("beat_lane")
         paired &= beat_at.between(trade_at - reach, trade_at + reach)
-    return (
-        trades.withColumn("lane", F.explode(trade_lanes))
-        .join(beats.withColumn("beat_lane", beat_lane), paired)
-        .select("trade_id", "buy_product_id", "heartbeat_product_id", "price", "buy_time")
-    )
+    pairs = _repeated(trades.join(beats, paired), F.col("trades") * F.col("beats"))
+    return pairs.select("trade_id", "buy_product_id", "heartbeat_product_id", "price", "buy_time")
 
 
 def confirmed_trades(ticks: DataFrame, heartbeats: DataFrame, side: str = "buy") -> DataFrame:
@@ -186,6 +236,38 @@ def confirmed_trades(ticks: DataFrame, heartbeats: DataFrame, side: str = "buy")
     )
 
 
+def missed_trades(ticks: DataFrame, heartbeats: DataFrame) -> DataFrame:
+    """The runs of ids that stored ticks lack: product_id, first_id, last_id, missed, heartbeats.
+
+    A product's ids count up from its first tick to the last id that a tick or a heartbeat names.
+    ``heartbeats`` counts those that name an id of the run. A run of any length costs one row.
+    """
+    trade_id, delivered = F.col("trade_id"), F.col("delivered")
+    mentions = union_all(
+        rows.select("product_id", F.col(name).alias("trade_id"), F.lit(is_tick).alias("delivered"))
+        for rows, name, is_tick in ((ticks, "trade_id", True), (heartbeats, "last_trade_id", False))
+    )
+    named = materialize(
+        mentions.dropna(subset="trade_id")
+        .groupBy("product_id", "trade_id")
+        .agg(F.bool_or(delivered).alias("delivered"), F.count_if(~delivered).alias("heartbeats"))
+    )
+    placed = with_running(
+        named, ["product_id"], ["trade_id"], after=max_before(F.when(delivered, trade_id))
+    )
+    return (
+        placed.dropna(subset="after")
+        .withColumn("last_id", trade_id - delivered.cast("int"))
+        .where(F.col("last_id") > F.col("after"))
+        .groupBy("product_id", (F.col("after") + 1).alias("first_id"))
+        .agg(
+            F.max("last_id").alias("last_id"),
+            F.max(F.try_subtract("last_id", "after")).alias("missed"),
+            F.sum(F.when(delivered, 0).otherwise(F.col("heartbeats"))).alias("heartbeats"),
+        )
+    )
+
+
 def repair_heartbeat_times(ticks: DataFrame, heartbeats: DataFrame) -> DataFrame:
     """Give stored heartbeats with a missing or unset clock the time of the trade that they name.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexmill.functions import weblog as find
-from hexmill.functions.time import utc_date
+from hexmill.functions.time import MICROS_PER_SECOND, MINUTE, period_number, utc_date
 from hexmill.functions.weblog import CRAWLER_NAMES, GRAPHIC_EXTENSIONS
 from hexmill.operators.common import percent, with_computed
 from hexmill.operators.geolocation import locate
@@ -263,14 +263,50 @@ def busy_clients(lines: DataFrame, limit: int = BUSY_LIMIT) -> DataFrame:
     )
 
 
-def daily_client_sketches(lines: DataFrame, precision_bits: int = 16) -> DataFrame:
-    """Per UTC date, the request count and a HyperLogLog sketch of the clients.
+def visits(lines: DataFrame, pause_seconds: int = 30 * MINUTE) -> DataFrame:
+    """Each client's stored requests as visits, which only a longer pause than this ends.
+
+    Gives ip, visit_start, visit_end, entry_path, exit_path, requests and named_bot. Requests at the
+    same instant are ordered by path. No visit can end inside a period as long as the pause, so such
+    periods are summed up first, and the busiest client is a few rows a day from then on.
+    """
+    request = F.struct("ts", "path")
+    periods = (
+        valid_requests(lines)
+        .groupBy("ip", period_number(F.col("ts"), pause_seconds).alias("period"))
+        .agg(
+            F.min(request).alias("entry"),
+            F.max(request).alias("exit"),
+            F.count("*").alias("requests"),
+            F.bool_or(find.names_crawler(F.col("line"))).alias("named_bot"),
+        )
+    )
+    in_order = Window.partitionBy("ip").orderBy("period")
+    pause = F.unix_micros("entry.ts") - F.unix_micros(F.lag("exit.ts").over(in_order))
+    return (
+        periods.withColumn("resumes", pause > pause_seconds * MICROS_PER_SECOND)
+        .withColumn("visit", F.count_if("resumes").over(in_order))
+        .groupBy("ip", "visit")
+        .agg(
+            F.min("entry.ts").alias("visit_start"),
+            F.max("exit.ts").alias("visit_end"),
+            F.min_by("entry.path", "period").alias("entry_path"),
+            F.max_by("exit.path", "period").alias("exit_path"),
+            F.sum("requests").alias("requests"),
+            F.bool_or("named_bot").alias("named_bot"),
+        )
+        .drop("visit")
+    )
+
+
+def daily_client_sketches(lines: DataFrame, *by: str, precision_bits: int = 16) -> DataFrame:
+    """Per UTC date and ``by``, the request count and a HyperLogLog sketch of the clients.
 
     At the default precision a sketch takes at most 32 KiB and errs by about 0.4 percent.
     """
     return (
         valid_requests(lines)
-        .groupBy(utc_date(F.col("ts")).alias("date"))
+        .groupBy(*by, utc_date(F.col("ts")).alias("date"))
         .agg(F.count("*").alias("requests"), F.hll_sketch_agg("ip", precision_bits).alias("sketch"))
     )
 

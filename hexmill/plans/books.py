@@ -7,15 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexmill.functions.time import utc_hour_label
+from hexmill.functions.time import utc_date
 from hexmill.operators import books
 from hexmill.operators.indicators import HORIZONS
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit, Store
 
-# Over more hours than this, windows are gathered by hour, or every task would write a file to each.
-_FEW_HOURS = 24
-
 
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TOPIC_RECORDS).parquet(path)
@@ -33,19 +30,31 @@ def load_messages(spark: SparkSession, records: str, output: str) -> Store:
     return store
 
 
-def upsert_indicators(commit: Commit, indicators: DataFrame, hours: int | None = None) -> None:
-    """Put windows into ``indicators``, filed by starting hour. ``hours`` is how many they span."""
-    hour = utc_hour_label(F.col("window_start"))
-    if hours is None or hours > _FEW_HOURS:
-        indicators = indicators.withColumn("hour", hour).hint("rebalance", "hour").drop("hour")
-    commit.upsert("indicators", indicators, ["horizon_s", "symbol", "window_start"], hour)
+def upsert_indicators(commit: Commit, indicators: DataFrame) -> None:
+    """Put windows into ``indicators``, filed by the day on which they start."""
+    day = utc_date(F.col("window_start"))
+    commit.upsert("indicators", indicators, ["horizon_s", "symbol", "window_start"], day)
 
 
 def rebuild_indicators(
     spark: SparkSession, records: str, output: str, horizons: Sequence[int] = HORIZONS
 ) -> Store:
     """Compute ``indicators`` from stored topic records, replacing only the windows they cover."""
+    windows = books.indicators(_read_records(spark, records), horizons)
+    # A history spans many days. Unless they are gathered, every task would write a file to each.
+    by_day = windows.withColumn("day", utc_date(F.col("window_start"))).hint("rebalance", "day")
     store = Store(spark, output)
     with store.commit() as commit:
-        upsert_indicators(commit, books.indicators(_read_records(spark, records), horizons))
+        upsert_indicators(commit, by_day.drop("day"))
+        commit.compact("indicators")
     return store
+
+
+def stored_book(store: Store) -> DataFrame:
+    """The current levels in the level stream's output: symbol, side, price, size, updated_at."""
+    return books.current_levels(books.fold_ledger(store.read("ledger")))
+
+
+def export_book(spark: SparkSession, levels: str, output: str) -> None:
+    """Write the current order books from the level stream's output to a new Parquet folder."""
+    stored_book(Store(spark, levels)).write.parquet(output)

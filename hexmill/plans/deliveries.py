@@ -17,37 +17,49 @@ from pyspark.sql import functions as F
 
 from hexmill.functions.time import utc_date
 from hexmill.operators import air
-from hexmill.operators.common import on_all_cores, union_all
-from hexmill.runtime import concurrently
+from hexmill.operators.common import union_all
+from hexmill.runtime import cached, concurrently
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit, Store, partition_name
+from hexmill.sources.streams import record_stream
+from hexmill.streaming.runner import Pace, commit_batches
 
 _SETTLED, _LATE = "settled_readings", "late_readings"
+_MERGED = "sensors_id bigint, parameter string, ts timestamp, value double, delivered_at timestamp"
 
 
 def merge_deliveries(
-    spark: SparkSession, deliveries: str, output: str, late_share: float = 0.1
+    spark: SparkSession, deliveries: str, output: str, late_share: float = 0.1, pace: Pace = Pace()
 ) -> Store:
     """Merge new deliveries, so that resent rows vanish and corrections replace the originals.
 
-    A delivery is the rows of the Parquet table ``deliveries`` that share a ``delivered_at``; they
-    must appear together. Each is merged in a commit of its own, so a run that was stopped continues
-    with the ones left. A day is rewritten when its late rows exceed ``late_share`` of its settled
-    ones; with 0, ``settled_readings`` alone is always current.
+    ``deliveries`` is a folder of Parquet files, of which only those not merged yet are read. A
+    delivery, the rows that share a ``delivered_at``, may come in any number of files and runs. Each
+    batch of files is one commit, so a run that was stopped continues with those left. A day is
+    rewritten when its late rows exceed ``late_share`` of its settled ones; with 0,
+    ``settled_readings`` alone is always current. Unreadable rows go to ``rejected_readings``.
     """
-    store = Store(spark, output)
-    _queue(spark.read.schema(schemas.AIR_READINGS).parquet(deliveries), store)
-    for delivery, rows_by_day in sorted(_queued_sizes(store).items()):
-        with store.commit() as commit:
-            _apply(commit, str(delivery), rows_by_day, late_share)
-    return store
+    is_valid = F.col("is_valid")
+
+    def apply(raw_readings: DataFrame, commit: Commit) -> None:
+        with cached(air.check_readings(raw_readings)) as checked:
+            shown = ("location_id", "parameter", *air.RAW_COLUMNS, "delivered_at")
+            accepted = checked.where(is_valid).select(*air.READING_KEY, "value", "delivered_at")
+            commit.append("rejected_readings", checked.where(~is_valid).select(*shown))
+            _upsert(commit, accepted, late_share)
+
+    arriving = record_stream(
+        spark, deliveries, schemas.AIR_READINGS, "parquet", pace.files_per_batch
+    )
+    commit_batches(arriving, apply, output, pace)
+    return Store(spark, output)
 
 
 def current_readings(store: Store) -> DataFrame:
     """The merged table: sensors_id, parameter, ts, value, delivered_at."""
     snapshot = store.snapshot()
     if _SETTLED not in snapshot.tables:
-        return snapshot.read("queued", partitions=[])
+        return store.spark.createDataFrame([], _MERGED)
     open_days = snapshot.partitions(_LATE)
     untouched = snapshot.read(_SETTLED, set(snapshot.partitions(_SETTLED)) - set(open_days))
     if not open_days:
@@ -58,44 +70,17 @@ def current_readings(store: Store) -> DataFrame:
     return union_all([untouched, settled.join(late, key, "left_anti"), winners])
 
 
-def _queue(raw_readings: DataFrame, store: Store) -> None:
-    """In one pass, sort the rows of new deliveries into ``queued`` and ``rejected_readings``."""
-    columns = {
-        "queued": (*air.READING_KEY, "value", "delivered_at"),
-        "rejected_readings": ("location_id", "parameter", *air.RAW_COLUMNS, "delivered_at"),
-    }
-    target = F.when(F.col("is_valid"), "queued").otherwise("rejected_readings")
-    with store.commit() as commit:
-        progress = commit.progress or {"seen": [], _SETTLED: {}, _LATE: {}}
-        seen_at = [F.timestamp_micros(F.lit(micros)) for micros in progress["seen"]]
-        fresh = on_all_cores(raw_readings).where(~F.col("delivered_at").isin(seen_at))
-        commit.split(air.check_readings(fresh), target, columns, F.unix_micros("delivered_at"))
-        received = (int(name) for table in columns for name in commit.partitions(table))
-        commit.progress = progress | {"seen": sorted({*progress["seen"], *received})}
-
-
-def _queued_sizes(store: Store) -> dict[int, dict[str, int]]:
-    """For each queued delivery, its number of rows per day."""
-    day = partition_name(utc_date(F.col("ts")))
-    counts = store.read("queued").groupBy(F.unix_micros("delivered_at"), day).count()
-    sizes = defaultdict(dict)
-    for delivery, name, rows in counts.collect():
-        sizes[delivery][name] = rows
-    return sizes
-
-
-def _apply(commit: Commit, delivery: str, rows_by_day: dict[str, int], late_share: float) -> None:
-    """Upsert one queued delivery. The commit's progress counts the rows given to each part."""
+def _upsert(commit: Commit, delivered: DataFrame, late_share: float) -> None:
+    """Upsert accepted readings. The commit's progress counts the rows given to each part by day."""
+    commit.progress = commit.progress or {_SETTLED: {}, _LATE: {}}
     settled_rows, late_rows = commit.progress[_SETTLED], commit.progress[_LATE]
-    days_for = defaultdict(list)
-    for name, count in rows_by_day.items():
+    day, days_for = utc_date(F.col("ts")), defaultdict(list)
+    for name, count in delivered.groupBy(partition_name(day)).count().collect():
         late_rows[name] = late_rows.get(name, 0) + count
         if late_rows[name] > late_share * settled_rows.get(name, 0):
             settled_rows[name] = settled_rows.get(name, 0) + late_rows.pop(name)
         days_for[_LATE if name in late_rows else _SETTLED].append(name)
 
-    day = utc_date(F.col("ts"))
-    delivered = commit.read("queued", [delivery])
     merges = []
     for table, days in days_for.items():
         rows = delivered.where(partition_name(day).isin(days))
@@ -104,4 +89,3 @@ def _apply(commit: Commit, delivery: str, rows_by_day: dict[str, int], late_shar
             commit.clear(_LATE, days)
         merges.append(partial(commit.merge, table, rows, air.latest_readings, day, days))
     concurrently(commit.spark, *merges)
-    commit.clear("queued", [delivery])

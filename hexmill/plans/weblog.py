@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hexmill.functions import weblog as find
 from hexmill.operators import bots, weblog
+from hexmill.operators.common import union_all
 from hexmill.operators.geolocation import locate
 from hexmill.runtime import concurrently, materialize
 from hexmill.sources import schemas
@@ -76,13 +77,25 @@ def load_requests(lines: DataFrame, output: str) -> Store:
 def sketch_clients(lines: DataFrame, output: str) -> Store:
     """Store one small summary of the clients per day, and estimate distinct clients from them.
 
-    ``lines`` must hold whole UTC days, whose earlier summaries are replaced. Other days stay, so
-    ``distinct_clients`` covers every day loaded so far without reading its log again.
+    A load adds to the summaries of the days that it touches, so ``distinct_clients`` covers all
+    loads so far without reading their logs again. ``lines`` must hold whole files. Loading a file
+    again, even after it has grown, doubles nothing: its counts in ``loaded_files`` are replaced,
+    and a summary takes no client twice.
     """
+    per_file = materialize(weblog.daily_client_sketches(lines, "log_file"))
+
+    def unite(sketches: DataFrame) -> DataFrame:
+        return sketches.groupBy("date").agg(F.hll_union_agg("sketch").alias("sketch"))
+
     store = Store(lines.sparkSession, output)
     with store.commit() as commit:
-        commit.upsert("daily_sketches", weblog.daily_client_sketches(lines), ["date"])
-        commit.replace(distinct_clients=weblog.distinct_clients(commit.read("daily_sketches")))
+        commit.upsert("loaded_files", per_file.drop("sketch"), ["log_file", "date"])
+        commit.compact("loaded_files")
+        commit.merge(
+            "daily_sketches", per_file.select("date", "sketch"), unite, F.trunc("date", "month")
+        )
+        summaries = union_all(map(commit.read, ("loaded_files", "daily_sketches")))
+        commit.replace(distinct_clients=weblog.distinct_clients(summaries))
     return store
 
 

@@ -51,6 +51,12 @@ def lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.lateness(read_table(spark, data_dir, "ticks"))
 
 
+def missed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of trade ids that the ticker channel never delivered."""
+    tables = (read_table(spark, data_dir, name) for name in ("ticks", "heartbeats"))
+    return ticks.missed_trades(*tables)
+
+
 def repaired_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heartbeats with faulty times replaced by the time of the trade they name."""
     tables = (read_table(spark, data_dir, name) for name in ("ticks", "heartbeats"))

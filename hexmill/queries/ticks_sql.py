@@ -61,3 +61,19 @@ _MINUTE_INDICATORS = indicators_of(
 )
 
 TRADE_INDICATORS = f"SELECT * EXCLUDE (horizon_s) FROM ({_MINUTE_INDICATORS})"
+
+MISSED_TRADES = """
+WITH ends AS (
+    SELECT product_id, max(last_trade_id) AS last_named FROM heartbeats GROUP BY ALL
+), runs AS (
+    SELECT product_id, trade_id AS before, coalesce(
+        lead(trade_id) OVER (PARTITION BY product_id ORDER BY trade_id) - 1, last_named) AS last_id
+    FROM (SELECT DISTINCT product_id, trade_id FROM ticks WHERE trade_id IS NOT NULL)
+    LEFT JOIN ends USING (product_id)
+)
+SELECT r.product_id, before + 1 AS first_id, last_id, last_id - before AS missed,
+       count(last_trade_id) AS heartbeats
+FROM runs r LEFT JOIN heartbeats h
+     ON r.product_id = h.product_id AND last_trade_id > before AND last_trade_id <= last_id
+WHERE last_id > before GROUP BY ALL
+"""

@@ -92,6 +92,11 @@ def client_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblog.client_map_grid(_lines(spark, data_dir), read_table(spark, data_dir, "ip_ranges"))
 
 
+def visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's requests, grouped into visits that half an hour of silence ends."""
+    return weblog.visits(_lines(spark, data_dir))
+
+
 def estimated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clients per day and overall, estimated from stored daily summaries."""
     store = jobs.sketch_clients(_lines(spark, data_dir), scratch_folder(spark, "clients"))

@@ -114,3 +114,16 @@ SELECT floor(lat)::INT AS lat_cell, floor(lon)::INT AS lon_cell, count(DISTINCT
        count(*) AS requests, count(*) FILTER (named) AS bot_requests
 FROM ({VALID_REQUESTS}) JOIN ({LOCATED_ADDRESSES}) USING (ip) GROUP BY ALL
 """
+
+VISITS = f"""
+SELECT ip, min(ts) AS visit_start, max(ts) AS visit_end,
+       first(path ORDER BY ts, path) AS entry_path, last(path ORDER BY ts, path) AS exit_path,
+       count(*) AS requests, bool_or(named) AS named_bot
+FROM (
+    SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY ip ORDER BY ts) AS visit
+    FROM (SELECT ip, ts, path, named,
+                 epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY ip ORDER BY ts) AS pause
+          FROM ({VALID_REQUESTS}))
+)
+GROUP BY ip, visit
+"""

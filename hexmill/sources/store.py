@@ -8,18 +8,22 @@ then names the folders that make up each table::
     output/<table>/<write id>/part=<partition>/*.parquet
 
 Readers see all of a commit or none of it. A store has one writer at a time.
+
+A stream adds a folder per batch, holding only the rows that the batch changed. Whenever eight
+folders of one generation have gathered, they are folded into one of the next. So both the folders
+of a partition and the times that a row is rewritten follow the logarithm of the number of batches.
 """
 
 from __future__ import annotations
 
 import json
-import operator
+import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -31,6 +35,9 @@ from hexmill.runtime import cached, concurrently
 from hexmill.sources.filesystem import FileSystem
 
 _WHOLE_TABLE = "all"
+_SPLITS = "splits"
+_VERSION = "_version"
+_FOLDED_AT_ONCE = 8
 
 
 class MissingTableError(LookupError):
@@ -47,6 +54,16 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     return [name for (name,) in rows.select(partition_name(partition)).distinct().collect()]
 
 
+def _generation(folder: str) -> int:
+    return int(found[1]) if (found := re.search(r"/folded-(\d+)-\w+$", folder)) else 0
+
+
+def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        versions.groupBy(*keys).agg(F.max_by(F.struct("*"), _VERSION).alias("row")).select("row.*")
+    )
+
+
 class Snapshot:
     """The tables of a store as one commit left them.
 
@@ -78,8 +95,18 @@ class Snapshot:
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         if table not in self._tables:
             raise MissingTableError(f"{self.path} has no table {table!r}; it has {self.tables}")
+        keys = self._tables[table].get("keys")
+        if keys is None:
+            return self._scan(table, self.folders(table, partitions))
+        wanted = set(self.partitions(table) if partitions is None else partitions)
+        revised = {name for name in wanted if len(self.folders(table, [name])) > 1}
+        settled = self._scan(table, self.folders(table, wanted - revised))
+        current = _latest(self._scan(table, self.folders(table, revised)), keys)
+        return settled.unionByName(current).drop(_VERSION)
+
+    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(table, partitions))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def copy(self) -> Snapshot:
         return Snapshot(self.spark, self.path, deepcopy(self._tables), self.progress)
@@ -128,7 +155,7 @@ class Commit(Snapshot):
         partition: Column | None = None,
     ) -> None:
         """In one pass, append each row to the table that ``target`` names, with its ``columns``."""
-        batch = f"_split-{uuid.uuid4().hex}"
+        batch = f"{_SPLITS}/{uuid.uuid4().hex}"
         needed = dict.fromkeys(name for names in columns.values() for name in names)
         owners = {name: [table for table in columns if name in columns[table]] for name in needed}
         routed = rows.select(
@@ -137,17 +164,13 @@ class Commit(Snapshot):
         )
         self._write(routed, batch, partition, "table")
         for table, names in columns.items():
-            folder = f"{table}/{uuid.uuid4().hex}"
-            written = f"{self.path}/{batch}/table={table}"
-            if self._files.exists(written):
-                self._files.rename(written, f"{self.path}/{folder}")
+            folder = f"{batch}/table={table}"
             self._register(table, rows.select(*names).schema, folder, partition is not None)
-        self._files.delete(f"{self.path}/{batch}")
 
     def replace(self, **tables: DataFrame) -> None:
         """Give each named table new content."""
         for table in tables:
-            self.clear(table)
+            self._tables.pop(table, None)
         concurrently(self.spark, *(partial(self.append, *named) for named in tables.items()))
 
     def merge(
@@ -176,18 +199,25 @@ class Commit(Snapshot):
     ) -> None:
         """Insert rows, replacing stored rows with equal keys. The keys must fix the partition.
 
-        ``rows`` is computed once, which matters for the batch of a stateful stream. Its written
-        files then tell which partitions to rewrite without the rows that it replaces.
+        Only ``rows`` are written, and computed once. Readers take the latest version of each key.
         """
-        before = self.copy()
-        self.append(table, rows, partition)
-        added = self.since(before)
-        touched = [name for name in added.partitions(table) if before.folders(table, [name])]
-        if touched:
-            stored, new = before.read(table, touched), added.read(table, touched)
-            same = reduce(operator.and_, (stored[key].eqNullSafe(new[key]) for key in keys))
-            self._folders_by_partition(table).update(added._folders_by_partition(table))
-            self.append(table, stored.join(new, same, "left_anti"), partition)
+        version = self._tables.get(table, {}).get("version", 0) + 1
+        self.append(table, rows.withColumn(_VERSION, F.lit(version).cast("long")), partition)
+        self._tables[table] |= {"keys": list(keys), "version": version}
+
+    def compact(self, table: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Fold the folders that are due. ``condense`` may reduce their rows to equivalent ones."""
+        keys = self._tables[table].get("keys")
+        for folders in self._folders_by_partition(table).values():
+            while len(due := folders[-_FOLDED_AT_ONCE:]) == _FOLDED_AT_ONCE:
+                if _generation(due[0]) > _generation(due[-1]):
+                    break
+                rows = self._scan(table, [f"{self.path}/{folder}" for folder in due])
+                rows = rows if keys is None else _latest(rows, keys)
+                folded = f"{table}/folded-{_generation(due[-1]) + 1}-{uuid.uuid4().hex}"
+                self._write(rows if condense is None else condense(rows), folded, None)
+                self.written.add(f"{self.path}/{folded}")
+                folders[-_FOLDED_AT_ONCE:] = [folded]
 
     def to_json(self) -> str:
         return json.dumps({"tables": self._tables, "progress": self.progress})
@@ -208,7 +238,8 @@ class Commit(Snapshot):
         for name, leaf in added.items():
             filed.setdefault(name, []).append(leaf)
             self.written.add(f"{self.path}/{leaf}")
-        self._tables[table] = {"schema": schema.jsonValue(), "partitions": filed}
+        entry = {"schema": schema.jsonValue(), "partitions": filed}
+        self._tables[table] = self._tables.get(table, {}) | entry
 
 
 class Store:
@@ -252,10 +283,10 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned writes, which the owner may remove while no job is writing."""
         snapshot = self.snapshot()
-        in_use = {folder.rsplit("/part=", 1)[0] for folder in snapshot.all_folders()}
+        in_use = {re.sub(r"(/(table|part)=[^/]*)+$", "", each) for each in snapshot.all_folders()}
         writes = (
             f"{self.path}/{table}/{name}"
-            for table in snapshot.tables
+            for table in (*snapshot.tables, _SPLITS)
             for name in self._files.names(f"{self.path}/{table}")
         )
         return [folder for folder in writes if folder not in in_use]

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexmill.functions.time import HOUR, period_number, utc_date, utc_hour_label
+from hexmill.functions.time import DAY, HOUR, period_number, utc_date
 from hexmill.operators import books
 from hexmill.operators.common import skew_join
 from hexmill.operators.indicators import HORIZONS, frame_seconds
 from hexmill.plans.books import upsert_indicators
 from hexmill.runtime import cached
 from hexmill.sources import schemas
-from hexmill.sources.store import Commit, partitions_of
+from hexmill.sources.store import Commit
 from hexmill.sources.streams import record_stream, topic_stream, topic_writer
 from hexmill.streaming.runner import Pace, RunReport, commit_batches, pinned, run
 
@@ -41,46 +41,72 @@ def publish(
     return run(spark, writer, state, pace)
 
 
+def _day_of(frame: int, frame_length: int) -> str:
+    return f"day-{frame * frame_length // DAY}"
+
+
+def _stored_frames(commit: Commit, frames: list[int], frame_length: int) -> DataFrame:
+    """The prices of these frames, whether still filed by frame or already by day."""
+    names = [*map(str, frames), *(_day_of(frame, frame_length) for frame in frames)]
+    return commit.read("prices", names).where(F.col("frame").isin(frames))
+
+
+def _refile_by_day(commit: Commit, busy_frames: list[int], frame_length: int) -> None:
+    """Gather the frames of days that the stream has left, so that their folders don't pile up."""
+    busy_days = {_day_of(frame, frame_length) for frame in busy_frames}
+    frames = (name for name in commit.partitions("prices") if not name.startswith("day"))
+    if idle := [name for name in frames if _day_of(int(name), frame_length) not in busy_days]:
+        day = F.concat(F.lit("day-"), period_number(F.col("timestamp"), DAY).cast("string"))
+        commit.append("prices", commit.read("prices", idle), day)
+        commit.clear("prices", idle)
+
+
 def indicators(
     spark: SparkSession,
     topic: str,
     output: str,
     horizons: Sequence[int] = HORIZONS,
     pace: Pace = Pace(),
+    console: bool = False,
 ) -> RunReport:
     """Keep ``indicators`` (RSI, median price, largest gain and loss) up to date from a topic.
 
     Decoded messages go to ``messages`` and bad ones to ``rejected_messages``. The indicators need
-    all of a window's prices in order, so a batch recomputes the windows it touches from the stored
-    messages of their hours. They are exact however late a message comes, open windows are current,
-    and no price is held in stream state. Every horizon must divide an hour.
+    all of a window's prices in order, so ``prices`` is filed by frame, the shortest period that all
+    horizons tile, and a batch rereads only the frames that it touches. The indicators are exact
+    however late a message comes, and no price is held in stream state. Every horizon must divide
+    an hour. With ``console``, recomputed windows are also printed.
     """
     frame_length = frame_seconds(horizons)
     if HOUR % frame_length:
         raise ValueError(f"Every horizon must divide an hour, got {list(horizons)}")
-    time = F.col("timestamp")
+    if (first_length := pinned(spark, output, "frame", frame_length)) != frame_length:
+        raise ValueError(
+            f"The stream in {output} was started with frames of {first_length} seconds"
+        )
+    frame = period_number(F.col("timestamp"), frame_length).alias("frame")
     columns = {
         "messages": (*books.MESSAGE_COLUMNS, "price"),
         "rejected_messages": books.REJECT_COLUMNS,
     }
     target = F.when(F.col("is_valid"), "messages").otherwise("rejected_messages")
 
-    def framed_prices(messages: DataFrame) -> DataFrame:
-        return books.priced_only(messages).withColumn("frame", period_number(time, frame_length))
-
     def apply(decoded: DataFrame, commit: Commit) -> None:
         before = commit.copy()
-        commit.split(decoded, target, columns, utc_hour_label(time))
-        new = commit.since(before)
-        hours = new.partitions("messages")
-        stored = commit.read("messages", hours)
-        touched = framed_prices(new.read("messages")).select("frame", "symbol").distinct()
-        affected = skew_join(framed_prices(stored), touched, ["frame", "symbol"], "left_semi")
-        recomputed = books.stored_price_indicators(affected, horizons, at_most=stored.count())
-        upsert_indicators(commit, recomputed, len(hours))
+        commit.split(decoded, target, columns, utc_date(F.current_timestamp()))
+        new = books.priced_only(commit.since(before).read("messages")).select("*", frame)
+        commit.append("prices", new, F.col("frame"))
+        frames = [int(name) for name in commit.since(before).partitions("prices")]
+
+        stored = _stored_frames(commit, frames, frame_length)
+        touched = new.select("frame", "symbol").distinct()
+        affected = skew_join(stored, touched, ["frame", "symbol"], "left_semi")
+        upsert_indicators(commit, books.stored_price_indicators(affected, horizons, stored.count()))
+        if frames:
+            _refile_by_day(commit, frames, frame_length)
 
     decoded = books.with_price(books.decode(topic_stream(spark, topic, pace.files_per_batch)))
-    return commit_batches(decoded, apply, output, pace)
+    return commit_batches(decoded, apply, output, pace, printed="indicators" if console else None)
 
 
 def approximate_medians(
@@ -108,27 +134,23 @@ def approximate_medians(
     return commit_batches(medians, apply, output, pace, mode="update")
 
 
-def current_levels(
-    spark: SparkSession, topic: str, output: str, buckets: int = 8, pace: Pace = Pace()
-) -> RunReport:
-    """Keep ``levels``, each symbol's current order book, up to date from a topic.
+def current_levels(spark: SparkSession, topic: str, output: str, pace: Pace = Pace()) -> RunReport:
+    """Keep each symbol's current order book up to date from a topic.
 
-    ``ledger`` also remembers removals and resets, so that a late message changes nothing newer.
-    Symbols are filed in the ``buckets`` chosen at the first run, and a batch sets and removes
-    levels only in the buckets of its symbols. Bad messages go to ``rejected_messages``.
+    A batch adds to ``ledger`` just the levels that it sets or removes and its resets, each with its
+    time, so a late message changes nothing newer. Outdated entries go when folders are folded.
+    ``plans.books.stored_book`` reads the book. Bad messages go to ``rejected_messages``.
     """
-    bucket = F.pmod(F.hash("symbol"), F.lit(pinned(spark, output, "buckets", buckets)))
     is_valid = F.col("is_valid")
 
     def apply(decoded: DataFrame, commit: Commit) -> None:
         with cached(decoded):
             rejected = decoded.where(~is_valid).select(*books.REJECT_COLUMNS)
             commit.append("rejected_messages", rejected)
-            touched = partitions_of(decoded.where(is_valid), bucket)
-            entries = books.ledger_entries(decoded.where(is_valid))
-            commit.merge("ledger", entries, books.fold_ledger, bucket, touched)
-        commit.clear("levels", touched)
-        commit.append("levels", books.current_levels(commit.read("ledger", touched)), bucket)
+            commit.append(
+                "ledger", books.fold_ledger(books.ledger_entries(decoded.where(is_valid)))
+            )
+        commit.compact("ledger", books.fold_ledger)
 
     decoded = books.decode(topic_stream(spark, topic, pace.files_per_batch))
     text_of_bad_only = F.when(~is_valid, F.col("value"))

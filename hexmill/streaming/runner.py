@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import math
+import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,13 +16,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hexmill import runtime
 from hexmill.sources.filesystem import FileSystem
-from hexmill.sources.store import Commit, Store
+from hexmill.sources.store import Commit, Snapshot, Store
 
 log = logging.getLogger(__name__)
 
 # Spark remembers the last hundred batches, so looking this often misses none.
 _POLL_SECONDS = 10.0
 _STOP_GRACE_SECONDS = 60.0
+_PRINTED_ROWS = 20
+
+# Streams that run side by side take turns at changing the session's settings and at printing.
+_TURNS = threading.Lock()
 
 # On a local disk, Spark's default way to write a checkpoint starts several processes per file. A
 # plain rename is just as atomic there.
@@ -88,12 +93,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, home: str) -> Streamin
         defaults |= runtime.ROCKSDB_STATE
     if FileSystem(spark, home).is_local:
         defaults |= _CHECKPOINT_BY_RENAME
-    applied = runtime.apply_defaults(spark, defaults)
-    try:
+    with _TURNS, runtime.defaults_applied(spark, defaults):
         return writer.option("checkpointLocation", _checkpoint(home)).start()
-    finally:
-        for setting in applied:
-            spark.conf.unset(setting)
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, home: str, pace: Pace) -> RunReport:
@@ -152,33 +153,48 @@ def append_to(rows: DataFrame, output: str, pace: Pace, console: bool = False) -
     return run(rows.sparkSession, writer, output, pace)
 
 
+def _print_changes(before: Snapshot, commit: Commit, table: str, number: int) -> None:
+    changed = commit.since(before).read(table)
+    with _TURNS:
+        print(f"Batch {number}: {changed.count()} rows of {table} in {commit.path}")
+        changed.orderBy("window_start", *changed.columns).show(_PRINTED_ROWS, truncate=False)
+
+
 def commit_batches(
     rows: DataFrame,
     apply: Callable[[DataFrame, Commit], None],
     output: str,
     pace: Pace,
     mode: str = "append",
+    printed: str | None = None,
 ) -> RunReport:
     """Let ``apply`` change the tables in ``output`` once for each batch of a stream.
 
     The batch number is committed with the tables. Spark replays a batch if the job stopped just
     after that commit, and the number then keeps it from being applied twice. A stream that has
     lost its checkpoint would start over and count everything again, so it is refused.
+
+    ``printed`` names a table of windows; the earliest that each batch writes go to the console.
     """
     store, files = Store(rows.sparkSession, output), FileSystem(rows.sparkSession, output)
 
     def commit_once(batch: DataFrame, number: int) -> None:
         stream = json.loads(files.read_text(f"{_checkpoint(output)}/metadata"))["id"]
-        progress, applied = {"stream": stream, "batch": number}, store.snapshot().progress
-        if applied == progress:
+        before = store.snapshot()
+        progress, applied = {"stream": stream, "batch": number}, before.progress or {}
+        if progress.items() <= applied.items():
             # The batch must still be computed, for Spark to save its own state.
             batch.write.format("noop").mode("append").save()
-        elif applied is not None and (applied["stream"] != stream or applied["batch"] > number):
+        elif applied and (applied.get("stream") != stream or applied["batch"] > number):
             raise RuntimeError(f"The tables in {output} were written with another checkpoint")
         else:
             with runtime.temporary_scratch(store.spark), store.commit() as commit:
                 apply(batch, commit)
-                commit.progress = progress
+                if printed:
+                    _print_changes(before, commit, printed, number)
+                for table in commit.tables:
+                    commit.compact(table)
+                commit.progress = (commit.progress or {}) | progress
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(commit_once)
     return run(rows.sparkSession, writer, output, pace)

@@ -1,28 +1,40 @@
-"""Stream jobs over an exchange's ticker and heartbeat channels."""
+"""Stream jobs over an exchange's ticker and heartbeat channels.
+
+A channel comes as typed Parquet, JSON or CSV files. With the file format 'feed' it is instead
+picked by name from the exchange's raw mixed feed: a topic, or a folder of text files of JSON
+messages.
+"""
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexmill.functions.time import utc_hour_label
+from hexmill.functions.time import utc_date
 from hexmill.operators import ticks as operators
 from hexmill.operators.ticks import HEARTBEAT_COLUMNS, TICKER_COLUMNS
-from hexmill.runtime import cached
+from hexmill.runtime import cached, concurrently
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit
-from hexmill.sources.streams import record_stream, text_stream
+from hexmill.sources.streams import feed_stream, record_stream, text_stream
 from hexmill.streaming.runner import Pace, RunReport, append_to, commit_batches, pinned
 
+FEED = "feed"
+
 
-def _ticks(spark: SparkSession, path: str, file_format: str, pace: Pace) -> DataFrame:
-    return record_stream(spark, path, schemas.TICKS, file_format, pace.files_per_batch)
+def _channel(
+    name: str, schema: str, spark: SparkSession, path: str, file_format: str, pace: Pace
+) -> DataFrame:
+    if file_format == FEED:
+        return operators.channel_messages(feed_stream(spark, path, pace.files_per_batch), name)
+    return record_stream(spark, path, schema, file_format, pace.files_per_batch)
 
 
-def _heartbeats(spark: SparkSession, path: str, file_format: str, pace: Pace) -> DataFrame:
-    return record_stream(spark, path, schemas.HEARTBEATS, file_format, pace.files_per_batch)
+_ticks = partial(_channel, "ticker", schemas.TICKS)
+_heartbeats = partial(_channel, "heartbeat", schemas.HEARTBEATS)
 
 
 def copy_ticker(
@@ -75,11 +87,12 @@ def sliding_averages(
     slide: str = "1 minute",
     file_format: str = "parquet",
     pace: Pace = Pace(),
+    console: bool = False,
 ) -> RunReport:
     """Publish ``averages``, all mean prices per product and sliding window, after each batch.
 
     No tick is too late, so state grows with the windows seen. For a job that runs for ever, see
-    :func:`watermarked_averages`.
+    :func:`watermarked_averages`. With ``console``, the complete table is also printed.
     """
 
     def apply(averages: DataFrame, commit: Commit) -> None:
@@ -88,7 +101,7 @@ def sliding_averages(
             commit.replace(averages=averages.orderBy("window_start", "product_id"))
 
     means = operators.sliding_means(_ticks(spark, ticks, file_format, pace), size, slide)
-    return commit_batches(means, apply, output, pace, mode="complete")
+    return commit_batches(means, apply, output, pace, "complete", "averages" if console else None)
 
 
 def watermarked_averages(
@@ -100,25 +113,26 @@ def watermarked_averages(
     allowance: str = "30 seconds",
     file_format: str = "parquet",
     pace: Pace = Pace(),
+    console: bool = False,
 ) -> RunReport:
     """Keep ``averages`` up to date, letting ticks within the allowance revise earlier windows.
 
     Each batch upserts only the windows that it changed. Older windows are released from state, and
-    the report counts what came too late for them.
+    the report counts what came too late for them. With ``console``, the changes are also printed.
     """
 
     def apply(revised: DataFrame, commit: Commit) -> None:
-        hour = utc_hour_label(F.col("window_start"))
-        commit.upsert("averages", revised, ["window_start", "product_id"], hour)
+        day = utc_date(F.col("window_start"))
+        commit.upsert("averages", revised, ["window_start", "product_id"], day)
 
     stream = _ticks(spark, ticks, file_format, pace)
     means = operators.sliding_means(stream, size, slide, allowance=allowance)
-    return commit_batches(means, apply, output, pace, mode="update")
+    return commit_batches(means, apply, output, pace, "update", "averages" if console else None)
 
 
 def _default_lanes(spark: SparkSession) -> int:
-    """More lanes pay off with the root of the cores, up to a bearable number of copies."""
-    return min(max(math.isqrt(spark.sparkContext.defaultParallelism // 2), 2), 8)
+    """Spreading a hot id costs a copy of each waiting buy per lane; the root balances the two."""
+    return max(math.isqrt(spark.sparkContext.defaultParallelism // 2), 1)
 
 
 def pair_buys(
@@ -134,9 +148,9 @@ def pair_buys(
 ) -> RunReport:
     """Append each pair of a buy and a heartbeat that names its trade id, as it is found.
 
-    Without ``within_seconds``, either side may come any time later and state only grows. One id's
-    heartbeats are then spread over ``lanes`` tasks, at the price of as many copies of each buy;
-    the default balances the two. A restart keeps the lanes and needs the same ``within_seconds``.
+    Without ``within_seconds``, either side may come any time later, and state grows with the
+    distinct rows of each batch. With it, state is bounded and the heartbeats of one id are spread
+    over ``lanes`` tasks. A restart keeps the lanes and needs the same ``within_seconds``.
     """
     chosen = [lanes or _default_lanes(spark), within_seconds]
     lanes, first_bound = pinned(spark, output, "pairing", chosen)
@@ -161,15 +175,37 @@ def confirm_buys(
 ) -> RunReport:
     """Keep ``confirmed_buys``, with one row per buy that a heartbeat of its product names.
 
-    The table is filed by the hour in which the job first heard of a trade, so a batch rewrites
-    recent hours only.
+    The table is filed by the day on which the job first heard of a trade.
     """
 
     def apply(confirmed: DataFrame, commit: Commit) -> None:
-        hour = utc_hour_label(F.col("noticed_at"))
-        commit.upsert("confirmed_buys", confirmed, ["product_id", "trade_id"], hour)
+        day = utc_date(F.col("noticed_at"))
+        commit.upsert("confirmed_buys", confirmed, ["product_id", "trade_id"], day)
 
     confirmed = operators.confirmed_trades(
         _ticks(spark, ticks, file_format, pace), _heartbeats(spark, heartbeats, file_format, pace)
     )
     return commit_batches(confirmed, apply, output, pace, mode="update")
+
+
+def analyse_feed(
+    spark: SparkSession, feed: str, output: str, console: bool = False, pace: Pace = Pace()
+) -> dict[str, RunReport]:
+    """From the raw mixed feed to sliding means, late revisions and buys paired with heartbeats.
+
+    Each analysis is a stream with its own folder under ``output``: ``sliding``, ``watermarked``,
+    ``pairs``, and ``channels`` with the typed and the unusable messages. They run side by side and
+    resume on their own, so none holds up another. With ``console``, they also print.
+    """
+    jobs = {
+        "channels": partial(split_channels, spark, feed),
+        "sliding": partial(sliding_averages, spark, feed, file_format=FEED, console=console),
+        "watermarked": partial(
+            watermarked_averages, spark, feed, file_format=FEED, console=console
+        ),
+        "pairs": partial(pair_buys, spark, feed, feed, file_format=FEED),
+    }
+    if console:
+        jobs["printed_pairs"] = partial(jobs["pairs"], console=True)
+    runs = (partial(job, f"{output.rstrip('/')}/{name}", pace=pace) for name, job in jobs.items())
+    return dict(zip(jobs, concurrently(spark, *runs)))

@@ -6,6 +6,8 @@ import json
 import math
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -110,6 +112,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, _tuples(expected), ordered=bool(re.search(r"ORDER BY [^()]*\Z", sql)))
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that ends up with the plan of every statement that ran in the ``with`` block."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_statement() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    plans, before = [], last_statement()
+    yield plans
+    for number in range(before + 1, last_statement() + 1):
+        if (statement := history.execution(number)).isDefined():
+            plans.append(statement.get().physicalPlanDescription())
+
+
 def stated_queries(queries: object, statements: object) -> list:
     """A test case for each query function whose name, in upper case, names a SQL constant."""
     return [

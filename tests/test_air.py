@@ -4,6 +4,7 @@ import gzip
 import re
 
 import pytest
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from hexmill.operators import air
 from hexmill.plans import air as jobs
@@ -11,6 +12,7 @@ from hexmill.plans.deliveries import current_readings, merge_deliveries
 from hexmill.queries.air import cities_below_peak
 from hexmill.sources import schemas
 from hexmill.sources.store import Store
+from hexmill.streaming.runner import Pace
 from tests.support import Inbox, assert_rows, at, frame, reading, station
 
 
@@ -130,6 +132,49 @@ def test_the_study_runs_from_raw_files(spark, tmp_path, output):
     assert_rows(store.read("ranking"), [("Bergen", 1, 9.0), ("Town", 1, 3.0)])
     assert_rows(store.read("intake"), [(5, 4, 1)])
 
+    for cut in (stations.read_text()[:-3], ""):
+        stations.write_text(cut)
+        with pytest.raises((PySparkException, ValueError), match="station document"):
+            jobs.study(spark, str(archive), str(stations), output, "Land", "Ber")
+    assert store.read("ranking").count() == 2
+
+
+def test_a_stray_quote_spoils_one_reading_and_a_quoted_line_break_none(spark, tmp_path, output):
+    rows = [f"1,2024-11-01T00:00:00Z,pm25,{value}" for value in range(1000)]
+    rows[9], rows[500] = '1,2024-11-01T00:00:00Z,pm25,"12', '1,2024-11-01T00:00:00Z,"two\nlines",5'
+    archive_file(tmp_path / "archive", 11, *rows)
+    store = jobs.load_month(spark, str(tmp_path / "archive"), output, 2024, 11)
+    assert_rows(
+        store.read("readings").groupBy("parameter").count(), [("pm25", 998), ("two\nlines", 1)]
+    )
+    assert_rows(store.read("rejected_readings").select("location_id", "raw_value"), [(7, '"12')])
+
+
+def test_a_period_goes_by_the_instant_and_skips_distant_months(spark, tmp_path, output):
+    archive, stations = tmp_path / "archive", tmp_path / "stations.json"
+    archive_file(archive, 10, "1,2024-10-31T22:00:00-05:00,pm25,1", "1,2024-10-31T22:00:00Z,pm25,7")
+    archive_file(archive, 11, "1,2024-11-02T23:59:59Z,pm25,2", "1,2024-11-03T00:00:00Z,pm25,9")
+    archive_file(archive, 12)
+    next(archive.glob("*/*/month=12/*")).write_text("not compressed at all")
+    stations.write_text('[{"locality": "Town", "sensors": [{"id": 1}]}]')
+    paths = str(archive), str(stations), output
+    store = jobs.study_period(spark, *paths, "2024-11-01", "2024-11-02", "Land", "Ber")
+    empty = jobs.study_period(spark, *paths, "2020-01-05", "2020-01-06", "Land", "Ber")
+    assert_rows(store.read("ranking"), [("Town", 2, 1.5)])
+    assert_rows(empty.read("ranking"), [])
+
+
+def test_a_continent_s_ranking_matches_names_however_they_are_spelt(spark, tables):
+    stations = [station("Town", "Up and Down", 1), station("Town", "Far", 2), station("X", None, 3)]
+    readings, directory = tables(
+        [reading(1, 4), reading(1, 6), reading(2, 9), reading(3, 9)], stations
+    )
+    regions = [("Up & Down ", "WESTERN EUROPE  "), ("Far", "OCEANIA")]
+    countries = frame(spark, "country string, region string", regions)
+    european = air.within_continent(directory, countries, "Europe")
+    ranking = air.city_ranking(readings, european, place=("country", "city"))
+    assert_rows(ranking, [("Up and Down", "Town", 2, 5.0)])
+
 
 DELIVERIES = {
     1: [reading(1, 9, delivered=1), reading(2, 1, 86400, delivered=1)],
@@ -153,13 +198,25 @@ def test_deliveries_merge_alike_in_any_order(spark, tmp_path, output, order):
     assert_rows(store.read("rejected_readings").select("raw_value"), [("n/a",)])
 
 
+def test_a_delivery_may_come_in_parts_and_a_rerun_reads_nothing(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "deliveries", schemas.AIR_READINGS)
+    rows = [row for rows in DELIVERIES.values() for row in rows]
+    for part in (rows[::2], rows[1::2]):
+        inbox.deliver(part)
+        store = merge_deliveries(spark, inbox.path, output)
+    assert_rows(current_readings(store), MERGED)
+    folders = store.snapshot().all_folders()
+    assert merge_deliveries(spark, inbox.path, output).snapshot().all_folders() == folders
+
+
 def test_a_stop_during_a_delivery_leaves_the_table_usable(spark, tmp_path, output, monkeypatch):
     inbox = Inbox(tmp_path / "deliveries", schemas.AIR_READINGS)
-    inbox.deliver([row for rows in DELIVERIES.values() for row in rows])
+    for rows in DELIVERIES.values():
+        inbox.deliver(rows)
     merge_once = [air.latest_readings]
-    with monkeypatch.context() as patch, pytest.raises(IndexError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="IndexError"):
         patch.setattr(air, "latest_readings", lambda rows: merge_once.pop()(rows))
-        merge_deliveries(spark, inbox.path, output)
+        merge_deliveries(spark, inbox.path, output, pace=Pace(files_per_batch=1))
     assert_rows(current_readings(Store(spark, output)), [(1, "pm25", at(0), 9.0, at(1)), MERGED[1]])
     assert_rows(current_readings(merge_deliveries(spark, inbox.path, output)), MERGED)
 

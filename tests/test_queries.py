@@ -21,7 +21,14 @@ from hexmill.queries import (
     weblog_sql,
 )
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, assert_near_rank, rows_of, sql_rows, stated_queries
+from tests.support import (
+    assert_matches_sql,
+    assert_near_rank,
+    executed_plans,
+    rows_of,
+    sql_rows,
+    stated_queries,
+)
 
 STATED = [
     *stated_queries(weblog, weblog_sql),
@@ -41,13 +48,18 @@ def tables(request, spark, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql_with_a_scalable_plan(spark, tables, query, sql, capsys):
-    result = query(spark, tables)
-    assert_matches_sql(result, sql, tables)
-    result.explain()
-    plan = capsys.readouterr().out
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan
+def test_query_matches_its_sql_with_scalable_plans(spark, tables, query, sql):
+    with executed_plans(spark) as plans:
+        assert_matches_sql(query(spark, tables), sql, tables)
+    slow_steps = [
+        "CartesianProduct",
+        "BroadcastNestedLoopJoin",
+        "EvalPython",
+        "InPandas",
+        "Coalesce",
+    ]
+    slow_steps += ["InArrow"] * (query is not ticks.buy_heartbeat_pairs)
+    assert plans and not [step for step in slow_steps for plan in plans if step in plan]
 
 
 def test_client_estimates_are_close(spark, data_dir):

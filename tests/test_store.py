@@ -36,7 +36,7 @@ def test_a_rerun_replaces_a_table_but_removes_no_earlier_file(spark, output, row
     assert Path(earlier).exists()
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output, rows):
+def test_an_upsert_replaces_by_key_and_leaves_other_partitions(spark, output, rows):
     store = Store(spark, output)
     first = rows(("mon", "a", 1), ("t:/e", "a", 2), ("t:/e", None, 3), (None, "a", 4))
     with store.commit() as commit:
@@ -50,6 +50,19 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output, rows):
     assert store.snapshot().folders("table", ["mon"]) == untouched
 
 
+def test_many_upserts_write_little_more_than_they_change(spark, output, rows):
+    store, expected = Store(spark, output, retained_commits=100), {}
+    for batch in range(50):
+        changed = {f"key {batch}": batch, "hot": batch}
+        expected |= changed
+        with store.commit() as commit:
+            commit.upsert("table", rows(*(("mon", *each) for each in changed.items())), ["key"])
+            commit.compact("table")
+            assert len(commit.folders("table")) <= 14
+    assert_rows(store.read("table").drop("day"), list(expected.items()))
+    assert spark.read.parquet(f"{output}/table/*").count() <= 2 * 100
+
+
 def test_a_split_gives_each_table_its_rows_and_columns(spark, output, rows):
     store = Store(spark, output)
     columns = {"a": ("day", "value"), "b": ("day", "key"), "unused": ("key",)}

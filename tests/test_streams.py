@@ -7,6 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hexmill.operators import books as book_operators
+from hexmill.plans import overviews
+from hexmill.plans.books import stored_book
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit, Store
 from hexmill.streaming import air, books, ticks, weblog
@@ -316,5 +319,76 @@ def test_a_late_message_neither_overwrites_nor_revives_a_level(spark, inbox, out
         ("A", "bid", 3.0, 7.0, at(20)),
         ("B", "ask", 5.0, 1.0, at(30)),
     ]
-    assert_rows(store.read("levels"), expected)
+    assert_rows(stored_book(store), expected)
     assert_rows(store.read("rejected_messages"), [(2, "junk", "malformed")])
+
+
+def test_the_book_survives_the_folding_of_its_ledger(spark, inbox, output, store):
+    topic = inbox("topic", schemas.TOPIC_RECORDS)
+    for second in range(1, 9):
+        topic.deliver([(second, book_message("A", second, [(second, 1), (second - 1, 0)]), at(0))])
+    topic.deliver([(9, book_message("A", 0, [(3, 5)]), at(0))])
+    books.current_levels(spark, topic.path, output, FILE_BY_FILE)
+    assert len(store.snapshot().folders("ledger")) == 2
+    assert_rows(stored_book(store), [("A", "bid", 8.0, 1.0, at(8))])
+
+
+def test_a_batch_rereads_only_the_frames_it_touches(spark, inbox, output, store, monkeypatch):
+    topic, scanned, stored_frames = inbox("topic", schemas.TOPIC_RECORDS), [], books._stored_frames
+
+    def measured(*arguments):
+        frames = stored_frames(*arguments)
+        scanned.append(spark.read.parquet(*frames.inputFiles()).count())
+        return frames
+
+    monkeypatch.setattr(books, "_stored_frames", measured)
+    # Three frames of one hour, a late batch, the next day, and a batch that is a day late.
+    for start in (0, 600, 1200, 5, 86400, 605):
+        topic.deliver(priced_records({start + 10 * n: start + n * n % 3 for n in range(3)}))
+    books.indicators(spark, topic.path, output, pace=FILE_BY_FILE)
+    assert scanned[:5] == [3, 3, 3, 6, 3]
+    assert spark.read.parquet(*store.read("indicators").inputFiles()).count() == 6 * 4
+    assert len(store.snapshot().partitions("prices")) == 3
+    at_once = book_operators.indicators(spark.read.parquet(topic.path))
+    assert_rows(store.read("indicators"), rows_of(at_once))
+
+
+def test_a_hot_id_takes_one_row_of_state_per_batch(spark, inbox, output):
+    trades, beats = inbox("ticks", schemas.TICKS), inbox("beats", schemas.HEARTBEATS)
+    for _ in range(2):
+        trades.deliver([tick(0, 1.0, 0), tick(0, 1.0, 0), tick(1, 1.0, 0)])
+        beats.deliver(
+            [heartbeat(n, n) for n in range(1, 51)] + [heartbeat(0, n % 7) for n in range(6000)]
+        )
+        run = ticks.pair_buys(spark, trades.path, beats.path, output)
+    assert_rows(spark.read.parquet(output).groupBy("trade_id").count(), [(0, 48_000), (1, 4)])
+    assert run.state_rows == 2 * (2 + 51)
+
+
+def test_the_raw_feed_is_analysed_printed_and_resumed(spark, inbox, output, capsys):
+    def trade(price):
+        fields = {"trade_id": 1, "product_id": "A", "side": "buy", "time": at(0).isoformat()}
+        return json.dumps({"channel": "ticker", "price": price, **fields})
+
+    feed = inbox("feed")
+    feed.deliver([trade(2), trade(9)[:20], '{"channel": "status"}'])
+    ticks.analyse_feed(spark, feed.path, output)
+    feed.deliver([trade(5), '{"channel": "heartbeat", "last_trade_id": 1, "product_id": "B"}'])
+    ticks.analyse_feed(spark, feed.path, output, console=True)
+
+    expected = [("sliding", 3.5, None, None)] * 2 + [("rejected", None, None, 2)]
+    expected += [("pairs", None, 2.0, None), ("pairs", None, 5.0, None)]
+    assert_rows(
+        overviews.exchange(spark, output).select("section", "avg_price", "price", "n"), expected
+    )
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert printed.count(":2rowsofaverages") == 2 and printed.count("|A|2|3.5|") == 4
+
+
+def test_indicators_are_printed_for_every_horizon(spark, inbox, output, capsys):
+    topic = inbox("topic", schemas.TOPIC_RECORDS)
+    topic.deliver(priced_records({1: 4, 2: 6}))
+    books.indicators(spark, topic.path, output, console=True)
+    printed = [line for line in capsys.readouterr().out.replace(" ", "").split() if "|A|" in line]
+    assert [line.split("|")[1] for line in printed] == ["30", "60", "300", "600"]
+    assert all(line.endswith("|0.0|5.0|2.0|-2.0|") for line in printed)

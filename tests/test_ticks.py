@@ -109,3 +109,14 @@ def test_trades_at_one_time_are_ordered_by_id_with_nulls_last(channels):
     arrivals = [(None, 15.0), (None, 11.0), (8, 12.0), (7, 10.0)]
     trades, _ = channels([tick(trade_id, price, 1) for trade_id, price in arrivals])
     assert_rows(ticks.trade_indicators(trades), [(60, "A", at(0), at(60), 75.0, 11.5, 4.0, 1.0)])
+
+
+def test_missed_runs_lie_between_ticks_and_up_to_the_last_heartbeat(channels, any_group_size):
+    trades = [tick(trade_id, 1.0, 0) for trade_id in (5, 5, 6, 9, 10**15, None)]
+    beats = [heartbeat(trade_id, 0) for trade_id in (1, 6, 7, 7, 9, 10**15 + 2, None)]
+    expected = [
+        ("A", 7, 8, 2, 2),
+        ("A", 10, 10**15 - 1, 10**15 - 10, 0),
+        ("A", 10**15 + 1, 10**15 + 2, 2, 1),
+    ]
+    assert_rows(ticks.missed_trades(*channels(trades, [*beats, heartbeat(8, 0, "B")])), expected)

@@ -9,7 +9,7 @@ from hexmill.operators import bots, weblog
 from hexmill.operators.geolocation import locate
 from hexmill.plans import weblog as jobs
 from hexmill.sources import schemas
-from tests.support import Inbox, assert_rows, frame, log_line, rows_of
+from tests.support import Inbox, assert_rows, at, frame, log_line, rows_of
 
 HEAD = "host.test - - [07/May/2024:23:05:09 -0200]"
 INSTANT = datetime.fromisoformat("2024-05-08T01:05:09Z")
@@ -135,17 +135,39 @@ def test_the_report_sets_bad_lines_aside_and_a_rerun_replaces_it(spark, tmp_path
     assert_rows(rejected, [("0001.log", "junk", 1), ("0002.log", "junk", 1)])
 
 
-def test_client_summaries_add_up_across_loads(log, output):
-    def day(number, clients):
-        return log(log_line(ip, f"0{number}/May/2024:12:00:00 +0000") for ip in clients)
+def test_client_summaries_add_up_across_loads_and_take_no_file_twice(spark, output):
+    def load(file, day, clients):
+        lines = [(log_line(ip, f"0{day}/May/2024:12:00:00 +0000"), file) for ip in clients]
+        return jobs.sketch_clients(frame(spark, schemas.ACCESS_LOG, lines), output)
 
-    jobs.sketch_clients(day(1, "ab"), output)
-    jobs.sketch_clients(day(2, "x"), output)
-    store = jobs.sketch_clients(day(2, "bcc"), output)
-    expected = [("2024-05-01", 2, 2), ("2024-05-02", 3, 2), ("all", 5, 3)]
+    load("web0/1.log", 1, "ab")
+    load("web0/2.log", 2, "x")
+    load("web1/2.log", 2, "bc")
+    store = load("web1/2.log", 2, "bcc")
+    expected = [("2024-05-01", 2, 2), ("2024-05-02", 4, 3), ("all", 6, 4)]
     assert_rows(store.read("distinct_clients"), expected)
 
 
+def test_only_a_pause_of_over_half_an_hour_ends_a_visit(log):
+    def line(clock, path, agent="Browser/1"):
+        return log_line("a", f"01/Nov/2024:{clock} +0000", f"GET {path} HTTP/1.1", agent=agent)
+
+    lines = [line("00:10:00", "/b"), line("00:10:00", "/a"), line("00:40:00", "/c", "Googlebot")]
+    expected = [
+        ("a", at(600), at(2400), "/a", "/c", 3, True),
+        ("a", at(4201), at(4201), "/d", "/d", 1, False),
+    ]
+    assert_rows(weblog.visits(log([*lines, line("01:10:01", "/d"), "junk"])), expected)
+
+
+def test_map_cells_sum_up_their_located_clients(spark, log):
+    lines = [log_line("0.0.0.1"), log_line("0.0.0.1", agent="Bingbot"), log_line("0.0.0.2")]
+    ranges = frame(spark, schemas.IP_RANGES, [(1, 1, "-0.5,2.1"), (2, 3, "-0.1,2.9")])
+    assert_rows(
+        weblog.client_map_grid(log([*lines, log_line("0.0.0.9")]), ranges), [(-1, 2, 2, 3, 1)]
+    )
+
+
 def visit(ip, minute, crawls, agent="Browser/1"):
     time = f"07/May/2024:13:{minute:02d}:00 +0000"
     if crawls:
