@@ -14,13 +14,13 @@ two. They never leave the task that read their document: only matches are shuffl
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
 from collections.abc import Sequence
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +31,11 @@ from hexmill.operators.common import skew_join, with_computed
 # Runs of digits, small ASCII letters and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_PREFIX_ENTRY = (
+    "label: string, phrase: array<string>, verbatim: boolean, is_base: boolean, "
+    "template: array<int>, needed: int, rank: int, in_template: int"
+)
+
 
 def _words(text: Column) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -86,7 +91,7 @@ def _candidate_blocks(worded: DataFrame, prefix_words: list[str], stride: int) -
 
 def _matches(spark: SparkSession, blocks: DataFrame, entries: list[dict], ranks: dict) -> DataFrame:
     """Each block with each template that it contains well enough, or with nulls."""
-    rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())).cast("array<long>"))
+    rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))
     known = F.array_distinct(F.filter("block", lambda word: word.isin(list(ranks))))
     probes = with_computed(
         blocks, ordered=F.sort_array(F.transform(known, lambda word: rank_of[word]))
@@ -97,7 +102,8 @@ def _matches(spark: SparkSession, blocks: DataFrame, entries: list[dict], ranks:
     remaining = F.least(size - F.col("in_block"), F.size("template") - F.col("in_template"))
     contained = (F.col("probe") == F.col("rank")) & (size >= needed) & (remaining >= needed)
     # The index has a few rows per template, whatever the size of the corpus.
-    index = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(entries)))
+    listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_PREFIX_ENTRY}>>")
+    index = F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed)))
     joined = probes.join(index, contained & (overlap >= needed), "left")
     return joined.withColumn("containment", overlap / F.size("template"))
 
