@@ -22,6 +22,8 @@ _LONGEST_LIST = 100_000
 _MOST_HUBS = 1_000_000
 _LEAST_EDGES_PER_TASK = 100_000
 _MOST_EDGES_PER_TASK = 10_000_000
+# A task holds its vertices in a hash table, which cannot spill.
+_MOST_VERTICES_PER_TASK = 1_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 # Sizes and hubs are measured once, so adaptive execution would replan every iteration for nothing.
@@ -77,7 +79,7 @@ class _Adjacency:
         )
 
 
-def _lay_out(edges: DataFrame) -> tuple[_Adjacency, DataFrame]:
+def _lay_out(edges: DataFrame, vertices: int) -> tuple[_Adjacency, DataFrame]:
     """The adjacency lists, in a session set up for iterating over them, and the out-degrees."""
     spark = edges.sparkSession
     loop = side_session(spark, _LOOP_SETTINGS)
@@ -87,7 +89,7 @@ def _lay_out(edges: DataFrame) -> tuple[_Adjacency, DataFrame]:
     )
     total = sizes["edges"] or 0
     busy_cores = min(total // _LEAST_EDGES_PER_TASK, spark.sparkContext.defaultParallelism - 1)
-    tasks = max(total // _MOST_EDGES_PER_TASK, busy_cores) + 1
+    tasks = max(total // _MOST_EDGES_PER_TASK, vertices // _MOST_VERTICES_PER_TASK, busy_cores) + 1
     loop.conf.set("spark.sql.shuffle.partitions", tasks)
 
     # Each hub has more than a fixed share of the edges, which bounds what is broadcast.
@@ -106,7 +108,7 @@ def _ranked(
     if not (0 < reset < 1 and tolerance > 0):
         raise ValueError("Expected 0 < reset < 1 and a positive tolerance")
     sends = _SENDS.format(tolerance=float(tolerance))
-    adjacency, degrees = _lay_out(edges)
+    adjacency, degrees = _lay_out(edges, vertices.count())
     # Every vertex is credited with its first change here, so the first senders must not add it.
     parts = [vertices.select("id", F.lit(reset).alias("rank"))]
     state = degrees.select("id", F.lit(reset).alias("change"), F.lit(-reset).alias("settled"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hexmill.operators.common import skew_join, union_all
 from hexmill.operators.graph.model import Graph, both_ways, unordered_pairs
-from hexmill.operators.running import Groups, group_limit, rows_before, with_running
+from hexmill.operators.running import Groups, group_limit, rows_before
 from hexmill.runtime import cached, materialize, materialize_measuring
 
 
@@ -40,7 +40,18 @@ def sampled_reach(
         largest=F.max("degree"),
         total=F.sum("degree"),
     )
-    has_hub = (sizes["largest"] or 0) > group_limit(degrees.sparkSession, sizes["total"] or 0)
+    limit = group_limit(degrees.sparkSession, sizes["total"] or 0)
+    has_hub = (sizes["largest"] or 0) > limit
+
+    def by_page(reached: DataFrame, contacts: DataFrame) -> list[Groups]:
+        if not has_hub:
+            return [Groups(contacts.join(reached, "src"), ["src"])]
+        is_hub, ranges = F.col("degree") > limit, sizes["total"] // limit + 1
+        return [
+            Groups(skew_join(contacts, reached.where(~is_hub), ["src"]), ["src"]),
+            Groups(skew_join(contacts, reached.where(is_hub), ["src"]), ["src"], ranges),
+        ]
+
     if source is None:
         origin = degrees.orderBy(F.desc("degree"), "src").limit(1)
     else:
@@ -50,24 +61,17 @@ def sampled_reach(
     # Without a hub, contacts are partitioned by page once, and no step shuffles them again.
     with nullcontext(contacts) if has_hub else cached(contacts.repartition("src")) as laid_out:
         for step in range(1, steps + 1):
-            picked = _picks(history[-1], laid_out, percents, f"{seed}:{step}", has_hub)
+            picked = _picks(by_page(history[-1], laid_out), percents, f"{seed}:{step}")
             reached = union_all([history[-1], picked]).groupBy("src")
             least = reached.agg(F.min("least_share").alias("least_share"))
             history.append(materialize(least.join(degrees, "src")))
     return _count_reach(history, percents)
 
 
-def _picks(
-    reached: DataFrame, contacts: DataFrame, percents: list[int], draw: str, has_hub: bool
-) -> DataFrame:
+def _picks(contacts: list[Groups], percents: list[int], draw: str) -> DataFrame:
     """The contacts that the reached pages pick, with the least share at which that happens."""
-    digest = {"digest": F.md5(F.concat_ws(":", F.lit(draw), "src", "dst"))}
-    if has_hub:
-        drawn = skew_join(contacts, reached, ["src"]).withColumns(digest)
-        ordered = with_running(drawn, ["src"], ["digest"], ahead=rows_before())
-    else:
-        drawn = contacts.join(reached, "src").withColumns(digest)
-        ordered = Groups(drawn, ["src"]).running(["digest"], ahead=rows_before())
+    digest = F.md5(F.concat_ws(":", F.lit(draw), "src", "dst"))
+    ordered = union_all(pages.running([digest], ahead=rows_before()) for pages in contacts)
     ahead, degree = F.col("ahead"), F.col("degree")
     needed = F.coalesce(*(F.when(ahead * 100 < degree * share, share) for share in percents))
     return ordered.where(needed.isNotNull()).select(
