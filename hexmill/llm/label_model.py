@@ -13,8 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 
 _SMOOTHING = 0.5
+_LEAST_ANCHORS = 300
+# Before anything is known about a voter, the chance that it fires for nothing.
+_FALSE_ALARM = 0.3
 _TOLERANCE = 1e-5
-_MOST_ROUNDS = 500
+_MOST_ROUNDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,14 +31,20 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
         """Fit to patterns of 0/1 votes (rows), their counts, and their labels or NaN if unknown.
 
-        Known labels anchor the meaning of the hidden one. With none, any vote suggests label 1.
+        Known labels anchor the meaning of the hidden one. Where they are too few for that, guesses
+        from the number of votes make up the difference.
         """
+        known, guesses = ~np.isnan(labels), 1 - _FALSE_ALARM ** votes.sum(axis=1)
+        labelled, unlabelled = counts[known].sum(), max(counts[~known].sum(), 1)
+        guessed = ~known * counts * max(_LEAST_ANCHORS - labelled, 0) / unlabelled
+        # However many documents lack a label, they must not drown an adequate set of labels.
+        if labelled >= _LEAST_ANCHORS:
+            counts = np.where(known, counts, counts * min(1.0, labelled / unlabelled))
+        votes, counts = np.vstack([votes, votes]), np.append(counts, guessed)
+        labels = np.append(labels, guesses)
         known = ~np.isnan(labels)
-        # However many documents lack a label, together they weigh no more than those that have one.
-        if known.any() and not known.all():
-            share = min(1.0, counts[known].sum() / counts[~known].sum())
-            counts = np.where(known, counts, counts * share)
-        belief = np.where(known, labels, votes.any(axis=1))
+
+        belief = np.where(known, labels, np.tile(guesses, 2))
         for _ in range(_MOST_ROUNDS):
             model = cls._from_beliefs(votes, counts, belief)
             earlier, belief = belief, np.where(known, labels, model.posterior(votes))
