@@ -30,10 +30,10 @@ def _shingle_starts(words: Column, width: int) -> Column:
 
 
 def _shingle_set(words: Column, width: int) -> Column:
-    starts = _shingle_starts(words, width)
-    return F.array_distinct(
-        F.transform(starts, lambda at: F.array_join(F.slice(words, at + 1, width), " "))
-    )
+    def shingle(at: Column) -> Column:
+        return F.array_join(F.slice(words, at + 1, width), " ")
+
+    return F.array_distinct(F.transform(_shingle_starts(words, width), shingle))
 
 
 def _weight(shingles: Column) -> Column:
@@ -66,9 +66,10 @@ def _passages(documents: DataFrame, items: DataFrame, width: int, stride: int) -
 
     The stride is the longest item, so every window lies in the passage of the stride it starts in.
     """
-    known = lookup_table(_each_shingle(items, width).select("hash").distinct())
+    known = lookup_table(_each_shingle(items, width).select("hash").distinct(), F.lit(0.25))
     worded = with_computed(keyed_texts(documents), words=_words()).drop("text")
-    hits = skew_join(_each_shingle(worded, width).drop("words"), known, ["hash"], "left_semi")
+    # Spark would move a semi-join below the projection, and shuffle all words with each shingle.
+    hits = skew_join(_each_shingle(worded, width).drop("words"), known, ["hash"])
     own = F.col("at") - F.col("at") % stride
     places = (
         hits.select("key", "at", F.explode(F.array(own - stride, own)).alias("origin"))
@@ -76,80 +77,80 @@ def _passages(documents: DataFrame, items: DataFrame, width: int, stride: int) -
         .groupBy("key", "origin")
         .agg(F.collect_set(F.col("at") - F.col("origin")).alias("known"))
         .groupBy("key")
-        .agg(
-            F.collect_list(F.struct("origin", "known")).alias("places"),
-            F.sum(F.size("known")).alias("hits"),
-        )
-    )
-    touched = skew_join(
-        keyed_texts(documents), lookup_table(places, F.size("places") + F.col("hits") / 16), ["key"]
+        .agg(F.collect_list(F.struct("origin", "known")).alias("places"))
     )
-    passages = with_computed(touched.dropDuplicates(["key"]), words=_words()).select(
-        "key", "words", F.inline("places")
+    places = lookup_table(places, F.size("places") + F.size(F.flatten("places.known")) / 16)
+    touched = skew_join(keyed_texts(documents), places, ["key"]).dropDuplicates(["key"])
+    return (
+        with_computed(touched, words=_words())
+        .select("key", "words", F.inline("places"))
+        .withColumn("words", F.slice("words", F.col("origin") + 1, 2 * stride))
     )
-    return passages.withColumn("words", F.slice("words", F.col("origin") + 1, 2 * stride))
 
 
-def _windows(passages: DataFrame, least_weights: dict[int, float], width: int) -> DataFrame:
-    """The fingerprint of every window whose known shingles weigh enough for an item of its size."""
-    words, start, size = F.col("words"), F.col("start"), F.col("size")
-
+def _running_known_weight(words: Column, width: int) -> Column:
     def extend(sums: Column, at: Column) -> Column:
         weight = _weight(F.slice(words, at + 1, width)) + width - 1
         gain = F.when(F.array_contains("known", at), weight).otherwise(0)
         return F.array_append(sums, F.element_at(sums, -1) + gain)
 
-    known_weight = F.aggregate(
-        _shingle_starts(words, width), F.array(F.lit(0).cast("long")), extend
-    )
-    weighed = with_computed(passages, weights=known_weight)
-    weights, votes = F.col("weights"), F.col("votes")
+    return F.aggregate(_shingle_starts(words, width), F.array(F.lit(0).cast("long")), extend)
+
+
+def _windows(passages: DataFrame, least_weights: dict[int, int], width: int) -> DataFrame:
+    """The fingerprint of every window whose known shingles weigh enough for an item of its size."""
+    words, weights, votes, start, size = map(F.col, ("words", "weights", "votes", "start", "size"))
+    weighed = with_computed(passages, weights=_running_known_weight(words, width))
     promising = weighed.where(F.element_at(weights, -1) >= min(least_weights.values()))
     sizes = F.map_from_arrays(F.lit(list(least_weights)), F.lit(list(least_weights.values())))
+    last_start = F.least(F.size(words) - size, F.lit(max(least_weights) - 1))
     windows = (
         with_computed(promising, votes=simhash.running_votes(words))
         .select("*", F.explode(sizes).alias("size", "least_weight"))
-        .where(size <= F.size(words))
-        .withColumn(
-            "start",
-            F.explode(
-                F.sequence(F.lit(0), F.least(F.size(words) - size, F.lit(max(least_weights) - 1)))
-            ),
-        )
+        .where(last_start >= 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .where(weights[start + size - width + 1] - weights[start] >= F.col("least_weight"))
-        .select(
-            "key",
-            "origin",
-            start,
-            size,
-            votes[start].alias("before"),
-            votes[start + size].alias("through"),
-        )
-    )
-    printed = with_computed(
-        windows, fingerprint=simhash.fingerprint(size, F.col("through"), F.col("before"))
+        .withColumns({"before": votes[start], "through": votes[start + size]})
     )
-    return printed.drop("before", "through")
+    fingerprint = simhash.fingerprint(size, F.col("through"), F.col("before"))
+    printed = with_computed(windows, fingerprint=fingerprint)
+    return printed.select("key", "origin", start, size, "fingerprint")
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Each window with each item of its size whose fingerprint is within the radius."""
-    size = F.shiftleft(F.col("size").cast("long"), 16)
+    """Per passage and item, the ``windows`` of its size whose fingerprint is within the radius."""
+    size, block = F.shiftleft(F.col("size").cast("long"), 16), F.col("block")
     index = (
-        items.select("*", F.explode(simhash.block_keys(F.col("item_print"))).alias("block"))
-        .select("*", F.explode(simhash.block_errors(radius)).alias("flips"))
-        .select(
-            "item", "item_print", (size + F.col("block").bitwiseXOR(F.col("flips"))).alias("slot")
-        )
+        items.withColumn("block", F.explode(simhash.block_keys(F.col("item_print"))))
+        .withColumn("flips", F.explode(simhash.block_errors(radius)))
+        .withColumn("slot", size + block.bitwiseXOR(F.col("flips")))
+        .select("item", "item_print", "slot")
     )
-    probes = windows.select("*", F.explode(simhash.block_keys(F.col("fingerprint"))).alias("block"))
+    probes = windows.withColumn("block", F.explode(simhash.block_keys(F.col("fingerprint"))))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
     return (
-        skew_join(probes.withColumn("slot", size + F.col("block")), lookup_table(index), ["slot"])
+        skew_join(probes.withColumn("slot", size + block), lookup_table(index), ["slot"])
         .where(distance <= radius)
-        .select(
-            "key", "origin", "item", F.struct("start", distance.alias("distance")).alias("window")
-        )
+        .groupBy("key", "origin", "item")
+        .agg(F.collect_set(F.struct("start", distance.alias("distance"))).alias("windows"))
+    )
+
+
+def _best_windows(candidates: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Verify each candidate window, and keep the best per document and item."""
+    windows = candidates.select("*", F.inline("windows"))
+    windows = with_computed(windows, words=F.slice("words", F.col("start") + 1, F.col("size")))
+    windows = with_computed(windows, shingles=_shingle_set(F.col("words"), width))
+    shared = _weight(F.array_intersect("shingles", "item_shingles"))
+    either = _weight(F.array_union("shingles", "item_shingles"))
+    first_word = (F.col("origin") + F.col("start")).cast("long")
+    found = F.struct("first_word", F.col("size").alias("n_words"), "similarity", "distance")
+    return (
+        with_computed(windows, similarity=shared / either, first_word=first_word)
+        .where(F.col("similarity") >= threshold)
+        .groupBy("key", "item", "item_id")
+        .agg(F.max_by(found, F.struct("similarity", -first_word)).alias("best"))
+        .select("key", "item_id", "best.*")
     )
 
 
@@ -159,43 +160,18 @@ def _matches(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     items = materialize(_items(benchmark, width))
-    # One row per item size, and so at most MOST_WORDS. Rounding down keeps the bound safe.
-    lightest = items.groupBy("size").agg(
-        F.floor(F.min(_weight(F.col("item_shingles"))) * threshold)
-    )
-    least_weights = dict(lightest.collect()) or {width: 1}
+    least_weight = F.floor(F.min(_weight(F.col("item_shingles"))) * threshold)
+    # There is one row per size, and so no more than the longest item has words.
+    least_weights = dict(items.groupBy("size").agg(least_weight).collect()) or {width: 1}
     if max(least_weights) > simhash.MOST_WORDS:
         raise ValueError(f"A benchmark item has more than {simhash.MOST_WORDS} words")
 
     passages = materialize(_passages(documents, items, width, max(least_weights)))
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    windows = _windows(passages.repartition(2 * cores, "key", "origin"), least_weights, width)
-    candidates = _within_radius(windows, items, radius)
-    pairs = candidates.groupBy("key", "origin", "item").agg(
-        F.collect_set("window").alias("windows")
-    )
-    pairs = skew_join(pairs.join(passages, ["key", "origin"]), items.drop("words"), ["item"])
-
-    own_words = F.slice("words", F.col("start") + 1, F.col("size"))
-    compared = with_computed(
-        pairs.select("*", F.inline("windows")).drop("windows"), words=own_words
-    )
-    compared = with_computed(compared, shingles=_shingle_set(F.col("words"), width))
-    shared, either = (
-        _weight(combine("shingles", "item_shingles"))
-        for combine in (F.array_intersect, F.array_union)
-    )
-    first_word = (F.col("origin") + F.col("start")).cast("long")
-    found = F.struct(
-        first_word.alias("first_word"), F.col("size").alias("n_words"), "similarity", "distance"
-    )
-    return (
-        with_computed(compared, similarity=shared / either)
-        .where(F.col("similarity") >= threshold)
-        .groupBy("key", "item", "item_id")
-        .agg(F.max_by(found, F.struct("similarity", -first_word)).alias("best"))
-        .select("key", "item_id", "best.*")
-    )
+    spread = passages.repartition(2 * cores, "key", "origin")
+    near = _within_radius(_windows(spread, least_weights, width), items, radius)
+    candidates = skew_join(near.join(passages, ["key", "origin"]), items.drop("words"), ["item"])
+    return _best_windows(candidates, width, threshold)
 
 
 def benchmark_matches(

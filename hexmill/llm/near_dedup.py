@@ -75,9 +75,8 @@ def _link_tiles(tiled: DataFrame, profiles: DataFrame, scheme: SignatureScheme)
         blocks = tile["block"].to_numpy()
         signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         split = np.count_nonzero(blocks == blocks[0])
-        roots = scheme.link(
-            tile["text"].combine_chunks(), signatures, tile["root"].to_numpy(), split
-        )
+        texts, roots = tile["text"].combine_chunks(), tile["root"].to_numpy()
+        roots = scheme.link(texts, signatures, roots, split)
         return pa.table({"leader": tile["leader"], "node": tile["node"], "root": roots})
 
     rows = skew_join(tiled.select("leader", "tile", "block", "node", "root"), profiles, ["node"])
@@ -94,26 +93,20 @@ def _blocks_with_leader(members: DataFrame) -> DataFrame:
 
 def _loose_against_all(members: DataFrame) -> DataFrame:
     """Tiles in which every node that is not yet linked to its leader meets all of the family."""
-    loose, loose_blocks, tied_blocks = (
-        F.col("root") != F.col("leader"),
-        F.col("loose"),
-        F.col("tied"),
-    )
-    sizes = members.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(loose, F.col("weight")))).alias("loose"),
-        F.ceil(F.sum(F.when(loose, 0).otherwise(F.col("weight")))).alias("tied"),
-    )
-    spread = F.xxhash64("node")
-    block = F.when(loose, F.pmod(spread, loose_blocks)).otherwise(
-        loose_blocks + F.pmod(spread, tied_blocks)
+    is_loose = F.col("root") != F.col("leader")
+    blocks = members.groupBy("leader").agg(
+        F.ceil(F.sum(F.when(is_loose, F.col("weight")))).alias("loose"),
+        F.ceil(F.sum(F.when(is_loose, 0).otherwise(F.col("weight")))).alias("tied"),
     )
-    partners = F.sequence(F.lit(0), loose_blocks + F.when(loose, tied_blocks).otherwise(0) - 1)
+    # The blocks of loose nodes are numbered first. Those of tied nodes don't meet each other.
+    loose, tied, lot = F.col("loose"), F.col("tied"), F.xxhash64("node")
+    block = F.when(is_loose, F.pmod(lot, loose)).otherwise(loose + F.pmod(lot, tied))
+    partners = F.sequence(F.lit(0), loose + F.when(is_loose, tied).otherwise(0) - 1)
+    tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
     return (
-        skew_join(members, lookup_table(sizes.where(loose_blocks > 0)), ["leader"])
+        skew_join(members, lookup_table(blocks.where(loose > 0)), ["leader"])
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumn(
-            "tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
-        )
+        .withColumn("tile", tile)
     )
 
 
@@ -153,11 +146,9 @@ def _classified(
     components = linked_components(_links(documents, nodes, scheme, block_texts))
     names = nodes.select(F.col("node").alias("component"), F.col("key").alias("first"))
     named = skew_join(components, names, ["component"]).select(F.col("id").alias("node"), "first")
-    firsts = nodes.join(named, "node", "left").select(
-        "digest", F.coalesce("first", "key").alias("first")
-    )
-    rows = skew_join(signed, firsts, ["digest"], "left")
-    return rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+    first_or_self = F.coalesce("first", "key").alias("first")
+    firsts = nodes.join(named, "node", "left").select("digest", first_or_self)
+    return skew_join(signed, firsts, ["digest"], "left").select("key", "n_shingles", first_or_self)
 
 
 def near_duplicates(

@@ -36,12 +36,9 @@ _ROUTED_AT_ONCE = 1 << 15
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("vector")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
-    return rows.where(
-        F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    )
+    has_direction = F.exists(vector, lambda value: value != 0)
+    typed = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
+    return vectors.select(*typed).where(F.col("vec_id").isNotNull() & finite & has_direction)
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -107,11 +104,9 @@ class NeighbourIndex:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for some in (batch.slice(at, step) for at in range(0, len(batch), step)):
-                    distances = box_distances(
-                        _units(some["vector"]) @ projection.matrix, lows, highs
-                    )
+                    points = _units(some["vector"]) @ projection.matrix
                     reach = projection.reach(some["floor"].to_numpy())
-                    rows, cells = np.nonzero(distances <= reach[:, None])
+                    rows, cells = np.nonzero(box_distances(points, lows, highs) <= reach[:, None])
                     yield some.take(rows).append_column("cell", pa.array(cells))
 
         queries = queries.withColumnsRenamed({"cell": "own_cell", "part": "own_part"})
@@ -125,14 +120,12 @@ class NeighbourIndex:
 
         def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
             if not len(queries) or not len(rows):
-                return pa.table(
-                    {"query_id": np.empty(0, int), "vec_id": np.empty(0, int), "score": np.empty(0)}
-                )
+                no_ids = np.empty(0, np.int64)
+                return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})
             rows, ids = rows.sort_by("vec_id"), queries["vec_id"].to_numpy()
             cell = CellSearch(rows["vec_id"].to_numpy(), _units(rows["vector"]), projection)
-            found, scores = cell.nearest(
-                ids, _units(queries["vector"]), queries["floor"].to_numpy(), k
-            )
+            floors = queries["floor"].to_numpy()
+            found, scores = cell.nearest(ids, _units(queries["vector"]), floors, k)
             real = np.isfinite(scores)
             return pa.table(
                 {"query_id": ids[real.nonzero()[0]], "vec_id": found[real], "score": scores[real]}
@@ -144,10 +137,9 @@ class NeighbourIndex:
         own_block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         queries = skew_join(routed, blocks, part).withColumn("block", own_block).drop("blocks")
-        rows = skew_join(
-            self._in_own_part(self._rows), blocks, part
-        ).withColumn("block", every_block).drop("blocks")
-        grouped = queries.groupBy(task).cogroup(rows.groupBy(task))
+        rows = skew_join(self._in_own_part(self._rows), blocks, part)
+        copies = rows.withColumn("block", every_block).drop("blocks")
+        grouped = queries.groupBy(task).cogroup(copies.groupBy(task))
         return grouped.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
 
     def search(self, queries: DataFrame, k: int = 5, block_queries: int = 8192) -> DataFrame:
@@ -161,20 +153,15 @@ class NeighbourIndex:
             return queries.sparkSession.createDataFrame([], _RESULT)
         usable = _usable(queries).where(F.size("vector") == self._length)
         at_home = materialize(self._in_own_part(self._in_own_cell(usable)))
-        no_floor = F.lit(-math.inf)
-        first = materialize(
-            self._search_parts(at_home.withColumn("floor", no_floor), k, block_queries)
-        )
+        unbounded = at_home.withColumn("floor", F.lit(-math.inf))
+        first = materialize(self._search_parts(unbounded, k, block_queries))
 
         floor = F.when(F.count("*") >= k, F.min("score")).alias("floor")
         floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
-        bounded = at_home.join(floors, "vec_id", "left").withColumn(
-            "floor", F.coalesce("floor", no_floor)
-        )
+        bounded = at_home.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
         further = self._search_parts(self._in_parts_within_reach(bounded), k, block_queries)
 
-        rank = F.row_number().over(
-            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        )
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = first.union(further).select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
