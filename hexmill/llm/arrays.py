@@ -61,11 +61,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
     """Cut batches between rows, so that a column has about ``size`` bytes or elements in each."""
     for batch in batches:
         values = batch[column]
-        offsets = (
-            values.offsets.to_numpy() if pa.types.is_list(values.type) else flat_bytes(values)[0]
-        )
+        is_list = pa.types.is_list(values.type)
+        offsets = values.offsets.to_numpy() if is_list else flat_bytes(values)[0]
         for start, stop in pairwise(run_offsets(offsets[:-1] // size)):
             yield batch.slice(start, stop - start)
+            # Arrow would keep what it has freed, which NumPy and Python cannot use.
+            pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexmill.llm.arrays import (
@@ -34,8 +34,13 @@ from hexmill.llm.corpus import document_id, texts
 from hexmill.llm.fragments import FragmentEncoder
 from hexmill.llm.vocabularies import BYTE_BPE_PATTERN, read_ranked_tokens
 
-_SLICE_BYTES = 6 << 20
-_SLICE_TOKENS = 1 << 20
+_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+_ENCODED = "doc_id bigint, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
+
+_SLICE_BYTES = 4 << 20
+_SLICE_TOKENS = 1 << 18
 _NONE = -1
 
 
@@ -141,23 +146,18 @@ def _every_other_of_overlapping(places: np.ndarray, after: np.ndarray) -> np.nda
     return places[places_within(np.diff(run_starts, append=len(places))) % 2 == 0]
 
 
-def encode(documents: DataFrame, ranks_path: str, pattern: str = BYTE_BPE_PATTERN) -> DataFrame:
-    """The token ids of every row's whole text: doc_id, token_ids.
-
-    Each match of ``pattern``, which must have no capturing group, is encoded on its own. There are
-    no special tokens: their strings are ordinary text. A null or empty text has no ids, a null id
-    stays null, and repeated rows are encoded once each.
-    """
-    rules = documents.sparkSession.sparkContext.broadcast(_merge_rules(ranks_path))
-    signs = _too_new_characters()
+def _encoder(spark: SparkSession, ranks_path: str, pattern: str) -> _Step:
+    rules, signs = spark.sparkContext.broadcast(_merge_rules(ranks_path)), _too_new_characters()
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay = MergeReplay(*rules.value)
 
         def encode_all(strings: list[str]) -> pa.Array:
             words = _split(strings, pattern, signs)
-            offsets, ids = replay.encode(pa.array(chain.from_iterable(words), pa.large_string()))
-            return list_column(offsets[offsets_of(np.fromiter(map(len, words), int))], ids)
+            firsts = offsets_of(np.fromiter(map(len, words), int))
+            words = pa.array(chain.from_iterable(words), pa.large_string())
+            offsets, ids = replay.encode(words)
+            return list_column(offsets[firsts], ids)
 
         fragments = FragmentEncoder(encode_all)
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -168,21 +168,15 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = BYTE_BPE_PATTER
                 ids = encode_all(batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
 
-    return texts(documents).mapInArrow(encode_partition, "doc_id bigint, token_ids array<int>")
-
+    return encode_partition
 
-def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The bytes that every row's ids stand for: doc_id, token_ids, decoded.
 
-    A null list counts as empty. An id that is null or not in the vocabulary gives U+FFFD.
-    """
-    tokens = encoded.sparkSession.sparkContext.broadcast(read_ranked_tokens(ranks_path))
+def _decoder(spark: SparkSession, ranks_path: str) -> _Step:
+    tokens = spark.sparkContext.broadcast(read_ranked_tokens(ranks_path))
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unknown = len(tokens.value)
-        spellings = pa.array(
-            [*tokens.value, "\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary()
-        )
+        unknown, replacement = len(tokens.value), "\N{REPLACEMENT CHARACTER}".encode()
+        spellings = pa.array([*tokens.value, replacement], pa.large_binary())
         for batch in slices(batches, "token_ids", _SLICE_TOKENS):
             lists = batch["token_ids"]
             ids = lists.flatten().fill_null(unknown).to_numpy()
@@ -190,7 +184,32 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
             firsts = offsets_of(lists.value_lengths().to_numpy())
             yield batch.append_column("decoded", binary_column(offsets[firsts], data))
 
+    return decode_partition
+
+
+def encode(documents: DataFrame, ranks_path: str, pattern: str = BYTE_BPE_PATTERN) -> DataFrame:
+    """The token ids of every row's whole text: doc_id, token_ids.
+
+    Each match of ``pattern``, which must have no capturing group, is encoded on its own. There are
+    no special tokens: their strings are ordinary text. A null or empty text has no ids, a null id
+    stays null, and repeated rows are encoded once each.
+    """
+    encoder = _encoder(documents.sparkSession, ranks_path, pattern)
+    return texts(documents).mapInArrow(encoder, _ENCODED)
+
+
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """The bytes that every row's ids stand for: doc_id, token_ids, decoded.
+
+    A null list counts as empty. An id that is null or not in the vocabulary gives U+FFFD.
+    """
     ids = F.coalesce(F.col("token_ids"), F.array()).cast("array<int>").alias("token_ids")
-    return encoded.select(document_id(), ids).mapInArrow(
-        decode_partition, "doc_id bigint, token_ids array<int>, decoded binary"
-    )
+    decoder = _decoder(encoded.sparkSession, ranks_path)
+    return encoded.select(document_id(), ids).mapInArrow(decoder, _DECODED)
+
+
+def round_trip(documents: DataFrame, ranks_path: str, pattern: str = BYTE_BPE_PATTERN) -> DataFrame:
+    """:func:`decode` of :func:`encode`, with one Python process per task rather than two."""
+    encoder = _encoder(documents.sparkSession, ranks_path, pattern)
+    decoder = _decoder(documents.sparkSession, ranks_path)
+    return texts(documents).mapInArrow(lambda batches: decoder(encoder(batches)), _DECODED)

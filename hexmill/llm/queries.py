@@ -66,14 +66,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of what they decode to."""
-    ranks = tokenizer_file(BYTE_BPE)
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    documents = read_table(spark, data_dir, "documents")
+    spelt_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return byte_bpe.round_trip(documents, tokenizer_file(BYTE_BPE)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(
-            F.array_join(F.col("token_ids").cast("array<string>"), " "), 256
-        ).alias("ids_sha256"),
+        F.sha2(spelt_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
