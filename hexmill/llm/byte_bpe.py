@@ -70,10 +70,11 @@ def _merge_rules(path: str) -> tuple[np.ndarray, np.ndarray]:
 def _too_new_characters() -> frozenset[str]:
     """Letters and digits that the older Unicode tables of tiktoken still take for signs."""
     pattern = r"[\p{L}\p{N}]"
-    known_here = regex.findall(pattern, "".join(map(chr, range(sys.maxunicode + 1))))
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known_here = "".join(regex.findall(f"{pattern}+", everything))
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
-    return frozenset(known_here) - set(sieve.decode(sieve.encode_ordinary("".join(known_here))))
+    return frozenset(known_here) - set(sieve.decode(sieve.encode_ordinary(known_here)))
 
 
 def _split(strings: list[str], pattern: str, signs: frozenset[str]) -> list[list[str]]:

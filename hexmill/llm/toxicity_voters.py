@@ -30,7 +30,7 @@ def _lexicon(name: str, words: str = "", stems: str = "") -> Cue:
 
 # Abusive English by kind, then patterns over the lower-cased text.
 WRITTEN_CUES = (
-    _lexicon("dullness", "dumb fool fools stupid dimwit halfwit", "idiot imbecil moron cretin"),
+    _lexicon("dullness", "dumb fool fools stupid dimwit moron morons", "idiot imbecil cretin"),
     _lexicon("contempt", "loser losers pathetic worthless useless clown clowns jerk jerks creep"),
     _lexicon(
         "disgust", "disgusting vile filth filthy scum trash garbage vermin parasite parasites"
