@@ -14,8 +14,8 @@ import numpy as np
 
 _SMOOTHING = 0.5
 _LEAST_ANCHORS = 300
-# Before anything is known about a voter, the chance that it fires for nothing.
-_FALSE_ALARM = 0.3
+# The chance of label 1 by the number of votes, before anything is known about the voters.
+_GUESSES = np.array([0.0, 0.3, 0.9, 0.97, 0.99])
 _TOLERANCE = 1e-5
 _MOST_ROUNDS = 10_000
 
@@ -34,7 +34,7 @@ class LabelModel:
         Known labels anchor the meaning of the hidden one. Where they are too few for that, guesses
         from the number of votes make up the difference.
         """
-        known, guesses = ~np.isnan(labels), 1 - _FALSE_ALARM ** votes.sum(axis=1)
+        known, guesses = ~np.isnan(labels), _GUESSES.take(votes.sum(axis=1), mode="clip")
         labelled, unlabelled = counts[known].sum(), max(counts[~known].sum(), 1)
         guessed = ~known * counts * max(_LEAST_ANCHORS - labelled, 0) / unlabelled
         # However many documents lack a label, they must not drown an adequate set of labels.
