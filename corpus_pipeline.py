@@ -11,6 +11,8 @@ stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from hexmill.llm.near_dedup import drop_near_duplicates
 from hexmill.llm.queries import BYTE_BPE, training_labels
 from hexmill.llm.toxicity import drop_toxic
 from hexmill.llm.vocabularies import tokenizer_file
-from hexmill.runtime import materialize
+from hexmill.runtime import materialize, start_session, temporary_scratch
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    options = parser.parse_args()
+    with start_session("hexmill corpus pipeline") as spark, temporary_scratch(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
