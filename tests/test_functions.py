@@ -60,8 +60,8 @@ def test_time_arithmetic_is_in_utc_also_before_the_epoch(spark):
     early = datetime.fromisoformat("1969-12-31T23:59:59.5Z")
     hours = {at(3599.9): at(0), early: datetime.fromisoformat("1969-12-31T23:00:00Z")}
     check(spark, lambda given: time.floor_time(given, time.HOUR), hours, "timestamp")
-    labels = {at(-1): "2024-10-31T23", at(3600): "2024-11-01T01", early: "1969-12-31T23"}
-    check(spark, time.utc_hour_label, labels, "timestamp")
+    days = {instant: instant.date() for instant in (at(-1), at(3600), early)}
+    check(spark, time.utc_date, days, "timestamp")
 
 
 def test_country_key_applies_every_rule(spark):
