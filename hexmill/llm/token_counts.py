@@ -22,7 +22,8 @@ from hexmill.llm.corpus import texts
 from hexmill.llm.transducer import START, CountingTransducer
 from hexmill.llm.vocabularies import is_word_bpe, read_definition
 
-_SLICE_BYTES = 4 << 20
+# A slice compiles at most about one transition per byte, so this also bounds the transducer.
+_SLICE_BYTES = 1 << 20
 _LOOK_BACK = 32
 _UNTRIED = -1
 
