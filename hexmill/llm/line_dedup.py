@@ -5,7 +5,7 @@ Jaccard similarity with any earlier line of the corpus reaches the threshold. Eq
 settled first, by a digest. The tokens of the others are ordered by rarity, and lines meet only on
 the tokens of their prefixes. There they must pass the length and positional filters (Xiao, Wang,
 Lin and Yu, 2008) and a bitmap filter (Sandes, Teodoro and Melo, 2017). None of these loses a match,
-and only the lines that pass all have their texts shuffled to be verified.
+and only the lines that pass all have their tokens shuffled, as 64-bit hashes, to be verified.
 
 One earlier match decides a line's fate, so every join is a semi-join that stops at the first: a
 group of near copies never yields its pairs.
@@ -13,19 +13,30 @@ group of near copies never yields its pairs.
 
 from __future__ import annotations
 
+import string
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexmill.llm.corpus import annotate, content_digest, keyed_texts, lookup_table
 from hexmill.operators.common import skew_join, union_all, with_computed
-from hexmill.runtime import materialize
+from hexmill.runtime import defaults_applied, materialize
 
-# Tokens are counted in this many hash slots, so the table of rarities has a fixed size. Any order
+# Tokens are counted in at most this many hash slots, which bounds the table of rarities. Any order
 # that all lines share keeps the join exact; a token that shares its slot only seems less rare.
-_SLOTS = 1 << 20
+_MOST_SLOTS = 1 << 20
+# A token is ordered by an integer: this many bits of rarity, then as much of its hash as fits.
+_LEVEL_BITS = 7
+
+_FAST_MAP_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+# Nothing makes hashes smaller, so Parquet need not try.
+_PLAIN_PARQUET = {
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -34,68 +45,101 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.select(F.struct("key", "number").alias("place"), "text")
 
 
-def _words(line: Column) -> Column:
-    for space in "\t\r\v\f":
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(F.lower(line), " "), "")
+def _tokens(line: Column) -> Column:
+    # Java splits at a single character several times faster, and most lines have only spaces.
+    words = F.when(line.rlike(r"[\t-\r]"), F.split(F.lower(line), r"\s"))
+    return F.array_except(words.otherwise(F.split(F.lower(line), " ")), F.lit([""]))
+
 
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Each line that is not blank, with a number, a digest and a short hash of each token.
 
-def _rarities(lines: DataFrame) -> bytes:
-    """One byte below 128 per slot, which grows with the logarithm of the slot's count."""
-    words = lines.select(F.explode(_words(F.col("text"))).alias("word"))
-    slot = F.xxhash64("word").bitwiseAND(_SLOTS - 1).cast("int").alias("slot")
-    level = F.least(F.log2(F.count("*")) * 3, F.lit(127)).cast("tinyint").alias("level")
-    counted = words.groupBy(slot).agg(level).toArrow()
-    table = np.zeros(_SLOTS, np.int8)
-    table[counted["slot"].to_numpy()] = counted["level"].to_numpy()
-    return table.tobytes()
+    Tokens that share a hash can only make lines pass the filters, never fail them.
+    """
+    return lines.where(F.btrim("text", F.lit(string.whitespace)) != "").select(
+        F.monotonically_increasing_id().alias("line"),
+        "place",
+        content_digest(F.col("text")).alias("digest"),
+        F.transform(_tokens(F.col("text")), lambda token: F.hash(token)).alias("hashes"),
+    )
 
 
-def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """What the filters need to know of each line with a token, under a number of its own."""
-    rarities = F.lit(_rarities(lines))
+def _split_off_copies(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places of lines that equal an earlier one, and the first row of each distinct line."""
+    short_digest = F.col("digest.low").alias("short_digest")
+    recurring = hashed.groupBy(short_digest).count().where(F.col("count") > 1).drop("count")
+    named = hashed.select("line", "place", "digest", short_digest)
+    alike = materialize(skew_join(named, lookup_table(recurring), ["short_digest"]))
+    firsts = alike.groupBy("digest").agg(F.min(F.struct("place", "line")).alias("first"))
+    later = skew_join(alike, firsts, ["digest"]).where("line != first.line")
+    # A row that repeats a document has the very same places, and so nothing to remove.
+    copies = materialize(later.select("line", "place", F.expr("place > first.place AS removed")))
+    originals = hashed.join(lookup_table(copies.select("line")), "line", "left_anti")
+    return copies.where("removed").select("place"), originals
 
-    def rarity_first(hashed: Column) -> Column:
-        slot = hashed.bitwiseAND(_SLOTS - 1).cast("int")
-        level = F.ascii(F.substring(rarities, slot + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    def parities(half: int) -> Column:
-        """64 of 128 bits, each the parity of the number of tokens that hash to it."""
+def _rarities(hashed: DataFrame, slots: int) -> DataFrame:
+    """One row with a list: per slot, the logarithm of its count in an integer's highest bits."""
+    hashes = hashed.select(F.explode("hashes").alias("hash"))
+    counts = hashes.groupBy(F.col("hash").bitwiseAND(slots - 1).cast("long").alias("id")).count()
+    table = hashed.sparkSession.range(slots).join(counts.hint("shuffle_hash"), "id", "left")
+    levels = 1 << _LEVEL_BITS
+    level = F.least(F.coalesce(F.floor(4 * F.log2("count")), F.lit(0)), F.lit(levels - 1))
+    by_slot = F.sort_array(F.collect_list((F.col("id") * levels + level).cast("int")))
+    signed = F.transform(by_slot, lambda entry: F.shiftleft(entry - levels // 2, 32 - _LEVEL_BITS))
+    room_for_all_slots = {_FAST_MAP_SETTING: str(max(slots.bit_length() - 1, 16))}
+    with defaults_applied(hashed.sparkSession, room_for_all_slots):
+        return materialize(table.agg(signed.alias("levels")))
 
-        def flip(bits: Column, token: Column) -> Column:
-            chosen = F.shiftright(token, 6).bitwiseXOR(half).bitwiseAND(1)
-            return bits.bitwiseXOR(
-                F.call_function("shiftleft", chosen, token.bitwiseAND(63).cast("int"))
-            )
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip).alias(f"bits_{half}")
+def _parities(hashes: Column) -> Column:
+    """64 bits, each the parity of the number of hashes that end in the bit's number."""
 
-    hashes = F.array_distinct(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)))
-    ordered = with_computed(lines, tokens=F.sort_array(F.transform(hashes, rarity_first)))
-    size = F.size("tokens")
-    spare = F.call_function(
-        "div",
-        size.cast("long") * (threshold.denominator - threshold.numerator),
-        F.lit(threshold.denominator),
+    def flip(bits: Column, hashed: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), hashed))
+
+    return F.aggregate(hashes, F.lit(0).cast("long"), flip)
+
+
+def _prefix_entries(hashed: DataFrame, originals: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per token of each original line's prefix, with all that the filters need to know.
+
+    ``reach`` is the size of the largest line that can match if this is the first token they share.
+    For the first token that is the length filter, and for later ones the positional filter.
+    """
+    hashes, size, position = F.col("hashes"), F.col("size").cast("long"), F.col("position")
+    shared, whole = threshold.numerator, threshold.denominator
+    slots = min(2 << hashed.count().bit_length(), _MOST_SLOTS)
+
+    def ordering(token: Column) -> Column:
+        level = F.col("levels")[token.bitwiseAND(slots - 1)]
+        return level.bitwiseOR(F.shiftrightunsigned(token, _LEVEL_BITS))
+
+    spare = F.floor(F.size(hashes).cast("long") * (whole - shared) / whole).cast("int")
+    prefix = F.slice(F.sort_array(F.transform(hashes, ordering)), 1, spare + 1).alias("prefix")
+    rated = originals.withColumn("levels", _rarities(hashed, slots).scalar())
+    described = with_computed(
+        rated.select("line", hashes, prefix),
+        size=F.size(hashes),
+        all_bits=_parities(hashes),
+        bits_0=_parities(F.filter(hashes, lambda token: token < 0)),
     )
-    return ordered.where(size > 0).select(
-        F.monotonically_increasing_id().alias("line"),
-        "place",
-        content_digest(F.col("text")).alias("digest"),
-        size.alias("size"),
-        parities(0),
-        parities(1),
-        F.transform(
-            F.slice("tokens", 1, spare.cast("int") + 1), lambda token: F.hash(token)
-        ).alias("prefix"),
+    # For an inner explode, Spark would compute each prefix twice more to see if it is empty.
+    return described.select("*", F.posexplode_outer("prefix").alias("position", "token")).select(
+        "line",
+        "token",
+        "size",
+        (F.floor((size - position) * (whole + shared) / shared) - size).alias("reach"),
+        "bits_0",
+        F.col("all_bits").bitwiseXOR(F.col("bits_0")).alias("bits_1"),
     )
 
 
-def _reaches(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether two sets with this overlap and this sum of sizes are similar enough."""
-    overlap = overlap.cast("long")
-    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+def _similar(overlap: Column, threshold: Fraction) -> Column:
+    """Whether the lines ``a`` and ``b`` reach the threshold with this many shared tokens."""
+    sizes = F.col("a.size").cast("long") + F.col("b.size")
+    shared, whole = threshold.numerator, threshold.denominator
+    return overlap.cast("long") * (whole + shared) >= sizes * shared
 
 
 def _having_partner(
@@ -103,49 +147,51 @@ def _having_partner(
 ) -> DataFrame:
     """The entries ``a`` that pass the filters and the condition with some partner ``b``."""
     a, b = ({name: F.col(f"{side}.{name}") for name in entries.columns} for side in "ab")
-    sizes = a["size"] + b["size"]
-    by_length = F.least(a["size"], b["size"])
-    by_position = F.least(a["size"] - a["position"], b["size"] - b["position"])
+    in_reach = (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
     differing = sum(F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in ("bits_0", "bits_1"))
-    matching = a["token"] == b["token"]
-    for most_overlap in (by_length, by_position, F.shiftright(sizes - differing, 1)):
-        matching &= _reaches(most_overlap, sizes, threshold)
-    return entries.alias("a").join(partners.alias("b"), matching & condition, "left_semi")
+    plausible = _similar(F.shiftright(a["size"] + b["size"] - differing, 1), threshold)
+    matching = (a["token"] == b["token"]) & in_reach & plausible & condition
+    return entries.alias("a").join(partners.alias("b"), matching, "left_semi")
+
+
+def _token_sets(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The tokens of the lines at these places, and perhaps of a few more: place, tokens."""
+    mark = F.xxhash64("place").alias("mark")
+    fetched = skew_join(lines.select("*", mark), lookup_table(places.select(mark)), ["mark"])
+    long_hashes = F.transform(_tokens(F.col("text")), lambda token: F.xxhash64(token))
+    return materialize(fetched.distinct().select("place", long_hashes.alias("tokens")))
 
 
 def _verified(
-    probes: DataFrame, suspects: DataFrame, texts: DataFrame, threshold: Fraction
+    probes: DataFrame, suspects: DataFrame, token_sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """The lines that, on one of these entries, meet an earlier line that they truly match."""
     earlier = _having_partner(suspects, probes, threshold, F.col("a.place") < F.col("b.place"))
-    ours, theirs = (F.array_distinct(_words(F.col(f"{side}.text"))) for side in "ab")
-    overlap = F.size(F.array_intersect(ours, theirs))
-    similar = _reaches(overlap, F.size(ours) + F.size(theirs), threshold)
-    sides = (skew_join(side, texts.select("line", "text"), ["line"]) for side in (probes, earlier))
+    similar = _similar(F.size(F.array_intersect("a.tokens", "b.tokens")), threshold)
+    sides = (skew_join(side, token_sets, ["place"]) for side in (probes, earlier))
     matched = _having_partner(*sides, threshold, (F.col("b.place") < F.col("a.place")) & similar)
-    return lookup_table(matched.select("line", "place").distinct())
+    return materialize(matched.select("line", "place").distinct())
 
 
-def _near_repeats(lines: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Of the lines with these profiles, the places of those that match an earlier one."""
-    entries = profiles.select(
-        "line", "size", "bits_0", "bits_1", F.posexplode("prefix").alias("position", "token")
-    )
+def _near_repeats(
+    lines: DataFrame, hashed: DataFrame, entries: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Of the lines that have these entries, the places of those that match an earlier one."""
     suspects = materialize(
         _having_partner(entries, entries, threshold, F.col("a.line") != F.col("b.line"))
     )
     suspect_lines = lookup_table(suspects.select("line").distinct())
-    places = lookup_table(profiles.join(suspect_lines, "line").select("line", "place"))
-    texts = materialize(skew_join(lines, places, ["place"]).select("line", "text").distinct())
-    suspects = suspects.join(places, "line")
+    places = materialize(hashed.join(suspect_lines, "line").select("line", "place"))
+    token_sets = _token_sets(lines, places)
+    suspects = materialize(suspects.join(places, "line"))
     probes = materialize(
         _having_partner(suspects, suspects, threshold, F.col("b.place") < F.col("a.place"))
     )
 
     # Nearly every match shows on a line's rarest shared token, so that is tried first.
-    rarest = probes.groupBy("line").agg(F.min_by(F.struct("*"), "position").alias("probe"))
-    found = _verified(rarest.select("probe.*"), suspects, texts, threshold)
-    remaining = _verified(probes.join(found, "line", "left_anti"), suspects, texts, threshold)
+    rarest = probes.groupBy("line").agg(F.max_by(F.struct("*"), "reach").alias("probe"))
+    found = _verified(rarest.select("probe.*"), suspects, token_sets, threshold)
+    remaining = _verified(probes.join(found, "line", "left_anti"), suspects, token_sets, threshold)
     return union_all([found, remaining]).select("place")
 
 
@@ -153,22 +199,14 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The key of each document that repeats lines, and their numbers from 0 as ``removed``."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
     lines = _lines(documents)
-    profiles = materialize(_profiles(lines, ratio))
-
-    groups = profiles.groupBy("digest").agg(
-        F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("copies")
-    )
-    firsts = lookup_table(groups.where(F.col("copies") > 1).drop("copies"))
-    profiles = skew_join(profiles, firsts, ["digest"], "left")
-    exact = profiles.where(F.col("place") > F.col("first.place")).select("place")
-    originals = profiles.where(F.col("first").isNull() | (F.col("first.line") == F.col("line")))
-
-    repeats = union_all([exact, _near_repeats(lines, originals, ratio)])
-    return repeats.groupBy("place.key").agg(
-        F.sort_array(F.collect_set("place.number")).alias("removed")
-    )
+    with defaults_applied(documents.sparkSession, _PLAIN_PARQUET):
+        hashed = materialize(_hashed(lines))
+    exact, originals = _split_off_copies(hashed)
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    near = _near_repeats(lines, hashed, _prefix_entries(hashed, originals, ratio), ratio)
+    numbers = F.sort_array(F.collect_set("place.number")).alias("removed")
+    return union_all([exact, near]).groupBy("place.key").agg(numbers)
 
 
 def _rewritten(documents: DataFrame, threshold: float) -> DataFrame:
@@ -179,9 +217,8 @@ def _rewritten(documents: DataFrame, threshold: float) -> DataFrame:
         removed=F.coalesce("removed", F.array()),
     )
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    return rows.withColumn(
-        "text", F.array_join(F.transform(kept, lambda at: F.col("lines")[at]), "\n")
-    )
+    text = F.array_join(F.transform(kept, lambda at: F.col("lines")[at]), "\n")
+    return rows.withColumn("text", text)
 
 
 def dedup_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
