@@ -30,6 +30,8 @@ from hexmill.runtime import materialize
 _SLICE_BYTES = 4 << 20
 # In filling a block, a node counts as one text per this many shingles, and at least as one.
 _TYPICAL_SHINGLES = 1000
+# A node has about 190 index entries, and a task should be able to count its own in memory.
+_NODES_PER_TASK = 5000
 
 
 def _signed(documents: DataFrame, scheme: SignatureScheme) -> DataFrame:
@@ -51,8 +53,10 @@ def _families(nodes: DataFrame, scheme: SignatureScheme) -> DataFrame:
         int.from_bytes(bytes(255 * (at != wrong) for at in range(8)), "little", signed=True)
         for wrong in range(scheme.chunk_symbols)
     ]
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
     entries = (
-        nodes.select("node", F.posexplode("signature").alias("number", "chunk"))
+        nodes.repartition(max(nodes.count() // _NODES_PER_TASK, cores), "node")
+        .select("node", F.posexplode("signature").alias("number", "chunk"))
         .select("*", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
         .select(
             "node",
