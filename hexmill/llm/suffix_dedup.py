@@ -20,21 +20,23 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexmill.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, run_offsets
+from hexmill.llm.arrays import binary_column, list_column, offsets_of, run_offsets
 from hexmill.llm.corpus import document_id
 from hexmill.llm.suffix_anchors import ANCHOR, TextShard, seed_length
 from hexmill.llm.suffix_runs import common_prefixes, front_code, merge_runs, sort_order
 
 _SPAN = np.dtype([("start", "<i4"), ("stop", "<i4")])
 
-# Between the steps, a row is a parcel from one shard to one bucket or back, with arrays as bytes.
+# Between the steps, a row is a parcel from one shard to one bucket or back, holding arrays.
 _ADDRESSES = "sender bigint, receiver bigint"
 _SEEDS = f"{_ADDRESSES}, seeds binary, counts binary"
 _RUNS = f"{_ADDRESSES}, shared binary, tails binary, lefts binary, anchors binary, spans binary"
@@ -47,19 +49,31 @@ _MOST_COUNTED = np.iinfo(np.uint16).max
 _SMALLEST_SHARD_BYTES = 256 << 10
 
 
+def _packed(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The stretches between the offsets, compressed, which the shuffle does poorly for text."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    stretches = (values[start:stop].tobytes() for start, stop in pairwise(offsets))
+    return pa.array(map(compress, stretches), pa.binary())
+
+
+def _opened(column: pa.ChunkedArray) -> list[bytes]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return [b"" if packed is None else decompress(packed) for packed in column.to_pylist()]
+
+
 def _parcels(sender: int, receivers: np.ndarray, **contents: np.ndarray) -> pa.Table:
     """One row per run of equal receivers, holding that stretch of each of the arrays."""
     offsets = run_offsets(receivers)
     addressed = receivers[offsets[:-1]].astype(np.int64)
-    packed = {name: binary_column(offsets, values) for name, values in contents.items()}
+    packed = {name: _packed(offsets, values) for name, values in contents.items()}
     return pa.table({"sender": np.full(len(addressed), sender), "receiver": addressed, **packed})
 
 
 def _unpack(parcels: pa.Table, name: str, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated arrays in a column of parcels, and the sender of each element."""
-    offsets, data = flat_bytes(parcels[name].fill_null(b""))
-    counts = np.diff(offsets) // np.dtype(kind).itemsize
-    return data.view(kind), np.repeat(parcels["sender"].to_numpy(), counts)
+    contents = _opened(parcels[name])
+    counts = np.fromiter(map(len, contents), int) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(contents), kind), np.repeat(parcels["sender"].to_numpy(), counts)
 
 
 def _spans(anchors: np.ndarray) -> np.ndarray:
@@ -141,13 +155,13 @@ class _Steps:
         offsets = run_offsets(buckets)
         suffixes, lefts = np.hsplit(shard.contexts(anchors), [self.window])
         shared, tails = front_code(suffixes, offsets[:-1])
-        tails = binary_column(offsets_of(self.window - shared)[offsets], tails)
+        tails = _packed(offsets_of(self.window - shared)[offsets], tails)
         runs = _parcels(number, buckets, shared=shared, lefts=lefts, anchors=anchors)
         return runs.add_column(3, "tails", tails)
 
     def find_repeats(self, number: int, parcels: pa.Table) -> pa.Table:
         reach = self.window - seed_length(self.window)
-        runs = zip(*(parcels[name].drop_null().to_pylist() for name in ("shared", "tails")))
+        runs = zip(*(_opened(parcels[name].drop_null()) for name in ("shared", "tails")))
         order, shared = merge_runs(list(runs), self.window)
         anchors, shards = (values[order] for values in _unpack(parcels, "anchors", ANCHOR))
         lefts = _unpack(parcels, "lefts", np.uint8)[0].reshape(-1, reach)[order]
