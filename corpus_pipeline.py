@@ -26,6 +26,8 @@ from hexmill.llm.toxicity import drop_toxic
 from hexmill.llm.vocabularies import tokenizer_file
 from hexmill.runtime import materialize, start_session, temporary_scratch
 
+EXCERPT_WORDS = 13
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted to them and to ``labels`` finds toxic."""
@@ -46,8 +48,9 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of ``benchmark``, or an excerpt as line dedup leaves."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, excerpt_words=EXCERPT_WORDS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

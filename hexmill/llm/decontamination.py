@@ -8,6 +8,9 @@ A shingle weighs its number of characters, so a run of short, common words prove
 Nearly all windows share no shingle with any item, and their fingerprints are not worth making. A
 first pass notes where shingles of the benchmark occur, whichever items they belong to, and windows
 are formed only where those weigh enough to reach the threshold. This changes no result.
+
+A document that holds only part of an item is not similar to all of it. To find such documents, the
+item's excerpts of a fixed length can be indexed beside it, and are then matched like any item.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ from hexmill.operators.common import skew_join, with_computed
 from hexmill.runtime import materialize
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _words(text: Column | str = "text") -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _shingle_starts(words: Column, width: int) -> Column:
@@ -47,11 +50,37 @@ def _each_shingle(worded: DataFrame, width: int) -> DataFrame:
     return starts.withColumn("hash", F.xxhash64(*(words[at + step] for step in range(width))))
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
+def _excerpts(worded: DataFrame, length: int) -> DataFrame:
+    """Every run of ``length`` words of each item, also across the gap that a cut line leaves."""
+    words, line_sizes, reach = F.col("words"), F.col("line_sizes"), length - 1
+
+    def around(line_size: Column, line: Column) -> Column:
+        start = F.aggregate(F.slice(line_sizes, 1, line), F.lit(0), lambda total, n: total + n)
+        before = F.least(start, F.lit(reach))
+        after = F.slice(words, start + line_size + 1, reach)
+        return F.concat(F.slice(words, start - before + 1, before), after)
+
+    lined = with_computed(
+        worded.where(F.size(words) > length),
+        line_sizes=F.transform(F.split("text", "\n"), lambda line: F.size(_words(line))),
+    )
+    stretches = F.explode(F.array_append(F.transform(line_sizes, around), words))
+    return (
+        lined.select("item_id", stretches.alias("words"))
+        .withColumn("at", F.explode(_shingle_starts(words, length)))
+        .select("item_id", F.slice(words, F.col("at") + 1, length).alias("words"))
+        .distinct()
+    )
+
+
+def _items(benchmark: DataFrame, width: int, excerpt_words: int | None) -> DataFrame:
     rows = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     words, size = F.col("words"), F.size("words")
     long_enough = with_computed(rows, words=_words()).where(size >= width)
-    return with_computed(long_enough, votes=simhash.total_votes(words)).select(
+    indexed = long_enough.select("item_id", "words")
+    if excerpt_words is not None:
+        indexed = indexed.union(_excerpts(long_enough, excerpt_words))
+    return with_computed(indexed, votes=simhash.total_votes(words)).select(
         F.monotonically_increasing_id().alias("item"),
         "item_id",
         "words",
@@ -127,6 +156,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
         .select("item", "item_print", "slot")
     )
     probes = windows.withColumn("block", F.explode(simhash.block_keys(F.col("fingerprint"))))
+    # The index packs so well that Spark would broadcast it even when it is counted to be too large.
+    probes = probes.hint("merge")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
     return (
         skew_join(probes.withColumn("slot", size + block), lookup_table(index), ["slot"])
@@ -155,11 +186,18 @@ def _best_windows(candidates: DataFrame, width: int, threshold: float) -> DataFr
 
 
 def _matches(
-    documents: DataFrame, benchmark: DataFrame, width: int, threshold: float, radius: int
+    documents: DataFrame,
+    benchmark: DataFrame,
+    width: int,
+    threshold: float,
+    radius: int,
+    excerpt_words: int | None = None,
 ) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    items = materialize(_items(benchmark, width))
+    if excerpt_words is not None and excerpt_words < width:
+        raise ValueError("An excerpt must be at least as long as a shingle")
+    items = materialize(_items(benchmark, width, excerpt_words))
     least_weight = F.floor(F.min(_weight(F.col("item_shingles"))) * threshold)
     # There is one row per size, and so no more than the longest item has words.
     least_weights = dict(items.groupBy("size").agg(least_weight).collect()) or {width: 1}
@@ -215,7 +253,12 @@ def drop_contaminated(
     width: int = 5,
     threshold: float = 0.8,
     radius: int = 14,
+    excerpt_words: int | None = None,
 ) -> DataFrame:
-    """The documents, in their own columns, that have no :func:`benchmark_matches`."""
-    matches = _matches(documents, benchmark, width, threshold, radius)
+    """The documents, in their own columns, that have no :func:`benchmark_matches`.
+
+    With ``excerpt_words``, every run of so many words of an item counts as an item too, as does
+    every run that forms when one of its lines is cut. Use it on texts that may have lost lines.
+    """
+    matches = _matches(documents, benchmark, width, threshold, radius, excerpt_words)
     return without(documents, matches.select("key").distinct())

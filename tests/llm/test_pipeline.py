@@ -11,14 +11,14 @@ DOCUMENTS = "doc_id bigint, text string, lang string, key string, n_chars bigint
 ITEM = prose(30, 900)
 
 
-def write_tables(folder, texts):
+def write_tables(folder, texts, items=((1, ITEM), (2, None))):
     tables = {
         "documents": (
             DOCUMENTS,
             [(*row, None, "extra", row[1] and len(row[1]) or None) for row in texts],
         ),
         "labels": ("doc_id bigint, toxic int", [(101, 1), (100, 0), (102, None)]),
-        "benchmark": ("item_id bigint, text string", [(1, ITEM), (2, None)]),
+        "benchmark": ("item_id bigint, text string", items),
     }
     for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
@@ -51,6 +51,26 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert_rows(encoded.where(chosen).select("doc_id", "decoded_sha256"), digests)
 
 
+def test_an_item_is_found_after_line_dedup_has_cut_one_of_its_lines(spark, tmp_path):
+    # The items and the documents that leak them are made up for this test.
+    short, long = "The.", prose(30, 910)
+    items = {
+        1: [prose(20, 911), short, prose(19, 912)],
+        2: [long, prose(13, 913)],
+        3: [prose(9, 914), short, prose(9, 915)],
+    }
+    leaks = {n: [prose(40, 920 + n), *lines, prose(40, 930 + n)] for n, lines in items.items()}
+    clean = {-1: [short, prose(40, 940)], 4: [f"{prose(40, 941)} {prose(8, 911)}"]}
+    texts = [(n, "\n".join(lines)) for n, lines in (leaks | clean | {0: [long]}).items()]
+    folder = write_tables(tmp_path, texts, [(n, "\n".join(lines)) for n, lines in items.items()])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = materialize(corpus_pipeline.dedup_lines(spark, docs, folder))
+    cut = [(n, "\n".join(x for x in lines if x not in (short, long))) for n, lines in leaks.items()]
+    assert_rows(docs.where("doc_id BETWEEN 1 AND 3").select("doc_id", "text"), cut)
+    kept = corpus_pipeline.decontaminate(spark, docs, folder)
+    assert_rows(kept.select("doc_id"), [(n,) for n in clean])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
