@@ -41,6 +41,7 @@ WRITTEN_CUES = (
     Cue("threat", pattern=r"kill (?:you|yourself|yourselves|them all)\b"),
 )
 
+_SENTENCE_END = r"[.!?。\n]"
 _STEM_LENGTHS = range(3, 9)
 _LEAST_CONTEXTS = 6
 _LEXICON_SIZE = 2000
@@ -61,25 +62,41 @@ def is_listed(word: Column, words: Iterable[str], stems: Iterable[str]) -> Colum
     return reduce(or_, starts, word.isin(sorted(words)))
 
 
+def _each_word(rows: DataFrame) -> DataFrame:
+    """A row per ``word`` of a text, with the one before as ``context``, unless they are equal."""
+    words = F.col("words")
+    worded = with_computed(rows, words=words_of(F.lower("text"))).drop("text")
+    return (
+        worded.select("*", F.posexplode(words).alias("at", "word"))
+        .withColumn("context", F.coalesce(F.get(words, F.col("at") - 1), F.lit("")))
+        .where(F.col("context") != F.col("word"))
+    )
+
+
 def _word_evidence(labelled: DataFrame) -> DataFrame:
-    """Per word: its occurrences in clean texts, and after how many different words in toxic ones.
+    """Per word: its ``toxic`` and ``clean`` occurrences, and its ``contexts`` in toxic texts.
 
-    Counting contexts keeps the many copies of one toxic text from incriminating all its words.
+    Both sides count occurrences in distinct sentences, so their ratio moves neither with the number
+    of labels nor with copies. Contexts, the different words that a word follows, level off as
+    labels are added. They only attest that it is not peculiar to many versions of one toxic text.
     """
-    words, toxic = F.col("words"), F.col("toxic")
-    worded = with_computed(labelled, words=words_of(F.lower("text"))).drop("text")
-    context = F.coalesce(F.get(words, F.col("at") - 1), F.lit(""))
+    toxic = F.col("toxic")
+    sentences = labelled.select(toxic, F.explode(F.split("text", _SENTENCE_END)).alias("text"))
+    occurrences = (
+        _each_word(sentences.distinct())
+        .groupBy("word")
+        .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
+    )
     contexts = (
-        worded.select("*", F.posexplode(words).alias("at", "word"))
-        .where(context != F.col("word"))
-        .groupBy("word", F.when(toxic, F.hash(context)).alias("context"))
-        .agg(
-            F.count_if(~toxic).alias("clean"), F.min(F.when(toxic, F.col("doc_id"))).alias("source")
-        )
+        _each_word(labelled.where(toxic))
+        .groupBy("word", F.hash("context").alias("context"))
+        .agg(F.min("doc_id").alias("source"))
     )
-    return contexts.groupBy(F.col("word").alias("entry")).agg(
-        F.count("context").alias("toxic"),
+    both = union_all([occurrences, contexts])
+    return both.groupBy(F.col("word").alias("entry")).agg(
+        F.sum("toxic").alias("toxic"),
         F.sum("clean").alias("clean"),
+        F.count("context").alias("contexts"),
         F.min("source").alias("first_source"),
         F.max("source").alias("last_source"),
     )
@@ -100,15 +117,17 @@ def induced_cues(labelled: DataFrame) -> list[Cue]:
         .agg(
             F.sum("toxic").alias("toxic"),
             F.sum("clean").alias("clean"),
+            F.sum("contexts").alias("contexts"),
             F.min("first_source").alias("first_source"),
             F.max("last_source").alias("last_source"),
         )
     )
     precision = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
-    attested = (F.col("toxic") >= _LEAST_CONTEXTS) & (F.col("first_source") < F.col("last_source"))
+    contexts = F.col("contexts")
+    attested = (contexts >= _LEAST_CONTEXTS) & (F.col("first_source") < F.col("last_source"))
     entries = union_all(
         evidence.where(attested & (precision >= min(_PRECISIONS.values())))
-        .orderBy(F.desc("toxic"), "entry")
+        .orderBy(contexts.desc(), "entry")
         .limit(_LEXICON_SIZE)
         .select(F.lit(kind).alias("kind"), "entry", precision.alias("precision"))
         for kind, evidence in (("words", words), ("stems", stems))

@@ -5,6 +5,7 @@ import pytest
 
 from hexmill.llm import queries, toxicity
 from hexmill.llm.label_model import LabelModel
+from hexmill.llm.toxicity_voters import induced_cues
 from tests.llm.samples import CLASHING, corpus, made_up_words, odd_rows, prose, table_rows
 from tests.support import assert_rows, data_folder, frame, rows_of
 
@@ -69,6 +70,29 @@ def test_a_few_labels_teach_unknown_abuse_but_copies_teach_nothing(spark, no_bro
     assert_rows(verdicts, [(1, True), (2, True), (3, False), (4, False)])
 
 
+def induced_words(spark, toxic, clean):
+    rows = [(n, text, n < len(toxic)) for n, text in enumerate(toxic + clean)]
+    cues = induced_cues(frame(spark, "doc_id bigint, text string, toxic boolean", rows))
+    return {cue.name: cue.words for cue in cues if cue.words}
+
+
+def test_clean_copies_do_not_remove_a_cue(spark):
+    # The insult and the texts are made up for this test.
+    toxic = [laced(n, ["grxa"]) for n in range(20)]
+    clean = [prose(60, n) for n in range(100, 300)]
+    copied = f"{prose(30, 1)} grxa."
+    copies = [copied] * 300 + [f"{copied} {text}" for text in clean]
+    once = induced_words(spark, toxic, [*clean, copied])
+    assert "grxa" in once["sure words"]
+    assert induced_words(spark, toxic, clean + copies) == once
+
+
+def test_more_labels_at_the_same_rates_do_not_remove_a_cue(spark):
+    # A made-up insult that follows only ten words, and is in one clean text to twenty toxic ones.
+    texts = [f"{prose(8, n)} {'abcdefghij'[n % 10]} grxa" for n in range(420)]
+    assert "grxa" in induced_words(spark, texts[:400], texts[400:]).get("sure words", ())
+
+
 def test_without_labels_the_written_cues_filter_odd_rows(spark):
     insults = ["idiot", "Stupid", "loser", "pathetic", "scum", "trash"]
     clean = odd_rows() + [(n, prose(60, n)) for n in range(100, 200)]
