@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hexmill.functions.messages import decode_json
 from hexmill.functions.parsing import parse_double, parse_long
 from hexmill.operators.common import union_all, with_computed
+from hexmill.runtime import default_partitions
 from hexmill.sources import schemas
 from hexmill.sources.filesystem import FileSystem, literal_pattern
 
@@ -32,6 +34,7 @@ _KEEP_EMPTY_TEXT = {"nullValue": "\u0000"}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})++(?![^\r\n])"
 _BYTE_ORDER_MARK = "\ufeff"
+_JSON_LINES = re.compile(r"\.(jsonl|ndjson)(\.(gz|bz2|deflate|lz4|snappy|zst))?$", re.IGNORECASE)
 
 _READING_FIELDS = ("location_id", "sensors_id", "datetime", "parameter", "value")
 
@@ -158,18 +161,39 @@ def read_air_archive(
     return union_all(read_group(*group) for group in groups)
 
 
-def read_station_elements(spark: SparkSession, path: str) -> DataFrame:
-    """Each element of JSON array documents: file, text, and station, or null if it is not one.
-
-    A document that is cut, empty or no array fails the read, as it may have held any stations.
-    """
+def _array_elements(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, int]:
+    """The elements of JSON array files, spread over all cores, and how many files have content."""
     text, file = F.btrim("value", F.lit(_BYTE_ORDER_MARK)), F.col("_metadata.file_path")
     complaint = F.concat(F.lit("The station document is not a whole JSON array: "), file)
     elements = F.explode(F.coalesce(decode_json(text, "array<string>"), F.raise_error(complaint)))
-    documents = spark.read.text(path, wholetext=True)
-    if documents.count() < max(len(documents.inputFiles()), 1):
-        raise ValueError(f"A station document in {path} is empty or missing")
+    documents = spark.read.text(paths, wholetext=True)
     listed = documents.select(file.alias("file"), elements.alias("text"))
+    return listed.repartition(default_partitions(spark)), documents.count()
+
+
+def _line_elements(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, int]:
+    """The lines of JSON Lines files that are not blank, and how many files have any."""
+    text, file = F.btrim("value", F.lit(_BYTE_ORDER_MARK)), F.col("_metadata.file_path")
+    lines = spark.read.text(paths).select(file.alias("file"), text.alias("text"))
+    listed = lines.where(F.col("text").rlike(r"\S"))
+    return listed, listed.select("file").distinct().count()
+
+
+def read_station_elements(spark: SparkSession, path: str) -> DataFrame:
+    """Each element of station documents: file, text, and station, or null if it is not one.
+
+    Files named ``.jsonl`` or ``.ndjson`` hold an element per line, and Spark can split them. Any
+    other holds a JSON array, which one task has to cut into elements. An empty document, or an
+    array that is not whole, fails the read, as it may have held any stations.
+    """
+    found, groups = spark.read.text(path).inputFiles(), {}
+    for file in found:
+        reader = _line_elements if _JSON_LINES.search(file) else _array_elements
+        groups.setdefault(reader, []).append(literal_pattern(unquote(file)))
+    parts = [read(spark, [path] if len(groups) == 1 else paths) for read, paths in groups.items()]
+    if sum(filled for _, filled in parts) < max(len(found), 1):
+        raise ValueError(f"A station document in {path} is empty or missing")
+    listed = union_all(elements for elements, _ in parts)
     station = decode_json(F.col("text"), StructType.fromDDL(schemas.AIR_LOCATIONS).simpleString())
     return with_computed(listed, station=station)
 
@@ -180,7 +204,7 @@ def sound_stations(elements: DataFrame) -> DataFrame:
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
-    """Monitoring stations from JSON array documents, in which any field may be missing."""
+    """Monitoring stations from JSON arrays or JSON Lines, in which any field may be missing."""
     return sound_stations(read_station_elements(spark, path))
 
 

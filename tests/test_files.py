@@ -99,6 +99,36 @@ def test_stations_may_lack_any_field(spark, tmp_path):
     assert_rows(read, [(1, None, None, None), (None, "A", "B", [None])])
 
 
+def tasks_with_rows(rows):
+    return rows.selectExpr("spark_partition_id()").distinct().count()
+
+
+def test_a_file_of_station_lines_is_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1024")
+    lines = "\n".join(json.dumps({"id": number}) for number in range(500))
+    read = files.read_stations(spark, write(tmp_path / "stations.jsonl", lines))
+    assert_rows(read.select("id"), [(number,) for number in range(500)])
+    assert tasks_with_rows(read) > 1
+
+
+def test_the_stations_of_one_array_are_decoded_in_several_tasks(spark, tmp_path):
+    array = json.dumps([{"id": number} for number in range(500)])
+    read = files.read_stations(spark, write(tmp_path / "stations.json", array))
+    assert_rows(read.select("id"), [(number,) for number in range(500)])
+    assert tasks_with_rows(read) > 1
+
+
+def test_station_arrays_and_lines_are_read_together(spark, tmp_path):
+    write(tmp_path / "a [1].json", '[{"id": 1}]')
+    write(tmp_path / "b.jsonl", '\ufeff{"id": 2}\r\n\n{"id": \n{"id": 3}\n')
+    write(tmp_path / "c.ndjson.gz", '{"id": 4}')
+    read = files.read_station_elements(spark, str(tmp_path))
+    assert_rows(read.select("station.id"), [(1,), (2,), (None,), (3,), (4,)])
+    write(tmp_path / "d.jsonl", "\n")
+    with pytest.raises(ValueError, match="empty or missing"):
+        files.read_stations(spark, str(tmp_path))
+
+
 def test_graph_files_with_another_separator(spark, tmp_path):
     pages = write(tmp_path / "pages.csv", 'page_type;id;other;page_name\nclub;1;x;"a;\n""b"""\n')
     links = write(tmp_path / "links.csv", "id_2;id_1\n2;1\n")
