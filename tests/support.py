@@ -128,6 +128,11 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
             plans.append(statement.get().physicalPlanDescription())
 
 
+def sorted_by(plans: list[str], column: str) -> bool:
+    """Whether any of the :func:`executed_plans` sorts rows with this column first."""
+    return any(re.search(rf"Arguments: \[{column}#\d+L? ASC", plan) for plan in plans)
+
+
 def stated_queries(queries: object, statements: object) -> list:
     """A test case for each query function whose name, in upper case, names a SQL constant."""
     return [

@@ -2,12 +2,13 @@
 
 import gzip
 import json
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
 from hexmill.sources import files, streams
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, executed_plans, frame
 
 
 def write(path, text):
@@ -86,6 +87,17 @@ def test_each_archive_file_has_its_own_header(spark, tmp_path):
     assert_rows(read, [(1, "1", "then", "pm25", "2"), (1, "3", "now", "pm10", "4")])
 
 
+def test_archive_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    text = "sensors_id,datetime,parameter,value\n" + "1,then,pm25,2\n" * 50
+    write(tmp_path / "locationid=1/year=2022/month=05/a.csv.gz", text)
+    with executed_plans(spark) as plans:
+        read = files.read_air_archive(spark, str(tmp_path))
+    (search,) = (plan for plan in plans if "open_quotes" in plan)
+    steps = re.findall(r"^\(\d+\) (\w+)", search, re.MULTILINE)
+    assert steps[0] == "Scan" and "Sort" not in steps[: steps.index("Exchange")]
+    assert_rows(read, [(1, "1", "then", "pm25", "2")] * 50)
+
+
 def test_a_damaged_station_loses_only_itself(spark, tmp_path):
     path = write(tmp_path / "stations.json", '[{"id": 1}, null, 7, {"sensors": 3}, [], {"id": 2}]')
     assert_rows(files.read_stations(spark, path).select("id"), [(1,), (2,)])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexmill import runtime
+from tests.support import assert_rows
 
 
 def test_materialized_rows_lie_in_the_configured_folder(spark):
@@ -54,3 +55,9 @@ def test_a_side_session_inherits_settings_and_keeps_its_own(spark, configure):
     assert side.conf.get("spark.sql.files.maxPartitionBytes") == "12345"
     assert side.conf.get("spark.sql.adaptive.enabled") == "false"
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_more_folders_than_open_files_lose_no_rows(spark, output):
+    rows = spark.range(60).selectExpr("id", "nullif(id % 7, 0) AS kind")
+    runtime.folder_writer(rows, "kind", open_files=2).parquet(output)
+    assert_rows(spark.read.parquet(output), [(number, number % 7 or None) for number in range(60)])
