@@ -13,7 +13,7 @@ from hexmill.queries.air import cities_below_peak
 from hexmill.sources import schemas
 from hexmill.sources.store import Store
 from hexmill.streaming.runner import Pace
-from tests.support import Inbox, assert_rows, at, frame, reading, station
+from tests.support import Inbox, assert_rows, at, executed_plans, frame, reading, sorted_by, station
 
 
 @pytest.fixture
@@ -139,6 +139,19 @@ def test_the_study_runs_from_raw_files(spark, tmp_path, output):
     assert store.read("ranking").count() == 2
 
 
+def test_the_study_files_readings_by_parameter_without_sorting_them(spark, tmp_path, output):
+    archive, stations = tmp_path / "archive", tmp_path / "stations.json"
+    rows = [f"1,2024-11-01T00:00:00Z,{measured}" for measured in ("pm25,1", "pm10,2", "o3,3")]
+    archive_file(archive, 11, *rows * 2)
+    stations.write_text('[{"locality": "Town", "sensors": [{"id": 1}]}]')
+    with executed_plans(spark) as plans:
+        store = jobs.study(spark, str(archive), str(stations), output, "Land", "Ber")
+    assert plans and not sorted_by(plans, "parameter")
+    assert_rows(store.read("ranking"), [("Town", 2, 1.0)])
+    assert_rows(store.read("hourly_peak"), [("Town", at(0), 2.0)])
+    assert_rows(store.read("intake"), [(6, 0, 0)])
+
+
 def test_a_stray_quote_spoils_one_reading_and_a_quoted_line_break_none(spark, tmp_path, output):
     rows = [f"1,2024-11-01T00:00:00Z,pm25,{value}" for value in range(1000)]
     rows[9], rows[500] = '1,2024-11-01T00:00:00Z,pm25,"12', '1,2024-11-01T00:00:00Z,"two\nlines",5'

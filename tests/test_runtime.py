@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexmill import runtime
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plans, sorted_by
 
 
 def test_materialized_rows_lie_in_the_configured_folder(spark):
@@ -57,6 +57,15 @@ def test_a_side_session_inherits_settings_and_keeps_its_own(spark, configure):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_rows_reach_their_folders_unsorted_and_the_session_stays_as_it_was(spark):
+    rows = spark.range(30).selectExpr("id", "id % 3 AS kind")
+    with executed_plans(spark) as plans:
+        stored = runtime.materialize(rows, folders_by="kind")
+    assert plans and not sorted_by(plans, "kind")
+    assert_rows(stored, [(number, number % 3) for number in range(30)])
+    assert spark.conf.get(runtime.OPEN_FILES_SETTING, None) is None
+
+
 def test_more_folders_than_open_files_lose_no_rows(spark, output):
     rows = spark.range(60).selectExpr("id", "nullif(id % 7, 0) AS kind")
     runtime.folder_writer(rows, "kind", open_files=2).parquet(output)
