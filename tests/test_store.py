@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexmill.sources.store import Store
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, executed_plans, frame, sorted_by
 
 
 @pytest.fixture
@@ -75,6 +75,16 @@ def test_a_split_gives_each_table_its_rows_and_columns(spark, output, rows):
     assert (store.read("unused").columns, store.read("unused").count()) == (["key"], 0)
 
 
+def test_a_split_does_not_sort_its_rows(spark, output, rows):
+    store, mixed = Store(spark, output), rows(*(("mon", "ab"[n % 2], n) for n in range(20)))
+    columns = {"a": ("day", "value"), "b": ("day", "value")}
+    with executed_plans(spark) as plans, store.commit() as commit:
+        commit.split(mixed, F.col("key"), columns, F.col("day"))
+    assert plans and not sorted_by(plans, "table")
+    assert_rows(store.read("a", ["mon"]), [("mon", n) for n in range(0, 20, 2)])
+    assert_rows(store.read("b", ["mon"]), [("mon", n) for n in range(1, 20, 2)])
+
+
 def test_the_second_of_two_overlapping_writers_fails(spark, output, rows):
     with pytest.raises(FileExistsError), Store(spark, output).commit():
         Store(spark, output).replace(table=rows())
