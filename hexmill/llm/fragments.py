@@ -61,7 +61,8 @@ class FragmentEncoder:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._fragments) + np.arange(len(new))
         self._fragments = pa.concat_arrays([self._fragments, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(new.to_pylist())])
+        strings = new.to_numpy(zero_copy_only=False).tolist()
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(strings)])
         return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -36,14 +36,40 @@ _PART_BYTES = 128 << 20
 _MOST_PARTS = 1_000_000
 _SLICE_BYTES = 4 << 20
 
+# Hangul jamo and some letters beyond the basic plane are normalized together with their neighbour.
+_JOINING = (range(0x1100, 0x1200), range(0x10000, 0x110000))
+
+
+class _Spelling(dict):
+    """For ``str.translate``: a letter as a word BPE hands it to its merges, else a space."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        in_a_word = self._tokenizer.normalizer.normalize_str(f"a{chr(code)}a")
+        (word, _), *others = self._tokenizer.pre_tokenizer.pre_tokenize_str(in_a_word)
+        is_letter = chr(code).isalpha() and not others
+        self[code] = word[1:-1] if is_letter and not any(code in run for run in _JOINING) else " "
+        return self[code]
+
 
 def _library_encoder(definition: str, by_fragments: bool) -> Callable[[pa.Array], pa.Array]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge, added = tokenizer.model.tokenize, tokenizer.get_added_tokens_decoder().values()
+    by_words = by_fragments and not any(token.content.isalpha() for token in added)
+    spelling = _Spelling(tokenizer)
+
+    def encode(string: str) -> list[int]:
+        # Normalizing and splitting cost more than the merges, so a letter goes through them once.
+        if by_words and " " not in (word := string.lstrip(" \n").translate(spelling)):
+            return [token.id for token in merge(word)]
+        return tokenizer.encode(string, add_special_tokens=False).ids
 
     def encode_all(strings: list[str]) -> pa.Array:
-        ids = [tokenizer.encode(string, add_special_tokens=False).ids for string in strings]
+        ids = list(map(encode, strings))
         lengths = np.fromiter(map(len, ids), int)
         return list_column(offsets_of(lengths), np.fromiter(chain.from_iterable(ids), np.int32))
 

@@ -8,10 +8,14 @@ counting cheap and the lower planes compressible.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 
+# Ids are reordered this many at a time, so that their places stay in the processor's cache.
+_BLOCK = 1 << 16
+
 
 class BitPlane:
     """A bit vector that can count and find its bits through a count per 64-bit word."""
@@ -61,15 +65,29 @@ class BitPlane:
         return self.select(bit, places - bit * self.zeros)
 
 
+def _moves(ones: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """A plane's reordering in pieces: a block, places in it, and their stretch of the next one."""
+    filled = 0
+    for side in (~ones, ones):
+        for start in range(0, len(ones), _BLOCK):
+            block = slice(start, start + _BLOCK)
+            places = np.flatnonzero(side[block])
+            yield block, places, slice(filled, filled + len(places))
+            filled += len(places)
+
+
 def build_planes(ids: np.ndarray) -> np.ndarray:
     """The bit planes of a sequence of ids, as rows of bytes that fill whole 64-bit words."""
     largest = int(ids.max(initial=1))
     ids = ids.astype(np.min_scalar_type(largest))
     planes = np.zeros((largest.bit_length(), (len(ids) // 64 + 1) * 8), np.uint8)
+    reordered = np.empty_like(ids)
     for plane, shift in zip(planes, reversed(range(len(planes)))):
         ones = (ids & 1 << shift) != 0
         plane[: (len(ids) + 7) // 8] = np.packbits(ones, bitorder="little")
-        ids = np.concatenate([ids.compress(~ones), ids.compress(ones)])
+        for block, places, stretch in _moves(ones):
+            reordered[stretch] = ids[block].take(places)
+        ids, reordered = reordered, ids
     return planes
 
 
@@ -116,8 +134,10 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """All ids, by undoing the reorderings from the last plane to the first."""
         ids = np.zeros(self._length, np.min_scalar_type((1 << len(self._planes)) - 1))
+        reordered = np.empty_like(ids)
         for shift, plane in enumerate(reversed(self._planes)):
-            ones, reordered, ids = plane.bits(), ids, np.empty_like(ids)
-            ids[np.flatnonzero(~ones)] = reordered[: plane.zeros]
-            ids[np.flatnonzero(ones)] = reordered[plane.zeros :] | 1 << shift
+            ids, reordered = reordered, ids
+            reordered[plane.zeros :] |= 1 << shift
+            for block, places, stretch in _moves(plane.bits()):
+                ids[block][places] = reordered[stretch]
         return ids

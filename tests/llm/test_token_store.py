@@ -1,16 +1,19 @@
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hexmill.llm import queries
-from hexmill.llm.token_store import write_tokens
+from hexmill.llm.token_store import _library_encoder, write_tokens
 from hexmill.llm.vocabularies import tokenizer_file
 from hexmill.llm.wavelet import WaveletMatrix, build_planes
 from tests.llm.samples import corpus, odd_rows, prose
@@ -33,6 +36,48 @@ def test_a_matrix_answers_like_the_plain_sequence(sequence, token):
     assert matrix.occurrences(token).tolist() == np.flatnonzero(ids == token).tolist()
 
 
+def test_a_long_sequence_is_reordered_without_listing_all_its_places():
+    ids = np.random.default_rng(0).integers(0, 3000, 1_000_003, np.int32)
+    ids[70_000] = 49_000
+    tracemalloc.start()
+    try:
+        matrix = WaveletMatrix(build_planes(ids).tobytes(), len(ids))
+        decoded = matrix.decode()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * len(ids)
+    assert np.array_equal(decoded, ids)
+    assert np.array_equal(matrix.access(np.arange(0, len(ids), 997)), ids[::997])
+    assert matrix.occurrences(49_000).tolist() == [70_000]
+
+
+def test_plain_words_go_straight_to_the_merges(monkeypatch):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_BPE))
+    watched = Mock(wraps=tokenizer)
+    monkeypatch.setattr("hexmill.llm.token_store.Tokenizer", Mock(from_str=lambda _: watched))
+    text = "Plain  WORDS\nunwordlike café it's b4"
+    ids = _library_encoder(tokenizer.to_str(), True)(pa.array([text]))
+    assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert [call.args[0] for call in watched.encode.call_args_list] == [" it's", " b4"]
+
+
+def test_words_of_any_letters_equal_the_library():
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_BPE))
+    characters = (chr(code) for code in range(0x10500) if not 0xD800 <= code < 0xE000)
+    texts = [f"{each}E{each}{each} \uac00{each}" for each in characters]
+    expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert _library_encoder(tokenizer.to_str(), True)(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_special_token_of_letters_is_found_inside_a_word():
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_BPE))
+    tokenizer.add_special_tokens(["STOP"])
+    text = "nonSTOPping STOP stop"
+    ids = _library_encoder(tokenizer.to_str(), True)(pa.array([text]))
+    assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_the_query_equals_the_library(spark, data_dir, sample_documents):
     encoded = library_ids(sorted(sample_documents))
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
