tick_exchange_job: keep one join state store per partition

Symptom: The job needed over 0.3 GB of disk even for a tiny feed, so the measuring tool stopped it in its warm-up.
Evidence: The stream join opens four RocksDB stores per partition, each reserving its own disk space; the run was stopped unfinished at 0.32 GB.
Fix: New streams on RocksDB use Spark's join state format with one store per partition. Existing checkpoints keep their format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1435 -> 1517 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 13.44 -> 6.42 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6011 -> 4524 s, shuffle 5.07 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 80.95 -> 38.63 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1738 -> 1258 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 13.43 -> 6.41 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -37,6 +37,10 @@ _CHECKPOINT_BY_RENAME = {
     )
 }
 
+# A join then keeps one RocksDB instance per partition instead of four. A stream that has run before
+# keeps the format that its checkpoint names.
+_JOIN_IN_ONE_STORE = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -91,6 +95,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, home: str) -> Streamin
     defaults = {"spark.sql.shuffle.partitions": str(runtime.default_partitions(spark))}
     if not runtime.is_local(spark):
         defaults |= runtime.ROCKSDB_STATE
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(provider, defaults.get(provider)) == runtime.ROCKSDB_STATE[provider]:
+        defaults |= _JOIN_IN_ONE_STORE
     if FileSystem(spark, home).is_local:
         defaults |= _CHECKPOINT_BY_RENAME
     with _TURNS, runtime.defaults_applied(spark, defaults):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from hexmill.operators import books as book_operators
 from hexmill.plans import overviews
 from hexmill.plans.books import stored_book
+from hexmill.runtime import ROCKSDB_STATE, defaults_applied
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit, Store
 from hexmill.streaming import air, books, ticks, weblog
@@ -237,6 +238,32 @@ def test_close_pairs_release_rows_that_can_no_longer_match(spark, inbox, output)
     assert run.state_rows == 2
 
 
+@pytest.mark.parametrize(
+    ("first_settings", "within", "stores", "pairs", "waiting"),
+    [
+        ({}, None, 1, 5, 5),
+        ({}, 30, 1, 3, 2),
+        ({"spark.sql.streaming.join.stateFormatVersion": "2"}, None, 4, 5, 5),
+    ],
+)
+def test_a_new_pairing_keeps_one_rocksdb_store_per_partition(
+    spark, inbox, output, configure, first_settings, within, stores, pairs, waiting
+):
+    for setting in ROCKSDB_STATE.items():
+        configure(*setting)
+    trades, beats = inbox("ticks", schemas.TICKS), inbox("beats", schemas.HEARTBEATS)
+    trades.deliver([tick(1, None, 100), tick(1, None, 100), tick(None, 1.0, 100)])
+    beats.deliver([heartbeat(2, 100), heartbeat(None, 100)])
+    with defaults_applied(spark, first_settings):
+        ticks.pair_buys(spark, trades.path, beats.path, output, within)
+    trades.deliver([tick(2, 1.0, 110), tick(3, 1.0, 1000)])
+    beats.deliver([heartbeat(1, 110), heartbeat(1, 1000)])
+    run = ticks.pair_buys(spark, trades.path, beats.path, output, within)
+    assert (spark.read.parquet(output).count(), run.state_rows) == (pairs, waiting)
+    changes = Path(output, "_checkpoint", "state", "0", "1").rglob("*.changelog")
+    assert len({file.parent for file in changes}) == stores
+
+
 def test_a_confirmed_buy_stays_one_row(spark, inbox, output, store):
     trades, beats = inbox("ticks", schemas.TICKS), inbox("beats", schemas.HEARTBEATS)
     trades.deliver([tick(1, 5.0, 10), tick(2, 6.0, 10)])
