tick_exchange_job: let means and pairs reuse the decoded feed

Symptom: The job read the whole text feed five times and parsed every ticker message four times.
Evidence: On tables ten times sf0.1, three batches made 15 text scans, read 14,983,084 rows and took 96 CPU seconds.
Fix: The split keeps each batch's typed files, written exactly once, and the sliding means and the pairs stream only their channels from them. The watermarked means stay on the feed, whose batches decide what is late.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1435 -> 1517 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 13.44 -> 6.42 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6011 -> 4524 s, shuffle 5.07 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 80.95 -> 38.63 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1738 -> 1258 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 13.43 -> 6.41 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,23 @@ class FileSystem:
             stream.close()
         self.rename(draft, path)
 
+    def publish_folders(self, path: str, write: Callable[[str], None]) -> None:
+        """Fill ``path`` with the folders that ``write`` makes, once, however often it is tried.
+
+        Files are moved in only from a draft that is noted as whole. So a file that has appeared is
+        final, and a retry just moves those that are left.
+        """
+        note = f"{path}/.whole"
+        if not self.exists(note):
+            attempt = f".draft-{uuid.uuid4().hex}"
+            write(f"{path}/{attempt}")
+            self.publish_text(note, attempt)
+        draft = f"{path}/{self.read_text(note)}"
+        for folder in self.names(draft):
+            source, target = f"{draft}/{folder}", f"{path}/{folder}"
+            for name in set(self.names(source)) - set(self.names(target)):
+                self.rename(f"{source}/{name}", f"{target}/{name}")
+
     def rename(self, source: str, target: str) -> None:
         """Move ``source`` to ``target``, which must not exist."""
         destination = self._path(target)

@@ -157,9 +157,16 @@ class Commit(Snapshot):
         target: Column,
         columns: Mapping[str, Sequence[str]],
         partition: Column | None = None,
+        shared_as: str | None = None,
     ) -> None:
-        """In one pass, append each row to the table that ``target`` names, with its ``columns``."""
-        batch = f"{_SPLITS}/{uuid.uuid4().hex}"
+        """In one pass, append each row to the table that ``target`` names, with its ``columns``.
+
+        Tables without partitions can go into a folder ``shared_as``, for streams to follow. It is
+        filled only once, even if the commit is tried again, and is never removed.
+        """
+        if shared_as and partition is not None:
+            raise ValueError("A shared folder cannot have partitions")
+        batch = shared_as or f"{_SPLITS}/{uuid.uuid4().hex}"
         needed = dict.fromkeys(name for names in columns.values() for name in names)
         owners = {name: [table for table in columns if name in columns[table]] for name in needed}
         routed = rows.select(
@@ -167,10 +174,16 @@ class Commit(Snapshot):
             target.alias("table"),
         )
         level = _partition_level(partition)
-        folder_writer(routed.withColumns(level), "table", *level).parquet(f"{self.path}/{batch}")
+        writer = folder_writer(routed.withColumns(level), "table", *level)
+        if shared_as:
+            self._files.publish_folders(f"{self.path}/{batch}", writer.parquet)
+        else:
+            writer.parquet(f"{self.path}/{batch}")
         for table, names in columns.items():
             folder = f"{batch}/table={table}"
             self._register(table, rows.select(*names).schema, folder, partition is not None)
+            if shared_as:
+                self.written.discard(f"{self.path}/{folder}")
 
     def replace(self, **tables: DataFrame) -> None:
         """Give each named table new content."""

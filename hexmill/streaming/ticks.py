@@ -8,6 +8,7 @@ messages.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,17 @@ from hexmill.operators import ticks as operators
 from hexmill.operators.ticks import HEARTBEAT_COLUMNS, TICKER_COLUMNS
 from hexmill.runtime import cached, concurrently
 from hexmill.sources import schemas
+from hexmill.sources.filesystem import FileSystem
 from hexmill.sources.store import Commit
 from hexmill.sources.streams import feed_stream, record_stream, text_stream
 from hexmill.streaming.runner import Pace, RunReport, append_to, commit_batches, pinned
 
 FEED = "feed"
 
+# A split whose output has this folder files each batch there, for other streams to follow.
+_DECODED = "decoded"
+_LATEST_BATCHES = 100
+
 
 def _channel(
     name: str, schema: str, spark: SparkSession, path: str, file_format: str, pace: Pace
@@ -71,9 +77,15 @@ def split_channels(
     Unreadable messages and those of other channels go to ``set_aside``.
     """
     columns = {"ticker": TICKER_COLUMNS, "heartbeat": HEARTBEAT_COLUMNS, "set_aside": ("value",)}
+    followed = FileSystem(spark, output).exists(f"{output}/{_DECODED}")
 
     def apply(messages: DataFrame, commit: Commit) -> None:
-        commit.split(messages, F.coalesce("channel", F.lit("set_aside")), columns)
+        number = commit.progress["batch"] + 1 if commit.progress else 0
+        shared = f"{_DECODED}/{number:010d}" if followed else None
+        commit.split(messages, F.coalesce("channel", F.lit("set_aside")), columns, shared_as=shared)
+        if followed and number == 0 and not commit.folders("ticker"):
+            # A stream that meets no file publishes nothing, not even an empty result.
+            commit.read("ticker").write.parquet(f"{commit.path}/{shared}/table=ticker", "append")
 
     messages = operators.decode_feed(text_stream(spark, feed, pace.files_per_batch), channel_field)
     return commit_batches(messages, apply, output, pace)
@@ -188,24 +200,74 @@ def confirm_buys(
     return commit_batches(confirmed, apply, output, pace, mode="update")
 
 
+def _pace_of_split(files: FileSystem, decoded: str) -> Pace:
+    """Takes as many files of a channel at a time as the latest batches of the split wrote."""
+    counts = (
+        len(files.names(f"{decoded}/{batch}/table={channel}"))
+        for batch in files.names(decoded)[-_LATEST_BATCHES:]
+        for channel in operators.CHANNEL_SCHEMAS
+    )
+    return Pace(files_per_batch=max(counts, default=None))
+
+
+def _in_total(first: RunReport, second: RunReport) -> RunReport:
+    return replace(
+        second if second.batches else first,
+        batches=first.batches + second.batches,
+        input_rows=first.input_rows + second.input_rows,
+        dropped_late=first.dropped_late + second.dropped_late,
+    )
+
+
 def analyse_feed(
     spark: SparkSession, feed: str, output: str, console: bool = False, pace: Pace = Pace()
 ) -> dict[str, RunReport]:
     """From the raw mixed feed to sliding means, late revisions and buys paired with heartbeats.
 
-    Each analysis is a stream with its own folder under ``output``: ``sliding``, ``watermarked``,
-    ``pairs``, and ``channels`` with the typed and the unusable messages. They run side by side and
-    resume on their own, so none holds up another. With ``console``, they also print.
+    Each analysis is a stream that resumes on its own, with its own folder under ``output``:
+    ``sliding``, ``watermarked``, ``pairs``, and ``channels`` with the typed and the unusable
+    messages. With ``console``, they also print.
+
+    The sliding means and the pairs read what ``channels`` has decoded. In a timed run they follow
+    it as it goes, and every run ends with their working off the rest. The watermarked means read
+    the feed itself, since what comes too late for them depends on the feed's own batches.
     """
-    jobs = {
+    home, files = output.rstrip("/"), FileSystem(spark, output)
+    decoded = f"{home}/channels/{_DECODED}"
+    if files.last_match(home, "*/_checkpoint") is None and not files.exists(decoded):
+        files.publish_text(f"{decoded}/_followed", "")
+    if files.exists(decoded):
+        ticks, heartbeats = f"{decoded}/*/table=ticker", f"{decoded}/*/table=heartbeat"
+        file_format = "parquet"
+    else:
+        # Streams that began on the raw feed can only resume there.
+        ticks, heartbeats, file_format = feed, feed, FEED
+
+    feed_jobs = {
         "channels": partial(split_channels, spark, feed),
-        "sliding": partial(sliding_averages, spark, feed, file_format=FEED, console=console),
         "watermarked": partial(
             watermarked_averages, spark, feed, file_format=FEED, console=console
         ),
-        "pairs": partial(pair_buys, spark, feed, feed, file_format=FEED),
+    }
+    followers = {
+        "sliding": partial(
+            sliding_averages, spark, ticks, file_format=file_format, console=console
+        ),
+        "pairs": partial(pair_buys, spark, ticks, heartbeats, file_format=file_format),
     }
     if console:
-        jobs["printed_pairs"] = partial(jobs["pairs"], console=True)
-    runs = (partial(job, f"{output.rstrip('/')}/{name}", pace=pace) for name, job in jobs.items())
-    return dict(zip(jobs, concurrently(spark, *runs)))
+        followers["printed_pairs"] = partial(followers["pairs"], console=True)
+    jobs = feed_jobs | followers
+
+    def side_by_side(paces: dict[str, Pace]) -> dict[str, RunReport]:
+        runs = (partial(jobs[name], f"{home}/{name}", pace=paces[name]) for name in paces)
+        return dict(zip(paces, concurrently(spark, *runs)))
+
+    if file_format == FEED:
+        return side_by_side(dict.fromkeys(jobs, pace))
+    paces = dict.fromkeys(feed_jobs, pace)
+    if pace.run_seconds is not None:
+        paces |= dict.fromkeys(followers, replace(pace, files_per_batch=None))
+    reports = side_by_side(paces)
+    rest = side_by_side(dict.fromkeys(followers, _pace_of_split(files, decoded)))
+    return reports | {name: _in_total(reports.get(name, RunReport()), rest[name]) for name in rest}

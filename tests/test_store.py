@@ -88,3 +88,13 @@ def test_a_split_does_not_sort_its_rows(spark, output, rows):
 def test_the_second_of_two_overlapping_writers_fails(spark, output, rows):
     with pytest.raises(FileExistsError), Store(spark, output).commit():
         Store(spark, output).replace(table=rows())
+
+
+def test_a_shared_folder_outlives_the_commits_that_use_it(spark, output):
+    store = Store(spark, output, retained_commits=1)
+    with store.commit() as commit:
+        commit.split(spark.range(3), F.lit("numbers"), {"numbers": ["id"]}, shared_as="shared")
+    assert_rows(store.read("numbers"), [(0,), (1,), (2,)])
+    store.replace(numbers=spark.range(1))
+    assert_rows(spark.read.parquet(f"{output}/shared/table=numbers"), [(0,), (1,), (2,)])
+    assert store.unused_folders() == []

@@ -12,6 +12,7 @@ from hexmill.plans import overviews
 from hexmill.plans.books import stored_book
 from hexmill.runtime import ROCKSDB_STATE, defaults_applied
 from hexmill.sources import schemas
+from hexmill.sources.filesystem import FileSystem
 from hexmill.sources.store import Commit, Store
 from hexmill.streaming import air, books, ticks, weblog
 from hexmill.streaming.runner import Pace
@@ -412,6 +413,83 @@ def test_the_raw_feed_is_analysed_printed_and_resumed(spark, inbox, output, caps
     assert printed.count(":2rowsofaverages") == 2 and printed.count("|A|2|3.5|") == 4
 
 
+def buy_message(trade_id, price, seconds=0, product="A"):
+    traded = None if seconds is None else at(seconds).isoformat()
+    fields = {"trade_id": trade_id, "product_id": product, "price": price, "time": traded}
+    return json.dumps({"channel": "ticker", "side": "buy", **fields})
+
+
+def beat_message(trade_id):
+    return json.dumps({"channel": "heartbeat", "last_trade_id": trade_id})
+
+
+def analyse_separately(spark, feed, output, pace=Pace()):
+    """Run every analysis on the raw feed."""
+    ticks.split_channels(spark, feed, f"{output}/channels", pace=pace)
+    raw = {"file_format": ticks.FEED, "pace": pace}
+    ticks.sliding_averages(spark, feed, f"{output}/sliding", **raw)
+    ticks.watermarked_averages(spark, feed, f"{output}/watermarked", **raw)
+    ticks.pair_buys(spark, feed, feed, f"{output}/pairs", **raw)
+
+
+def assert_counted_once(spark, output, buys):
+    assert_rows(Store(spark, f"{output}/sliding").read("averages").select("n"), [(buys,)] * 2)
+    assert Store(spark, f"{output}/channels").read("ticker").count() == buys
+    assert spark.read.parquet(f"{output}/pairs").count() == buys
+
+
+def test_means_and_pairs_read_only_their_decoded_channels(spark, inbox, tmp_path, output):
+    feed, separate = inbox("feed"), str(tmp_path / "separate")
+    feed.deliver([buy_message(1, 2), buy_message(1, 2), buy_message(2, 3, 900), beat_message(3)])
+    feed.deliver([buy_message(None, 4), buy_message(3, None, 5, None), beat_message(None), "junk"])
+    feed.deliver([buy_message(1, 8), buy_message(3, 1, None), beat_message(1), beat_message(1), ""])
+    runs = ticks.analyse_feed(spark, feed.path, output, pace=FILE_BY_FILE)
+    read = {name: run.input_rows for name, run in runs.items()}
+    assert (read["channels"], read["sliding"], read["pairs"]) == (13, 7, 7 + 3)
+    assert runs["sliding"].batches == runs["pairs"].batches == 3
+    assert runs["watermarked"].dropped_late > 0
+
+    analyse_separately(spark, feed.path, separate, FILE_BY_FILE)
+    assert_rows(overviews.exchange(spark, output), rows_of(overviews.exchange(spark, separate)))
+    revised = [Store(spark, f"{home}/watermarked").read("averages") for home in (output, separate)]
+    assert_rows(revised[0], rows_of(revised[1]))
+
+
+def test_a_feed_without_ticks_gives_empty_analyses(spark, inbox, output):
+    feed = inbox("feed")
+    feed.deliver(["junk"])
+    ticks.analyse_feed(spark, feed.path, output)
+    assert_rows(overviews.exchange(spark, output).select("section", "n"), [("rejected", 1)])
+
+
+def test_a_split_that_stops_halfway_hands_on_each_message_once(spark, inbox, output, monkeypatch):
+    rename = FileSystem.rename
+
+    def failing_at_ticks(files, source, target):
+        if "table=ticker" in target:
+            raise OSError("no space left")
+        rename(files, source, target)
+
+    feed = inbox("feed")
+    feed.deliver([buy_message(1, 2), beat_message(1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="no space"):
+        patch.setattr(FileSystem, "rename", failing_at_ticks)
+        ticks.analyse_feed(spark, feed.path, output)
+    runs = ticks.analyse_feed(spark, feed.path, output, pace=Pace(2, interval_seconds=0.2))
+    assert runs["pairs"].input_rows == 2 and spark.streams.active == []
+    assert_counted_once(spark, output, buys=1)
+
+
+def test_analyses_that_began_on_the_raw_feed_resume_there(spark, inbox, output):
+    feed = inbox("feed")
+    feed.deliver([buy_message(1, 2), beat_message(1)])
+    analyse_separately(spark, feed.path, output)
+    feed.deliver([buy_message(1, 3)])
+    ticks.split_channels(spark, feed.path, f"{output}/channels")
+    ticks.analyse_feed(spark, feed.path, output)
+    assert_counted_once(spark, output, buys=2)
+
+
 def test_indicators_are_printed_for_every_horizon(spark, inbox, output, capsys):
     topic = inbox("topic", schemas.TOPIC_RECORDS)
     topic.deliver(priced_records({1: 4, 2: 6}))
