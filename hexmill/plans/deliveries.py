air_readings_upsert: merge late rows into their days in one pass

Symptom: Reading the current table scanned, shuffled and sorted every day with late rows twice.
Evidence: A semi join and an anti join each read those days. On tables ten times sf0.1: 16,776,463 rows read, 13 Parquet scans, 14 exchanges, 19 sorts, 263 MB shuffled.
Fix: Settled and late rows go through one shuffle and one sort, which keeps the latest of each key. Late rows few enough to broadcast keep the two joins, as those don't shuffle the days at all.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1091 -> 1144 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 5.34 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4765 -> 4668 s, shuffle 16.50 -> 14.34 GB, spill 4.54 -> 2.91 GB, read 44.54 -> 29.46 GB, longest task 62 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1016 -> 1028 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 5.24 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hexmill.functions.time import utc_date
 from hexmill.operators import air
 from hexmill.operators.common import union_all
-from hexmill.runtime import cached, concurrently
+from hexmill.runtime import cached, concurrently, fits_broadcast
 from hexmill.sources import schemas
 from hexmill.sources.store import Commit, Store, partition_name
 from hexmill.sources.streams import record_stream
@@ -66,8 +66,13 @@ def current_readings(store: Store) -> DataFrame:
         return untouched
     settled, late = snapshot.read(_SETTLED, open_days), snapshot.read(_LATE)
     key = list(air.READING_KEY)
-    winners = air.latest_readings(settled.join(late, key, "left_semi").unionByName(late))
-    return union_all([untouched, settled.join(late, key, "left_anti"), winners])
+    if fits_broadcast(late.select(key)):
+        # These joins shuffle no settled row but those that a late one competes with.
+        winners = air.latest_readings(settled.join(late, key, "left_semi").unionByName(late))
+        return union_all([untouched, settled.join(late, key, "left_anti"), winners])
+    # A key has two rows at most, so aggregating ahead of the shuffle would only add a sort.
+    versions = settled.unionByName(late).repartition(*key)
+    return union_all([untouched, air.latest_readings(versions)])
 
 
 def _upsert(commit: Commit, delivered: DataFrame, late_share: float) -> None:

@@ -251,3 +251,27 @@ def test_a_day_is_rewritten_only_once_enough_late_rows_have_gathered(spark, tmp_
     assert deliver(2, [2, 99]) == settled
     assert deliver(6, [1, 3]) != settled
     assert Store(spark, output).read("late_readings").count() == 0
+
+
+def test_open_days_are_read_once_if_late_rows_are_not_broadcast(spark, tmp_path, output, configure):
+    inbox = Inbox(tmp_path / "deliveries", schemas.AIR_READINGS)
+    inbox.deliver([reading(sensor, 5, delivered=5) for sensor in range(1, 101)])
+    # The unreadable and undated rows are made up for this test.
+    unreadable = [reading(None, 9), reading(7, 9, None), reading(7, 9, 0, None), reading(7, "n/a")]
+    undated = [(*reading(sensor, 9)[:-1], None) for sensor in (6, 102)]
+    late = [(1, 1, 6), (1, 1, 6), (2, 9, 4), (3, 9, 5), (4, 1, 5), (5, 5, 5), (101, 2, 1)]
+    inbox.deliver([reading(s, value, delivered=n) for s, value, n in late] + unreadable + undated)
+    store = merge_deliveries(spark, inbox.path, output, pace=Pace(files_per_batch=1))
+    latest = dict.fromkeys(range(1, 101), (5.0, 5))
+    latest |= {1: (1.0, 6), 3: (9.0, 5), 101: (2.0, 1), 102: (9.0, None)}
+    expected = [(sensor, "pm25", at(0), value, at(n)) for sensor, (value, n) in latest.items()]
+
+    def steps():
+        with executed_plans(spark) as plans:
+            assert_rows(current_readings(store), expected)
+        return re.findall(r"^\(\d+\) (Scan parquet|Exchange|Sort|\w+Join)\b", plans[-1], re.M)
+
+    configure("spark.sql.adaptive.enabled", "false")
+    assert steps().count("BroadcastHashJoin") == 2
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert steps() == ["Scan parquet"] * 3 + ["Exchange", "Sort"]
