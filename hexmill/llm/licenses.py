op1_license_scan: cut texts into words with cheaper built-ins

Symptom: The licence scan spent nearly all its CPU time on turning texts into words.
Evidence: On 0.51 GB it took 700 CPU seconds a GB (JVM 690, Python 0, GC 9). The two stages that run translate and a negated range pattern over every character used 341 of 352 JVM seconds.
Fix: Texts are lower-cased with lower and split at a listed set of separators. The three capitals that could cross into or out of ASCII are replaced first, and templates with other letters keep translate, so the same words match.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 669 -> 282 s, shuffle 0.05 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.62 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 71 -> 35 MB; at 6 GB of input CPU 5187 -> 1284 s, shuffle 0.46 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 6.20 GB, longest task 65 -> 30 s, peak JVM execution memory of a task 117 -> 76 MB; with hot keys, at 0.6 GB of input CPU 348 -> 252 s, shuffle 0.04 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 69 -> 34 MB.

@@ -30,6 +30,11 @@ from hexmill.operators.common import skew_join, with_computed
 
 # Runs of digits, small ASCII letters and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words. Java looks listed characters up in a table, but tries ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match(WORD, chr(code)))
+
+# The capitals that ``lower`` moves into or out of ASCII, in some locale, and what to put for them.
+_CROSSING_CAPITALS = {"I": "i", "İ": "�", "\N{KELVIN SIGN}": "�"}
 
 _PREFIX_ENTRY = (
     "label: string, phrase: array<string>, verbatim: boolean, is_base: boolean, "
@@ -37,9 +42,17 @@ _PREFIX_ENTRY = (
 )
 
 
-def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+def _lowered(text: Column, vocabulary: list[str]) -> Column:
+    """The text with A to Z in lower case. Other letters change only if no template has any."""
+    if not all(word.isascii() for word in vocabulary):
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    for capital, substitute in _CROSSING_CAPITALS.items():
+        text = F.replace(text, F.lit(capital), F.lit(substitute))
+    return F.lower(text)
+
+
+def _words(text: Column, vocabulary: list[str]) -> Column:
+    return F.array_remove(F.split(_lowered(text, vocabulary), f"[{_SEPARATORS}]+"), "")
 
 
 def template_words(template: Template) -> list[str]:
@@ -144,7 +157,8 @@ def scan_licenses(
     stride = max(len(template_words(template)) for template in templates)
     vocabulary = sorted({word for template in templates for word in template_words(template)})
 
-    worded = with_computed(keyed_texts(documents), words=_words(F.col("text"))).drop("text")
+    words = _words(F.col("text"), vocabulary)
+    worded = with_computed(keyed_texts(documents), words=words).drop("text")
     ranks = _ranks(worded, vocabulary)
     entries = [
         entry | {"is_base": template in base}

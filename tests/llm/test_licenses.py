@@ -3,10 +3,10 @@ import random
 import re
 
 from hexmill.llm import queries, queries_sql
-from hexmill.llm.license_templates import BASE_PHRASES, NOTICES
+from hexmill.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from hexmill.llm.licenses import WORD, scan_licenses, template_words
 from tests.llm.samples import assert_matches_sql, corpus, edited, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plans
 
 
 def scanned_directly(doc_id, text):
@@ -61,5 +61,22 @@ def test_the_filters_lose_no_match_wherever_a_notice_stands(spark, no_broadcasts
     assert_rows(scan_licenses(corpus(spark, rows)), [scanned_directly(*row) for row in rows])
 
 
+def test_words_are_split_once_lowered_and_only_ascii_letters_match(spark):
+    texts = [f"{chr(code)}CC{chr(code)}BY{chr(code)}" for code in range(0x180)]
+    texts += ["ALL RIGHTS RESERVED é", "ALL RİGHTS RESERVED", "KEEP IT", "KEEP IT", None]
+    rows = list(enumerate(texts))
+    with executed_plans(spark) as plans:
+        assert_rows(scan_licenses(corpus(spark, rows)), [scanned_directly(*row) for row in rows])
+    assert not any("translate(" in plan or "regexp_extract_all(" in plan for plan in plans)
+    kept = scan_licenses(corpus(spark, rows), [Template("keep", "keep it", verbatim=True)], [])
+    assert_rows(kept.where("n_base > 0").select("doc_id"), [(texts.index("KEEP IT"),)])
+
+
+def test_other_letters_of_a_template_keep_their_case(spark):
+    rows = [(1, "LICENCE D'ÉTAT"), (2, "licence d'état")]
+    found = scan_licenses(corpus(spark, rows), [Template("state", "Licence d'État", True)], [])
+    assert_rows(found.select("doc_id", "labels"), [(1, "state"), (2, "")])
+
+
 def test_an_empty_table(spark):
     assert_rows(scan_licenses(corpus(spark, [])), [])
