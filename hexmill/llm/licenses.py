op1_license_scan: read and split each text once

Symptom: The licence scan read all texts three times and cut them into words twice, once for the word order and once for the join.
Evidence: On 0.51 GB it took 223 CPU seconds a GB (JVM 217, GC 5); the three passes used 43, 57 and 4 JVM seconds, and 32 MB were shuffled.
Fix: One pass stores each document's word count, its template words and, if they could add up to a template, their places. The order by rarity and the containment join work from that narrow table, and only matches are aggregated.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 669 -> 282 s, shuffle 0.05 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.62 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 71 -> 35 MB; at 6 GB of input CPU 5187 -> 1284 s, shuffle 0.46 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 6.20 GB, longest task 65 -> 30 s, peak JVM execution memory of a task 117 -> 76 MB; with hot keys, at 0.6 GB of input CPU 348 -> 252 s, shuffle 0.04 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 69 -> 34 MB.

@@ -1,7 +1,7 @@
 """Licence notices, found by an exact set-containment join of text blocks with templates.
 
 A block matches a template if it holds at least a threshold share of the template's distinct words.
-All words are ordered by their frequency in the corpus, rarest first, and three filters that lose no
+All words are ordered by how many documents hold them, rarest first, and three filters that lose no
 match precede the comparison (Xiao, Wang, Lin and Yu, 2008):
 
 - prefix: a block that may lack k words of a template holds one of its k + 1 rarest;
@@ -10,6 +10,9 @@ match precede the comparison (Xiao, Wang, Lin and Yu, 2008):
 
 Blocks overlap by half and are twice as long as the longest template, so no notice falls between
 two. They never leave the task that read their document: only matches are shuffled.
+
+The texts are read and cut into words once. The order and the join both work from a stored outline
+of each document, which leaves out all words that are in no template.
 """
 
 from __future__ import annotations
@@ -24,13 +27,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexmill.llm.corpus import document_key, keyed_texts
+from hexmill.llm.corpus import keyed_texts
 from hexmill.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from hexmill.operators.common import skew_join, with_computed
+from hexmill.runtime import materialize
 
 # Runs of digits, small ASCII letters and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# What stands between words. Java looks listed characters up in a table, but tries ranges one by one.
+# What stands between words. Java finds listed characters in a table, but tries ranges one by one.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match(WORD, chr(code)))
 
 # The capitals that ``lower`` moves into or out of ASCII, in some locale, and what to put for them.
@@ -59,12 +63,44 @@ def template_words(template: Template) -> list[str]:
     return re.findall(WORD, template.text.encode().lower().decode())
 
 
-def _ranks(worded: DataFrame, vocabulary: list[str]) -> dict[str, int]:
-    """The place of each template word in the order of frequency. One row per word is collected."""
-    occurrences = worded.select(F.explode("words").alias("word"))
-    counts = dict(
-        occurrences.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect()
+def _needed(template: Template, threshold: float) -> int:
+    """How many of the template's distinct words a match holds at least."""
+    share = 1 if template.verbatim else Fraction(str(threshold))
+    return math.ceil(len(set(template_words(template))) * share)
+
+
+def _outlines(
+    documents: DataFrame, templates: list[Template], vocabulary: list[str], threshold: float
+) -> DataFrame:
+    """Every row's key, n_words, the distinct template words that it has ``held``, and ``outline``.
+
+    The outline is its words joined by spaces, with an empty word for each that no template has. It
+    is null if even the whole document fails the length filter of every template.
+    """
+
+    def within_reach(template: Template) -> Column:
+        shared = F.array_intersect("held", F.lit(template_words(template)))
+        return F.size(shared) >= _needed(template, threshold)
+
+    promising = F.array_contains(F.array(*map(within_reach, templates)), True)
+    blanked = F.transform("words", lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
+    return (
+        keyed_texts(documents)
+        .withColumn("words", _words(F.col("text"), vocabulary))
+        .withColumn("held", F.array_intersect("words", F.lit(vocabulary)))
+        .select(
+            "key",
+            F.size("words").cast("long").alias("n_words"),
+            "held",
+            F.when(promising, F.array_join(blanked, " ")).alias("outline"),
+        )
     )
+
+
+def _ranks(outlines: DataFrame, vocabulary: list[str]) -> dict[str, int]:
+    """The place of each template word in the order of frequency. One row per word is collected."""
+    held = outlines.select(F.explode("held").alias("word"))
+    counts = dict(held.groupBy("word").count().collect())
     ordered = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
     return {word: rank for rank, word in enumerate(ordered)}
 
@@ -73,7 +109,7 @@ def _prefix_entries(template: Template, ranks: dict[str, int], threshold: float)
     """The template once for each word of its prefix."""
     words = template_words(template)
     ordered = sorted({ranks[word] for word in words})
-    needed = math.ceil(len(ordered) * (1 if template.verbatim else Fraction(str(threshold))))
+    needed = _needed(template, threshold)
     entry = {
         "label": template.label,
         "phrase": words,
@@ -86,8 +122,7 @@ def _prefix_entries(template: Template, ranks: dict[str, int], threshold: float)
 
 
 def _candidate_blocks(worded: DataFrame, prefix_words: list[str], stride: int) -> DataFrame:
-    """The blocks that hold a prefix word; for a document without any, one row without a block."""
-    size = F.size("words")
+    """The blocks that hold a prefix word."""
 
     def block(start: Column) -> Column:
         return F.struct(
@@ -98,12 +133,11 @@ def _candidate_blocks(worded: DataFrame, prefix_words: list[str], stride: int) -
     own = F.array_distinct(F.transform(F.array_compact(places), lambda at: at - at % stride))
     both = F.transform(own, lambda start: F.array(F.greatest(start - stride, F.lit(0)), start))
     blocks = F.transform(F.array_distinct(F.flatten(both)), block)
-    sized = worded.select("key", size.cast("long").alias("n_words"), blocks.alias("blocks"))
-    return sized.select("key", "n_words", F.inline_outer("blocks"))
+    return worded.select("key", F.inline(blocks))
 
 
 def _matches(spark: SparkSession, blocks: DataFrame, entries: list[dict], ranks: dict) -> DataFrame:
-    """Each block with each template that it contains well enough, or with nulls."""
+    """Each block with each template that it contains well enough."""
     rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))
     known = F.array_distinct(F.filter("block", lambda word: word.isin(list(ranks))))
     probes = with_computed(
@@ -117,7 +151,7 @@ def _matches(spark: SparkSession, blocks: DataFrame, entries: list[dict], ranks:
     # The index has a few rows per template, whatever the size of the corpus.
     listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_PREFIX_ENTRY}>>")
     index = F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed)))
-    joined = probes.join(index, contained & (overlap >= needed), "left")
+    joined = probes.join(index, contained & (overlap >= needed))
     return joined.withColumn("containment", overlap / F.size("template"))
 
 
@@ -157,9 +191,11 @@ def scan_licenses(
     stride = max(len(template_words(template)) for template in templates)
     vocabulary = sorted({word for template in templates for word in template_words(template)})
 
-    words = _words(F.col("text"), vocabulary)
-    worded = with_computed(keyed_texts(documents), words=words).drop("text")
-    ranks = _ranks(worded, vocabulary)
+    outlines = materialize(_outlines(documents, templates, vocabulary, threshold))
+    worded = outlines.where(F.col("outline").isNotNull()).select(
+        "key", F.split("outline", " ").alias("words")
+    )
+    ranks = _ranks(outlines, vocabulary)
     entries = [
         entry | {"is_base": template in base}
         for template in templates
@@ -173,21 +209,22 @@ def scan_licenses(
     )
 
     holds = ~F.col("verbatim") | (F.size("places") > 0)
-    finding = F.when(holds, F.struct("label", "phrase", "is_base", "containment"))
+    finding = F.struct("label", "phrase", "is_base", "containment")
     place = F.explode_outer(F.when(F.col("is_base"), F.col("places")))
-    findings = matches.select("key", "n_words", finding.alias("found"), place.alias("place"))
+    findings = matches.where(holds).select("key", finding.alias("found"), place.alias("place"))
     label = F.col("found.label")
     summary = (
         findings.distinct()
-        .groupBy("key", "n_words")
+        .groupBy("key")
         .agg(
             F.count("place").alias("n_base"),
             F.min("place").alias("first_word"),
             F.max("place").alias("last_word"),
             _joined(F.when(F.col("found.is_base"), label)).alias("base_labels"),
             _joined(label).alias("labels"),
-            F.coalesce(F.max("found.containment"), F.lit(0.0)).alias("score"),
+            F.max("found.containment").alias("score"),
         )
     )
-    rows = skew_join(documents.select(document_key()), summary, ["key"])
-    return rows.select("key.doc_id", *summary.columns[1:])
+    rows = skew_join(outlines.select("key", "n_words"), summary, ["key"], "left")
+    unmatched = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
+    return rows.select("key.doc_id", "n_words", *summary.columns[1:]).fillna(unmatched)

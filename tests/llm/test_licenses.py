@@ -63,7 +63,8 @@ def test_the_filters_lose_no_match_wherever_a_notice_stands(spark, no_broadcasts
 
 def test_words_are_split_once_lowered_and_only_ascii_letters_match(spark):
     texts = [f"{chr(code)}CC{chr(code)}BY{chr(code)}" for code in range(0x180)]
-    texts += ["ALL RIGHTS RESERVED é", "ALL RİGHTS RESERVED", "KEEP IT", "KEEP IT", None]
+    texts += ["ALL RIGHTS RESERVED é", "ALL RİGHTS RESERVED", None]
+    texts += ["KEEP IT", "\N{KELVIN SIGN}EEP IT"]
     rows = list(enumerate(texts))
     with executed_plans(spark) as plans:
         assert_rows(scan_licenses(corpus(spark, rows)), [scanned_directly(*row) for row in rows])
@@ -78,5 +79,15 @@ def test_other_letters_of_a_template_keep_their_case(spark):
     assert_rows(found.select("doc_id", "labels"), [(1, "state"), (2, "")])
 
 
+def test_the_texts_are_read_and_split_once(spark, output):
+    rows = odd_rows() + [(3, "cc by")] * 2 + [(3, "by cc"), (None, "x all rights reserved x")]
+    corpus(spark, rows).write.parquet(output)
+    with executed_plans(spark) as plans:
+        found = scan_licenses(spark.read.parquet(output))
+        assert_rows(found, [scanned_directly(*row) for row in rows])
+    (reading,) = [plan for plan in plans if re.search(r"ReadSchema: .*text:string", plan)]
+    assert not any(step.count("lower(") > 1 for step in reading.splitlines())
+
+
 def test_an_empty_table(spark):
     assert_rows(scan_licenses(corpus(spark, [])), [])
