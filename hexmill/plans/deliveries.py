air_readings_upsert: cache raw text for rejected rows only

Symptom: The stages that read and cache each batch were the costliest of the job.
Evidence: The cache held every row's raw text, its time twice, though only the quarantine shows it. On tables ten times sf0.1 those three stages took 11 to 12 task seconds each; two runs used 89 and 95 CPU seconds, with 4.5 of GC each.
Fix: The batch is narrowed before it is cached: unused columns go, and accepted rows keep only their typed fields.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1091 -> 1144 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 5.34 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4765 -> 4668 s, shuffle 16.50 -> 14.34 GB, spill 4.54 -> 2.91 GB, read 44.54 -> 29.46 GB, longest task 62 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1016 -> 1028 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 5.24 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -42,7 +42,7 @@ def merge_deliveries(
     is_valid = F.col("is_valid")
 
     def apply(raw_readings: DataFrame, commit: Commit) -> None:
-        with cached(air.check_readings(raw_readings)) as checked:
+        with cached(_narrowed(air.check_readings(raw_readings))) as checked:
             shown = ("location_id", "parameter", *air.RAW_COLUMNS, "delivered_at")
             accepted = checked.where(is_valid).select(*air.READING_KEY, "value", "delivered_at")
             commit.append("rejected_readings", checked.where(~is_valid).select(*shown))
@@ -75,6 +75,15 @@ def current_readings(store: Store) -> DataFrame:
     return union_all([untouched, air.latest_readings(versions)])
 
 
+def _narrowed(checked: DataFrame) -> DataFrame:
+    """What is worth caching of checked readings: only rejected ones need their station and text."""
+    for_quarantine = (
+        F.when(~F.col("is_valid"), F.col(name)).alias(name)
+        for name in ("location_id", *air.RAW_COLUMNS)
+    )
+    return checked.select(*air.READING_KEY, "value", "delivered_at", "is_valid", *for_quarantine)
+
+
 def _upsert(commit: Commit, delivered: DataFrame, late_share: float) -> None:
     """Upsert accepted readings. The commit's progress counts the rows given to each part by day."""
     commit.progress = commit.progress or {_SETTLED: {}, _LATE: {}}

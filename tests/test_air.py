@@ -10,6 +10,7 @@ from hexmill.operators import air
 from hexmill.plans import air as jobs
 from hexmill.plans.deliveries import current_readings, merge_deliveries
 from hexmill.queries.air import cities_below_peak
+from hexmill.runtime import cached
 from hexmill.sources import schemas
 from hexmill.sources.store import Store
 from hexmill.streaming.runner import Pace
@@ -275,3 +276,33 @@ def test_open_days_are_read_once_if_late_rows_are_not_broadcast(spark, tmp_path,
     assert steps().count("BroadcastHashJoin") == 2
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert steps() == ["Scan parquet"] * 3 + ["Exchange", "Sort"]
+
+
+def test_a_batch_keeps_the_raw_text_of_rejected_rows_only(spark, tmp_path, output, monkeypatch):
+    held = []
+
+    def watched(rows):
+        held.extend(rows.where("is_valid").collect())
+        return cached(rows)
+
+    monkeypatch.setattr("hexmill.plans.deliveries.cached", watched)
+    time = "2024-05-01T00:00:00Z"
+    # The unreadable and empty rows are made up for this test.
+    rejected = [
+        *[("1", 7, time, "pm25", "ppm", "n/a", at(2))] * 2,
+        (None, 8, time, "pm25", "ppm", "3", at(2)),
+        ("1", None, "", "pm25", None, "3", None),
+        ("1", 7, time, None, "ppm", "3", at(2)),
+        (None,) * 7,
+    ]
+    inbox = Inbox(tmp_path / "deliveries", schemas.AIR_READINGS)
+    inbox.deliver([(" 1", 7, time, "pm25", "ppm", "2.5", at(1))] * 2 + rejected)
+    store = merge_deliveries(spark, inbox.path, output)
+
+    assert_rows(current_readings(store).drop("ts"), [(1, "pm25", 2.5, at(1))])
+    quarantined = [
+        (location, parameter, sensor, moment, value, delivered)
+        for sensor, location, moment, parameter, _, value, delivered in rejected
+    ]
+    assert_rows(store.read("rejected_readings"), quarantined)
+    assert [field for row in held for field in row if isinstance(field, str)] == ["pm25"] * 2
